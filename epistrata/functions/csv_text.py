@@ -14,44 +14,50 @@ MISSING_VALUE_MARKS = (
     "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}")?+[^,]*+'
-_ENDS_IN_OPEN_QUOTE = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED_PART = rf'"(?<![^,]")({_INSIDE_QUOTES})"'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+[^,]*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 def field_count(record: Column) -> Column:
     """The number of fields in a record, empty ones included."""
-    return F.array_size(_written_fields(record))
+    return _occurrences(F.regexp_replace(record, _QUOTED_PART, ""), ",") + 1
 
 
 def field_values(record: Column) -> Column:
     """The fields of a record, untrimmed, with null for the empty and the marked ones."""
-    return F.transform(_fields(record), lambda field: F.when(~field.isin(*MISSING_VALUE_MARKS), field))
+    written_marks = [*MISSING_VALUE_MARKS, *(f'"{mark}"' for mark in MISSING_VALUE_MARKS)]
+    return F.transform(_written_fields(record), lambda field: F.when(~field.isin(written_marks), _unquote(field)))
 
 
 def header_names(header_line: Column) -> Column:
     """The names in a header line, in their order."""
-    return _fields(without_byte_order_mark(header_line))
+    return F.transform(_written_fields(without_byte_order_mark(header_line)), _unquote)
 
 
 def without_byte_order_mark(header_line: Column) -> Column:
-    return F.regexp_replace(header_line, r"\A﻿", "")
+    return F.regexp_replace(header_line, r"\A\x{FEFF}", "")
 
 
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is open at the end of a line of text, given whether one was at its start."""
-    seen = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), seen.rlike(_ENDS_IN_OPEN_QUOTE)).otherwise(starts_in_quotes)
+def has_unpaired_quote(line: Column) -> Column:
+    """Whether a line of text can open or close a field that runs over several lines."""
+    return _occurrences(line, '"') % 2 == 1
 
 
-def _written_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+def opens_quote(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return has_unpaired_quote(line) & line.rlike(_ENDS_INSIDE_QUOTES)
+
 
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
-def _fields(record: Column) -> Column:
-    return F.transform(_written_fields(record), _unquote)
+
+def _written_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
+    inner = F.regexp_replace(field, _QUOTED_PART, "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

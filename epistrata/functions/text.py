@@ -3,15 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"\p{IsWhite_Space}"
+# The code points that have Unicode's White_Space property.
+_WHITE_SPACE = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+)
 
 
 def strip(text: Column) -> Column:
     """``text`` without white space at either end."""
-    # The look-behind keeps the search linear in a value with a long run of inner spaces.
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.btrim(text, F.lit("".join(map(chr, _WHITE_SPACE))))
 
 
 def is_blank(text: Column) -> Column:
     """Whether ``text`` is empty or only white space; null for null."""
-    return text.rlike(rf"\A{_SPACE}*+\z")
+    return strip(text) == ""

@@ -6,14 +6,14 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epistrata.operators import backlog, ingest
+from epistrata.operators.keys import keep_listed
 from epistrata.schedule import FULL_SCHEDULE, Schedule
 from epistrata.sources import landing
 from epistrata.sources.archive import Archive
-from epistrata.sources.scratch import cached
 from epistrata.sources.store import Store, Transaction
 from epistrata.tables import FILE_MANIFEST, INGEST_LOG, RAW
 
@@ -52,7 +52,7 @@ def backfill(store: Store, landing_dir: str, schedule: Schedule = FULL_SCHEDULE)
     snapshot = store.snapshot()
     first = schedule.first
     if snapshot.has(RAW):
-        first = backlog.resume_cursor(snapshot.read(RAW), schedule).select("resume_date").first()[0]
+        first = backlog.resume_cursor(snapshot.read(RAW), schedule).select("resume_date").first().resume_date
     report = _ingest_around_failures(store, landing_dir, Schedule(first, schedule.last).file_names())
     log.info("Backfill from %s to %s loaded %d rows", first, schedule.last, report.rows_loaded)
     return report
@@ -62,8 +62,8 @@ def ingest_files(transaction: Transaction, landing_dir: str, names: Sequence[str
     """Append those of the named files that the raw table lacks, and log what became of each."""
     pending = _not_yet_loaded(transaction, names)
     outcomes = _load(transaction, landing_dir, pending) if pending else []
-    loaded = [outcome.record_count for outcome in outcomes if outcome.status == "ok"]
-    not_loaded = {outcome.file_name: outcome.status for outcome in outcomes if outcome.status != "ok"}
+    loaded = [outcome["record_count"] for outcome in outcomes if outcome["status"] == "ok"]
+    not_loaded = {outcome["file_name"]: outcome["status"] for outcome in outcomes if outcome["status"] != "ok"}
     for name, status in not_loaded.items():
         log.warning("%s was not loaded: %s", name, status)
     log.info("Loaded %d rows from %d files", sum(loaded), len(loaded))
@@ -80,27 +80,27 @@ def write_manifest(store: Store, archive: Archive, schedule: Schedule = FULL_SCH
 def _not_yet_loaded(transaction: Transaction, names: Sequence[str]) -> list[str]:
     if not transaction.has(RAW):
         return list(names)
-    stored = backlog.raw_files(transaction.read(RAW)).select(F.col("source_file").alias("file_name"))
-    wanted = landing.name_list(transaction.spark, names)
-    loaded = {row.file_name for row in stored.join(wanted, "file_name", "left_semi").collect()}
+    stored = keep_listed(transaction.read(RAW), "_source_file", landing.name_list(transaction.spark, names))
+    loaded = {name for (name,) in stored.select("_source_file").distinct().collect()}
     return [name for name in names if name not in loaded]
 
 
-def _load(transaction: Transaction, landing_dir: str, names: list[str]) -> list[Row]:
+def _load(transaction: Transaction, landing_dir: str, names: list[str]) -> list[dict]:
     """Write the files that are fit to load; return the ``status`` and ``record_count`` of each name."""
     spark = transaction.spark
-    with cached(landing.read_folder(spark, landing_dir, names)) as records:
-        delivery = landing.split_headers(records)
+    with landing.read_folder(spark, landing_dir, names) as delivery:
         judged = ingest.judge_files(landing.name_list(spark, names), delivery)
-        with cached(ingest.reserve_row_ids(judged, transaction.last_id(RAW))) as verdicts:
-            rows = ingest.raw_rows(delivery.records, verdicts)
-            transaction.append(RAW, rows.withColumn("_ingested_at", F.current_timestamp()))
-            _log_outcomes(transaction, verdicts.drop("header_line"))
-            return verdicts.select("file_name", "status", "record_count").collect()
+        # One row for each of the names, which the caller holds in memory already.
+        outcomes = ingest.reserve_row_ids(judged, transaction.last_id(RAW)).toArrow()
+        verdicts = spark.createDataFrame(outcomes)
+        rows = ingest.raw_rows(delivery.records, verdicts)
+        transaction.append(RAW, rows.withColumn("_ingested_at", F.current_timestamp()))
+    _log_outcomes(transaction, verdicts.drop("header_line"))
+    return outcomes.to_pylist()
 
 
 def _log_outcomes(transaction: Transaction, outcomes: DataFrame) -> None:
-    news = outcomes.join(transaction.read(INGEST_LOG), list(INGEST_LOG.key), "left_anti")
+    news = outcomes.join(transaction.read(INGEST_LOG), list(INGEST_LOG.key), "left_anti").coalesce(1)
     transaction.append(INGEST_LOG, news.withColumn("logged_at", F.current_timestamp()))
 
 
@@ -110,14 +110,17 @@ def _ingest_around_failures(store: Store, landing_dir: str, names: list[str]) ->
         with store.transaction() as transaction:
             return ingest_files(transaction, landing_dir, names)
     except (Py4JJavaError, PySparkException) as error:
-        if "FAILED_READ_FILE" not in str(error):
+        if not landing.is_read_failure(error, names):
             raise
-        if len(names) == 1:
-            log.exception("%s could not be read", names[0])
-    if len(names) > 1:
-        halves = names[: len(names) // 2], names[len(names) // 2 :]
-        return sum((_ingest_around_failures(store, landing_dir, half) for half in halves), IngestReport())
-    failure = landing.name_list(store.spark, names).withColumns({"status": F.lit("failed"), "record_count": F.lit(0)})
+    if len(names) == 1:
+        return _log_failure(store, names[0])
+    halves = names[: len(names) // 2], names[len(names) // 2 :]
+    return sum((_ingest_around_failures(store, landing_dir, half) for half in halves), IngestReport())
+
+
+def _log_failure(store: Store, name: str) -> IngestReport:
+    log.error("%s could not be read", name)
+    failure = landing.name_list(store.spark, [name]).withColumns({"status": F.lit("failed"), "record_count": F.lit(0)})
     with store.transaction() as transaction:
         _log_outcomes(transaction, failure)
-    return IngestReport(not_loaded={names[0]: "failed"})
+    return IngestReport(not_loaded={name: "failed"})

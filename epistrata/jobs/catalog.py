@@ -1,4 +1,4 @@
-"""Creating a store, and seeing it through SQL."""
+"""Creating a store, describing and testing it, and seeing it through SQL."""
 
 from collections.abc import Mapping
 from typing import Any
@@ -6,10 +6,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistrata.operators import marts
+from epistrata.countries import CountryRules
+from epistrata.operators import marts, quality
 from epistrata.operators.shaping import stack
+from epistrata.operators.star import Star
+from epistrata.schedule import Schedule
 from epistrata.sources.store import Snapshot, Store
-from epistrata.tables import BOARDS, DIM_DATE, FACTS, LAYER_TABLES, LEDGERS, Table
+from epistrata.tables import BOARDS, CONFORMED, DIM_DATE, FACTS, LAYER_TABLES, LEDGERS, RAW, Table
 
 
 def create_store(store: Store, contents: Mapping[Table, DataFrame] | None = None) -> None:
@@ -51,6 +54,20 @@ def run_sql(
     return spark.sql(text, args=dict(parameters or {}))
 
 
+def acceptance_tests(
+    snapshot: Snapshot, rules: CountryRules, schedule: Schedule, min_raw_rows: int = quality.MIN_RAW_ROWS
+) -> DataFrame:
+    """The eleven acceptance tests, on the three layers as they are stored."""
+    star = Star.of(snapshot)
+    return stack(
+        [
+            quality.raw_tests(snapshot.read(RAW), min_raw_rows),
+            quality.conformed_tests(snapshot.read(CONFORMED), rules.aliases, schedule),
+            quality.star_tests(star, marts.fact_averages(star.facts, star.dates), schedule),
+        ]
+    )
+
+
 def describe(snapshot: Snapshot) -> DataFrame:
     """Each column of the five layer tables with its type, its table's rows and its nulls; one scan per table."""
     return stack(_describe_table(table.name, snapshot.read(table)) for table in LAYER_TABLES)

@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructField
 from epistrata.jobs.silver import MODELLED_UP_TO
 from epistrata.operators import series, star
 from epistrata.operators.backlog import flag_new_dates
-from epistrata.sources.scratch import cached
+from epistrata.sources.scratch import staged
 from epistrata.sources.store import Store, Transaction
 from epistrata.tables import (
     CONFORMED,
@@ -28,7 +27,7 @@ from epistrata.tables import (
 
 log = logging.getLogger(__name__)
 
-# What an upsert notes on the facts of the partitions that it rewrites, and why a load revised them.
+# What an upsert did to each fact, and why an incremental load wrote it.
 ACTION_NOTE = StructField("action", TEXT)
 REASON_NOTE = StructField("reason", TEXT)
 
@@ -45,12 +44,9 @@ def load_all(store: Store) -> GoldReport:
     with store.transaction() as transaction:
         for table in STAR_TABLES:
             transaction.clear(table)
-        cases = transaction.read(CONFORMED)
-        reports = series.counted(cases)
-        dates, locations = _add_dates(transaction, cases), _add_locations(transaction, reports)
-        facts = transaction.append(FACTS, _keyed(transaction, series.with_measures(reports)))
+        report = _build(transaction)
         transaction.marks.pop(MODELLED_UP_TO, None)
-    return _announce(GoldReport(dates, locations, facts))
+    return _announce(report)
 
 
 def load_new_dates(store: Store) -> GoldReport:
@@ -87,8 +83,8 @@ def recompute_facts(store: Store) -> None:
     """Upsert freshly computed facts for the stored dates and locations. A match keeps its stored ``active``."""
     with store.transaction() as transaction:
         measured = series.with_measures(series.counted(transaction.read(CONFORMED)))
-        with cached(_keyed(transaction, measured)) as incoming:
-            transaction.merge(FACTS, incoming, partial(star.upsert_facts, keep=["active"]))
+        upserted = star.upsert_facts(transaction.read(FACTS), _keyed(transaction, measured), keep=["active"])
+        transaction.replace(FACTS, upserted)
 
 
 def load_dates(store: Store) -> int:
@@ -113,16 +109,26 @@ def load_locations(store: Store) -> int:
 
 def revise(transaction: Transaction, cases: DataFrame, followers: bool = True) -> GoldReport:
     """Write the facts of the conformed rows flagged ``changed`` and, if asked, of the rows that follow from them."""
+    if not transaction.has(DIM_DATE) and not transaction.has(FACTS):
+        return _build(transaction)
     since = cases.where("changed").select(F.min("report_date")).first()[0]
     if since is None:
         return GoldReport()
-    with cached(series.short_of_history(cases, since)) as short:
+    with staged(series.short_of_history(cases, since), "locations") as short:
         affected = series.with_reach(series.needed_history(cases, since, short))
         return _publish(transaction, affected if followers else affected.where("reason = 'changed'"))
 
 
+def _build(transaction: Transaction) -> GoldReport:
+    """Fill an empty star. With nothing to merge, the facts go straight from the window to their files."""
+    cases = transaction.read(CONFORMED)
+    reports = series.counted(cases)
+    dates, locations = _add_dates(transaction, cases), _add_locations(transaction, reports)
+    return GoldReport(dates, locations, transaction.append(FACTS, _keyed(transaction, series.with_measures(reports))))
+
+
 def _publish(transaction: Transaction, affected: DataFrame) -> GoldReport:
-    with cached(affected.select(*REPORT_KEY, *COUNTS, *COORDINATES, *MEASURES, "reason")) as facts:
+    with staged(affected.select(*REPORT_KEY, *COUNTS, *COORDINATES, *MEASURES, "reason"), "facts") as facts:
         report = GoldReport(_add_dates(transaction, facts), _add_locations(transaction, facts), facts.count())
         transaction.merge(FACTS, _keyed(transaction, facts, "reason"), star.upsert_facts)
         return report

@@ -3,7 +3,7 @@
 from epistrata.countries import CountryRules
 from epistrata.jobs.silver import processed_files
 from epistrata.operators import repair, star
-from epistrata.sources.scratch import cached
+from epistrata.sources.scratch import staged
 from epistrata.sources.store import Store
 from epistrata.tables import CONFORMED, DIM_LOCATION, FACTS, PROCESSED_FILES, RAW
 
@@ -12,7 +12,7 @@ def drop_earlier_loads(store: Store) -> int:
     """Keep only the last load of each file in the raw table; return the number of files that had several."""
     with store.transaction() as transaction:
         raw = transaction.read(RAW)
-        with cached(repair.reloaded_files(raw)) as reloaded:
+        with staged(repair.reloaded_files(raw), "files") as reloaded:
             file_count = reloaded.count()
             if file_count:
                 transaction.replace(RAW, repair.without_earlier_loads(raw, reloaded))
@@ -37,3 +37,12 @@ def merge_duplicate_locations(store: Store) -> int:
         locations, facts = transaction.read(DIM_LOCATION), transaction.read(FACTS)
         transaction.replace(DIM_LOCATION, star.first_locations(locations))
         return transaction.replace(FACTS, repair.facts_under_first_ids(facts, locations))
+
+
+def derive_measures(store: Store) -> int:
+    """Give the stored facts the measures that follow from their own counts; return the number of facts.
+
+    Facts moved in from an export have none, which leaves two of the three views empty of values.
+    """
+    with store.transaction() as transaction:
+        return transaction.replace(FACTS, repair.with_own_measures(star.Star.of(transaction)))

@@ -14,7 +14,7 @@ from epistrata.operators import backlog, conform, quality, raw_audit
 from epistrata.operators.conform import Precedence
 from epistrata.operators.keys import keep_listed
 from epistrata.operators.shaping import total
-from epistrata.sources.scratch import cached
+from epistrata.sources.scratch import staged
 from epistrata.sources.store import Store, Transaction
 from epistrata.tables import BIGINT, CONFORMED, PROCESSED_FILES, QUARANTINE, RAW, TEXT
 
@@ -61,7 +61,7 @@ def load_all(store: Store, rules: CountryRules) -> SilverReport:
         _mark_unmodelled(transaction)
         transaction.replace(CONFORMED, conform.winners(conform.sound(conform.label(raw, rules))))
         report = _inspect(transaction.read(CONFORMED, [StructField("rivals", BIGINT)]), rules, raw.count())
-        set_aside = transaction.replace(QUARANTINE, conform.blank_country_rows(raw, rules))
+        set_aside = transaction.replace(QUARANTINE, _blank_rows(raw, rules))
         transaction.replace(PROCESSED_FILES, _ledger_entries(backlog.raw_files(raw)))
     return _announce(replace(report, loaded=True, rows_set_aside=set_aside))
 
@@ -74,7 +74,7 @@ def load_pending(
     Processed files are kept in a ledger, so a file that leaves no row, or whose rows are all replaced later, is
     not taken up again. The ledger also shows which files were held back.
     """
-    with store.transaction() as transaction, cached(_pending_files(transaction, gate)) as files:
+    with store.transaction() as transaction, staged(_pending_files(transaction, gate), "files") as files:
         counts = files.agg(F.count("*"), total("raw_rows"), F.count_if("held_back")).first()
         file_count, rows_read, held_back = counts
         if not file_count:
@@ -84,15 +84,16 @@ def load_pending(
         raw = keep_listed(transaction.read(RAW), "_source_file", files.where("not held_back").select("source_file"))
         labelled = conform.label(raw, rules)
         kept = labelled.where(conform.reaches_gate()) if gate is Gate.BATCH else conform.sound(labelled)
-        with cached(conform.winners(kept)) as batch:
+        with staged(conform.winners(kept), "batch") as batch:
             report = replace(_inspect(batch, rules, rows_read), files_held_back=held_back)
             if gate is Gate.BATCH and report.failed_checks:
                 return _announce(report)
             earlier = processed_files(transaction).join(files, "source_file", "left_anti")
             transaction.replace(PROCESSED_FILES, earlier.unionByName(files.select(*PROCESSED_FILES.columns)))
             _mark_unmodelled(transaction)
-            transaction.merge(CONFORMED, batch, partial(conform.merge_reports, precedence=precedence))
-        set_aside = transaction.append(QUARANTINE, conform.blank_country_rows(raw, rules)) if gate is Gate.ROW else 0
+            incoming = batch.drop("row_id", "rivals").withColumn("action", F.lit("inserted"))
+            transaction.merge(CONFORMED, incoming, partial(conform.merge_reports, precedence=precedence))
+        set_aside = transaction.append(QUARANTINE, _blank_rows(raw, rules)) if gate is Gate.ROW else 0
     return _announce(replace(report, loaded=True, rows_set_aside=set_aside))
 
 
@@ -126,6 +127,12 @@ def _pending_files(transaction: Transaction, gate: Gate) -> DataFrame:
     )
 
 
+def _blank_rows(raw: DataFrame, rules: CountryRules) -> DataFrame:
+    """Such rows are rare, so a scan of the country alone finds them, and only their pages are read in full."""
+    suspects = keep_listed(raw, "row_id", raw.where(conform.has_blank_country()).select("row_id"))
+    return conform.blank_country_rows(suspects, rules)
+
+
 def _mark_unmodelled(transaction: Transaction) -> None:
     transaction.marks.setdefault(MODELLED_UP_TO, transaction.last_id(CONFORMED))
 

@@ -30,6 +30,25 @@ def downward_corrections(reports: DataFrame) -> DataFrame:
     )
 
 
+def discontinued_counts(reports: DataFrame, min_reports: int = 7) -> DataFrame:
+    """The cumulative counts that a location has stopped giving: once positive, then not in its last reports.
+
+    Cleaning turns a missing count into 0, so worldwide totals lose the ``last_value`` from then on.
+    """
+    given = {column: F.when(F.col(column) > 0, F.col("position")) for column in CUMULATIVE_COUNTS}
+    ends = (
+        F.struct(
+            F.max_by("report_date", position).alias("last_given"),
+            F.max_by(column, position).alias("last_value"),
+            (F.count("*") - F.max(position)).alias("reports_since"),
+        ).alias(column)
+        for column, position in given.items()
+    )
+    locations = reports.withColumn("position", F.row_number().over(by_date())).groupBy(*LOCATION).agg(*ends)
+    by_measure = locations.unpivot(list(LOCATION), list(CUMULATIVE_COUNTS), "measure", "end")
+    return by_measure.select(*LOCATION, "measure", "end.*").where(F.col("reports_since") >= min_reports)
+
+
 def reporting_gaps(reports: DataFrame) -> DataFrame:
     """The stretches of days between two reports of a location, and the cases that came in after each."""
     spans = reports.select(
@@ -39,7 +58,7 @@ def reporting_gaps(reports: DataFrame) -> DataFrame:
         increase("confirmed").alias("cases_after_gap"),
     )
     missing_days = (F.datediff("gap_end", "gap_start") + 1).alias("missing_days")
-    return spans.where("gap_start <= gap_end").select(*LOCATION, "gap_start", "gap_end", missing_days, "cases_after_gap")
+    return spans.select(*LOCATION, "gap_start", "gap_end", missing_days, "cases_after_gap").where("missing_days > 0")
 
 
 def spikes(reports: DataFrame, baseline_rows: int = 14, factor: int = 5, min_cases: int = 100) -> DataFrame:

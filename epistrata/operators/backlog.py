@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistrata.functions.dates import file_date
-from epistrata.operators.shaping import total
+from epistrata.operators.shaping import stack, total
 from epistrata.schedule import Schedule
 
 
@@ -33,7 +33,7 @@ def resume_cursor(raw: DataFrame, schedule: Schedule) -> DataFrame:
     return days.agg(
         F.coalesce(F.date_add(F.max("day"), 1), F.lit(schedule.first)).alias("resume_date"),
         F.coalesce(F.date_add(F.max("last_by_name"), 1), F.lit(schedule.first)).alias("text_resume_date"),
-        total("raw_rows", F.col("day") > F.col("last_by_name")).alias("rows_at_risk"),
+        total("rows", F.col("day") > F.col("last_by_name")).alias("rows_at_risk"),
     )
 
 
@@ -68,10 +68,30 @@ def pending_dates(cases: DataFrame, dim_date: DataFrame) -> DataFrame:
     return flag_new_dates(dates, dim_date).where("is_new").select("report_date", "row_count", is_hole.alias("is_hole"))
 
 
-def _loaded_days(raw: DataFrame) -> DataFrame:
-    # Taking the date as an aggregate keeps the filter from being pushed down, where it would parse every row's name.
-    files = raw.groupBy(F.col("_source_file").alias("source_file")).agg(F.count("*").alias("raw_rows"))
-    days = files.groupBy("source_file").agg(
-        F.max(file_date(F.col("source_file"))).alias("day"), F.sum("raw_rows").alias("raw_rows")
+def freshness(
+    records: DataFrame, raw: DataFrame, cases: DataFrame, dim_date: DataFrame, facts: DataFrame
+) -> DataFrame:
+    """Per layer that has dated rows: their number, the days they cover, and the days it is behind the foremost."""
+    rows = F.count("*").alias("rows")
+    days = {
+        "landing": _loaded_days(records.select(F.col("file_name").alias("_source_file"))),
+        "bronze": _loaded_days(raw),
+        "silver": cases.groupBy(F.col("report_date").alias("day")).agg(rows),
+        "gold": facts.groupBy("date_id").agg(rows).join(dim_date.selectExpr("date_id", "full_date as day"), "date_id"),
+    }
+    layers = stack(frame.select(F.lit(layer).alias("layer"), "day", "rows") for layer, frame in days.items())
+    spans = layers.groupBy("layer").agg(
+        F.sum("rows").alias("row_count"),
+        F.count("*").alias("day_count"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
     )
-    return days.where("day is not null")
+    # The window holds one row per layer.
+    return spans.withColumn("days_behind", F.datediff(F.max("last_date").over(Window.partitionBy()), "last_date"))
+
+
+def _loaded_days(raw: DataFrame) -> DataFrame:
+    """The files that have a file date: their ``source_file``, ``day`` and number of ``rows``."""
+    files = raw.groupBy(F.col("_source_file").alias("source_file")).agg(F.count("*").alias("rows"))
+    # Unlike a filter, which Spark would push down to every row, this parses each name once.
+    return files.withColumn("day", F.explode(F.array_compact(F.array(file_date(F.col("source_file"))))))

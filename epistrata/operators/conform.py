@@ -9,7 +9,7 @@ from epistrata.countries import CountryRules
 from epistrata.functions.dates import file_date, update_date
 from epistrata.functions.numerals import case_count, coordinate
 from epistrata.functions.text import is_blank, strip
-from epistrata.operators.keys import latest
+from epistrata.operators.keys import latest_whole
 from epistrata.operators.shaping import stack
 from epistrata.tables import COORDINATES, COUNTS, REPORT_KEY
 
@@ -32,6 +32,10 @@ class Precedence(Enum):
     """The incoming row."""
     FILE_DATE = "file-date"
     """The incoming row, unless the stored one comes from a later file."""
+    STORED = "stored"
+    """The stored row."""
+    REFUSE = "refuse"
+    """Neither: the load fails, as it would under a unique constraint."""
 
 
 def unified(column: str) -> Column:
@@ -101,7 +105,7 @@ def winners(labelled: DataFrame) -> DataFrame:
         F.col("_source_file").alias("source_file"),
         "row_id",
     )
-    return latest(typed, REPORT_KEY, "row_id", F.count("*").alias("rivals"))
+    return latest_whole(typed, REPORT_KEY, "row_id", F.count("*").alias("rivals"))
 
 
 def blank_country_rows(raw: DataFrame, rules: CountryRules) -> DataFrame:
@@ -130,12 +134,13 @@ def merge_reports(stored: DataFrame, incoming: DataFrame, precedence: Precedence
         F.max("id").alias("stored_id"), F.max_by("old", "id").alias("old"), F.first("new", True).alias("new")
     )
     stored_is_later = file_date(F.col("old.source_file")) > file_date(F.col("new.source_file"))
-    action = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("new"), "kept")
-        .when(F.lit(precedence is Precedence.FILE_DATE) & stored_is_later, "ignored")
-        .otherwise("updated")
-    )
+    on_conflict = {
+        Precedence.LOAD_ORDER: F.lit("updated"),
+        Precedence.FILE_DATE: F.when(stored_is_later, "ignored").otherwise("updated"),
+        Precedence.STORED: F.lit("ignored"),
+        Precedence.REFUSE: F.raise_error(F.concat_ws(" ", F.lit("already stored:"), *REPORT_KEY)),
+    }[precedence]
+    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise(on_conflict)
     stays = F.col("action").isin("kept", "ignored")
     return (
         pairs.withColumn("action", action)

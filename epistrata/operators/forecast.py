@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epistrata.operators.keys import latest
 from epistrata.operators.series import AVERAGE_ROWS, by_date, with_measures
 from epistrata.sources.scratch import materialize
 from epistrata.tables import LOCATION
@@ -60,6 +61,13 @@ def backtest(reports: DataFrame, cutoff: date) -> DataFrame:
     return forecasts.select(*LOCATION, "target_date", "current_avg", "actual_avg", "predicted_avg")
 
 
+def next_week(reports: DataFrame) -> DataFrame:
+    """Train on all that is known, and forecast from the last report of each location with enough history."""
+    described = materialize(examples(reports), "examples")
+    forecasts = predict(described, latest(described, LOCATION, "report_date"))
+    return forecasts.select(*LOCATION, "target_date", "current_avg", "predicted_avg")
+
+
 def _features() -> dict[str, Column]:
     level = F.log1p("moving_avg_7d")
     week = by_date().rowsBetween(1 - AVERAGE_ROWS, 0)

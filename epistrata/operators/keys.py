@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 1024
+# As many as a bigint has bits. Adaptive execution splits a share that is still too large.
+SALTS = 64
 MAX_LITERALS = 500
 
 
@@ -19,6 +20,13 @@ def latest(rows: DataFrame, key: Sequence[str], order: str | Column, *aggregates
     return rows.groupBy(*key).agg(*values, *aggregates)
 
 
+def latest_whole(rows: DataFrame, key: Sequence[str], order: str | Column, *aggregates: Column) -> DataFrame:
+    """The same as ``latest``, and faster where all columns will be used and some are text."""
+    values = F.struct(*(column for column in rows.columns if column not in key))
+    chosen = rows.groupBy(*key).agg(F.max_by(values, order).alias("latest"), *aggregates)
+    return chosen.select(*("latest.*" if column == "latest" else column for column in chosen.columns))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null. The key columns come once."""
     renamed = {column: f"_right_{column}" for column in key}
@@ -39,4 +47,4 @@ def keep_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
 
 def salt(unique_column: str) -> Column:
     """A repeatable bucket that spreads the rows of one key over many tasks."""
-    return F.pmod(F.xxhash64(unique_column), F.lit(SALTS))
+    return F.pmod(F.xxhash64(unique_column), F.lit(SALTS)).cast("int")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epistrata.countries import CountryRules
-from epistrata.operators.keys import join_null_safe, latest
+from epistrata.operators.keys import join_null_safe, latest, latest_whole
 from epistrata.operators.series import with_measures
 from epistrata.operators.star import Star, first_locations, with_full_date
 from epistrata.tables import FACTS, LOCATION, REPORT_KEY
@@ -31,7 +31,7 @@ def with_current_names(cases: DataFrame, rules: CountryRules) -> DataFrame:
         .withColumns({"renamed": current != F.col("country_region"), "country_region": current})
         .join(rules.excluded, F.col("country_region") == F.col("entity_name"), "left_anti")
     )
-    return latest(renamed, REPORT_KEY, "id").select(*cases.columns, "renamed")
+    return latest_whole(renamed, REPORT_KEY, "id").select(*cases.columns, "renamed")
 
 
 def facts_under_first_ids(facts: DataFrame, dim_location: DataFrame) -> DataFrame:

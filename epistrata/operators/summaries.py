@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epistrata.operators.keys import latest
+from epistrata.operators.keys import latest_whole
 from epistrata.operators.marts import CUMULATIVE_NAMES
 from epistrata.operators.series import by_date, with_increases, with_measures
-from epistrata.tables import COUNTS, LOCATION
+from epistrata.tables import COUNTS, CURRENT_REPORTS, LOCATION
 
 
 def weekly_growth(reports: DataFrame) -> DataFrame:
@@ -31,10 +31,11 @@ def calendar_rollup(reports: DataFrame) -> DataFrame:
     periods = {"year": F.year, "quarter": F.quarter, "month": F.month}
     firsts = {f"first_of_{period}": _first_report_of(period) for period in periods}
     firsts["first_of_all"] = F.lag("report_date").over(by_date()).isNull()
+    calendar = [part("report_date").cast("smallint").alias(name) for name, part in periods.items()]
     months = (
         with_increases(reports)
         .withColumns(firsts)
-        .groupBy("country_region", *(part("report_date").cast("smallint").alias(name) for name, part in periods.items()))
+        .groupBy("country_region", *calendar)
         .agg(*_new_totals(), *(F.count_if(first).alias(first) for first in firsts))
     )
     levels = [[*place, *list(periods)[:depth]] for place in (["country_region"], []) for depth in range(4)]
@@ -108,7 +109,7 @@ def carried_forward_totals(reports: DataFrame) -> DataFrame:
 
 def current_reports(cases: DataFrame) -> DataFrame:
     """Each location's row with the latest date, and among those the greatest id. Repeats are allowed."""
-    return latest(cases, LOCATION, F.struct("report_date", "id"))
+    return latest_whole(cases.select(*CURRENT_REPORTS.columns), LOCATION, F.struct("report_date", "id"))
 
 
 def country_totals(current: DataFrame) -> DataFrame:

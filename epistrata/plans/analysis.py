@@ -16,6 +16,11 @@ def downward_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.downward_corrections(_reports(spark, data_dir))
 
 
+def discontinued_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that locations have stopped giving, which make the cumulative charts collapse."""
+    return anomalies.discontinued_counts(_reports(spark, data_dir))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a location sent no report, and the cases that piled up meanwhile."""
     return anomalies.reporting_gaps(_reports(spark, data_dir))
@@ -96,6 +101,11 @@ def forecast_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(_reports(spark, data_dir), BACKTEST_START)
 
 
+def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's moving average as forecast for a week after its last report."""
+    return forecast.next_week(_reports(spark, data_dir))
+
+
 def cluster_reporting_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations in four groups by their weekday pattern, such as a pause at weekends."""
     return patterns.cluster_profiles(patterns.weekday_profiles(_reports(spark, data_dir)))

@@ -10,6 +10,15 @@ DOWNWARD_CORRECTIONS = f"WITH {COUNTED}" + "\nUNION ALL".join(
     for measure in ("confirmed", "deaths", "recovered")
 )
 
+DISCONTINUED_COUNTS = f"WITH {COUNTED}" + "\nUNION ALL".join(
+    f"""
+    SELECT {PLACE}, '{measure}' AS measure, report_date AS last_given, {measure} AS last_value,
+        count(*) OVER later AS reports_since
+    FROM counted WINDOW later AS ({SERIES} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+    QUALIFY {measure} > 0 AND max({measure}) OVER later <= 0 AND reports_since >= 7"""
+    for measure in ("confirmed", "deaths", "recovered")
+)
+
 REPORTING_GAPS = f"""
 WITH {COUNTED}
 SELECT {PLACE}, lag(report_date) OVER ({SERIES}) + 1 AS gap_start, report_date - 1 AS gap_end,
@@ -71,7 +80,8 @@ places AS (
         max(moving_avg_7d) AS peak_avg, first(report_date ORDER BY moving_avg_7d DESC, report_date) AS peak_date
     FROM facts GROUP BY {PLACE}
 )
-SELECT * EXCLUDE (peak_avg, peak_date), if(confirmed > 0, deaths / confirmed, NULL) AS fatality_ratio, peak_avg, peak_date
+SELECT * EXCLUDE (peak_avg, peak_date), if(confirmed > 0, deaths / confirmed, NULL) AS fatality_ratio,
+    peak_avg, peak_date
 FROM places
 """
 
@@ -126,7 +136,8 @@ FROM runs GROUP BY {PLACE}, run HAVING count(*) >= 7
 SMOOTHED_CASES = f"""
 WITH {COUNTED}
 SELECT {PLACE}, report_date, new_confirmed,
-    list_reduce(list(new_confirmed::DOUBLE) OVER ({SERIES}), lambda level, cases: 0.75 * level + 0.25 * cases) AS smoothed
+    list_reduce(list(new_confirmed::DOUBLE) OVER ({SERIES}), lambda level, cases: 0.75 * level + 0.25 * cases)
+        AS smoothed
 FROM facts
 """
 
@@ -141,7 +152,9 @@ FROM facts GROUP BY {PLACE}, month_start HAVING count(*) >= 7
 
 DEATH_LAGS = f"""
 WITH {COUNTED},
-days AS (SELECT country_region, report_date, sum(new_confirmed) AS cases, sum(new_deaths) AS deaths FROM facts GROUP BY ALL)
+days AS (
+    SELECT country_region, report_date, sum(new_confirmed) AS cases, sum(new_deaths) AS deaths FROM facts GROUP BY ALL
+)
 SELECT d.country_region, (d.report_date - c.report_date)::INTEGER AS lag_days, count(*) AS pair_count,
     corr(c.cases, d.deaths) AS correlation, sum(c.cases * d.deaths) / sum(c.cases * c.cases) AS deaths_per_case
 FROM days d JOIN days c ON c.country_region = d.country_region AND d.report_date - c.report_date BETWEEN 0 AND 28

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epistrata.operators import quality, series, sketches
+from epistrata.operators import backlog, quality, series, sketches
 from epistrata.operators.shaping import stack
 from epistrata.operators.star import Star
 from epistrata.sources.data_folder import EXPORT_NAMES, DataFolder
-from epistrata.tables import CONFORMED, RAW, STAR_TABLES
+from epistrata.tables import CONFORMED, DIM_DATE, FACTS, RAW, STAR_TABLES
 
 
 def layer_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def layer_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(
         [
             quality.raw_tests(raw),
-            quality.conformed_tests(cases, data.aliases()),
+            quality.conformed_tests(cases, data.rules().aliases),
             quality.star_tests(Star.of(data), measures),
         ]
     )
@@ -28,7 +28,7 @@ def layer_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks of the load gate, run on the stored conformed table."""
     data = DataFolder(spark, data_dir)
-    return quality.validation_report(data.read(CONFORMED), data.aliases())
+    return quality.validation_report(data.read(CONFORMED), data.rules().aliases)
 
 
 def duplicate_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,12 @@ def reconcile_silver_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(data.read(CONFORMED), Star.of(data))
 
 
+def layer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each layer covers and how far it trails the foremost, to see where loading has stalled."""
+    data = DataFolder(spark, data_dir)
+    return backlog.freshness(data.archive().delivery().records, *map(data.read, (RAW, CONFORMED, DIM_DATE, FACTS)))
+
+
 def approx_reporting_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct reporting units in the raw table per month, per year and overall."""
     return sketches.reporting_units(DataFolder(spark, data_dir).read(RAW))

@@ -99,6 +99,18 @@ FROM silver s FULL JOIN gold g ON report_date = full_date AND {same_place("s", "
 WHERE problem IS NOT NULL
 """
 
+LAYER_FRESHNESS = f"""
+WITH dated (layer, day) AS (
+    SELECT 'landing', {file_date("file_name")} FROM landing_lines WHERE line_text != ''
+    UNION ALL SELECT 'bronze', {file_date("_source_file")} FROM raw_reports
+    UNION ALL SELECT 'silver', report_date FROM case_reports
+    UNION ALL SELECT 'gold', full_date FROM loaded_facts JOIN loaded_dates USING (date_id)
+)
+SELECT layer, count(*) AS row_count, count(DISTINCT day) AS day_count, min(day) AS first_date, max(day) AS last_date,
+    (max(max(day)) OVER () - max(day))::INTEGER AS days_behind
+FROM dated WHERE day IS NOT NULL GROUP BY layer
+"""
+
 EXACT_REPORTING_UNITS = f"""
 WITH units AS (
     SELECT {file_date("_source_file")} AS day,

@@ -72,6 +72,12 @@ def country_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_audit.country_spellings(data.read(RAW), data.rules())
 
 
+def suggest_country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New entries for the alias list: spellings that differ from a known or commoner name in case or accents."""
+    data = DataFolder(spark, data_dir)
+    return raw_audit.alias_candidates(data.read(RAW), data.rules())
+
+
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and count column, the values that cleaning silently turns into 0 or cuts."""
     return raw_audit.coercions(DataFolder(spark, data_dir).read(RAW))

@@ -11,6 +11,7 @@ from epistrata.plans.common_sql import (
     file_date,
     numeral,
     same_place,
+    utc,
 )
 from epistrata.tables import COUNTS
 
@@ -60,8 +61,8 @@ SELECT row_id, _source_file AS source_file, coalesce(fault, 'superseded') AS rea
 FROM ranked WHERE winner IS DISTINCT FROM row_id
 """
 
-UNPROCESSED_FILES = """
-SELECT _source_file AS source_file, count(*) AS raw_rows, min(_ingested_at)::TIMESTAMP AS first_ingested_at
+UNPROCESSED_FILES = f"""
+SELECT _source_file AS source_file, count(*) AS raw_rows, {utc("min(_ingested_at)")} AS first_ingested_at
 FROM raw_reports ANTI JOIN case_reports ON case_reports.source_file = _source_file
 WHERE _source_file IS NOT NULL
 GROUP BY _source_file ORDER BY _source_file

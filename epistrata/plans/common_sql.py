@@ -16,6 +16,10 @@ def file_date(name: str) -> str:
     return f"CASE WHEN regexp_full_match({name}, '{pattern}') THEN try_strptime({name}, '%m-%d-%Y.csv')::DATE END"
 
 
+def utc(instant: str) -> str:
+    return f"make_timestamp(epoch_us({instant}))"
+
+
 def strip(text: str) -> str:
     space = r"[\t-\r\x{85}\pZ]+"
     return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
@@ -78,11 +82,13 @@ def cleaned(raw: str) -> str:
             {strip("country_region")} AS stripped,
             {file_date("_source_file")} AS filed,
             CASE
-                WHEN last_update ~ '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d' THEN try_strptime(last_update, '%m/%d/%Y %H:%M')
-                WHEN last_update ~ '\d\d?/\d\d?/\d\d \d\d?:\d\d'
+                WHEN regexp_full_match(last_update, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d')
+                    THEN try_strptime(last_update, '%m/%d/%Y %H:%M')
+                WHEN regexp_full_match(last_update, '\d\d?/\d\d?/\d\d \d\d?:\d\d')
                     THEN try_strptime(regexp_replace(last_update, '/(\d\d) ', '/20\1 '), '%m/%d/%Y %H:%M')
-                WHEN last_update ~ '\d\d?/\d\d?/\d{{4}}' THEN try_strptime(last_update, '%m/%d/%Y')
-                WHEN last_update ~ '\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d'
+                WHEN regexp_full_match(last_update, '\d\d?/\d\d?/\d{{4}}')
+                    THEN try_strptime(last_update, '%m/%d/%Y')
+                WHEN regexp_full_match(last_update, '\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d')
                     THEN try_strptime(replace(last_update, 'T', ' '), '%Y-%m-%d %H:%M:%S')
             END::DATE AS updated
         FROM folded

@@ -1,13 +1,14 @@
 """The results of ``ingestion``, stated in DuckDB SQL."""
 
-from epistrata.plans.common_sql import LANDED, SCHEDULE, file_date
+from epistrata.plans.common_sql import LANDED, SCHEDULE, file_date, utc
 
 BACKFILLED_ROWS = f"WITH {LANDED} SELECT * FROM scheduled"
 
 RESUMED_ROWS = f"""
 WITH {LANDED}
 SELECT * FROM scheduled
-WHERE {file_date("_source_file")} > (SELECT coalesce(max({file_date("_source_file")}), DATE '2020-01-21') FROM raw_reports)
+WHERE {file_date("_source_file")}
+    > (SELECT coalesce(max({file_date("_source_file")}), DATE '2020-01-21') FROM raw_reports)
 """
 
 CAUGHT_UP_ROWS = f"WITH {LANDED} SELECT * FROM scheduled ANTI JOIN raw_reports USING (_source_file)"
@@ -16,7 +17,7 @@ FILE_MANIFEST = f"""
 WITH {LANDED}
 SELECT file_date, file_name, coalesce(status, 'missing') AS status,
     (SELECT count(*) FROM records WHERE records.file_name = schedule.file_name) AS record_count,
-    fetched_at::TIMESTAMP AS fetched_at,
+    {utc("fetched_at")} AS fetched_at,
     EXISTS (SELECT 1 FROM raw_reports WHERE _source_file = schedule.file_name) AS already_loaded
 FROM schedule LEFT JOIN verdicts USING (file_name) LEFT JOIN landing_files USING (file_name)
 """
@@ -59,7 +60,23 @@ SELECT min(file_date) AS first_date, max(file_date) AS last_date, count(*)::INTE
 FROM missing GROUP BY run
 """
 
-LAST_LOADS = """
-SELECT * REPLACE (_ingested_at::TIMESTAMP AS _ingested_at) FROM raw_reports
+LAST_LOADS = f"""
+SELECT * REPLACE ({utc("_ingested_at")} AS _ingested_at) FROM raw_reports
 QUALIFY _source_file IS NULL OR rank() OVER (PARTITION BY _source_file ORDER BY _ingested_at DESC) = 1
 """
+
+REVISED_FILES = f"""
+WITH {LANDED},
+delivered AS (SELECT * EXCLUDE (line_no) FROM landed),
+loaded AS (SELECT * EXCLUDE (row_id, _ingested_at) FROM ({LAST_LOADS})),
+tagged (file_name, tag) AS (
+    SELECT _source_file, 'loaded' FROM loaded
+    UNION ALL SELECT _source_file, 'delivered' FROM delivered
+    UNION ALL SELECT _source_file, 'added' FROM (FROM delivered EXCEPT ALL FROM loaded)
+    UNION ALL SELECT _source_file, 'withdrawn' FROM (FROM loaded EXCEPT ALL FROM delivered)
+)
+SELECT file_name, count(*) FILTER (tag = 'loaded') AS loaded_records,
+    count(*) FILTER (tag = 'delivered') AS delivered_records, count(*) FILTER (tag = 'added') AS added,
+    count(*) FILTER (tag = 'withdrawn') AS withdrawn
+FROM tagged GROUP BY file_name HAVING loaded_records > 0 AND delivered_records > 0 AND added + withdrawn > 0
+"""

@@ -68,7 +68,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert recomputed facts for the stored dates and locations; return the fact table and each fact's outcome."""
     store = DataFolder(spark, data_dir).scratch_store(CONFORMED, *STAR_TABLES)
     gold.recompute_facts(store)
-    facts = store.read(FACTS, [gold.ACTION_NOTE]).fillna({"action": "kept"})
+    facts = store.read(FACTS, [gold.ACTION_NOTE])
     return facts.select(*FACTS.key, "cases_id", *COUNTS, *MEASURES, "action")
 
 
@@ -97,6 +97,13 @@ def merge_duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select(*FACTS.key, "cases_id", *COUNTS, "merged_rows")
 
 
+def derive_stored_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in the daily changes and moving averages that exported facts lack; return the fact table."""
+    store = DataFolder(spark, data_dir).scratch_store(DIM_DATE, FACTS)
+    maintenance.derive_measures(store)
+    return store.read(FACTS)
+
+
 def pending_gold_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conformed dates that the star lacks, in date order, with the amount of work in each."""
     data = DataFolder(spark, data_dir)

@@ -123,6 +123,18 @@ WINDOW same AS (PARTITION BY date_id, location_id)
 QUALIFY cases_id = max(cases_id) OVER same
 """
 
+_BY_ID = "PARTITION BY location_id, full_date IS NULL ORDER BY full_date"
+
+FACTS_WITH_OWN_MEASURES = f"""
+WITH rises AS (
+    SELECT *,
+        if(full_date IS NULL, NULL, greatest(confirmed - lag(confirmed) OVER ({_BY_ID}), 0)) AS new_confirmed,
+        if(full_date IS NULL, NULL, greatest(deaths - lag(deaths) OVER ({_BY_ID}), 0)) AS new_deaths
+    FROM loaded_facts LEFT JOIN loaded_dates USING (date_id)
+)
+SELECT * EXCLUDE (full_date), {average_of_seven("new_confirmed", _BY_ID)} AS moving_avg_7d FROM rises
+"""
+
 PENDING_DATES = f"""
 SELECT report_date, count(*) AS row_count, EXISTS (SELECT 1 FROM loaded_dates WHERE full_date > report_date) AS is_hole
 FROM case_reports WHERE {_IS_NEW} GROUP BY report_date ORDER BY report_date

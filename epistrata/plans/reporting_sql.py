@@ -1,6 +1,6 @@
 """The results of ``reporting``, stated in DuckDB SQL."""
 
-from epistrata.plans.common_sql import COUNTED, average_of_seven
+from epistrata.plans.common_sql import COUNTED, average_of_seven, utc
 from epistrata.tables import COUNTS, REPORT_COLUMNS
 
 _COUNTS = dict.fromkeys(COUNTS, "int")
@@ -47,7 +47,7 @@ WITH rises AS (
     FROM loaded_facts JOIN loaded_dates USING (date_id)
 ),
 sums (day, figure, value) AS (
-    SELECT _ingested_at::TIMESTAMP::DATE, 'raw_rows', 1 FROM raw_reports
+    SELECT {utc("_ingested_at")}::DATE, 'raw_rows', 1 FROM raw_reports
     UNION ALL SELECT report_date, 'conformed_rows', 1 FROM case_reports
     UNION ALL SELECT full_date, if(province_state IS NULL, 'country_facts', 'province_facts'), 1
         FROM rises JOIN loaded_locations USING (location_id)
@@ -57,7 +57,8 @@ peaks (day, figure, value) AS (
     SELECT full_date, 'cumulative_cases', sum(confirmed)::BIGINT FROM rises GROUP BY full_date
     UNION ALL SELECT full_date, 'moving_avg_7d', {average_of_seven("rise", _BY_ID)} FROM rises
 )
-SELECT date_trunc('month', day)::DATE AS period_start, figure, sum(value)::DECIMAL(22, 2) AS value FROM sums GROUP BY ALL
+SELECT date_trunc('month', day)::DATE AS period_start, figure, sum(value)::DECIMAL(22, 2) AS value
+FROM sums GROUP BY ALL
 UNION ALL
 SELECT date_trunc('month', day)::DATE, figure, max(value)::DECIMAL(22, 2) FROM peaks GROUP BY ALL
 """

@@ -1,6 +1,6 @@
 """The final results of ``streams``, stated in DuckDB SQL. The conformed table is that of ``cleaning_sql``."""
 
-from epistrata.plans.common_sql import COUNTED, FACT_ROW, LANDED, PLACE, file_date
+from epistrata.plans.common_sql import COUNTED, FACT_ROW, LANDED, PLACE, file_date, utc
 from epistrata.tables import COUNTS
 
 ARRIVED_ROWS = f"WITH {LANDED} SELECT * EXCLUDE (line_no) FROM landed"
@@ -17,7 +17,7 @@ FROM current GROUP BY country_region
 """
 
 LOADS_BY_DAY = f"""
-WITH loads AS (SELECT *, _ingested_at::TIMESTAMP::DATE AS load_date FROM raw_reports)
+WITH loads AS (SELECT *, {utc("_ingested_at")}::DATE AS load_date FROM raw_reports)
 SELECT load_date, count(*) AS row_count, count(DISTINCT _source_file) AS file_count,
     count(*) FILTER (_source_file IS NULL) AS no_file_rows,
     count(*) FILTER (country_region IS NULL AND country_region_v1 IS NULL) AS no_country_rows,

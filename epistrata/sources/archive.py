@@ -14,6 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epistrata.functions.csv_text import field_count
 from epistrata.sources.files import Folder
 from epistrata.sources.landing import Delivery
 
@@ -38,7 +39,8 @@ class Archive:
 
     def delivery(self) -> Delivery:
         headers = self.requests.where("http_status = 200").select("file_name", "header_line")
-        return Delivery(headers, self.lines.where("line_text != ''"))
+        records = self.lines.where("line_text != ''")
+        return Delivery(headers, records.withColumn("field_count", field_count(F.col("line_text"))))
 
     def restore(self, folder: str, single_file_lines: int = SINGLE_FILE_LINES) -> None:
         """Write the delivered files to a new landing folder, from the executors.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from epistrata.countries import CountryRules
+from epistrata.countries import CountryRules, default_rules
 from epistrata.sources.archive import Archive
 from epistrata.sources.scratch import scratch_folder
 from epistrata.sources.store import Store
@@ -20,23 +20,34 @@ EXPORT_NAMES = {
 
 
 class DataFolder:
-    """Read-only access to the exported tables. Declared columns that an export lacks are null."""
+    """Read-only access to the exported tables. Declared columns that an export lacks are null.
+
+    For reports that only read the layers, the root of a store will do as well. It is read at its latest commit,
+    with the default country lists unless the two list tables lie in it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = str(path).rstrip("/")
+        store = Store(spark, path)
+        snapshot = store.snapshot()
+        self._root = store.root
+        self._snapshot = snapshot if snapshot.version else None
 
     def path(self, table: Table) -> str:
+        if self._snapshot:
+            raise ValueError(f"{self._root.path} is a store, and this run needs a folder of exported tables")
         return self._file(EXPORT_NAMES[table])
 
     def read(self, table: Table) -> DataFrame:
-        return self._load(EXPORT_NAMES[table], table.schema)
-
-    def aliases(self) -> DataFrame:
-        return self._load("country_aliases", "raw_name string, canonical_name string")
+        return self._snapshot.read(table) if self._snapshot else self._load(EXPORT_NAMES[table], table.schema)
 
     def rules(self) -> CountryRules:
-        return CountryRules(self.aliases(), self._load("excluded_entities", "entity_name string"))
+        if self._snapshot and not self._root.holds("country_aliases.parquet"):
+            return default_rules(self.spark)
+        return CountryRules(
+            self._load("country_aliases", "raw_name string, canonical_name string"),
+            self._load("excluded_entities", "entity_name string"),
+        )
 
     def archive(self) -> Archive:
         return Archive(
@@ -59,7 +70,7 @@ class DataFolder:
         return store
 
     def _file(self, name: str) -> str:
-        return f"{self._path}/{name}.parquet"
+        return self._root.child(f"{name}.parquet")
 
     def _load(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._file(name))

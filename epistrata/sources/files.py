@@ -13,6 +13,7 @@ class Folder:
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(given)
+        self._created = False
         self.path: str = self._root.toString()
 
     def uri(self) -> str:
@@ -22,14 +23,24 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._resolve(name))
+
     def create(self, remove_at_exit: bool = False) -> None:
         """Create the folder, which must not exist yet."""
         if self._fs.exists(self._root):
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._root)
+        self._created = True
         if remove_at_exit:
             self._fs.deleteOnExit(self._root)
 
+    def remove(self) -> None:
+        """Remove the folder again, if it was ``create`` that made it."""
+        if self._created:
+            self._fs.cancelDeleteOnExit(self._root)
+            self._fs.delete(self._root, True)
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         matches = self._fs.globStatus(self._resolve(pattern))
@@ -50,7 +61,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._resolve(name)) or not self._fs.rename(self._resolve(draft), self._resolve(name)):
+        if self.holds(name) or not self._fs.rename(self._resolve(draft), self._resolve(name)):
             self.discard(draft)
             raise FileExistsError(self.child(name))
 

@@ -8,7 +8,9 @@ read as plain text instead, which Spark splits into pieces of bounded size. A su
 whether it starts inside quotes and how many records came before it, so no task needs more than one piece.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
@@ -16,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from epistrata.functions.csv_text import ends_in_quotes
+from epistrata.functions.csv_text import field_count, has_unpaired_quote, opens_quote
 from epistrata.sources.files import Folder
+from epistrata.sources.scratch import staged
 
 _PIECE = ["file_name", "part", "offset"]
 
@@ -27,8 +30,8 @@ class Delivery:
     """Delivered files, taken apart.
 
     ``headers`` (file_name, header_line) names every file at least once; the header is null where there is none.
-    ``records`` (file_name, line_text, ...) holds the non-empty records after the header. The text is null for a
-    record that the file's end cuts off inside quotes.
+    ``records`` (file_name, line_text, field_count, ...) holds the non-empty records after the header. Text and count
+    are null for a record that the file's end cuts off inside quotes.
     """
 
     headers: DataFrame
@@ -40,11 +43,12 @@ def name_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
-def read_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """The records (file_name, line_no, line_text) of those of the named files that the folder holds.
+@contextmanager
+def read_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[Delivery]:
+    """Those of the named files that the folder holds; others are not opened. ``line_no`` counts records from 1.
 
-    The header has ``line_no`` 0. So that a file without any text is seen too, every file also has a row with
-    ``line_no`` 0 and no text. Other files are not opened.
+    The lines are staged for the length of the block, so a file is judged and loaded from the same text even if the
+    publisher replaces it meanwhile.
     """
     root = Folder(spark, folder)
     text = spark.read.text(root.path, lineSep="\n", recursiveFileLookup=True)
@@ -57,20 +61,23 @@ def read_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> DataF
         _delivered_name(part).alias("file_name"),
         part.alias("part"),
         F.col("_metadata.file_block_start").alias("offset"),
+        (part.contains("/") | F.expr("_metadata.file_block_length < _metadata.file_size")).alias("is_split"),
         F.col("value").alias("line"),
     )
     if len(wanted) < len(present):
         lines = lines.where(F.col("file_name").isin(wanted))
-    # Only the order of positions within a piece is used, and every scan of the piece gives the same.
-    lines = lines.withColumn("position", F.monotonically_increasing_id())
-    listed = name_list(spark, wanted).withColumn("line_no", F.lit(0).cast("bigint"))
-    return _records(lines).unionByName(listed, allowMissingColumns=True)
+
+    with staged(_number_lines(lines), "lines") as numbered:
+        records = _records(numbered)
+        headers = records.where("line_no = 0").select("file_name", F.col("line_text").alias("header_line"))
+        listed = name_list(spark, wanted)
+        yield Delivery(headers.unionByName(listed, allowMissingColumns=True), records.where("line_no > 0"))
 
 
-def split_headers(records: DataFrame) -> Delivery:
-    """Take the result of ``read_folder`` apart."""
-    headers = records.where("line_no = 0").select("file_name", F.col("line_text").alias("header_line"))
-    return Delivery(headers, records.where("line_no > 0"))
+def is_read_failure(error: Exception, names: Sequence[str]) -> bool:
+    """Whether Spark gave up because one of the named files could not be read, rather than for another reason."""
+    failure = re.search(r"\[FAILED_READ_FILE.*? reading file (\S+)", str(error))
+    return failure is not None and any(f"/{name}" in unquote(failure[1]) for name in names)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -95,35 +102,46 @@ def _delivered_name(part: Column) -> Column:
     return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Number the records of each file, and put together those that run over several lines."""
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Give each line the ``line_no`` of its record, 0 for the header, and say if it is only a ``fragment`` of it."""
+    line = F.col("line")
+    # Only the order of positions within a piece is used, and every scan of the piece gives the same.
     lines = lines.withColumns(
-        {"opens": ends_in_quotes(F.col("line"), False), "stays_open": ends_in_quotes(F.col("line"), True)}
+        {
+            "position": F.monotonically_increasing_id(),
+            "opens": opens_quote(line),
+            "stays_open": ~has_unpaired_quote(line),
+            "has_text": ~line.isin("", "\r"),
+        }
     )
     in_piece = Window.partitionBy(*_PIECE).orderBy("position")
-    ends_record = _ends_record(F.col("open"))
-    placed = (
-        lines.join(_piece_starts(lines), _PIECE)
+    line_no = F.col("records_before") + F.count_if(F.expr("has_text and not open")).over(_earlier(in_piece))
+    fragment = F.col("open") | F.coalesce(F.lag("open").over(in_piece), "starts_open")
+    return (
+        lines.join(_piece_starts(lines.where("is_split")), _PIECE, "left")
+        .fillna({"starts_open": False, "records_before": 0})
         .withColumn("open", _open_after(in_piece, F.col("starts_open")))
-        .select(
-            "*",
-            (F.col("records_before") + F.count_if(ends_record).over(_earlier(in_piece))).alias("line_no"),
-            (F.col("open") | F.coalesce(F.lag("open").over(in_piece), "starts_open")).alias("fragment"),
-        )
+        .withColumns({"line_no": line_no, "fragment": fragment})
+        .where("has_text or fragment")
+        .withColumn("field_count", field_count(line))
+        .select(*_PIECE, "position", "line_no", "fragment", "open", "records_in_file", "line", "field_count")
     )
-    whole = placed.where(~F.col("fragment") & ends_record).select("file_name", "line_no", "line")
 
-    # A quote that is never closed would make one record of the rest of the file; its lines are not gathered.
-    fragment = F.when(F.col("line_no") < F.col("records_in_file"), F.struct("part", "offset", "position", "line"))
+
+def _records(numbered: DataFrame) -> DataFrame:
+    """One row per record: lines that are whole records as they are, and the fragments of the others joined."""
+    # A quote that is never closed would make one record of the rest of a large file; its lines are not gathered.
+    closes = F.expr("records_in_file is null or line_no < records_in_file")
+    fragments = F.sort_array(F.collect_list(F.when(closes, F.struct("part", "offset", "position", "line"))))
     joined = (
-        placed.where("fragment")
+        numbered.where("fragment")
         .groupBy("file_name", "line_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(fragment))["line"], "\n").alias("line"))
-        .withColumn("line", F.nullif("line", F.lit("")))
+        .agg(F.when(~F.bool_and("open"), F.array_join(fragments["line"], "\n")).alias("line"))
+        .withColumn("field_count", field_count(F.col("line")))
     )
-    line = F.col("line")
-    line_text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return whole.unionByName(joined).select("file_name", "line_no", line_text.alias("line_text"))
+    records = numbered.where("not fragment").select(*joined.columns).union(joined)
+    line_text = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    return records.select("file_name", "line_no", line_text.alias("line_text"), "field_count")
 
 
 def _piece_starts(lines: DataFrame) -> DataFrame:
@@ -137,8 +155,8 @@ def _piece_starts(lines: DataFrame) -> DataFrame:
         .agg(
             F.max_by("if_closed", "position").alias("opens"),
             F.max_by("if_open", "position").alias("stays_open"),
-            F.count_if(_ends_record(F.col("if_closed"))).alias("records_if_closed"),
-            F.count_if(_ends_record(F.col("if_open"))).alias("records_if_open"),
+            F.count_if(F.expr("has_text and not if_closed")).alias("records_if_closed"),
+            F.count_if(F.expr("has_text and not if_open")).alias("records_if_open"),
         )
     )
     in_file = Window.partitionBy("file_name").orderBy("part", "offset")
@@ -168,9 +186,5 @@ def _open_after(sequence: WindowSpec, open_at_start: Column) -> Column:
     return (F.coalesce(settled, open_at_start.cast("int")) + flips) % 2 == 1
 
 
-def _ends_record(open_after: Column) -> Column:
-    return ~open_after & ~F.col("line").isin("", "\r")
-
-
 def _earlier(sequence: WindowSpec) -> WindowSpec:
     return sequence.rowsBetween(Window.unboundedPreceding, -1)

@@ -20,25 +20,27 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to the shared folder, which also tells Spark their size."""
-    path = scratch_folder(rows.sparkSession, label).child("rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once, into the shared folder, and read them from there.
 
+    That cuts their lineage. It also shows Spark their true size, so a join broadcasts them only if they are below
+    the broadcast threshold, and shuffles otherwise.
+    """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the length of a block; lost partitions are rebuilt from their lineage.
 
-    The cache is filled at once. Joins planned inside the block then see its true size, and Spark broadcasts it
-    only if that is below the broadcast threshold.
-    """
-    rows.persist()
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only within a block."""
+    folder = scratch_folder(rows.sparkSession, label)
     try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
+        yield _write_and_read(rows, folder)
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.child("rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.child("rows"))
 
 
 def _shared_root(spark: SparkSession) -> str:

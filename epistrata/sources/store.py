@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from epistrata.sources.files import Folder
 from epistrata.tables import LAYER_TABLES, Table
 
-DEFAULT_PARTITION_DAYS = 32
+DEFAULT_PARTITION_DAYS = 42
 
 _PARTITION = "stretch"
 _UNPARTITIONED = "all"
@@ -102,7 +102,9 @@ class Transaction(Snapshot):
         self._tables[table.name] = _Contents(attached=Folder(self.spark, path).path)
 
     def clear(self, table: Table) -> None:
-        """Leave the table without rows."""
+        """Leave the table without rows. Its ids are not given out again."""
+        if table.id:
+            self.last_id(table)
         self._tables.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -116,20 +118,28 @@ class Transaction(Snapshot):
         return self.append(table, rows)
 
     def merge(self, table: Table, incoming: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Rewrite the partitions that ``incoming`` falls in as ``resolve(their stored rows, incoming)``.
+        """Bring in rows that are unique by the table's key.
 
-        Other partitions are neither read nor written. ``incoming`` is evaluated twice, so cache it if costly.
+        Partitions that they share with stored rows are rewritten as ``resolve(stored rows, incoming rows)``; the
+        other incoming rows are added as they are. The remaining partitions are neither read nor written.
+        ``incoming`` is evaluated more than once, so stage it if it is costly.
         """
+        if not self.has(table):
+            return self.append(table, incoming)
+        contents, partition = self._tables[table.name], self._partition_of(table)
         # At most one value per calendar day.
-        touched = sorted(incoming.select(F.collect_set(self._partition_of(table))).first()[0])
-        if not touched:
-            return 0
-        merged = resolve(self._read(table, (), touched), incoming)
-        contents = self._tables.setdefault(table.name, _Contents())
-        for partition in touched:
-            contents.folders.pop(str(partition), None)
+        touched = sorted(incoming.select(F.collect_set(partition)).first()[0])
+        shared = [number for number in touched if contents.attached or str(number) in contents.folders]
+        if not shared:
+            return self.append(table, incoming)
+
+        merged = resolve(self._read(table, (), shared), incoming.where(partition.isin(shared)))
+        if shared != touched:
+            merged = merged.unionByName(incoming.where(~partition.isin(shared)), allowMissingColumns=True)
+        for number in shared:
+            contents.folders.pop(str(number), None)
         if contents.attached:
-            contents.superseded = sorted({*contents.superseded, *touched})
+            contents.superseded = sorted({*contents.superseded, *shared})
         return self.append(table, merged)
 
     def last_id(self, table: Table) -> int:

@@ -20,7 +20,7 @@ def country_totals(store: Store, cases: DataFrame, interval: str | None = None)
     """Keep each location's current report, and each country's totals over them, from a stream of conformed rows."""
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        candidates = transaction.read(CURRENT_REPORTS).unionByName(batch)
+        candidates = transaction.read(CURRENT_REPORTS).unionByName(batch.select(*CURRENT_REPORTS.columns))
         transaction.replace(CURRENT_REPORTS, summaries.current_reports(candidates))
         transaction.replace(COUNTRY_TOTALS, summaries.country_totals(transaction.read(CURRENT_REPORTS)))
 

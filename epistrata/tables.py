@@ -188,7 +188,11 @@ FACTS = Table(
 
 # Boards kept by the streaming jobs.
 
-CURRENT_REPORTS = Table("current_reports", CONFORMED.schema, key=LOCATION)
+CURRENT_REPORTS = Table(
+    "current_reports",
+    T.StructType([CONFORMED.schema[column] for column in ("id", *REPORT_KEY, *COUNTS)]),
+    key=LOCATION,
+)
 
 COUNTRY_TOTALS = Table(
     "country_totals",

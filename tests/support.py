@@ -1,15 +1,19 @@
 """Helpers for building small tables and for comparing results."""
 
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from epistrata.operators.star import FACT_COLUMNS, Star
+from epistrata.tables import COUNTS
+
 EXPORTS = (
     "landing_files",
     "landing_lines",
@@ -32,7 +36,7 @@ def file_of(offset):
     return f"{day(offset):%m-%d-%Y}.csv"
 
 
-def raw_row(row_id, file=file_of(0), **columns):
+def raw_row(row_id, file="03-01-2021.csv", **columns):
     return {"row_id": row_id, "_source_file": file, "_ingested_at": datetime(2021, 3, 2, 5, tzinfo=UTC)} | columns
 
 
@@ -67,6 +71,32 @@ def rows_of(result, *columns):
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def fill(store, table, rows):
+    """Append rows given as dictionaries to a table of a store."""
+    with store.transaction() as transaction:
+        transaction.append(table, frame(store.spark, table, rows))
+
+
+def star_facts(store):
+    return rows_of(Star.of(store.snapshot()).joined(), *FACT_COLUMNS)
+
+
+def facts_by_hand(cases):
+    """The facts that follow from conformed rows given as dictionaries, in the order of ``star_facts``."""
+    series = defaultdict(dict)
+    for row in sorted(cases, key=lambda row: row["id"]):
+        series[row["country_region"], row["province_state"]][row["report_date"]] = row
+    facts = []
+    for place, reports in series.items():
+        before, rises = None, []
+        for when, row in sorted(reports.items()):
+            new_cases, new_deaths = (max(row[name] - (before or row)[name], 0) for name in ("confirmed", "deaths"))
+            before, rises = row, [*rises[-6:], new_cases]
+            average = (Decimal(sum(rises)) / len(rises)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            facts.append((when, *place, *(row[name] for name in COUNTS), new_cases, new_deaths, average))
+    return sorted(facts, key=_nulls_first)
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -78,11 +108,11 @@ def run_sql(sql, data_dir):
 def assert_matches_sql(result, sql, data_dir):
     """Same column names, types and rows; doubles may differ in their last digits."""
     expected = run_sql(sql, data_dir)
-    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)]
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     found, wanted = rows_of(result), _sorted_rows(expected)
-    assert len(found) == len(wanted)
-    for found_row, wanted_row in zip(found, wanted, strict=True):
+    for found_row, wanted_row in zip(found, wanted, strict=False):
         assert all(map(_agree, found_row, wanted_row)), f"{found_row} != {wanted_row}"
+    assert len(found) == len(wanted)
 
 
 @contextmanager
@@ -103,7 +133,11 @@ def settings(spark, changed):
 
 def _sorted_rows(table):
     rows = zip(*(map(_without_zone, column.to_pylist()) for column in table.columns), strict=True)
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return sorted(rows, key=_nulls_first)
+
+
+def _nulls_first(row):
+    return [(value is not None, value) for value in row]
 
 
 def _without_zone(value):

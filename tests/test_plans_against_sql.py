@@ -27,6 +27,7 @@ STATED_RESULTS = {
     ingestion.ingest_file_manifest: ingestion_sql.FILE_MANIFEST,
     ingestion.header_drift_report: ingestion_sql.HEADER_LAYOUTS,
     ingestion.ragged_lines: ingestion_sql.RAGGED_LINES,
+    ingestion.revised_landing_files: ingestion_sql.REVISED_FILES,
     ingestion.resume_cursor: ingestion_sql.RESUME_CURSOR,
     ingestion.missing_file_ranges: ingestion_sql.MISSING_RANGES,
     ingestion.compact_reloaded_files: ingestion_sql.LAST_LOADS,
@@ -48,6 +49,7 @@ STATED_RESULTS = {
     modelling.daily_run_restart: modelling_sql.FACTS_AFTER_RESTART,
     modelling.gold_refresh_affected: modelling_sql.AFFECTED_FACTS,
     modelling.merge_duplicate_locations: modelling_sql.FACTS_OF_MERGED_LOCATIONS,
+    modelling.derive_stored_measures: modelling_sql.FACTS_WITH_OWN_MEASURES,
     modelling.pending_gold_dates: modelling_sql.PENDING_DATES,
     modelling.fact_load_batch_window: modelling_sql.BATCH_WINDOW_FACTS,
     modelling.history_lookback: modelling_sql.LOOKBACK_ROWS,
@@ -63,8 +65,10 @@ STATED_RESULTS = {
     auditing.duplicate_report_keys: auditing_sql.DUPLICATE_KEYS,
     auditing.orphan_facts: auditing_sql.ORPHAN_FACTS,
     auditing.constraint_report: auditing_sql.CONSTRAINT_BREACHES,
+    auditing.layer_freshness: auditing_sql.LAYER_FRESHNESS,
     auditing.reconcile_silver_gold: auditing_sql.STAR_DISCREPANCIES,
     analysis.downward_corrections: analysis_sql.DOWNWARD_CORRECTIONS,
+    analysis.discontinued_counts: analysis_sql.DISCONTINUED_COUNTS,
     analysis.reporting_gaps: analysis_sql.REPORTING_GAPS,
     analysis.case_spikes: analysis_sql.SPIKES,
     analysis.location_coordinate_history: analysis_sql.COORDINATE_VERSIONS,
