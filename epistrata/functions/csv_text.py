@@ -22,7 +22,7 @@ _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QU
 
 def field_count(record: Column) -> Column:
     """The number of fields in a record, empty ones included."""
-    return _occurrences(F.regexp_replace(record, _QUOTED_PART, ""), ",") + 1
+    return F.array_size(F.split(F.regexp_replace(record, _QUOTED_PART, ""), ","))
 
 
 def field_values(record: Column) -> Column:
@@ -42,7 +42,7 @@ def without_byte_order_mark(header_line: Column) -> Column:
 
 def has_unpaired_quote(line: Column) -> Column:
     """Whether a line of text can open or close a field that runs over several lines."""
-    return _occurrences(line, '"') % 2 == 1
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
 def opens_quote(line: Column) -> Column:
@@ -50,10 +50,6 @@ def opens_quote(line: Column) -> Column:
     return has_unpaired_quote(line) & line.rlike(_ENDS_INSIDE_QUOTES)
 
 
-def _occurrences(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
-
-
 def _written_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 

@@ -109,7 +109,7 @@ def load_locations(store: Store) -> int:
 
 def revise(transaction: Transaction, cases: DataFrame, followers: bool = True) -> GoldReport:
     """Write the facts of the conformed rows flagged ``changed`` and, if asked, of the rows that follow from them."""
-    if not transaction.has(DIM_DATE) and not transaction.has(FACTS):
+    if not any(map(transaction.has, STAR_TABLES)):
         return _build(transaction)
     since = cases.where("changed").select(F.min("report_date")).first()[0]
     if since is None:
@@ -122,9 +122,12 @@ def revise(transaction: Transaction, cases: DataFrame, followers: bool = True) -
 def _build(transaction: Transaction) -> GoldReport:
     """Fill an empty star. With nothing to merge, the facts go straight from the window to their files."""
     cases = transaction.read(CONFORMED)
-    reports = series.counted(cases)
-    dates, locations = _add_dates(transaction, cases), _add_locations(transaction, reports)
-    return GoldReport(dates, locations, transaction.append(FACTS, _keyed(transaction, series.with_measures(reports))))
+    dates = _add_dates(transaction, cases)
+    measured = series.with_measures(star.with_own_locations(series.counted(cases)))
+    keyed = star.with_date_id(measured, transaction.read(DIM_DATE))
+    facts = transaction.append(FACTS, keyed.select(*FACTS.key, *COUNTS, *MEASURES, "location"))
+    noted = transaction.read(FACTS, [keyed.schema["location"]]).where("location is not null")
+    return GoldReport(dates, transaction.append(DIM_LOCATION, noted.select("location_id", "location.*")), facts)
 
 
 def _publish(transaction: Transaction, affected: DataFrame) -> GoldReport:

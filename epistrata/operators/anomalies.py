@@ -1,9 +1,9 @@
 """Irregularities within each location's series. ``reports`` have at most one row per location and date."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epistrata.operators.series import by_date, increase, with_increases
+from epistrata.operators.series import by_date, increase, whole_series, with_increases
 from epistrata.operators.shaping import as_rows
 from epistrata.tables import COORDINATES, LOCATION
 
@@ -79,12 +79,11 @@ def spikes(reports: DataFrame, baseline_rows: int = 14, factor: int = 5, min_cas
 def coordinate_versions(reports: DataFrame) -> DataFrame:
     """Each location's coordinates as dated versions: one per run of reports that give the same point."""
     point = F.struct(*COORDINATES)
-    whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     located = reports.dropna(subset=list(COORDINATES)).withColumns(
         {
             "moved": ~point.eqNullSafe(F.lag(point).over(by_date())),
             "position": F.row_number().over(by_date()),
-            "end": F.count("*").over(whole_series) + 1,
+            "end": F.count("*").over(whole_series()) + 1,
         }
     )
     return located.where("moved").select(

@@ -32,6 +32,11 @@ def by_date(place: Sequence[str] = LOCATION) -> WindowSpec:
     return Window.partitionBy(*place).orderBy("report_date")
 
 
+def whole_series() -> WindowSpec:
+    """All reports of one location. It keeps the order of ``by_date``, so that the two share one sort."""
+    return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def increase(column: str, place: Sequence[str] = LOCATION) -> Column:
     """By how much a cumulative count rose since the location's previous report; 0 if it fell or there is none."""
     return F.greatest(F.col(column).cast("bigint") - F.lag(column).over(by_date(place)), F.lit(0))

@@ -12,7 +12,7 @@ from epistrata.tables import REPORT_COLUMNS
 # HyperLogLog with 2^14 buckets has a standard error of about 0.8 percent.
 HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistrata.functions.dates import calendar_attributes
 from epistrata.operators.backlog import flag_new_dates
 from epistrata.operators.keys import join_null_safe
+from epistrata.operators.series import whole_series
 from epistrata.tables import (
     COORDINATE,
     COORDINATES,
@@ -64,12 +65,23 @@ def with_calendar(dates: DataFrame) -> DataFrame:
 
 def new_locations(reports: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Dimension rows, still without ids, for the locations that it lacks, at their mean coordinates."""
-    # The quotient keeps 20 places; avg would round to 10 first, and so now and then round twice.
-    means = [(F.sum(column) / F.nullifzero(F.count(column))).cast(COORDINATE).alias(column) for column in COORDINATES]
-    seen = reports.groupBy(*LOCATION).agg(*means)
+    seen = reports.groupBy(*LOCATION).agg(*(_mean(F.sum(name), F.count(name)).alias(name) for name in COORDINATES))
     return join_null_safe(seen, dim_location.select(*LOCATION).distinct(), LOCATION, "left_anti")
 
 
+def with_own_locations(reports: DataFrame) -> DataFrame:
+    """For an empty star: add a ``location_id``, and on one report of each location its dimension row, ``location``.
+
+    The id is that of the location's first loaded report. Both come out of the window that the measures need anyway,
+    which spares a second pass over the table and a join with a dimension too large to broadcast.
+    """
+    series = whole_series()
+    location_id = F.min("id").over(series)
+    means = (_mean(F.sum(name).over(series), F.count(name).over(series)).alias(name) for name in COORDINATES)
+    location = F.when(F.col("id") == location_id, F.struct(*LOCATION, *means))
+    return reports.withColumns({"location_id": location_id, "location": location})
+
+
 def first_locations(dim_location: DataFrame) -> DataFrame:
     """One row per location: of those stored under several ids, the one with the smallest."""
     return dim_location.groupBy(*LOCATION).agg(
@@ -78,12 +90,16 @@ def first_locations(dim_location: DataFrame) -> DataFrame:
     )
 
 
+def with_date_id(reports: DataFrame, dim_date: DataFrame, how: str = "inner") -> DataFrame:
+    date_ids = dim_date.groupBy(F.col("full_date").alias("report_date")).agg(F.min("date_id").alias("date_id"))
+    # One row per calendar day.
+    return reports.join(F.broadcast(date_ids), "report_date", how)
+
+
 def with_dimension_ids(reports: DataFrame, dates: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
     """Add each report's ``date_id`` and ``location_id``."""
-    date_ids = dates.groupBy(F.col("full_date").alias("report_date")).agg(F.min("date_id").alias("date_id"))
-    # One row per calendar day.
-    dated = reports.join(F.broadcast(date_ids), "report_date", how)
-    return join_null_safe(dated, first_locations(locations).drop(*COORDINATES), LOCATION, how)
+    location_ids = first_locations(locations).drop(*COORDINATES)
+    return join_null_safe(with_date_id(reports, dates, how), location_ids, LOCATION, how)
 
 
 def flag_changed(reports: DataFrame, star: Star) -> DataFrame:
@@ -107,12 +123,17 @@ def upsert_facts(stored: DataFrame, incoming: DataFrame, keep: Sequence[str] = (
     passed_on = [column for column in incoming.columns if column not in FACTS.columns]
     new = incoming.select(*FACTS.key, F.struct(*values).alias("new"), *passed_on)
     is_stored, is_incoming = F.isnotnull("cases_id"), F.isnotnull("new")
-    chosen = [
-        F.when(is_stored if column in keep else ~is_incoming, F.col(column)).otherwise(F.col(f"new.{column}"))
-        .alias(column)
-        for column in values
-    ]
+
+    def chosen(column: str) -> Column:
+        stays = is_stored if column in keep else ~is_incoming
+        return F.when(stays, F.col(column)).otherwise(F.col("new")[column]).alias(column)
+
     action = F.when(~is_incoming, "kept").when(is_stored, "updated").otherwise("inserted")
     return stored.join(new, list(FACTS.key), "full").select(
-        *FACTS.key, "cases_id", *chosen, action.alias("action"), *passed_on
+        *FACTS.key, "cases_id", *map(chosen, values), action.alias("action"), *passed_on
     )
+
+
+def _mean(total: Column, count: Column) -> Column:
+    # The quotient keeps over twenty places; avg would round to ten first, and so now and then round twice.
+    return F.try_divide(total, count).cast(COORDINATE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epistrata.operators.keys import latest_whole
 from epistrata.operators.marts import CUMULATIVE_NAMES
-from epistrata.operators.series import by_date, with_increases, with_measures
+from epistrata.operators.series import by_date, whole_series, with_increases, with_measures
 from epistrata.tables import COUNTS, CURRENT_REPORTS, LOCATION
 
 
@@ -63,11 +63,10 @@ def top_locations(reports: DataFrame, places: int = 10) -> DataFrame:
 
 def location_summary(reports: DataFrame) -> DataFrame:
     """Per location: the span of its reports, its latest totals and their ratio, and when its average peaked."""
-    whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     confirmed, deaths = F.max_by("confirmed", "report_date"), F.max_by("deaths", "report_date")
     return (
         with_measures(reports)
-        .withColumn("at_peak", F.col("moving_avg_7d") == F.max("moving_avg_7d").over(whole_series))
+        .withColumn("at_peak", F.col("moving_avg_7d") == F.max("moving_avg_7d").over(whole_series()))
         .groupBy(*LOCATION)
         .agg(
             F.min("report_date").alias("first_date"),

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epistrata.operators.series import by_date, increase, moving_average, with_increases, with_measures
+from epistrata.operators.series import by_date, increase, moving_average, whole_series, with_increases, with_measures
 from epistrata.tables import LOCATION
 
 MIN_GROWTH_FOR_DOUBLING = 0.001
@@ -34,7 +34,7 @@ def calendar_average(reports: DataFrame) -> DataFrame:
 def waves(reports: DataFrame, min_rows: int = 7) -> DataFrame:
     """The runs of at least ``min_rows`` reports in which the moving average stays at half its peak or more."""
     average = F.col("moving_avg_7d")
-    peak = F.max(average).over(by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    peak = F.max(average).over(whole_series())
     so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = (
         with_measures(reports)
