@@ -52,10 +52,7 @@ DEFAULT_EXCLUDED = (
 
 @dataclass(frozen=True)
 class CountryRules:
-    """``aliases`` (raw_name, canonical_name) and ``excluded`` (entity_name), each unique in its first column.
-
-    They are joined without a hint, so Spark broadcasts them only while their measured size allows it.
-    """
+    """``aliases`` (raw_name, canonical_name) and ``excluded`` (entity_name), each unique in its first column."""
 
     aliases: DataFrame
     excluded: DataFrame

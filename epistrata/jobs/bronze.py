@@ -80,8 +80,9 @@ def write_manifest(store: Store, archive: Archive, schedule: Schedule = FULL_SCH
 def _not_yet_loaded(transaction: Transaction, names: Sequence[str]) -> list[str]:
     if not transaction.has(RAW):
         return list(names)
-    stored = keep_listed(transaction.read(RAW), "_source_file", landing.name_list(transaction.spark, names))
-    loaded = {name for (name,) in stored.select("_source_file").distinct().collect()}
+    stored = transaction.read(RAW).select("_source_file").distinct()
+    among_names = keep_listed(stored, "_source_file", landing.name_list(transaction.spark, names))
+    loaded = {name for (name,) in among_names.collect()}
     return [name for name in names if name not in loaded]
 
 

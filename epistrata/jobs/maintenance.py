@@ -36,7 +36,8 @@ def merge_duplicate_locations(store: Store) -> int:
     with store.transaction() as transaction:
         locations, facts = transaction.read(DIM_LOCATION), transaction.read(FACTS)
         transaction.replace(DIM_LOCATION, star.first_locations(locations))
-        return transaction.replace(FACTS, repair.facts_under_first_ids(facts, locations))
+        with staged(repair.surplus_location_ids(locations), "ids") as surplus:
+            return transaction.replace(FACTS, repair.facts_under_first_ids(facts, surplus))
 
 
 def derive_measures(store: Store) -> int:

@@ -61,7 +61,7 @@ def load_all(store: Store, rules: CountryRules) -> SilverReport:
         _mark_unmodelled(transaction)
         transaction.replace(CONFORMED, conform.winners(conform.sound(conform.label(raw, rules))))
         report = _inspect(transaction.read(CONFORMED, [StructField("rivals", BIGINT)]), rules, raw.count())
-        set_aside = transaction.replace(QUARANTINE, _blank_rows(raw, rules))
+        set_aside = transaction.replace(QUARANTINE, conform.blank_country_rows(raw, rules))
         transaction.replace(PROCESSED_FILES, _ledger_entries(backlog.raw_files(raw)))
     return _announce(replace(report, loaded=True, rows_set_aside=set_aside))
 
@@ -93,7 +93,7 @@ def load_pending(
             _mark_unmodelled(transaction)
             incoming = batch.drop("row_id", "rivals").withColumn("action", F.lit("inserted"))
             transaction.merge(CONFORMED, incoming, partial(conform.merge_reports, precedence=precedence))
-        set_aside = transaction.append(QUARANTINE, _blank_rows(raw, rules)) if gate is Gate.ROW else 0
+        set_aside = transaction.append(QUARANTINE, conform.blank_country_rows(raw, rules)) if gate is Gate.ROW else 0
     return _announce(replace(report, loaded=True, rows_set_aside=set_aside))
 
 
@@ -115,22 +115,16 @@ def _ledger_entries(files: DataFrame) -> DataFrame:
 
 
 def _pending_files(transaction: Transaction, gate: Gate) -> DataFrame:
+    """Each unprocessed ``source_file``, its ``raw_rows``, and whether it is to be ``held_back``."""
     raw, done = transaction.read(RAW), processed_files(transaction)
     pending = backlog.unprocessed_files(raw, done.where("not held_back") if gate is Gate.ROW else done)
     pending = pending.select("source_file", "raw_rows")
     if gate is not Gate.FILE:
         return pending.withColumn("held_back", F.lit(False))
-    return (
-        keep_listed(raw, "_source_file", pending.select("source_file"))
-        .groupBy(F.col("_source_file").alias("source_file"))
-        .agg(F.count("*").alias("raw_rows"), (F.count_if(conform.has_blank_country()) > 0).alias("held_back"))
+    screened = raw.groupBy(F.col("_source_file").alias("source_file")).agg(
+        F.count("*").alias("raw_rows"), (F.count_if(conform.has_blank_country()) > 0).alias("held_back")
     )
-
-
-def _blank_rows(raw: DataFrame, rules: CountryRules) -> DataFrame:
-    """Such rows are rare, so a scan of the country alone finds them, and only their pages are read in full."""
-    suspects = keep_listed(raw, "row_id", raw.where(conform.has_blank_country()).select("row_id"))
-    return conform.blank_country_rows(suspects, rules)
+    return keep_listed(screened, "source_file", pending.select("source_file"))
 
 
 def _mark_unmodelled(transaction: Transaction) -> None:

@@ -10,6 +10,7 @@ answer is exact.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import product
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistrata.operators.components import connected_components
-from epistrata.operators.keys import latest, salt
+from epistrata.operators.keys import broadcast_if_small, latest, salt
 from epistrata.operators.shaping import stack
 from epistrata.sources.scratch import materialize
 from epistrata.tables import COORDINATES, LOCATION
@@ -84,15 +85,16 @@ def connected_areas(points: DataFrame, distance_km: float = 25.0) -> DataFrame:
 def _links(placed: DataFrame, cubes: DataFrame, grid: _Grid) -> DataFrame:
     """The pairs (a, b) of nodes whose cubes hold a pair of neighbours."""
     links = []
-    pairs = _nearby_pairs(cubes)
-    for bits in range(grid.bits - 1, -2, -1):
+    pairs, bits = _nearby_pairs(cubes), grid.bits
+    # This ends at the latest with parts of side 1, which hold a single position each.
+    while True:
         judged = materialize(_judge(pairs, grid), "pairs")
         links.append(judged.where("linked").select("a", "b"))
-        if judged.where("not linked").isEmpty():
-            break
         unsettled = judged.where("not linked").join(links[-1], ["a", "b"], "left_anti")
+        if unsettled.isEmpty():
+            return stack(links)
+        bits -= 1
         pairs = _pairs_of_parts(unsettled, placed, bits)
-    return stack(links)
 
 
 def _describe_cubes(placed: DataFrame) -> DataFrame:
@@ -146,7 +148,7 @@ def _judge(pairs: DataFrame, grid: _Grid) -> DataFrame:
 
 def _pairs_of_parts(unsettled: DataFrame, placed: DataFrame, bits: int) -> DataFrame:
     """Each unsettled pair as the pairs of its cubes' occupied eighths, whose side is ``2**bits``."""
-    wholes = unsettled.select(F.explode(F.array("p_cube", "q_cube")).alias("whole")).distinct()
+    wholes = broadcast_if_small(unsettled.select(F.explode(F.array("p_cube", "q_cube")).alias("whole")).distinct())
     inside = placed.withColumn("whole", _coarsen("position", bits + 1)).join(wholes, "whole", "left_semi")
     parts = _describe_cubes(inside.withColumn("cube", _coarsen("position", bits)))
     parts = parts.select(_coarsen("cube", 1), F.struct("*"))
@@ -157,5 +159,5 @@ def _coarsen(vector: str, bits: int) -> Column:
     return _vector(F.shiftright(f"{vector}.{axis}", bits) for axis in _AXES)
 
 
-def _vector(parts) -> Column:
+def _vector(parts: Iterable[Column]) -> Column:
     return F.struct(*(part.alias(axis) for axis, part in zip(_AXES, parts, strict=True)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistrata.functions.dates import file_date
+from epistrata.operators.keys import broadcast_if_small
 from epistrata.operators.shaping import stack, total
 from epistrata.schedule import Schedule
 
@@ -54,8 +55,7 @@ def missing_ranges(raw: DataFrame, schedule: Schedule) -> DataFrame:
 
 def flag_new_dates(rows: DataFrame, dim_date: DataFrame, flag: str = "is_new") -> DataFrame:
     """Add a column that says whether the date dimension lacks the row's ``report_date``."""
-    # One row per calendar day.
-    stored = F.broadcast(dim_date.select(F.col("full_date").alias("stored_date")).distinct())
+    stored = broadcast_if_small(dim_date.select(F.col("full_date").alias("stored_date")).distinct())
     joined = rows.join(stored, F.col("report_date") == F.col("stored_date"), "left")
     return joined.withColumn(flag, F.isnull("stored_date")).drop("stored_date")
 

@@ -10,9 +10,9 @@ from epistrata.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that has an edge (a, b) to another node; the label is one of its nodes.
 
-    In each pass every node moves to the neighbour, or itself, that hashes lowest. The graph shrinks by a constant
-    factor in expectation, so a chain of any length takes a logarithmic number of passes. The hashes are seeded by
-    the pass, which makes the result repeatable. ``edges`` is read several times; store it first if it is costly.
+    In each pass every node moves, twice over, to the neighbour that hashes lowest, or stays if it does itself. The
+    graph shrinks by a constant factor in expectation, so a chain of any length takes a logarithmic number of passes.
+    Nodes are bigints. ``edges`` is read several times; store it first if it is costly.
     """
     edges = edges.where("a != b")
     passes = [_moves(edges, seed=0)]
@@ -28,9 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
-    lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), end.alias("end")) for end in (a, b)))
+    # The hash of a bigint is one-to-one, so there are no ties.
+    lower_end = F.when(F.xxhash64(F.lit(seed), a) < F.xxhash64(F.lit(seed), b), a).otherwise(b)
     offers = edges.select(lower_end.alias("offer"), as_rows([{"node": a}, {"node": b}]))
-    return offers.groupBy("node").agg(F.min("offer")["end"].alias("target"))
+    steps = offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("next"))
+    return steps.join(steps.toDF("next", "target"), "next").select("node", "target")
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from epistrata.countries import CountryRules
 from epistrata.functions.dates import file_date, update_date
 from epistrata.functions.numerals import case_count, coordinate
 from epistrata.functions.text import is_blank, strip
-from epistrata.operators.keys import latest_whole
+from epistrata.operators.keys import broadcast_if_small, latest_whole
 from epistrata.operators.shaping import stack
 from epistrata.tables import COORDINATES, COUNTS, REPORT_KEY
 
@@ -50,15 +50,26 @@ def with_report_date(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_alias(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add the ``raw_name`` and ``canonical_name`` of the alias that equals the row's country; null if none does."""
+    return rows.join(broadcast_if_small(aliases), F.col("country_region") == F.col("raw_name"), "left")
+
+
+def with_exclusion(rows: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Add ``excluded``: whether the row's country is on the list of names that are no countries."""
+    joined = rows.join(broadcast_if_small(excluded), F.col("country_region") == F.col("entity_name"), "left")
+    return joined.withColumn("excluded", F.isnotnull("entity_name")).drop("entity_name")
+
+
 def with_clean_country(rows: DataFrame, spelling: Column, rules: CountryRules) -> DataFrame:
     """Set ``country_region`` to ``spelling``, stripped and then mapped once; add ``mapped`` and ``excluded``."""
     return (
         rows.withColumn("country_region", strip(spelling))
-        .join(rules.aliases, F.col("country_region") == F.col("raw_name"), "left")
+        .transform(with_alias, rules.aliases)
         .withColumn("country_region", F.coalesce("canonical_name", "country_region"))
-        .join(rules.excluded, F.col("country_region") == F.col("entity_name"), "left")
-        .withColumns({"mapped": F.isnotnull("raw_name"), "excluded": F.isnotnull("entity_name")})
-        .drop("raw_name", "canonical_name", "entity_name")
+        .withColumn("mapped", F.isnotnull("raw_name"))
+        .drop("raw_name", "canonical_name")
+        .transform(with_exclusion, rules.excluded)
     )
 
 

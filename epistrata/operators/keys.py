@@ -1,4 +1,4 @@
-"""Grouping and joining on keys in which null is a value, as the province of a whole country is."""
+"""Grouping and joining on keys that may be hot, and in which null is a value, as a whole country's province is."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # As many as a bigint has bits. Adaptive execution splits a share that is still too large.
 SALTS = 64
 MAX_LITERALS = 500
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: str | Column, *aggregates: Column) -> DataFrame:
@@ -34,6 +35,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if the files they come from are small; beyond that, a join shuffles as usual.
+
+    The check runs no job. Spark's estimate for something computed from a large table is large, so stage it first.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(rows) if int(str(size)) <= MAX_BROADCAST_BYTES else rows
+
+
 def keep_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
     """The rows whose ``column`` is among the values of the one-column ``listed``.
 
@@ -42,7 +52,7 @@ def keep_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
     values = [row[0] for row in listed.take(MAX_LITERALS + 1)]
     if len(values) <= MAX_LITERALS:
         return rows.where(F.col(column).isin(values))
-    return rows.join(listed.toDF(column), column, "left_semi").select(*rows.columns)
+    return rows.join(broadcast_if_small(listed.toDF(column)), column, "left_semi").select(*rows.columns)
 
 
 def salt(unique_column: str) -> Column:

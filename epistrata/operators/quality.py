@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from epistrata.functions.text import is_blank
 from epistrata.operators.backlog import flag_new_dates
+from epistrata.operators.conform import with_alias
 from epistrata.operators.series import AVERAGE_ROWS
 from epistrata.operators.shaping import as_rows, stack, total
 from epistrata.operators.star import Star, with_full_date
@@ -30,7 +31,7 @@ def validation_report(cases: DataFrame, aliases: DataFrame) -> DataFrame:
     by_country = cases.groupBy("country_region").agg(
         F.count("*").alias("rows"), *(F.count_if(broken).alias("_".join(rule)) for rule, broken in row_rules.items())
     )
-    totals = by_country.join(aliases, F.col("country_region") == F.col("raw_name"), "left").agg(
+    totals = with_alias(by_country, aliases).agg(
         *(total("_".join(rule)).alias("_".join(rule)) for rule in row_rules),
         total("rows", is_blank(F.col("country_region"))).alias("country_region_blank"),
         total("rows", F.isnotnull("raw_name")).alias("country_region_alias"),
@@ -61,7 +62,7 @@ def raw_tests(raw: DataFrame, min_rows: int = MIN_RAW_ROWS) -> DataFrame:
 def conformed_tests(cases: DataFrame, aliases: DataFrame, schedule: Schedule = FULL_SCHEDULE) -> DataFrame:
     """Acceptance tests of the conformed table: signs, dates, names, the span of dates and unique keys."""
     spans_schedule = (F.min("report_date") == schedule.first) & (F.max("report_date") == schedule.last)
-    figures = cases.join(aliases, F.col("country_region") == F.col("raw_name"), "left").agg(
+    figures = with_alias(cases, aliases).agg(
         F.count_if((F.col("confirmed") < 0) | (F.col("deaths") < 0)).alias("negative_counts"),
         F.count_if(F.isnull("report_date")).alias("null_dates"),
         F.count("raw_name").alias("alias_names"),

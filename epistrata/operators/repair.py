@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epistrata.countries import CountryRules
-from epistrata.operators.keys import join_null_safe, latest, latest_whole
+from epistrata.operators.conform import with_alias, with_exclusion
+from epistrata.operators.keys import broadcast_if_small, join_null_safe, latest, latest_whole
 from epistrata.operators.series import with_measures
 from epistrata.operators.star import Star, first_locations, with_full_date
 from epistrata.tables import FACTS, LOCATION, REPORT_KEY
@@ -19,7 +20,7 @@ def reloaded_files(raw: DataFrame) -> DataFrame:
 
 def without_earlier_loads(raw: DataFrame, reloaded: DataFrame) -> DataFrame:
     """The raw table with only the last load of each of the ``reloaded_files``."""
-    joined = raw.join(reloaded, "_source_file", "left")
+    joined = raw.join(broadcast_if_small(reloaded), "_source_file", "left")
     return joined.where("last_load is null or _ingested_at = last_load").select(*raw.columns)
 
 
@@ -27,22 +28,28 @@ def with_current_names(cases: DataFrame, rules: CountryRules) -> DataFrame:
     """Conformed rows under today's aliases and exclusions. Of rows that then collide, the greatest id stays."""
     current = F.coalesce("canonical_name", "country_region")
     renamed = (
-        cases.join(rules.aliases, F.col("country_region") == F.col("raw_name"), "left")
+        cases.transform(with_alias, rules.aliases)
         .withColumns({"renamed": current != F.col("country_region"), "country_region": current})
-        .join(rules.excluded, F.col("country_region") == F.col("entity_name"), "left_anti")
+        .transform(with_exclusion, rules.excluded)
+        .where("not excluded")
     )
     return latest_whole(renamed, REPORT_KEY, "id").select(*cases.columns, "renamed")
 
 
-def facts_under_first_ids(facts: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """Facts moved to the smallest id of their location. Of those that collide, the greatest ``cases_id`` stays.
+def surplus_location_ids(dim_location: DataFrame) -> DataFrame:
+    """Each ``location_id`` that is not the smallest of its location, with the ``first_id`` that is."""
+    survivors = first_locations(dim_location).select(*LOCATION, F.col("location_id").alias("first_id"))
+    paired = join_null_safe(dim_location, survivors, LOCATION)
+    return paired.where("location_id != first_id").select("location_id", "first_id")
+
+
+def facts_under_first_ids(facts: DataFrame, surplus: DataFrame) -> DataFrame:
+    """Facts moved off the ``surplus_location_ids``. Of those that then collide, the greatest ``cases_id`` stays.
 
     ``merged_rows`` counts the facts that each one stands for. An id that the dimension lacks is left as it is.
     """
-    survivors = first_locations(dim_location).select(*LOCATION, F.col("location_id").alias("first_id"))
-    moves = join_null_safe(dim_location, survivors, LOCATION).where("location_id != first_id")
     moved = (
-        facts.join(moves.select("location_id", "first_id"), "location_id", "left")
+        facts.join(broadcast_if_small(surplus), "location_id", "left")
         .withColumn("location_id", F.coalesce("first_id", "location_id"))
         .drop("first_id")
     )

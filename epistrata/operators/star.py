@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epistrata.functions.dates import calendar_attributes
 from epistrata.operators.backlog import flag_new_dates
-from epistrata.operators.keys import join_null_safe
+from epistrata.operators.keys import broadcast_if_small, join_null_safe
 from epistrata.operators.series import whole_series
 from epistrata.tables import (
     COORDINATE,
@@ -47,8 +47,7 @@ class Star:
 
 
 def with_full_date(rows: DataFrame, dim_date: DataFrame, how: str = "inner") -> DataFrame:
-    # The date dimension has one row per calendar day. The location dimension grows, and is never hinted.
-    return rows.join(F.broadcast(dim_date.select("date_id", "full_date")), "date_id", how)
+    return rows.join(broadcast_if_small(dim_date.select("date_id", "full_date")), "date_id", how)
 
 
 def new_dates(reports: DataFrame, dim_date: DataFrame, last_id: int) -> DataFrame:
@@ -92,8 +91,7 @@ def first_locations(dim_location: DataFrame) -> DataFrame:
 
 def with_date_id(reports: DataFrame, dim_date: DataFrame, how: str = "inner") -> DataFrame:
     date_ids = dim_date.groupBy(F.col("full_date").alias("report_date")).agg(F.min("date_id").alias("date_id"))
-    # One row per calendar day.
-    return reports.join(F.broadcast(date_ids), "report_date", how)
+    return reports.join(broadcast_if_small(date_ids), "report_date", how)
 
 
 def with_dimension_ids(reports: DataFrame, dates: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:

@@ -51,7 +51,7 @@ class Archive:
         target.create()
         sizes = self.lines.groupBy("file_name").agg((F.count("*") > single_file_lines).alias("in_parts"))
         files = self.delivery().headers.join(sizes, "file_name", "left")
-        # One row per day, like the requests.
+        # One row per daily file, however many lines there are.
         with_header = F.broadcast(files.where("header_line is not null").drop("header_line"))
         lines = self.lines.join(with_header, "file_name").unionByName(
             files.withColumnRenamed("header_line", "line_text"), allowMissingColumns=True

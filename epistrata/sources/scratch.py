@@ -22,8 +22,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and read them from there.
 
-    That cuts their lineage. It also shows Spark their true size, so a join broadcasts them only if they are below
-    the broadcast threshold, and shuffles otherwise.
+    That cuts their lineage, and shows Spark their true size, by which a join decides whether to broadcast them.
     """
     return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
 

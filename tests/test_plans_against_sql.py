@@ -1,5 +1,7 @@
 """Every run that has one right result gives the result that its SQL states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from epistrata.plans import (
@@ -90,9 +92,22 @@ STATED_RESULTS = {
 }
 
 
-@pytest.mark.parametrize("plan", STATED_RESULTS, ids=lambda plan: plan.__name__)
-def test_result_is_as_stated(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), STATED_RESULTS[plan], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, started side by side in sessions of their own; one alone leaves most cores idle."""
+
+    def compare(plan):
+        assert_matches_sql(plan(spark.newSession(), data_dir), STATED_RESULTS[plan], data_dir)
+
+    selected = [item for item in request.session.items if item.originalname == test_result_is_as_stated.__name__]
+    plans = dict.fromkeys(item.callspec.params["plan"] for item in selected)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {plan: pool.submit(compare, plan) for plan in plans}
+
+
+@pytest.mark.parametrize("plan", STATED_RESULTS)
+def test_result_is_as_stated(comparisons, plan):
+    comparisons[plan].result()
 
 
 @pytest.mark.parametrize(
@@ -103,7 +118,6 @@ def test_result_is_as_stated(spark, data_dir, plan):
         reporting.view_global_daily_cases,
         reporting.view_global_cumulative,
     ],
-    ids=lambda plan: plan.__name__,
 )
 def test_lists_and_views_come_in_order(spark, sample_dir, plan):
     first_column = [row[0] for row in plan(spark, sample_dir).collect()]

@@ -52,11 +52,21 @@ def test_number_of_shuffles(spark, sample_dir, plan, shuffles):
         reporting.sql_over_layers,
     ],
 )
-def test_joins_stay_equi_joins_and_force_only_dates_to_be_broadcast(spark, sample_dir, plan):
+def test_joins_stay_equi_joins_and_force_only_dates_and_name_lists_to_be_broadcast(spark, sample_dir, plan):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         text = physical_plan(plan(spark, sample_dir))
     assert not re.search("Cartesian|NestedLoop|EvalPython", text)
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", text)) <= {"date_id", "report_date"}
+    broadcast_keys = set(re.findall(r"BroadcastHashJoin \[.*?\], \[(\w+)", text))
+    assert broadcast_keys <= {"date_id", "stored_date", "raw_name", "entity_name"}
+
+
+def test_a_lookup_beyond_the_size_limit_is_shuffled_with_the_same_result(spark, sample_dir, monkeypatch):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        broadcast = cleaning.country_spelling_audit(spark, sample_dir)
+        monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 100)
+        shuffled = cleaning.country_spelling_audit(spark, sample_dir)
+        assert "Broadcast" in physical_plan(broadcast) and "Broadcast" not in physical_plan(shuffled)
+        assert rows_of(shuffled) == rows_of(broadcast)
 
 
 def test_only_the_columns_in_use_are_read(spark, sample_dir):
