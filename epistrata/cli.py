@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from epistrata.plans import analysis, auditing, cleaning, ingestion, modelling,
 from epistrata.schedule import FULL_SCHEDULE, Schedule
 from epistrata.session import build_session
 from epistrata.sources.data_folder import DataFolder
+from epistrata.sources.download import download
+from epistrata.sources.landing import Source
 from epistrata.sources.store import DEFAULT_PARTITION_DAYS, Store
 from epistrata.streaming import boards, layers
 from epistrata.streaming.runner import table_stream
@@ -54,6 +57,11 @@ class Commands:
     def rules(self) -> CountryRules:
         return DataFolder(self.spark, self.options.rules).rules() if self.options.rules else default_rules(self.spark)
 
+    @property
+    def source(self) -> Source:
+        landing = self.options.landing
+        return partial(download, self.spark, landing) if landing.startswith(("http://", "https://")) else landing
+
     def init(self) -> None:
         """Create the store afresh, empty or with a copy of exported tables."""
         data = self.options.copy and DataFolder(self.spark, self.options.copy)
@@ -62,15 +70,15 @@ class Commands:
     def run(self) -> None:
         """Run the daily chain: landing folder, raw table, conformed table, star."""
         options = self.options
-        _print(asdict(daily.run(self.store, options.landing, self.rules, options.days, options.precedence)))
+        _print(asdict(daily.run(self.store, self.source, self.rules, options.days, options.precedence)))
 
     def ingest(self) -> None:
         """Load the files of the given days that the raw table lacks."""
-        _print(asdict(bronze.ingest_days(self.store, self.options.landing, self.options.days)))
+        _print(asdict(bronze.ingest_days(self.store, self.source, self.options.days)))
 
     def backfill(self) -> None:
         """Load the files after the latest stored one, going on past files that fail."""
-        _print(asdict(bronze.backfill(self.store, self.options.landing, self.options.days)))
+        _print(asdict(bronze.backfill(self.store, self.source, self.options.days)))
 
     def silver(self) -> None:
         """Conform the unprocessed raw files. Fails if validation refuses the batch."""

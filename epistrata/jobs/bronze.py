@@ -38,13 +38,13 @@ class IngestReport:
         )
 
 
-def ingest_days(store: Store, landing_dir: str, schedule: Schedule) -> IngestReport:
+def ingest_days(store: Store, source: landing.Source, schedule: Schedule) -> IngestReport:
     """Load the files of one day or of a range of days. If reading or writing fails, so does the run."""
     with store.transaction() as transaction:
-        return ingest_files(transaction, landing_dir, schedule.file_names())
+        return ingest_files(transaction, source, schedule.file_names())
 
 
-def backfill(store: Store, landing_dir: str, schedule: Schedule = FULL_SCHEDULE) -> IngestReport:
+def backfill(store: Store, source: landing.Source, schedule: Schedule = FULL_SCHEDULE) -> IngestReport:
     """Load history from the day after the latest stored file; earlier holes stay.
 
     A file that cannot even be read is logged as ``failed``, and the others still load.
@@ -53,15 +53,15 @@ def backfill(store: Store, landing_dir: str, schedule: Schedule = FULL_SCHEDULE)
     first = schedule.first
     if snapshot.has(RAW):
         first = backlog.resume_cursor(snapshot.read(RAW), schedule).select("resume_date").first().resume_date
-    report = _ingest_around_failures(store, landing_dir, Schedule(first, schedule.last).file_names())
+    report = _ingest_around_failures(store, source, Schedule(first, schedule.last).file_names())
     log.info("Backfill from %s to %s loaded %d rows", first, schedule.last, report.rows_loaded)
     return report
 
 
-def ingest_files(transaction: Transaction, landing_dir: str, names: Sequence[str]) -> IngestReport:
+def ingest_files(transaction: Transaction, source: landing.Source, names: Sequence[str]) -> IngestReport:
     """Append those of the named files that the raw table lacks, and log what became of each."""
     pending = _not_yet_loaded(transaction, names)
-    outcomes = _load(transaction, landing_dir, pending) if pending else []
+    outcomes = _load(transaction, source, pending) if pending else []
     loaded = [outcome["record_count"] for outcome in outcomes if outcome["status"] == "ok"]
     not_loaded = {outcome["file_name"]: outcome["status"] for outcome in outcomes if outcome["status"] != "ok"}
     for name, status in not_loaded.items():
@@ -86,10 +86,11 @@ def _not_yet_loaded(transaction: Transaction, names: Sequence[str]) -> list[str]
     return [name for name in names if name not in loaded]
 
 
-def _load(transaction: Transaction, landing_dir: str, names: list[str]) -> list[dict]:
+def _load(transaction: Transaction, source: landing.Source, names: list[str]) -> list[dict]:
     """Write the files that are fit to load; return the ``status`` and ``record_count`` of each name."""
     spark = transaction.spark
-    with landing.read_folder(spark, landing_dir, names) as delivery:
+    folder = source(names) if callable(source) else source
+    with landing.read_folder(spark, folder, names) as delivery:
         judged = ingest.judge_files(landing.name_list(spark, names), delivery)
         # One row for each of the names, which the caller holds in memory already.
         outcomes = ingest.reserve_row_ids(judged, transaction.last_id(RAW)).toArrow()
@@ -105,18 +106,18 @@ def _log_outcomes(transaction: Transaction, outcomes: DataFrame) -> None:
     transaction.append(INGEST_LOG, news.withColumn("logged_at", F.current_timestamp()))
 
 
-def _ingest_around_failures(store: Store, landing_dir: str, names: list[str]) -> IngestReport:
+def _ingest_around_failures(store: Store, source: landing.Source, names: list[str]) -> IngestReport:
     """Ingest all files in one job; if that fails, halve the list until the files at fault stand alone."""
     try:
         with store.transaction() as transaction:
-            return ingest_files(transaction, landing_dir, names)
+            return ingest_files(transaction, source, names)
     except (Py4JJavaError, PySparkException) as error:
         if not landing.is_read_failure(error, names):
             raise
     if len(names) == 1:
         return _log_failure(store, names[0])
     halves = names[: len(names) // 2], names[len(names) // 2 :]
-    return sum((_ingest_around_failures(store, landing_dir, half) for half in halves), IngestReport())
+    return sum((_ingest_around_failures(store, source, half) for half in halves), IngestReport())
 
 
 def _log_failure(store: Store, name: str) -> IngestReport:

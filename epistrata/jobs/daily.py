@@ -6,6 +6,7 @@ from epistrata.countries import CountryRules
 from epistrata.jobs import bronze, catalog, gold, silver
 from epistrata.operators.conform import Precedence
 from epistrata.schedule import Schedule
+from epistrata.sources.landing import Source
 from epistrata.sources.store import Store
 
 
@@ -18,7 +19,7 @@ class DailyReport:
 
 def run(
     store: Store,
-    landing_dir: str,
+    source: Source,
     rules: CountryRules,
     schedule: Schedule,
     precedence: Precedence = Precedence.FILE_DATE,
@@ -30,7 +31,7 @@ def run(
     without stopping the others.
     """
     report = DailyReport(
-        bronze.ingest_days(store, landing_dir, schedule),
+        bronze.ingest_days(store, source, schedule),
         silver.load_pending(store, rules, silver.Gate.FILE, precedence),
         gold.catch_up(store),
     )

@@ -111,7 +111,7 @@ def revise(transaction: Transaction, cases: DataFrame, followers: bool = True) -
     """Write the facts of the conformed rows flagged ``changed`` and, if asked, of the rows that follow from them."""
     if not any(map(transaction.has, STAR_TABLES)):
         return _build(transaction)
-    since = cases.where("changed").select(F.min("report_date")).first()[0]
+    since = series.first_change(cases)
     if since is None:
         return GoldReport()
     with staged(series.short_of_history(cases, since), "locations") as short:

@@ -36,11 +36,11 @@ def weekday_profiles(reports: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
     """Add the k-means ``cluster`` of each profile. Cluster 0 reports the least at weekends.
 
-    K-means can end in a poor optimum, so it competes with plain groups of equal size by weekend share, and the
-    centres with the lower cost win. Every cluster is used if there are enough distinct profiles.
+    K-means can end in a poor optimum, so several seeded starts compete with plain groups of equal size by weekend
+    share, and the centres with the lowest cost win. Every cluster is used if there are enough distinct profiles.
     """
     point = F.transform("profile", lambda share: F.round(share, PROFILE_DECIMALS))
     points = materialize(profiles.withColumn("point", point), "profiles")
@@ -48,8 +48,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     if not plain:
         return points.select(*profiles.columns, F.lit(0).alias("cluster"))
 
-    model = KMeans(k=clusters, seed=seed).fit(points.select(array_to_vector(F.col("point")).alias("features")))
-    candidates = [[centre.tolist() for centre in model.clusterCenters()], plain]
+    features = points.select(array_to_vector(F.col("point")).alias("features"))
+    models = [KMeans(k=clusters, seed=seed).fit(features) for seed in range(starts)]
+    candidates = [plain, *([centre.tolist() for centre in model.clusterCenters()] for model in models)]
     costs = points.select(*(F.sum(_nearest(centres)["distance"]) for centres in candidates)).first()
     centres = _use_every_cluster(points, candidates[costs.index(min(costs))], clusters)
     centres.sort(key=lambda centre: centre[SATURDAY] + centre[SUNDAY])

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from epistrata.operators.backlog import flag_new_dates
-from epistrata.operators.keys import join_null_safe, latest
+from epistrata.operators.keys import broadcast_if_small, join_null_safe, latest
+from epistrata.sources.scratch import materialize
 from epistrata.tables import AVERAGE, COUNTS, LOCATION, REPORT_KEY
 
 AVERAGE_ROWS = 7
@@ -70,12 +71,17 @@ def with_reach(reports: DataFrame) -> DataFrame:
     return with_measures(reports).withColumn("reason", reason).where("reason is not null").drop("changed")
 
 
+def first_change(cases: DataFrame) -> date | None:
+    """The earliest date with a row flagged ``changed``. As a literal, it lets later scans skip older files."""
+    return cases.where("changed").select(F.min("report_date")).first()[0]
+
+
 def short_of_history(cases: DataFrame, since: date) -> DataFrame:
     """The locations with a row flagged ``changed`` that have too few reports in the weeks before ``since``."""
     days_before = F.datediff(F.lit(since), "report_date")
     day_bit = F.when(days_before > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), days_before - 1))
     return (
-        cases.where(_is_recent(since))
+        cases.where(_from_days_before(since, RECENT_DAYS))
         .groupBy(*LOCATION)
         .agg(F.bool_or("changed").alias("changed"), F.zeroifnull(F.bit_count(F.bit_or(day_bit))).alias("days"))
         .where(F.col("changed") & (F.col("days") < AVERAGE_ROWS))
@@ -89,21 +95,24 @@ def needed_history(cases: DataFrame, since: date, short: DataFrame) -> DataFrame
     That is the recent weeks for all locations, and older rows only for those ``short_of_history``. So a daily load
     shuffles weeks of the table rather than years, and a location that was silent for a year still gets its change.
     """
-    older = join_null_safe(cases.where(~_is_recent(since)), short, LOCATION, "left_semi")
-    return counted(cases.where(_is_recent(since)).unionByName(older))
+    recent = _from_days_before(since, RECENT_DAYS)
+    older = join_null_safe(cases.where(~recent), broadcast_if_small(short), LOCATION, "left_semi")
+    return counted(cases.where(recent).unionByName(older))
 
 
 def lookback_rows(cases: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The earlier rows that each location's first new date needs, and whether a seven-day lookback finds them."""
-    first_new = F.min(F.when(F.col("is_new"), F.col("report_date"))).over(Window.partitionBy(*LOCATION))
+    flagged = flag_new_dates(cases, dim_date, "changed")
+    since = first_change(flagged) or date.max
+    history = needed_history(flagged, since, materialize(short_of_history(flagged, since), "locations"))
+    first_new = F.min(F.when(F.col("changed"), F.col("report_date"))).over(Window.partitionBy(*LOCATION))
     newest_first = Window.partitionBy(*LOCATION).orderBy(F.desc("report_date"))
     return (
-        flag_new_dates(counted(cases), dim_date)
-        .withColumn("first_new", first_new)
+        history.withColumn("first_new", first_new)
         .where("report_date < first_new")
         .select(*LOCATION, "report_date", "confirmed", "deaths", F.row_number().over(newest_first).alias("rows_back"))
         .where(F.col("rows_back") <= AVERAGE_ROWS)
-        .withColumn("within_lookback", _within_lookback(cases, dim_date))
+        .withColumn("within_lookback", _from_days_before(since, LOOKBACK_DAYS))
     )
 
 
@@ -112,7 +121,8 @@ def batch_window_facts(cases: DataFrame, dim_date: DataFrame) -> DataFrame:
 
     The result depends on how dates fall into batches. It reproduces stars that were loaded this way.
     """
-    history = counted(cases.where(_within_lookback(cases, dim_date)))
+    since = first_change(flag_new_dates(cases, dim_date, "changed")) or date.max
+    history = counted(cases.where(_from_days_before(since, LOOKBACK_DAYS)))
     batch = flag_new_dates(with_increases(history), dim_date).where("is_new")
     return batch.select(
         F.col("report_date").alias("full_date"),
@@ -124,10 +134,5 @@ def batch_window_facts(cases: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def _is_recent(since: date) -> Column:
-    return F.col("report_date") >= F.date_sub(F.lit(since), RECENT_DAYS)
-
-
-def _within_lookback(cases: DataFrame, dim_date: DataFrame) -> Column:
-    new_dates = flag_new_dates(cases, dim_date).where("is_new")
-    return F.col("report_date") >= new_dates.select(F.date_sub(F.min("report_date"), LOOKBACK_DAYS)).scalar()
+def _from_days_before(since: date, days: int) -> Column:
+    return F.col("report_date") >= F.date_sub(F.lit(since), days)

@@ -24,8 +24,8 @@ def reporting_units(raw: DataFrame) -> DataFrame:
     months = (
         raw.select(file_date(F.col("_source_file")).alias("day"), unit.alias("unit"))
         .groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
-        .agg(F.hll_sketch_agg("unit", HLL_BITS).alias("sketch"))
-        .where("year is not null")
+        .agg(F.hll_sketch_agg("unit", HLL_BITS).alias("sketch"), F.count("day").alias("dated_rows"))
+        .where("dated_rows > 0")
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unit_count")
     periods = months.groupingSets([["year", "month"], ["year"]], "year", "month").agg(estimate)

@@ -30,7 +30,7 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily chain over the whole schedule, from CSV files and an empty store; return the star's facts."""
     data = DataFolder(spark, data_dir)
     store = data.scratch_store()
-    daily.run(store, data.scratch_landing(), data.rules(), FULL_SCHEDULE)
+    daily.run(store, data.scratch_landing, data.rules(), FULL_SCHEDULE)
     return Star.of(store.snapshot()).joined().select(*FACT_COLUMNS)
 
 
@@ -38,7 +38,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the daily chain on a store in which each layer lags the one before; return the facts of new dates."""
     data = DataFolder(spark, data_dir)
     store = data.scratch_store(*LAYER_TABLES)
-    daily.run(store, data.scratch_landing(), data.rules(), FULL_SCHEDULE, Precedence.LOAD_ORDER)
+    daily.run(store, data.scratch_landing, data.rules(), FULL_SCHEDULE, Precedence.LOAD_ORDER)
     return _revised_facts(store).where(_is_new(data, DIM_DATE)).select(*FACT_COLUMNS)
 
 

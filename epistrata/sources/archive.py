@@ -1,29 +1,24 @@
 """Deliveries kept as tables, and restoring them to a landing folder to load them again."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from posixpath import dirname
-from urllib.parse import quote, unquote, urlsplit
-from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.compute import binary_join, run_end_encode
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epistrata.functions.csv_text import field_count
+from epistrata.operators.keys import keep_listed
 from epistrata.sources.files import Folder
-from epistrata.sources.landing import Delivery
+from epistrata.sources.landing import Delivery, name_list
 
 SINGLE_FILE_LINES = 100_000
 
 # Spark hides names that start with "_" or ".", and Hadoop paths cannot hold a colon.
 _PLAIN_NAME = r"\A[^_./:\x00][^/:\x00]*\z"
-# Hadoop's URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3"}
 
 
 @dataclass(frozen=True)
@@ -42,6 +37,10 @@ class Archive:
         records = self.lines.where("line_text != ''")
         return Delivery(headers, records.withColumn("field_count", field_count(F.col("line_text"))))
 
+    def only(self, names: Sequence[str]) -> "Archive":
+        listed = name_list(self.lines.sparkSession, names)
+        return Archive(keep_listed(self.requests, "file_name", listed), keep_listed(self.lines, "file_name", listed))
+
     def restore(self, folder: str, single_file_lines: int = SINGLE_FILE_LINES) -> None:
         """Write the delivered files to a new landing folder, from the executors.
 
@@ -67,32 +66,22 @@ class Archive:
         # The header has no line_id, so it sorts first.
         ordered = lines.repartitionByRange(name, F.when(in_parts, F.col("line_id")))
         ordered = ordered.sortWithinPartitions("file_name", "line_id").select(path.alias("path"), text.alias("text"))
-        ordered.mapInArrow(_file_writer(target.uri()), "path string").write.format("noop").mode("append").save()
-
+        _write_files(ordered, target)
 
-def _file_writer(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that streams sorted (path, text) rows into files. A retry puts the same files in place again.
 
-    Spark's own writers cannot choose file names. The task is a closure, so executors need not import this package.
-    """
-    uri = urlsplit(folder_uri)
-    arrow_uri = f"{_ARROW_SCHEMES.get(uri.scheme, uri.scheme)}://{uri.netloc}{quote(unquote(uri.path))}"
+def _write_files(ordered: DataFrame, target: Folder) -> None:
+    """Stream (path, text) rows into files. The rows of a path must lie together in one partition."""
+    write = target.writer_for_tasks()
 
-    def chunks(batches):
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.StringScalar]]:
         for batch in batches:
             runs = run_end_encode(batch["path"])
             texts = binary_join(pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"]), "")
             yield from zip(runs.values.to_pylist(), texts, strict=True)
 
-    def write_files(batches):
-        filesystem, root = FileSystem.from_uri(arrow_uri)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, texts in groupby(chunks(batches), key=itemgetter(0)):
-            draft, final = f"{root}/.draft-{uuid4().hex}", f"{root}/{path}"
-            with filesystem.open_output_stream(draft) as stream:
-                for _, text in texts:
-                    stream.write(text.as_buffer())
-            filesystem.create_dir(dirname(final))
-            filesystem.move(draft, final)
+            write(path, (text.as_buffer() for _, text in texts))
             yield pa.record_batch({"path": [path]})
 
-    return write_files
+    ordered.mapInArrow(task, "path string").write.format("noop").mode("append").save()

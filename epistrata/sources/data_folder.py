@@ -1,5 +1,7 @@
 """A folder of Parquet tables exported from a running warehouse, one ``NAME.parquet`` for each."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,10 +57,11 @@ class DataFolder:
             self._load("landing_lines", "line_id bigint, file_name string, line_text string"),
         )
 
-    def scratch_landing(self) -> str:
-        """The path of a new landing folder that holds the archived files."""
+    def scratch_landing(self, names: Sequence[str] | None = None) -> str:
+        """The path of a new landing folder that holds the archived files, or those of them that are asked for."""
+        archive = self.archive() if names is None else self.archive().only(names)
         folder = scratch_folder(self.spark, "landing").child("files")
-        self.archive().restore(folder)
+        archive.restore(folder)
         return folder
 
     def scratch_store(self, *tables: Table) -> Store:

@@ -1,9 +1,16 @@
 """The few file operations that the library needs, on whichever file system Spark is set up for."""
 
+import posixpath
 import uuid
+from collections.abc import Callable, Iterable
+from urllib.parse import quote, unquote, urlsplit
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 class Folder:
     """A folder on a Hadoop file system. Methods take names relative to it."""
@@ -65,6 +72,26 @@ class Folder:
             self.discard(draft)
             raise FileExistsError(self.child(name))
 
+    def writer_for_tasks(self) -> Callable[[str, Iterable[bytes]], None]:
+        """A function by which a task streams bytes into a named file, which Spark's own writers cannot do.
+
+        The file appears whole, and a retried task puts it in place again. The function is a closure, so executors
+        need not import this package.
+        """
+        uri = urlsplit(self.uri())
+        arrow_uri = f"{_ARROW_SCHEMES.get(uri.scheme, uri.scheme)}://{uri.netloc}{quote(unquote(uri.path))}"
+
+        def write(name: str, chunks: Iterable[bytes]) -> None:
+            filesystem, root = FileSystem.from_uri(arrow_uri)
+            draft, final = f"{root}/.draft-{uuid.uuid4().hex}", f"{root}/{name}"
+            with filesystem.open_output_stream(draft) as stream:
+                for chunk in chunks:
+                    stream.write(chunk)
+            filesystem.create_dir(posixpath.dirname(final))
+            filesystem.move(draft, final)
+
+        return write
+
     def discard(self, name: str) -> None:
         """Remove something that the caller has just written under a name of its own making."""
         self._fs.delete(self._resolve(name), True)

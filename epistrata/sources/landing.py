@@ -9,7 +9,7 @@ whether it starts inside quotes and how many records came before it, so no task
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
@@ -22,6 +22,9 @@ from epistrata.functions.csv_text import field_count, has_unpaired_quote, opens_
 from epistrata.sources.files import Folder
 from epistrata.sources.scratch import staged
 
+# Where files come from: a landing folder, or a function that fetches the named files into one and returns its path.
+Source = str | Callable[[Sequence[str]], str]
+
 _PIECE = ["file_name", "part", "offset"]
 
 

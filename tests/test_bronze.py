@@ -1,12 +1,16 @@
 """Ingesting files. The files, the damaged ones included, are made up for the tests."""
 
+import io
 from datetime import UTC, date, datetime, timedelta
+from urllib.error import HTTPError
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
 from epistrata.jobs import bronze
 from epistrata.schedule import Schedule
+from epistrata.sources.download import download
 from epistrata.sources.files import Folder
 from epistrata.tables import INGEST_LOG, RAW
 from tests.support import day, file_of, fill, raw_row, rows_of
@@ -69,3 +73,35 @@ def test_an_unreadable_file_fails_the_daily_ingest_but_not_a_backfill(spark, sto
 
     assert bronze.backfill(store, landing, days) == bronze.IngestReport(1, 1, not_loaded={file_of(0): "failed"})
     assert rows_of(store.read(INGEST_LOG), "status") == [("failed",), ("ok",)]
+
+
+def publisher(files, outstanding=0):
+    """A made-up publisher in place of ``urlopen``. It serves the given files, less ``outstanding`` promised bytes."""
+
+    def opener(url, timeout):
+        name = url.removeprefix("https://publisher.invalid/daily/")
+        if name not in files:
+            raise HTTPError(url, 404, "Not Found", None, None)
+        response = io.BytesIO(files[name].encode())
+        response.length = outstanding
+        return response
+
+    return opener
+
+
+def test_only_the_files_that_are_due_are_downloaded(spark, store):
+    asked = []
+
+    def source(names):
+        asked.extend(names)
+        return download(spark, "https://publisher.invalid/daily/", names, opener=publisher({file_of(1): GOOD_FILE}))
+
+    fill(store, RAW, [raw_row(1, file_of(0))])
+    report = bronze.ingest_days(store, source, Schedule(day(0), day(2)))
+    assert asked == [file_of(1), file_of(2)]
+    assert report == bronze.IngestReport(1, 1, files_skipped=1, not_loaded={file_of(2): "missing"})
+
+
+def test_a_download_that_breaks_off_is_not_taken_for_a_whole_file(spark):
+    with pytest.raises(PythonException, match="IncompleteRead"):
+        download(spark, "https://publisher.invalid/daily", ["a.csv"], opener=publisher({"a.csv": GOOD_FILE}, 10))

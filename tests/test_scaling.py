@@ -52,12 +52,10 @@ def test_number_of_shuffles(spark, sample_dir, plan, shuffles):
         reporting.sql_over_layers,
     ],
 )
-def test_joins_stay_equi_joins_and_force_only_dates_and_name_lists_to_be_broadcast(spark, sample_dir, plan):
+def test_when_no_table_is_small_all_joins_are_shuffled_equi_joins(spark, sample_dir, plan, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        text = physical_plan(plan(spark, sample_dir))
-    assert not re.search("Cartesian|NestedLoop|EvalPython", text)
-    broadcast_keys = set(re.findall(r"BroadcastHashJoin \[.*?\], \[(\w+)", text))
-    assert broadcast_keys <= {"date_id", "stored_date", "raw_name", "entity_name"}
+        assert not re.search("Cartesian|Broadcast|EvalPython", physical_plan(plan(spark, sample_dir)))
 
 
 def test_a_lookup_beyond_the_size_limit_is_shuffled_with_the_same_result(spark, sample_dir, monkeypatch):
