@@ -108,7 +108,7 @@ def _delivered_name(part: Column) -> Column:
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Give each line the ``line_no`` of its record, 0 for the header, and say if it is only a ``fragment`` of it."""
     line = F.col("line")
-    # Only the order of positions within a piece is used, and every scan of the piece gives the same.
+    # Only differences of positions within a piece are used, and every scan of the piece gives the same.
     lines = lines.withColumns(
         {
             "position": F.monotonically_increasing_id(),
@@ -150,16 +150,17 @@ def _records(numbered: DataFrame) -> DataFrame:
 def _piece_starts(lines: DataFrame) -> DataFrame:
     """For each piece: whether it starts inside quotes, and the number of whole records before it and in its file."""
     in_piece = Window.partitionBy(*_PIECE).orderBy("position")
+    text_lines = F.col("has_text").cast("int") + F.zeroifnull(F.lead("position").over(in_piece) - F.col("position") - 1)
+    states = {"if_closed": _open_after(in_piece, F.lit(False)), "if_open": _open_after(in_piece, F.lit(True))}
     pieces = (
-        lines.withColumns(
-            {"if_closed": _open_after(in_piece, F.lit(False)), "if_open": _open_after(in_piece, F.lit(True))}
-        )
+        _landmarks(lines)
+        .withColumns(states | {"text_lines": text_lines})
         .groupBy(*_PIECE)
         .agg(
             F.max_by("if_closed", "position").alias("opens"),
             F.max_by("if_open", "position").alias("stays_open"),
-            F.count_if(F.expr("has_text and not if_closed")).alias("records_if_closed"),
-            F.count_if(F.expr("has_text and not if_open")).alias("records_if_open"),
+            F.sum(F.expr("if(if_closed, 0, text_lines)")).alias("records_if_closed"),
+            F.sum(F.expr("if(if_open, 0, text_lines)")).alias("records_if_open"),
         )
     )
     in_file = Window.partitionBy("file_name").orderBy("part", "offset")
@@ -170,12 +171,20 @@ def _piece_starts(lines: DataFrame) -> DataFrame:
         .select(
             *_PIECE,
             "starts_open",
-            F.coalesce(F.sum(records).over(_earlier(in_file)), F.lit(0)).alias("records_before"),
+            F.zeroifnull(F.sum(records).over(_earlier(in_file))).alias("records_before"),
             F.sum(records).over(Window.partitionBy("file_name")).alias("records_in_file"),
         )
     )
 
 
+def _landmarks(lines: DataFrame) -> DataFrame:
+    """The few lines that a piece's summary needs. Those between two of them have text and change no quote state."""
+    plain = F.col("has_text") & F.col("stays_open")
+    groups = lines.groupBy(*_PIECE, "opens", "stays_open", "has_text", F.when(~plain, F.col("position")).alias("own"))
+    ends = groups.agg(F.array_distinct(F.array(F.min("position"), F.max("position"))).alias("ends"))
+    return ends.withColumn("position", F.explode("ends"))
+
+
 def _open_after(sequence: WindowSpec, open_at_start: Column) -> Column:
     """Whether a quote is open after each step of a sequence of lines or pieces.
 
