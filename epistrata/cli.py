@@ -60,7 +60,10 @@ class Commands:
     @property
     def source(self) -> Source:
         landing = self.options.landing
-        return partial(download, self.spark, landing) if landing.startswith(("http://", "https://")) else landing
+        if landing.startswith(("http://", "https://")):
+            return partial(download, self.spark, landing)
+        data = DataFolder(self.spark, landing)
+        return data.scratch_landing if data.has_archive() else landing
 
     def init(self) -> None:
         """Create the store afresh, empty or with a copy of exported tables."""
@@ -104,9 +107,10 @@ class Commands:
         _print(repairs[self.options.what]())
 
     def stream(self) -> None:
-        """Keep a table current from a landing folder (bronze) or from a growing Parquet folder (the others)."""
+        """Keep tables current from a landing folder (all, bronze) or from a growing Parquet folder (the others)."""
         store, source, interval = self.store, self.options.source, self.options.interval
         starts = {
+            "all": lambda: layers.files_to_star(store, source, self.rules, interval),
             "bronze": lambda: layers.files_to_raw(store, source, interval),
             "silver": lambda: layers.raw_to_conformed(store, self._arrivals(RAW), self.rules, interval),
             "gold": lambda: layers.conformed_to_star(store, self._arrivals(CONFORMED), interval),
@@ -136,6 +140,10 @@ class Commands:
         """Run a ready-made plan over exported tables or, if it only reads the layers, over a store."""
         self._deliver(PLANS[self.options.name](self.spark, self.options.data_dir))
 
+    def unused(self) -> None:
+        """List the store's folders that have been replaced, for removal while no job is running."""
+        _print(self.store.unused_folders())
+
     def _arrivals(self, table: Table) -> DataFrame:
         return table_stream(self.spark, table, self.options.source)
 
@@ -185,9 +193,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(Commands.gold, "store").add_argument("--mode", choices=GOLD_LOADS, default="catch-up")
     command(Commands.repair, "store").add_argument("what", choices=["reloads", "aliases", "locations", "measures"])
+    command(Commands.unused, "store")
 
     stream = command(Commands.stream, "store")
-    stream.add_argument("what", choices=["bronze", "silver", "gold", "country-totals", "load-monitor"])
+    stream.add_argument("what", choices=["all", "bronze", "silver", "gold", "country-totals", "load-monitor"])
     stream.add_argument("source")
     stream.add_argument("--interval", help='such as "1 minute"; without it, stop when all that has arrived is done')
 

@@ -12,7 +12,7 @@ from epistrata.operators.shaping import stack
 from epistrata.operators.star import Star
 from epistrata.schedule import Schedule
 from epistrata.sources.store import Snapshot, Store
-from epistrata.tables import BOARDS, CONFORMED, DIM_DATE, FACTS, LAYER_TABLES, LEDGERS, RAW, Table
+from epistrata.tables import ALL_TABLES, CONFORMED, DIM_DATE, FACTS, LAYER_TABLES, RAW, Table
 
 
 def create_store(store: Store, contents: Mapping[Table, DataFrame] | None = None) -> None:
@@ -21,7 +21,7 @@ def create_store(store: Store, contents: Mapping[Table, DataFrame] | None = None
     Declared columns that the rows lack are null. Earlier tables leave the store, though their files stay on disk.
     """
     with store.transaction() as transaction:
-        for table in (*LAYER_TABLES, *LEDGERS, *BOARDS):
+        for table in ALL_TABLES:
             transaction.clear(table)
         transaction.marks.clear()
         for table, rows in (contents or {}).items():
@@ -36,8 +36,7 @@ def define_views(snapshot: Snapshot) -> dict[str, DataFrame]:
 
 def all_tables(snapshot: Snapshot) -> dict[Table, DataFrame]:
     """The five layer tables, and those of the ledgers and boards that exist."""
-    extras = [table for table in (*LEDGERS, *BOARDS) if snapshot.has(table)]
-    return {table: snapshot.read(table) for table in (*LAYER_TABLES, *extras)}
+    return {table: snapshot.read(table) for table in ALL_TABLES if table in LAYER_TABLES or snapshot.has(table)}
 
 
 def run_sql(

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from epistrata.countries import CountryRules
-from epistrata.jobs import bronze, catalog, gold, silver
+from epistrata.jobs import bronze, catalog, gold, maintenance, silver
 from epistrata.operators.conform import Precedence
 from epistrata.schedule import Schedule
 from epistrata.sources.landing import Source
@@ -30,10 +30,15 @@ def run(
     call carries on from there, and once all is done it changes nothing. A file with a blank country is held back
     without stopping the others.
     """
-    report = DailyReport(
-        bronze.ingest_days(store, source, schedule),
-        silver.load_pending(store, rules, silver.Gate.FILE, precedence),
-        gold.catch_up(store),
-    )
+    report = DailyReport(bronze.ingest_days(store, source, schedule), *promote(store, rules, precedence))
     catalog.define_views(store.snapshot())
     return report
+
+
+def promote(
+    store: Store, rules: CountryRules, precedence: Precedence = Precedence.FILE_DATE
+) -> tuple[silver.SilverReport, gold.GoldReport]:
+    """The stages after the ingest: carry whatever is new in the raw table through to the star."""
+    reports = silver.load_pending(store, rules, silver.Gate.FILE, precedence), gold.catch_up(store)
+    maintenance.gather_small_files(store)
+    return reports

@@ -5,7 +5,7 @@ from epistrata.jobs.silver import processed_files
 from epistrata.operators import repair, star
 from epistrata.sources.scratch import staged
 from epistrata.sources.store import Store
-from epistrata.tables import CONFORMED, DIM_LOCATION, FACTS, PROCESSED_FILES, RAW
+from epistrata.tables import CONFORMED, DIM_DATE, DIM_LOCATION, FACTS, INGEST_LOG, PROCESSED_FILES, RAW
 
 
 def drop_earlier_loads(store: Store) -> int:
@@ -47,3 +47,11 @@ def derive_measures(store: Store) -> int:
     """
     with store.transaction() as transaction:
         return transaction.replace(FACTS, repair.with_own_measures(star.Star.of(transaction)))
+
+
+def gather_small_files(store: Store, max_folders: int = 24) -> None:
+    """Rewrite the dimensions and the ingest log once daily runs have left them in too many tiny folders."""
+    with store.transaction() as transaction:
+        for table in (DIM_DATE, DIM_LOCATION, INGEST_LOG):
+            if len(transaction.folders(table)) > max_folders:
+                transaction.replace(table, transaction.read(table).hint("rebalance"))

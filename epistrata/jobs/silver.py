@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 MERGE_NOTES = (StructField("action", TEXT), StructField("stored_id", BIGINT))
 # While this mark is set, conformed rows with a greater id have not reached the star.
 MODELLED_UP_TO = "modelled_up_to"
+# The ledger covers all raw rows up to this row_id, so the search for new files skips their row groups.
+_PROCESSED_UP_TO = "processed_up_to"
 
 
 class Gate(Enum):
@@ -41,13 +43,13 @@ class Gate(Enum):
 class SilverReport:
     """The rows read, left after the drops and left after deduplication, and whether they were ``loaded``."""
 
-    loaded: bool = False
     rows_read: int = 0
     rows_kept: int = 0
     rows_conformed: int = 0
+    failed_checks: dict[str, int] = field(default_factory=dict)
     rows_set_aside: int = 0
     files_held_back: int = 0
-    failed_checks: dict[str, int] = field(default_factory=dict)
+    loaded: bool = False
 
     @property
     def refused(self) -> bool:
@@ -75,8 +77,7 @@ def load_pending(
     not taken up again. The ledger also shows which files were held back.
     """
     with store.transaction() as transaction, staged(_pending_files(transaction, gate), "files") as files:
-        counts = files.agg(F.count("*"), total("raw_rows"), F.count_if("held_back")).first()
-        file_count, rows_read, held_back = counts
+        file_count, rows_read, held_back = files.agg(F.count("*"), total("raw_rows"), F.count_if("held_back")).first()
         if not file_count:
             log.info("The conformed table is up to date")
             return SilverReport()
@@ -88,8 +89,7 @@ def load_pending(
             report = replace(_inspect(batch, rules, rows_read), files_held_back=held_back)
             if gate is Gate.BATCH and report.failed_checks:
                 return _announce(report)
-            earlier = processed_files(transaction).join(files, "source_file", "left_anti")
-            transaction.replace(PROCESSED_FILES, earlier.unionByName(files.select(*PROCESSED_FILES.columns)))
+            _record_as_processed(transaction, files)
             _mark_unmodelled(transaction)
             incoming = batch.drop("row_id", "rivals").withColumn("action", F.lit("inserted"))
             transaction.merge(CONFORMED, incoming, partial(conform.merge_reports, precedence=precedence))
@@ -117,8 +117,11 @@ def _ledger_entries(files: DataFrame) -> DataFrame:
 def _pending_files(transaction: Transaction, gate: Gate) -> DataFrame:
     """Each unprocessed ``source_file``, its ``raw_rows``, and whether it is to be ``held_back``."""
     raw, done = transaction.read(RAW), processed_files(transaction)
-    pending = backlog.unprocessed_files(raw, done.where("not held_back") if gate is Gate.ROW else done)
-    pending = pending.select("source_file", "raw_rows")
+    if gate is Gate.ROW:
+        done = done.where("not held_back")
+    elif _PROCESSED_UP_TO in transaction.marks:
+        raw = raw.where(F.col("row_id") > transaction.marks[_PROCESSED_UP_TO])
+    pending = backlog.unprocessed_files(raw, done).select("source_file", "raw_rows")
     if gate is not Gate.FILE:
         return pending.withColumn("held_back", F.lit(False))
     screened = raw.groupBy(F.col("_source_file").alias("source_file")).agg(
@@ -127,6 +130,12 @@ def _pending_files(transaction: Transaction, gate: Gate) -> DataFrame:
     return keep_listed(screened, "source_file", pending.select("source_file"))
 
 
+def _record_as_processed(transaction: Transaction, files: DataFrame) -> None:
+    earlier = processed_files(transaction).join(files, "source_file", "left_anti")
+    transaction.replace(PROCESSED_FILES, earlier.unionByName(files.select(*PROCESSED_FILES.columns)))
+    transaction.marks[_PROCESSED_UP_TO] = transaction.last_id(RAW)
+
+
 def _mark_unmodelled(transaction: Transaction) -> None:
     transaction.marks.setdefault(MODELLED_UP_TO, transaction.last_id(CONFORMED))
 
@@ -137,7 +146,7 @@ def _inspect(batch: DataFrame, rules: CountryRules, rows_read: int) -> SilverRep
     for check in failed:
         log.warning("%d rows fail the check %s: %s %s", check.row_count, check.column_name, check.rule, check.names)
     failed_checks = {f"{check.column_name}: {check.rule}": check.row_count for check in failed}
-    return SilverReport(False, rows_read, rows_kept, rows_conformed, failed_checks=failed_checks)
+    return SilverReport(rows_read, rows_kept, rows_conformed, failed_checks)
 
 
 def _announce(report: SilverReport) -> SilverReport:

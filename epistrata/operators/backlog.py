@@ -55,7 +55,7 @@ def missing_ranges(raw: DataFrame, schedule: Schedule) -> DataFrame:
 
 def flag_new_dates(rows: DataFrame, dim_date: DataFrame, flag: str = "is_new") -> DataFrame:
     """Add a column that says whether the date dimension lacks the row's ``report_date``."""
-    stored = broadcast_if_small(dim_date.select(F.col("full_date").alias("stored_date")).distinct())
+    stored = broadcast_if_small(dim_date.select(F.col("full_date").alias("stored_date")))
     joined = rows.join(stored, F.col("report_date") == F.col("stored_date"), "left")
     return joined.withColumn(flag, F.isnull("stored_date")).drop("stored_date")
 

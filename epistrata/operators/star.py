@@ -65,7 +65,7 @@ def with_calendar(dates: DataFrame) -> DataFrame:
 def new_locations(reports: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Dimension rows, still without ids, for the locations that it lacks, at their mean coordinates."""
     seen = reports.groupBy(*LOCATION).agg(*(_mean(F.sum(name), F.count(name)).alias(name) for name in COORDINATES))
-    return join_null_safe(seen, dim_location.select(*LOCATION).distinct(), LOCATION, "left_anti")
+    return join_null_safe(seen, dim_location.select(*LOCATION), LOCATION, "left_anti")
 
 
 def with_own_locations(reports: DataFrame) -> DataFrame:

@@ -14,11 +14,9 @@ def layer_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     cases = data.read(CONFORMED)
     measures = series.with_measures(series.counted(cases)).withColumnRenamed("report_date", "full_date")
-    # The raw table is read with the types that its files have, since one test is about them.
-    raw = spark.read.parquet(data.path(RAW))
     return stack(
         [
-            quality.raw_tests(raw),
+            quality.raw_tests(data.read_as_written(RAW)),
             quality.conformed_tests(cases, data.rules().aliases),
             quality.star_tests(Star.of(data), measures),
         ]

@@ -43,6 +43,10 @@ class DataFolder:
     def read(self, table: Table) -> DataFrame:
         return self._snapshot.read(table) if self._snapshot else self._load(EXPORT_NAMES[table], table.schema)
 
+    def read_as_written(self, table: Table) -> DataFrame:
+        """A table with the columns and types that its files have, whatever is declared."""
+        return self._snapshot.read(table) if self._snapshot else self.spark.read.parquet(self.path(table))
+
     def rules(self) -> CountryRules:
         if self._snapshot and not self._root.holds("country_aliases.parquet"):
             return default_rules(self.spark)
@@ -51,6 +55,9 @@ class DataFolder:
             self._load("excluded_entities", "entity_name string"),
         )
 
+    def has_archive(self) -> bool:
+        return self._root.holds("landing_lines.parquet")
+
     def archive(self) -> Archive:
         return Archive(
             self._load("landing_files", "file_name string, http_status int, header_line string, fetched_at timestamp"),

@@ -53,6 +53,11 @@ class Folder:
         matches = self._fs.globStatus(self._resolve(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The relative names that match a glob pattern."""
+        found = self._fs.globStatus(self._resolve(pattern)) or []
+        return [status.getPath().toString().removeprefix(self.child("")) for status in found]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

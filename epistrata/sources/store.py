@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from epistrata.sources.files import Folder
-from epistrata.tables import LAYER_TABLES, Table
+from epistrata.tables import ALL_TABLES, LAYER_TABLES, Table
 
 DEFAULT_PARTITION_DAYS = 42
 
@@ -56,6 +56,10 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def folders(self, table: Table) -> list[str]:
+        """The folders of the store that hold the table's rows, relative to its root."""
+        return [name for names in self._tables.get(table.name, _Contents()).folders.values() for name in names]
+
     def read(self, table: Table, notes: Sequence[StructField] = ()) -> DataFrame:
         """The rows of a table; none if it was never written.
 
@@ -256,6 +260,15 @@ class Store:
             transaction._roll_back()
             raise ConcurrentWriteError(f"another job has changed {self.root.path}") from error
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest commit does not use. They may be removed while no job is running."""
+        snapshot = self.snapshot()
+        unused = []
+        for table in ALL_TABLES:
+            pattern = f"{table.name}/*/{_PARTITION}=*" if table.day else f"{table.name}/*"
+            unused += set(self.root.matches(pattern)).difference(snapshot.folders(table))
+        return sorted(map(self.root.child, unused))
+
     def _latest_commit(self) -> tuple[int, dict]:
         name = self._commits.last_match("*.json")
         if name is None:

@@ -217,3 +217,4 @@ STAR_TABLES = (DIM_DATE, DIM_LOCATION, FACTS)
 LAYER_TABLES = (RAW, CONFORMED, *STAR_TABLES)
 LEDGERS = (INGEST_LOG, FILE_MANIFEST, PROCESSED_FILES, QUARANTINE)
 BOARDS = (CURRENT_REPORTS, COUNTRY_TOTALS, LOAD_MONITOR)
+ALL_TABLES = (*LAYER_TABLES, *LEDGERS, *BOARDS)

@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from epistrata import cli
-from tests.support import day, file_of
+from epistrata.plans import ingestion_sql
+from tests.support import day, file_of, run_sql
 
 
 @pytest.fixture
@@ -49,3 +50,10 @@ def test_a_refused_batch_fails_the_command_until_its_rows_are_set_aside(call, la
     assert json.loads(call("silver", store, "--gate", "row"))["rows_set_aside"] == 1
     assert json.loads(call("gold", store))["facts_computed"] == 1
     assert json.loads(call("repair", store, "reloads")) == {"files": 0}
+
+
+def test_an_inherited_warehouse_is_copied_in_and_backfilled_from_its_archive(call, awkward_dir, tmp_path):
+    store = tmp_path / "store"
+    call("init", store, "--copy", awkward_dir)
+    report = json.loads(call("backfill", store, awkward_dir))
+    assert report["rows_loaded"] == len(run_sql(ingestion_sql.RESUMED_ROWS, awkward_dir)) > 0

@@ -2,6 +2,7 @@ import pytest
 
 from epistrata.jobs import daily, gold, silver
 from epistrata.schedule import Schedule
+from epistrata.streaming import layers
 from epistrata.tables import RAW
 from tests.support import case_row, day, facts_by_hand, file_of, rows_of, star_facts
 
@@ -53,3 +54,8 @@ def test_a_run_stopped_after_any_stage_carries_on_and_then_changes_nothing(spark
 
     daily.run(store, files, rules, ALL_DAYS)
     assert store.snapshot().version == 3
+
+
+def test_arriving_files_can_set_off_the_whole_chain(store, files, rules):
+    layers.files_to_star(store, files, rules).awaitTermination()
+    assert star_facts(store) == FINAL_FACTS

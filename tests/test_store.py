@@ -62,6 +62,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store):
         transaction.merge(CONFORMED, frame(spark, CONFORMED, [case_row(4, 50, 8), case_row(5, 99, 9)]), incoming_wins)
     assert rows_of(store.read(CONFORMED), "id", "confirmed") == [(1, 5), (3, 7), (4, 8), (5, 9)]
     assert len(before & set(store.read(CONFORMED).inputFiles())) == len(before) - 1
+    assert len(store.unused_folders()) == 1
 
 
 def test_attached_files_are_merged_over_but_never_changed(spark, store, tmp_path):
