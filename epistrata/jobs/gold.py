@@ -111,12 +111,11 @@ def revise(transaction: Transaction, cases: DataFrame, followers: bool = True) -
     """Write the facts of the conformed rows flagged ``changed`` and, if asked, of the rows that follow from them."""
     if not any(map(transaction.has, STAR_TABLES)):
         return _build(transaction)
-    since = series.first_change(cases)
+    since = series.start_of_changes(cases)
     if since is None:
         return GoldReport()
-    with staged(series.short_of_history(cases, since), "locations") as short:
-        affected = series.with_reach(series.needed_history(cases, since, short))
-        return _publish(transaction, affected if followers else affected.where("reason = 'changed'"))
+    affected = series.with_reach(series.needed_history(cases, since))
+    return _publish(transaction, affected if followers else affected.where("reason = 'changed'"))
 
 
 def _build(transaction: Transaction) -> GoldReport:
@@ -133,7 +132,8 @@ def _build(transaction: Transaction) -> GoldReport:
 def _publish(transaction: Transaction, affected: DataFrame) -> GoldReport:
     with staged(affected.select(*REPORT_KEY, *COUNTS, *COORDINATES, *MEASURES, "reason"), "facts") as facts:
         report = GoldReport(_add_dates(transaction, facts), _add_locations(transaction, facts), facts.count())
-        transaction.merge(FACTS, _keyed(transaction, facts, "reason"), star.upsert_facts)
+        dates = star.with_date_id(facts, transaction.read(DIM_DATE))
+        transaction.merge(FACTS, _keyed(transaction, facts, "reason"), star.upsert_facts, days_from=dates)
         return report
 
 

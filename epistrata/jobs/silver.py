@@ -20,7 +20,7 @@ from epistrata.tables import BIGINT, CONFORMED, PROCESSED_FILES, QUARANTINE, RAW
 
 log = logging.getLogger(__name__)
 
-# What a merge notes on the rows of the partitions that it rewrites.
+# What a merge notes on the rows that it writes.
 MERGE_NOTES = (StructField("action", TEXT), StructField("stored_id", BIGINT))
 # While this mark is set, conformed rows with a greater id have not reached the star.
 MODELLED_UP_TO = "modelled_up_to"

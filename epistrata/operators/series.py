@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from epistrata.operators.backlog import flag_new_dates
-from epistrata.operators.keys import broadcast_if_small, join_null_safe, latest
-from epistrata.sources.scratch import materialize
+from epistrata.operators.keys import keep_candidates, latest, single_bit
 from epistrata.tables import AVERAGE, COUNTS, LOCATION, REPORT_KEY
 
 AVERAGE_ROWS = 7
 LOOKBACK_DAYS = 7
 # Nine weeks hold enough history even for a location that reports weekly, and their days fit the bits of a bigint.
 RECENT_DAYS = 63
+# Changes are common on a date if they concern this share of its rows.
+COMMON_SHARE = 0.25
 
 
 def counted(cases: DataFrame) -> DataFrame:
@@ -71,40 +72,43 @@ def with_reach(reports: DataFrame) -> DataFrame:
     return with_measures(reports).withColumn("reason", reason).where("reason is not null").drop("changed")
 
 
-def first_change(cases: DataFrame) -> date | None:
-    """The earliest date with a row flagged ``changed``. As a literal, it lets later scans skip older files."""
-    return cases.where("changed").select(F.min("report_date")).first()[0]
+def start_of_changes(cases: DataFrame) -> date | None:
+    """Where the rows flagged ``changed`` begin, stragglers aside; None if there are no such rows.
 
-
-def short_of_history(cases: DataFrame, since: date) -> DataFrame:
-    """The locations with a row flagged ``changed`` that have too few reports in the weeks before ``since``."""
-    days_before = F.datediff(F.lit(since), "report_date")
-    day_bit = F.when(days_before > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), days_before - 1))
-    return (
-        cases.where(_from_days_before(since, RECENT_DAYS))
-        .groupBy(*LOCATION)
-        .agg(F.bool_or("changed").alias("changed"), F.zeroifnull(F.bit_count(F.bit_or(day_bit))).alias("days"))
-        .where(F.col("changed") & (F.col("days") < AVERAGE_ROWS))
-        .select(*LOCATION)
-    )
+    That is the first date on which they are common, or else the last date that has any.
+    """
+    shares = cases.groupBy("report_date").agg(F.avg(F.col("changed").cast("int")).alias("share")).where("share > 0")
+    first_common = F.min(F.when(F.col("share") >= COMMON_SHARE, F.col("report_date")))
+    return shares.select(F.coalesce(first_common, F.max("report_date"))).first()[0]
 
 
-def needed_history(cases: DataFrame, since: date, short: DataFrame) -> DataFrame:
-    """Enough counted rows to give exact facts from ``since`` on.
+def needed_history(cases: DataFrame, since: date) -> DataFrame:
+    """Enough counted rows to give exact facts for the rows flagged ``changed`` and for those that follow them.
 
-    That is the recent weeks for all locations, and older rows only for those ``short_of_history``. So a daily load
-    shuffles weeks of the table rather than years, and a location that was silent for a year still gets its change.
+    That is the weeks before ``since`` and all later rows, and older rows only for locations that changed earlier or
+    reported too seldom in those weeks. So a daily load shuffles weeks of the table rather than years. Any ``since``
+    gives the same facts; ``start_of_changes`` makes the work small.
     """
     recent = _from_days_before(since, RECENT_DAYS)
-    older = join_null_safe(cases.where(~recent), broadcast_if_small(short), LOCATION, "left_semi")
-    return counted(cases.where(recent).unionByName(older))
+    days_before = F.datediff(F.lit(since), "report_date")
+    recent_days = F.bit_or(F.when(recent & (days_before > 0), single_bit(days_before - 1)))
+    locations = (
+        cases.where(recent | F.col("changed"))
+        .groupBy(*LOCATION)
+        .agg(
+            F.min(F.when(F.col("changed"), F.col("report_date"))).alias("first_change"),
+            F.zeroifnull(F.bit_count(recent_days)).alias("reports_before"),
+        )
+        .where("first_change is not null")
+    )
+    look_further = locations.where((F.col("first_change") < since) | (F.col("reports_before") < AVERAGE_ROWS))
+    return counted(cases.where(recent).unionByName(keep_candidates(cases.where(~recent), look_further, LOCATION)))
 
 
 def lookback_rows(cases: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The earlier rows that each location's first new date needs, and whether a seven-day lookback finds them."""
-    flagged = flag_new_dates(cases, dim_date, "changed")
-    since = first_change(flagged) or date.max
-    history = needed_history(flagged, since, materialize(short_of_history(flagged, since), "locations"))
+    since = _first_new_date(cases, dim_date)
+    history = needed_history(flag_new_dates(cases, dim_date, "changed"), since)
     first_new = F.min(F.when(F.col("changed"), F.col("report_date"))).over(Window.partitionBy(*LOCATION))
     newest_first = Window.partitionBy(*LOCATION).orderBy(F.desc("report_date"))
     return (
@@ -121,7 +125,7 @@ def batch_window_facts(cases: DataFrame, dim_date: DataFrame) -> DataFrame:
 
     The result depends on how dates fall into batches. It reproduces stars that were loaded this way.
     """
-    since = first_change(flag_new_dates(cases, dim_date, "changed")) or date.max
+    since = _first_new_date(cases, dim_date)
     history = counted(cases.where(_from_days_before(since, LOOKBACK_DAYS)))
     batch = flag_new_dates(with_increases(history), dim_date).where("is_new")
     return batch.select(
@@ -134,5 +138,10 @@ def batch_window_facts(cases: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+def _first_new_date(cases: DataFrame, dim_date: DataFrame) -> date:
+    """As a literal, this lets scans skip older files. Without a new date it lies beyond all rows."""
+    return flag_new_dates(cases, dim_date).where("is_new").select(F.min("report_date")).first()[0] or date.max
+
+
 def _from_days_before(since: date, days: int) -> Column:
     return F.col("report_date") >= F.date_sub(F.lit(since), days)

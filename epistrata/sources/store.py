@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from epistrata.sources.files import Folder
-from epistrata.tables import ALL_TABLES, LAYER_TABLES, Table
+from epistrata.tables import ALL_TABLES, DATE, LAYER_TABLES, Table
 
 DEFAULT_PARTITION_DAYS = 42
 
@@ -37,7 +37,7 @@ class _Contents:
     folders: dict[str, list[str]] = field(default_factory=dict)
     attached: str | None = None
     attached_ids_known: bool = False
-    # Partitions whose attached rows have since been rewritten into ``folders``.
+    # The numbers of the days whose attached rows have since been rewritten into ``folders``.
     superseded: list[int] = field(default_factory=list)
 
 
@@ -66,28 +66,21 @@ class Snapshot:
         A job may write columns beyond the declared ones, to note what it did to each row. They are hidden
         unless asked for in ``notes``, and null in the rows that were written without them.
         """
-        return self._read(table, notes, partitions=None)
+        schema = StructType([*table.schema.fields, *notes])
+        return self._attached_rows(table, schema).unionByName(self._own_rows(self.folders(table), schema))
 
-    def _read(self, table: Table, notes: Sequence[StructField], partitions: list[int] | None) -> DataFrame:
-        schema = StructType([*table.schema.fields, *notes]).toNullable()
+    def _own_rows(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self._scan([self._root.child(name) for name in folders], schema)
+
+    def _attached_rows(self, table: Table, schema: StructType) -> DataFrame:
         contents = self._tables.get(table.name, _Contents())
-        chosen = contents.folders if partitions is None else map(str, partitions)
-        paths = [self._root.child(name) for partition in chosen for name in contents.folders.get(partition, [])]
-        if paths:
-            rows = self.spark.read.schema(schema).parquet(*paths)
-        else:
-            rows = self.spark.createDataFrame([], schema).limit(0)
-        if contents.attached is None:
-            return rows
-        attached = self.spark.read.schema(schema).parquet(contents.attached).select(*schema.fieldNames())
-        if contents.superseded:
-            attached = attached.where(~self._partition_of(table).isin(contents.superseded))
-        if partitions is not None:
-            attached = attached.where(self._partition_of(table).isin(partitions))
-        return attached.unionByName(rows)
+        rows = self._scan([contents.attached] if contents.attached else [], schema)
+        return rows.where(~_on_days(table, contents.superseded)) if contents.superseded else rows
 
-    def _partition_of(self, table: Table) -> Column:
-        return F.expr(f"{table.day} div {self._partition_days}")
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return self.spark.range(0).selectExpr(*(_typed("null", column) for column in schema)).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.fieldNames())
 
 
 class Transaction(Snapshot):
@@ -121,30 +114,40 @@ class Transaction(Snapshot):
         self.clear(table)
         return self.append(table, rows)
 
-    def merge(self, table: Table, incoming: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+    def merge(
+        self,
+        table: Table,
+        incoming: DataFrame,
+        resolve: Callable[[DataFrame, DataFrame], DataFrame],
+        days_from: DataFrame | None = None,
+    ) -> int:
         """Bring in rows that are unique by the table's key.
 
-        Partitions that they share with stored rows are rewritten as ``resolve(stored rows, incoming rows)``; the
-        other incoming rows are added as they are. The remaining partitions are neither read nor written.
-        ``incoming`` is evaluated more than once, so stage it if it is costly.
+        The stored rows of their partitions, or of their days where these are attached, are rewritten as
+        ``resolve(stored rows, incoming rows)``. Incoming rows that meet none are added as they are, and the rest of
+        the table stays where it is. ``incoming`` is evaluated more than once, so stage it if it is costly, or give
+        cheaper rows on the same days as ``days_from``.
         """
         if not self.has(table):
             return self.append(table, incoming)
         contents, partition = self._tables[table.name], self._partition_of(table)
+        dated = incoming if days_from is None else days_from
         # At most one value per calendar day.
-        touched = sorted(incoming.select(F.collect_set(partition)).first()[0])
-        shared = [number for number in touched if contents.attached or str(number) in contents.folders]
+        days, partitions = dated.select(F.collect_set(_day_number(table)), F.collect_set(partition)).first()
+        shared = [number for number in partitions if contents.attached or str(number) in contents.folders]
         if not shared:
             return self.append(table, incoming)
 
-        merged = resolve(self._read(table, (), shared), incoming.where(partition.isin(shared)))
-        if shared != touched:
-            merged = merged.unionByName(incoming.where(~partition.isin(shared)), allowMissingColumns=True)
-        for number in shared:
-            contents.folders.pop(str(number), None)
+        folders = [name for number in shared for name in contents.folders.pop(str(number), [])]
+        stored = self._own_rows(folders, table.schema)
         if contents.attached:
-            contents.superseded = sorted({*contents.superseded, *shared})
-        return self.append(table, merged)
+            stored = stored.unionByName(self._attached_rows(table, table.schema).where(_on_days(table, days)))
+            contents.superseded = sorted({*contents.superseded, *days})
+        if shared == partitions:
+            return self.append(table, resolve(stored, incoming))
+        meets_stored = partition.isin(shared)
+        merged = resolve(stored, incoming.where(meets_stored))
+        return self.append(table, merged.unionByName(incoming.where(~meets_stored), allowMissingColumns=True))
 
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has used, or that another table refers to; 0 at first.
@@ -154,7 +157,7 @@ class Transaction(Snapshot):
         for holder in LAYER_TABLES:
             contents = self._tables.get(holder.name, _Contents())
             if table.id in holder.columns and contents.attached and not contents.attached_ids_known:
-                attached = self.spark.read.schema(holder.schema).parquet(contents.attached)
+                attached = self._scan([contents.attached], holder.schema)
                 self._remember_ids(attached.select(*_greatest_ids(holder)).first().asDict())
                 contents.attached_ids_known = True
         return self._last_ids.get(table.id, 0)
@@ -182,15 +185,12 @@ class Transaction(Snapshot):
     def _lay_out(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give rows the declared columns and types, group them by partition, and fill in missing ids."""
         given = rows.columns
-        declared = [
-            f"cast({column.name if column.name in given else 'null'} as {column.dataType.simpleString()})"
-            f" as {column.name}"
-            for column in table.schema
-        ]
+        declared = [_typed(column.name if column.name in given else "null", column) for column in table.schema]
         rows = rows.selectExpr(*declared, *(note for note in given if note not in table.columns))
         if table.day:
-            # Rebalancing splits a large partition over tasks and keeps a small one in one file.
-            rows = rows.withColumn(_PARTITION, self._partition_of(table)).hint("rebalance", _PARTITION)
+            # Rebalancing splits a large week over tasks and gives small ones to the same task.
+            rows = rows.withColumns({_PARTITION: self._partition_of(table), "_week": F.floor(_day_number(table) / 7)})
+            rows = rows.hint("rebalance", _PARTITION, "_week").drop("_week")
             rows = rows.sortWithinPartitions(_PARTITION, *table.key)
         if table.id:
             # Each writing task numbers from its own range and no shuffle follows, so a retry repeats no id.
@@ -198,6 +198,9 @@ class Transaction(Snapshot):
             rows = rows.withColumn(table.id, F.coalesce(table.id, fresh))
         return rows
 
+    def _partition_of(self, table: Table) -> Column:
+        return F.floor(_day_number(table) / self._partition_days)
+
     def _remember_ids(self, greatest: dict) -> None:
         for column in _ID_COLUMNS & greatest.keys():
             self._last_ids[column] = max(self._last_ids.get(column, 0), greatest[column] or 0)
@@ -276,5 +279,19 @@ class Store:
         return int(name.removesuffix(".json")), json.loads(self._commits.read_text(name))
 
 
+def _typed(expression: str, column: StructField) -> str:
+    return f"cast({expression} as {column.dataType.simpleString()}) as {column.name}"
+
+
+def _day_number(table: Table) -> Column:
+    return F.unix_date(table.day) if table.schema[table.day].dataType == DATE else F.col(table.day)
+
+
+def _on_days(table: Table, numbers: list[int]) -> Column:
+    """A test of the day column itself against literals, by which Parquet can skip row groups."""
+    literal = "date_from_unix_date({})" if table.schema[table.day].dataType == DATE else "{}L"
+    return F.expr(f"{table.day} in ({', '.join(map(literal.format, numbers))})")
+
+
 def _greatest_ids(table: Table) -> list[Column]:
     return [F.max(column).alias(column) for column in table.columns if column in _ID_COLUMNS]

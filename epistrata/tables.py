@@ -52,8 +52,8 @@ class Table:
     """A stored table.
 
     ``key`` is its natural key and ``id`` its surrogate key. Parquet enforces neither, nor the schema's
-    not-null marks; ``operators.quality`` checks them. ``day`` is an SQL expression that numbers the day of a
-    row; a table that has one is partitioned into stretches of days.
+    not-null marks; ``operators.quality`` checks them. ``day`` is the column that holds a row's date or the
+    id of its date; a table that has one is partitioned into stretches of days.
     """
 
     name: str
@@ -130,7 +130,7 @@ CONFORMED = Table(
     ),
     key=REPORT_KEY,
     id="id",
-    day="unix_date(report_date)",
+    day="report_date",
 )
 
 PROCESSED_FILES = Table(

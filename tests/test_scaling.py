@@ -48,7 +48,6 @@ def test_number_of_shuffles(spark, sample_dir, plan, shuffles):
         cleaning.rollup_subregions,
         cleaning.suggest_country_aliases,
         modelling.fact_load_batch_window,
-        modelling.history_lookback,
         reporting.sql_over_layers,
     ],
 )
@@ -84,13 +83,24 @@ def test_a_short_list_reaches_the_scan_and_a_long_one_is_joined(spark, sample_di
         assert kept.count() == length
 
 
-def test_old_history_is_taken_only_for_locations_that_lack_recent_reports(spark):
-    daily = [case_row(offset, offset, offset, "Daily") for offset in range(301)]
-    silent = [case_row(1000 + offset, offset, offset, "Silent") for offset in (0, 1, 299, 300)]
-    gone = [case_row(2000, 0, 0, "Gone")]
-    cases = frame(spark, CONFORMED, daily + silent + gone).withColumn("changed", F.col("report_date") == day(300))
-    history = series.needed_history(cases, day(300), series.short_of_history(cases, day(300)))
-    assert rows_of(history.groupBy("country_region").count()) == [("Daily", series.RECENT_DAYS + 1), ("Silent", 4)]
+def test_old_history_is_taken_only_for_locations_that_were_silent_or_changed_long_ago(spark):
+    names = ("Late", "A", "B", "C", "D")
+    daily = [case_row(1000 * number + n, n, n, name) for number, name in enumerate(names) for n in range(301)]
+    silent = [case_row(9000 + offset, offset, offset, "Silent") for offset in (0, 1, 299, 300)]
+    cases = frame(spark, CONFORMED, [*daily, *silent, case_row(9999, 0, 0, "Gone")])
+    cases = cases.withColumn("changed", (F.col("report_date") == day(300)) | (F.col("id") == 20))
+    assert series.start_of_changes(cases) == day(300)
+    sizes = dict(rows_of(series.needed_history(cases, day(300)).groupBy("country_region").count()))
+    assert sizes == dict.fromkeys("ABCD", series.RECENT_DAYS + 1) | {"Late": 301, "Silent": 4}
+
+
+@pytest.mark.parametrize(("since", "filter_words"), [(-500, 2**20), (20, 2**20), (140, 1), (145, 2**20), (900, 2**20)])
+def test_the_facts_are_the_same_wherever_history_is_cut(spark, awkward_dir, monkeypatch, since, filter_words):
+    monkeypatch.setattr(keys, "FILTER_WORDS", filter_words)
+    changed = (F.col("report_date") > day(147)) | (F.col("id") % 199 == 0)
+    cases = DataFolder(spark, awkward_dir).read(CONFORMED).withColumn("changed", changed)
+    expected = rows_of(series.with_reach(series.counted(cases)))
+    assert rows_of(series.with_reach(series.needed_history(cases, day(since)))) == expected
 
 
 def test_every_copy_of_a_hot_key_finds_its_winner_across_the_salts(spark, rules):
