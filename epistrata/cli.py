@@ -33,6 +33,7 @@ PLANS = {
     for name, plan in inspect.getmembers(module, inspect.isfunction)
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
+CREATING_COMMANDS = ("init", "run", "ingest", "backfill", "stream")
 GOLD_LOADS = {
     "catch-up": gold.catch_up,
     "new-dates": gold.load_new_dates,
@@ -51,7 +52,10 @@ class Commands:
 
     @property
     def store(self) -> Store:
-        return Store(self.spark, self.options.store, self.options.partition_days)
+        store = Store(self.spark, self.options.store, self.options.partition_days)
+        if self.options.command.__name__ not in CREATING_COMMANDS and not store.snapshot().version:
+            raise SystemExit(f"There is no store at {store.root.path}")
+        return store
 
     @property
     def rules(self) -> CountryRules:
@@ -223,7 +227,10 @@ def _add_choice(parser: argparse.ArgumentParser, flag: str, default: Enum) -> No
 
 def _days(text: str) -> Schedule:
     first, _, last = text.partition("..")
-    schedule = Schedule(date.fromisoformat(first), date.fromisoformat(last or first))
+    try:
+        schedule = Schedule(date.fromisoformat(first), date.fromisoformat(last or first))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"expected YYYY-MM-DD or FIRST..LAST: {error}") from error
     if schedule.last < schedule.first:
         raise argparse.ArgumentTypeError("the last day lies before the first")
     return schedule

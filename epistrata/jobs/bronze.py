@@ -91,9 +91,9 @@ def _load(transaction: Transaction, source: landing.Source, names: list[str]) ->
     spark = transaction.spark
     folder = source(names) if callable(source) else source
     with landing.read_folder(spark, folder, names) as delivery:
-        judged = ingest.judge_files(landing.name_list(spark, names), delivery)
+        assessed = ingest.assess_files(landing.name_list(spark, names), delivery)
         # One row for each of the names, which the caller holds in memory already.
-        outcomes = ingest.reserve_row_ids(judged, transaction.last_id(RAW)).toArrow()
+        outcomes = ingest.reserve_row_ids(assessed, transaction.last_id(RAW)).toArrow()
         verdicts = spark.createDataFrame(outcomes)
         rows = ingest.raw_rows(delivery.records, verdicts)
         transaction.append(RAW, rows.withColumn("_ingested_at", F.current_timestamp()))

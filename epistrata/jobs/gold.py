@@ -126,7 +126,8 @@ def _build(transaction: Transaction) -> GoldReport:
     keyed = star.with_date_id(measured, transaction.read(DIM_DATE))
     facts = transaction.append(FACTS, keyed.select(*FACTS.key, *COUNTS, *MEASURES, "location"))
     noted = transaction.read(FACTS, [keyed.schema["location"]]).where("location is not null")
-    return GoldReport(dates, transaction.append(DIM_LOCATION, noted.select("location_id", "location.*")), facts)
+    locations = transaction.append(DIM_LOCATION, noted.select("location_id", "location.*").hint("rebalance"))
+    return GoldReport(dates, locations, facts)
 
 
 def _publish(transaction: Transaction, affected: DataFrame) -> GoldReport:

@@ -88,9 +88,9 @@ def _links(placed: DataFrame, cubes: DataFrame, grid: _Grid) -> DataFrame:
     pairs, bits = _nearby_pairs(cubes), grid.bits
     # This ends at the latest with parts of side 1, which hold a single position each.
     while True:
-        judged = materialize(_judge(pairs, grid), "pairs")
-        links.append(judged.where("linked").select("a", "b"))
-        unsettled = judged.where("not linked").join(links[-1], ["a", "b"], "left_anti")
+        compared = materialize(_compare(pairs, grid), "pairs")
+        links.append(compared.where("linked").select("a", "b"))
+        unsettled = compared.where("not linked").join(links[-1], ["a", "b"], "left_anti")
         if unsettled.isEmpty():
             return stack(links)
         bits -= 1
@@ -131,7 +131,7 @@ def _nearby_pairs(cubes: DataFrame) -> DataFrame:
     return pairs.select(F.col("p.node").alias("a"), F.col("q.node").alias("b"), "p", "q")
 
 
-def _judge(pairs: DataFrame, grid: _Grid) -> DataFrame:
+def _compare(pairs: DataFrame, grid: _Grid) -> DataFrame:
     """The pairs that are ``linked`` for sure, and those that may be. Pairs that surely are not are dropped."""
     gaps = [F.expr(f"greatest(p.low.{axis} - q.high.{axis}, q.low.{axis} - p.high.{axis}, 0)") for axis in _AXES]
 

@@ -99,7 +99,7 @@ def sound(labelled: DataFrame) -> DataFrame:
 
 
 def reaches_gate() -> Column:
-    """Whether a labelled row is sound but for a blank country, which is for validation to judge."""
+    """Whether a labelled row is sound but for a blank country, which is for validation to find."""
     return F.expr("nvl(fault, 'blank_country') = 'blank_country' and not excluded")
 
 
@@ -123,7 +123,8 @@ def blank_country_rows(raw: DataFrame, rules: CountryRules) -> DataFrame:
     """The raw rows that only a blank country keeps from being conformed, in the shape of the quarantine table."""
     # The first condition is implied by the second, but Spark can test it before it parses any date.
     blank = label(raw, rules).where("country_region = '' and fault = 'blank_country'")
-    return blank.select("original.*", F.col("fault").alias("reason"))
+    # The rows are few and far between; without the hint, each task that finds one would write a file for it.
+    return blank.select("original.*", F.col("fault").alias("reason")).hint("rebalance")
 
 
 def has_blank_country() -> Column:

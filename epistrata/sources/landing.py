@@ -50,7 +50,7 @@ def name_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[Delivery]:
     """Those of the named files that the folder holds; others are not opened. ``line_no`` counts records from 1.
 
-    The lines are staged for the length of the block, so a file is judged and loaded from the same text even if the
+    The lines are staged for the length of the block, so a file is checked and loaded from the same text even if the
     publisher replaces it meanwhile.
     """
     root = Folder(spark, folder)

@@ -21,6 +21,8 @@ from epistrata.tables import ALL_TABLES, DATE, LAYER_TABLES, Table
 
 DEFAULT_PARTITION_DAYS = 42
 
+# Fewer days spread a write more evenly over tasks; more make fewer files.
+_DAYS_WRITTEN_TOGETHER = 21
 _PARTITION = "stretch"
 _UNPARTITIONED = "all"
 _ID_COLUMNS = frozenset(table.id for table in LAYER_TABLES)
@@ -188,9 +190,10 @@ class Transaction(Snapshot):
         declared = [_typed(column.name if column.name in given else "null", column) for column in table.schema]
         rows = rows.selectExpr(*declared, *(note for note in given if note not in table.columns))
         if table.day:
-            # Rebalancing splits a large week over tasks and gives small ones to the same task.
-            rows = rows.withColumns({_PARTITION: self._partition_of(table), "_week": F.floor(_day_number(table) / 7)})
-            rows = rows.hint("rebalance", _PARTITION, "_week").drop("_week")
+            # Rebalancing splits a large run of days over tasks and gives small ones to the same task.
+            run = F.floor(_day_number(table) / _DAYS_WRITTEN_TOGETHER)
+            rows = rows.withColumns({_PARTITION: self._partition_of(table), "_run": run})
+            rows = rows.hint("rebalance", _PARTITION, "_run").drop("_run")
             rows = rows.sortWithinPartitions(_PARTITION, *table.key)
         if table.id:
             # Each writing task numbers from its own range and no shuffle follows, so a retry repeats no id.

@@ -21,8 +21,10 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            # The tests run thousands of tiny jobs, whose time goes into compiling and describing plans.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The tests run thousands of tiny jobs, whose time goes into allocating, compiling and describing plans.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.maxPlanStringLength": "64",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -57,3 +57,8 @@ def test_an_inherited_warehouse_is_copied_in_and_backfilled_from_its_archive(cal
     call("init", store, "--copy", awkward_dir)
     report = json.loads(call("backfill", store, awkward_dir))
     assert report["rows_loaded"] == len(run_sql(ingestion_sql.RESUMED_ROWS, awkward_dir)) > 0
+
+
+def test_a_mistyped_store_is_an_error_rather_than_an_empty_result(call, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        call("charts", tmp_path / "typo")
