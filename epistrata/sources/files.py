@@ -65,12 +65,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole; raise ``FileExistsError`` if its name is taken."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._resolve(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._fs.rename(self._resolve(draft), self._resolve(name)):

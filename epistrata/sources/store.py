@@ -261,7 +261,7 @@ class Store:
         if transaction.version > 0 and transaction._visible_state() == before:
             return
         try:
-            self._commits.publish_text(f"{transaction.version + 1:012d}.json", transaction._commit_text())
+            self._commits.publish(f"{transaction.version + 1:012d}.json", transaction._commit_text().encode())
         except FileExistsError as error:
             transaction._roll_back()
             raise ConcurrentWriteError(f"another job has changed {self.root.path}") from error

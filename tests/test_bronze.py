@@ -64,7 +64,7 @@ def test_an_unreadable_file_fails_the_daily_ingest_but_not_a_backfill(spark, sto
     days = Schedule(day(0), day(1))
     (landing / file_of(1)).write_text(GOOD_FILE)
     # Hadoop keeps a checksum beside a file that it writes, and refuses to read the file once it has changed.
-    Folder(spark, landing).publish_text(file_of(0), GOOD_FILE)
+    Folder(spark, landing).publish(file_of(0), GOOD_FILE.encode())
     (landing / file_of(0)).write_text(GOOD_FILE.upper())
 
     with pytest.raises(Py4JJavaError, match="Checksum"):
