@@ -4,7 +4,7 @@ A *window* is a string of the least length that counts as a repeat. Its *anchor*
 grams, so equal windows have equal anchors. Consecutive windows with one anchor form a *segment*. Segments are grouped
 by anchor, and a suffix array over some such groups finds all their repeats: none can lie in another group.
 
-Only hashes travel at first. A segment that is alone in its group goes no further, and identical segments enter the
+Only hashes travel at first. A segment whose anchor occurs just once goes no further, and identical segments enter the
 suffix array once. A group that is still too large is cut again by longer grams, at worst by whole windows.
 """
 
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from epistrata.llm import arrays
-from epistrata.llm.frames import ROW, ROW_TYPE, annotate, row_key, ship_package, with_fields
+from epistrata.llm.frames import ROW, ROW_TYPE, annotate, row_key, with_fields
 from epistrata.llm.linking import gather, gathered
 from epistrata.llm.suffix_array import repeated_starts
+from epistrata.sources.code import ship_package
 from epistrata.sources.scratch import materialize, materialized
 
 SHORTEST_REPEAT = 32
@@ -95,11 +96,12 @@ def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
             for part in arrays.text_ranges(batch["bytes"], 2**15 * (length - gram + 1)):
                 yield _segments(batch[part], length, gram)
 
-    schema = f"{ROW} {ROW_TYPE}, start bigint, end bigint, anchor bigint, digest bigint"
+    schema = f"{ROW} {ROW_TYPE}, start bigint, end bigint, anchor bigint, digest bigint, recurs boolean"
     segments = materialize(texts.mapInArrow(cut, schema).withColumn("id", F.monotonically_increasing_id()), "segments")
-    kinds = segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
-    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"))
-    shared = kinds.join(anchors.where("variants > 1 OR fewest > 1"), "anchor")
+    recurs = F.bool_or("recurs").alias("recurs")
+    kinds = segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min("id").alias("first"), recurs)
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"), recurs)
+    shared = kinds.join(anchors.where("variants > 1 OR fewest > 1 OR recurs"), "anchor").drop("recurs")
     return (
         segments.join(materialize(shared, "shared-segments"), ["anchor", "digest"])
         .withColumns({"copied": F.expr("copies > 1"), "compared": F.expr("id = first AND fewest = 1")})
@@ -109,9 +111,9 @@ def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
 def _segments(texts: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
     data, offsets = arrays.flat_bytes(texts["bytes"])
-    changes, anchors = _anchor_runs(data, length, gram)
+    changes, anchors, returns = _anchor_runs(data, length, gram)
     limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
-    cuts = np.unique(np.concatenate((changes, offsets, limits)), return_counts=True)[0]
+    cuts = np.sort(np.concatenate((changes, offsets, limits)))
     owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
     windows = np.where(cuts[:-1] < limits[owners], np.diff(cuts), 0)
     runs, places = arrays.expand(-(-windows // _SEGMENT_WINDOWS))
@@ -127,24 +129,30 @@ def _segments(texts: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
             "end": ends + shifts,
             "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
             "digest": np.array(digests, np.uint64).view(np.int64),
+            "recurs": np.searchsorted(returns, starts, "right") < np.searchsorted(returns, ends - length, "right"),
         }
     )
 
 
-def _anchor_runs(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the windows' anchor changes, and to what. Both the hash and the minimum double their reach each step."""
-    changes, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def _anchor_runs(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows at which the anchor changes, what it changes to, and the windows that take in the same one again.
+
+    Both the grams' hashes and their minimum double their reach with each step.
+    """
+    changes, anchors, returns = ([np.zeros(0, kind)] for kind in (np.int64, np.uint64, np.int64))
     factors = arrays.scramble(np.arange(1, gram + 1, dtype=np.uint64)) | np.uint64(1)
     for first in range(0, len(data) - length + 1, _HASHED_AT_ONCE):
         hashes, reach = arrays.octets(data[first : first + _HASHED_AT_ONCE + length])[:-8] * arrays.GOLDEN, 8
         while step := min(reach, gram - reach):
             hashes, reach = hashes[:-step] * factors[reach] + hashes[step:], reach + step
+        least = hashes
         while step := min(reach - gram + 1, length - reach):
-            hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
-        changed = np.flatnonzero(np.append(first == 0, hashes[1:] != hashes[:-1]))
+            least, reach = np.minimum(least[:-step], least[step:]), reach + step
+        changed = np.flatnonzero(np.append(first == 0, least[1:] != least[:-1]))
         changes.append(first + changed)
-        anchors.append(hashes[changed])
-    return np.concatenate(changes), np.concatenate(anchors)
+        anchors.append(least[changed])
+        returns.append(first + 1 + np.flatnonzero(hashes[length - gram + 1 :] == least[:-1]))
+    return np.concatenate(changes), np.concatenate(anchors), np.concatenate(returns)
 
 
 def _with_bytes(segments: DataFrame, docs: DataFrame) -> DataFrame:
