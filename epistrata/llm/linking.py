@@ -11,6 +11,8 @@ from epistrata.sources.scratch import materialize, materialized
 
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2 * 2**20
+# Tiles grow with the square of a group's active blocks. Beyond so many, it pays to take the group apart first.
+TANGLED_BLOCKS = 8
 
 # Given one member of a tile and some others, those of the others that are linked with it.
 Neighbours = Callable[[int, np.ndarray], np.ndarray]
@@ -76,12 +78,18 @@ def local_roots(order: np.ndarray, neighbours: Neighbours) -> np.ndarray:
     return roots
 
 
-def spanning_links(members: DataFrame, matcher: Matcher, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    matcher: Matcher,
+    block_rows: int = BLOCK_ROWS,
+    untangle: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (node, root) that connect the same nodes as all matching pairs within each group would.
 
     ``members`` has group, node and the payload that ``matcher`` compares. A group that overflows a block gets a
     leader, which joins each of its blocks. Members that connect to the leader there need not meet each other, so a
     huge group of near copies costs linear work. The others are then compared with the whole group, tile by tile.
+    If they are too many for that, ``untangle`` gets the group's members, with their leader, and gives their links.
     """
     members = materialize(members.select("*", block_share(F.octet_length("payload"), block_rows)), "members")
     sizes = members.groupBy("group").agg(
@@ -100,7 +108,12 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_rows: int = BLOCK
     led = links.join(large, "group").where("root = leader").select("group", "node", F.lit(False).alias("active"))
     crowded = members.where("blocks > 1").join(led, ["group", "node"], "left")
     crowded = materialize(crowded.withColumn("active", F.coalesce("active", ~F.col("leads"))), "crowded")
-    return links.union(_links_within(in_tiles(crowded), ["group", "left", "right"], matcher)).drop("group")
+    loads = crowded.where("active").groupBy("group").agg(F.sum("share").alias("load"))
+    tangled, links = materialize(loads.where(F.col("load") > TANGLED_BLOCKS), "tangled"), links.drop("group")
+    if untangle and not tangled.isEmpty():
+        links = links.union(untangle(crowded.join(tangled, "group", "left_semi")))
+        crowded = crowded.join(tangled, "group", "left_anti")
+    return links.union(_links_within(in_tiles(crowded), ["group", "left", "right"], matcher).drop("group"))
 
 
 @materialized

@@ -6,9 +6,12 @@ similarity (Moulton and Jiang, 2018) reaches a threshold; without repeated shing
 1. Every text gets a signature, and exact copies become one node.
 2. Nodes that share a band, and most of their signature, are candidates. Chains of candidates form a group.
 3. Each candidate's text travels once, to its group, where the exact similarity decides.
+
+A huge group of texts that merely share boilerplate is taken apart by their rarest shingles, which loses no link.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,8 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistrata.llm import arrays
-from epistrata.llm.frames import ROW, annotate, keeping_columns, row_key, ship_package
+from epistrata.llm.frames import ROW, annotate, keeping_columns, row_key
 from epistrata.llm.linking import BLOCK_ROWS, Neighbours, components, spanning_links
+from epistrata.sources.code import ship_package
 from epistrata.sources.scratch import materialize, materialized
 
 _REGISTER = np.dtype("<u2")
@@ -72,6 +76,10 @@ class Shingles:
         hashes = keys & ((np.uint64(1) << _SHINGLE_BITS) - np.uint64(1))
         return cls(hashes, weights.astype(float), owners, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
+    def masses(self) -> np.ndarray:
+        """The part of its text's weight that each shingle has."""
+        return self.weights / np.bincount(self.owners, self.weights)[self.owners]
+
     def similarity(self, first: int, second: int) -> float:
         """The sum, over shared shingles i, of 1 / (the sum over all shingles j of max(x_j / x_i, y_j / y_i))."""
         ours, theirs = (slice(self.offsets[text], self.offsets[text + 1]) for text in (first, second))
@@ -145,11 +153,11 @@ def _classes(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
     banded = _buckets(nodes, similarity).join(nodes.select("node", F.col("signature").alias("payload")), "node")
-    chained = components(spanning_links(banded, partial(_agreeing, similarity), block_rows))
-    candidates = chained.union(chained.select("root", "root").distinct()).toDF("node", "group")
-    wanted = materialize(candidates.join(nodes, "node").select("group", "node", f"first.{ROW}"), "candidates")
-    texts = docs.select(row_key(), F.col("text").alias("payload")).join(wanted, ROW).drop(ROW)
-    linked = components(spanning_links(texts.dropDuplicates(["node"]), partial(_similar, similarity), block_rows))
+    chained = components(spanning_links(banded, partial(_agreeing, similarity), block_rows, _all_candidates))
+    wanted = materialize(_groups(chained).join(nodes, "node").select("group", "node", f"first.{ROW}"), "candidates")
+    texts = docs.select(row_key(), F.col("text").alias("payload")).join(wanted, ROW).dropDuplicates([ROW]).drop(ROW)
+    verify = partial(spanning_links, matcher=partial(_similar, similarity), block_rows=block_rows)
+    linked = components(verify(texts, untangle=lambda many: verify(_regrouped(many, similarity))))
 
     nodes = nodes.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = nodes.groupBy("root").agg(F.min("first")[ROW].alias("head"), F.sum("rows").alias("class_size"))
@@ -162,7 +170,8 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("binary")
     def sign(texts: pa.Array) -> pa.Array:
         parts = (Shingles.of(texts[at], similarity.shingle_words) for at in arrays.text_ranges(texts, _SIGNED_AT_ONCE))
-        return pa.array([row.tobytes() for part in parts for row in signatures(part, similarity.registers)], pa.binary())
+        rows = (row for part in parts for row in signatures(part, similarity.registers))
+        return pa.array([row.tobytes() for row in rows], pa.binary())
 
     digest = F.xxhash64(F.when(F.col("text").rlike(r"\S"), F.col("text")))
     return docs.select(row_key(), digest.alias("digest"), sign("text").alias("signature"))
@@ -177,6 +186,38 @@ def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return bands.join(shared.where("members > 1"), "band").select("group", "node").distinct()
 
 
+def _groups(stars: DataFrame) -> DataFrame:
+    return stars.union(stars.select("root", "root").distinct()).toDF("node", "group")
+
+
+def _all_candidates(bucket: DataFrame) -> DataFrame:
+    return bucket.select("node", "leader")
+
+
+def _regrouped(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Smaller groups that keep every link, by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+
+    Shared shingles make up at least the threshold's part of each of two linked texts. So with shingles in order of
+    rarity, their first shared one comes before more than the rest of either text's weight has passed.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.text_ranges(batch["payload"], _SIGNED_AT_ONCE):
+                found = Shingles.of(batch["payload"][part], similarity.shingle_words)
+                columns = [batch["node"][part].take(found.owners), found.hashes.view(np.int64), found.masses()]
+                yield pa.record_batch(columns, ["node", "shingle", "mass"])
+
+    shingles = texts.select("node", "payload").mapInArrow(explode, "node bigint, shingle bigint, mass double")
+    shingles = materialize(shingles, "shingles")
+    passed = F.sum("mass").over(Window.partitionBy("node").orderBy("count", "shingle")) - F.col("mass")
+    ranked = shingles.join(shingles.groupBy("shingle").count(), "shingle").withColumn("passed", passed)
+    rarest = ranked.where((F.col("count") > 1) & (F.col("passed") <= 1 - similarity.threshold + 1e-9))
+    rarest = materialize(rarest.select("node", "shingle"), "rarest-shingles")
+    links = rarest.join(rarest.groupBy("shingle").agg(F.min("node").alias("root")), "shingle")
+    return texts.select("node", "payload").join(_groups(components(links)), "node")
+
+
 def _agreeing(similarity: Similarity, payloads: pa.Array) -> Neighbours:
     registers = arrays.flat_bytes(payloads)[0].view(_REGISTER).reshape(len(payloads), -1)
     least = similarity.least_agreement
@@ -203,7 +244,7 @@ def _upper_bounds(shingles: Shingles) -> np.ndarray:
     _, kinds, holders = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
     shared = holders[kinds] > 1
     rows, columns = shingles.owners[shared], (np.cumsum(holders > 1) - 1)[kinds[shared]]
-    masses = shingles.weights[shared] / np.bincount(shingles.owners, shingles.weights)[rows]
+    masses = shingles.masses()[shared]
     parts, width, step = np.zeros((texts, texts), np.float32), np.count_nonzero(holders > 1), _MATRIX_CELLS // texts
     for start in range(0, width, step):
         inside = (columns >= start) & (columns < start + step)
