@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epistrata.llm import arrays
-from epistrata.llm.frames import ship_package, with_fields
+from epistrata.llm.frames import with_fields
 from epistrata.llm.linking import BLOCK_ROWS, block_share, components, gather, gathered, in_tiles, local_roots
+from epistrata.sources.code import ship_package
 from epistrata.sources.scratch import materialize, materialized
 
 # The 240 shortest vectors of E8. They lead from a lattice point to the points whose cells share a wall with its own.

@@ -1,23 +1,14 @@
-"""What the corpus operators share on the Spark side: row identity, words, and getting the code to the executors."""
+"""What the corpus operators share on the Spark side: telling rows apart, adding results to them, and words."""
 
-import io
-import zipfile
 from collections.abc import Callable
-from importlib import resources
-from importlib.resources.abc import Traversable
-from weakref import WeakSet
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epistrata.sources.scratch import scratch_folder
-
 ROW = "_row"
 ROW_TYPE = "struct<doc_id: bigint, content: bigint>"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_contexts_with_package = WeakSet()
-
 
 def row_key(*columns: str) -> Column:
     """What tells documents apart even if ids are null or repeated: the id, and a hash of the text and ``columns``."""
@@ -57,28 +48,5 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package whether or not it is installed there. Only the first call does work."""
-    context = spark.sparkContext
-    if context in _contexts_with_package:
-        return
-    package = __name__.partition(".")[0]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_sources(archive, resources.files(package), package)
-    folder, name = scratch_folder(spark, "code", lasting=True), f"{package}-tasks.zip"
-    folder.publish(name, content.getvalue())
-    context.addPyFile(folder.child(name))
-    _contexts_with_package.add(context)
-
-
-def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(archive, entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
-
-
 def _unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns)))

@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from epistrata.llm.arrays import cut_bytes, expand, offsets_of, text_ranges
 from epistrata.llm.byte_pairs import ENCODED_AT_ONCE, ID_TYPE, Encoder, encoder_for, share_vocabulary
-from epistrata.llm.frames import ROW, row_key, ship_package
+from epistrata.llm.frames import ROW, row_key
+from epistrata.sources.code import ship_package
 
 _NUMBERS = ("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema({name: pa.int64() for name in _NUMBERS} | {"ids": pa.binary()})
@@ -52,7 +53,7 @@ def pack_documents(
 
 
 def as_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Join the result of ``pack_documents`` into rows of sequence_id, doc_ids, lengths and ids, padded to the window."""
+    """Join the result of ``pack_documents`` into rows of sequence_id, doc_ids, lengths and padded ids."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, window * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))

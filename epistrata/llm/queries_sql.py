@@ -64,7 +64,8 @@ WITH RECURSIVE usable AS MATERIALIZED (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0
 ),
 links AS MATERIALIZED (
-    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.label = b.label AND len(a.vector) = len(b.vector)
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND len(a.vector) = len(b.vector)
     WHERE a.vec_id != b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.98
 ),
 reached AS (

@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from epistrata.llm.arrays import expand, offsets_of, text_ranges
 from epistrata.llm.byte_pairs import ENCODED_AT_ONCE, Encoder, encoder_for, share_vocabulary
-from epistrata.llm.frames import ship_package, with_fields
+from epistrata.llm.frames import with_fields
+from epistrata.sources.code import ship_package
 
 EDITS_TYPE = "array<struct<start: bigint, end: bigint, replacement: string>>"
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistrata.llm import arrays, recurrent
-from epistrata.llm.frames import ship_package
+from epistrata.sources.code import ship_package
 
 # The character n-grams of a word are its first and its last so many bytes, which find a stem under any ending.
 PREFIXES, SUFFIXES = (3, 4, 5, 6, 7, 8), (3, 4, 5)
@@ -177,7 +177,8 @@ class _Words:
         owners, places = arrays.expand(np.sign(self.counts) - spare // -stride)
         firsts = arrays.offsets_of(self.counts)[owners] + np.minimum(places * stride, spare[owners])
         steps = np.arange(size)[:, None]
-        return (np.append(self.numbers, 0).take(firsts + steps, mode="clip") + 1) * (steps < self.counts[owners]), owners
+        numbers = np.append(self.numbers, 0).take(firsts + steps, mode="clip") + 1
+        return numbers * (steps < self.counts[owners]), owners
 
 
 def _vocabulary(words: _Words, toxic: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
