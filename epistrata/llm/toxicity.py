@@ -42,12 +42,12 @@ class Training:
     stride: int = 48
     width: int = 8
     hidden: int = 8
-    common_features: int = 1000
+    common_features: int = 200
     cue_features: int = 400
     rounds: int = 2
     steps: int = 60
     batch: int = 64
-    rate: float = 0.01
+    rate: float = 0.02
     decay: float = 0.05
     seed: int = 0
 
