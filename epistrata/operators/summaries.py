@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epistrata.operators.keys import latest_whole
+from epistrata.operators.keys import join_null_safe, latest_whole
 from epistrata.operators.marts import CUMULATIVE_NAMES
 from epistrata.operators.series import by_date, whole_series, with_increases, with_measures
-from epistrata.tables import COUNTS, CURRENT_REPORTS, LOCATION
+from epistrata.tables import COUNTS, LOCATION
 
 
 def weekly_growth(reports: DataFrame) -> DataFrame:
@@ -108,16 +108,26 @@ def carried_forward_totals(reports: DataFrame) -> DataFrame:
 
 def current_reports(cases: DataFrame) -> DataFrame:
     """Each location's row with the latest date, and among those the greatest id. Repeats are allowed."""
-    return latest_whole(cases.select(*CURRENT_REPORTS.columns), LOCATION, F.struct("report_date", "id"))
+    return latest_whole(cases, LOCATION, F.struct("report_date", "id"))
 
 
-def country_totals(current: DataFrame) -> DataFrame:
-    """Each country's sums over the ``current_reports`` of its locations."""
-    return current.groupBy("country_region").agg(
-        *(F.sum(column).alias(column) for column in COUNTS),
-        F.count("*").alias("location_count"),
-        F.max("report_date").alias("last_date"),
+def newer_reports(incoming: DataFrame, current: DataFrame) -> DataFrame:
+    """Those of some ``current_reports`` that are newer than the stored ones, with the ``old`` one, if any."""
+    old = current.select(*LOCATION, F.struct("report_date", "id", *COUNTS).alias("old"))
+    newer = "old is null or report_date > old.report_date or report_date = old.report_date and id > old.id"
+    return join_null_safe(incoming, old, LOCATION, "left").where(newer)
+
+
+def country_totals(totals: DataFrame, newer: DataFrame) -> DataFrame:
+    """Each country's sums over its locations' current reports: the given ``totals``, moved by ``newer_reports``."""
+    changes = newer.selectExpr(
+        "country_region",
+        *(f"bigint({column}) - nvl(old.{column}, 0) as {column}" for column in COUNTS),
+        "bigint(old is null) as location_count",
+        "report_date as last_date",
     )
+    sums = (F.sum(column).alias(column) for column in (*COUNTS, "location_count"))
+    return totals.unionByName(changes).groupBy("country_region").agg(*sums, F.max("last_date").alias("last_date"))
 
 
 def _new_totals() -> list[Column]:

@@ -32,6 +32,7 @@ class DataFolder:
         self.spark = spark
         store = Store(spark, path)
         snapshot = store.snapshot()
+        self.store = store if snapshot.version else None
         self._root = store.root
         self._snapshot = snapshot if snapshot.version else None
 

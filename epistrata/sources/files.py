@@ -1,6 +1,7 @@
 """The few file operations that the library needs, on whichever file system Spark is set up for."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from urllib.parse import quote, unquote, urlsplit
@@ -12,6 +13,11 @@ from pyspark.sql import SparkSession
 _ARROW_SCHEMES = {"s3a": "s3"}
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop file system. Methods take names relative to it."""
 
@@ -48,11 +54,6 @@ class Folder:
             self._fs.cancelDeleteOnExit(self._root)
             self._fs.delete(self._root, True)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob pattern."""
-        matches = self._fs.globStatus(self._resolve(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def matches(self, pattern: str) -> list[str]:
         """The relative names that match a glob pattern."""
         found = self._fs.globStatus(self._resolve(pattern)) or []

@@ -11,15 +11,21 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from epistrata.sources import schemas
 from epistrata.sources.files import Folder
 from epistrata.tables import ALL_TABLES, DATE, LAYER_TABLES, Table
 
 DEFAULT_PARTITION_DAYS = 42
+# Marks that change what the store does: refuse rows that name no file, and keep the catalog's schemas up to date.
+LINEAGE_REQUIRED, SCHEMAS_PUBLISHED = "lineage_required", "schemas_published"
+# Days are given by number, as a list or a range. All of them lie in this one.
+ALL_DAYS = range(-(2**30), 2**30)
 
 # Fewer days spread a write more evenly over tasks; more make fewer files.
 _DAYS_WRITTEN_TOGETHER = 21
@@ -32,6 +38,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing of this transaction is visible; run it again."""
 
 
+class MissingValueError(ValueError):
+    """Rows with a null in a required column were to be written. The transaction publishes nothing."""
+
+
 @dataclass
 class _Contents:
     """Where the rows of one table lie."""
@@ -41,6 +51,18 @@ class _Contents:
     attached_ids_known: bool = False
     # The numbers of the days whose attached rows have since been rewritten into ``folders``.
     superseded: list[int] = field(default_factory=list)
+    # For each folder of a partitioned table: the commit that added it, and its first and last day.
+    spans: dict[str, list[int]] = field(default_factory=dict)
+
+    def drop(self, gone: set[str]) -> None:
+        self.folders = {key: [name for name in names if name not in gone] for key, names in self.folders.items()}
+        self.spans = {name: span for name, span in self.spans.items() if name not in gone}
+
+    def covers(self, folder: str, days: Sequence[int] | None, after: int | None) -> bool:
+        if folder not in self.spans:
+            return True
+        version, first, last = self.spans[folder]
+        return version > (after or 0) and (days is None or any(day in days for day in range(first, last + 1)))
 
 
 class Snapshot:
@@ -58,18 +80,42 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders of the store that hold the table's rows, relative to its root."""
-        return [name for names in self._tables.get(table.name, _Contents()).folders.values() for name in names]
+    def folders(self, table: Table, days: Sequence[int] | None = None, after: int | None = None) -> list[str]:
+        """The folders that hold the table's rows, or those that ``read`` would choose, relative to the root."""
+        contents = self._tables.get(table.name, _Contents())
+        return [name for names in contents.folders.values() for name in names if contents.covers(name, days, after)]
 
-    def read(self, table: Table, notes: Sequence[StructField] = ()) -> DataFrame:
+    def last_write(self, table: Table) -> int:
+        """The commit that last added a folder to a partitioned table; 0 if none has."""
+        return max((span[0] for span in self._tables.get(table.name, _Contents()).spans.values()), default=0)
+
+    def read(
+        self,
+        table: Table,
+        notes: Sequence[StructField] = (),
+        days: Sequence[int] | None = None,
+        after: int | None = None,
+    ) -> DataFrame:
         """The rows of a table; none if it was never written.
 
         A job may write columns beyond the declared ones, to note what it did to each row. They are hidden
-        unless asked for in ``notes``, and null in the rows that were written without them.
+        unless asked for in ``notes``, and null in the rows that were written without them. Of a partitioned table
+        one may ask for some ``days`` only, or for what was written ``after`` a commit; other folders are not opened.
         """
         schema = StructType([*table.schema.fields, *notes])
-        return self._attached_rows(table, schema).unionByName(self._own_rows(self.folders(table), schema))
+        rows = self._own_rows(self.folders(table, days, after), schema)
+        if after is None:
+            rows = self._attached_rows(table, schema).unionByName(rows)
+        return rows if days is None else rows.where(_on_days(table, days))
+
+    def _as_sql(self, table: Table) -> str:
+        contents = self._tables.get(table.name, _Contents())
+        statement = schemas.select_from_files(self.spark, table, self._root.path, self.folders(table))
+        if contents.attached:
+            folder, _, name = contents.attached.rpartition("/")
+            attached = schemas.select_from_files(self.spark, table, folder, [name])
+            statement += f" UNION ALL {attached} WHERE NOT {_on_days(table, contents.superseded)}"
+        return statement
 
     def _own_rows(self, folders: list[str], schema: StructType) -> DataFrame:
         return self._scan([self._root.child(name) for name in folders], schema)
@@ -77,7 +123,7 @@ class Snapshot:
     def _attached_rows(self, table: Table, schema: StructType) -> DataFrame:
         contents = self._tables.get(table.name, _Contents())
         rows = self._scan([contents.attached] if contents.attached else [], schema)
-        return rows.where(~_on_days(table, contents.superseded)) if contents.superseded else rows
+        return rows.where(f"not {_on_days(table, contents.superseded)}") if contents.superseded else rows
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
@@ -107,15 +153,45 @@ class Transaction(Snapshot):
         self._tables.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        folders, row_count = self._write(table, rows)
-        for partition, name in folders.items():
-            self._tables.setdefault(table.name, _Contents()).folders.setdefault(partition, []).append(name)
-        return row_count
+        """Write a batch to a new folder. A null in a required column raises ``MissingValueError``."""
+        name, required = f"{table.name}/{uuid.uuid4().hex}", table.required(LINEAGE_REQUIRED in self.marks)
+        self._written.append(name)
+        lacking = " ".join(f"when {column} is null then '{column}'" for column in required)
+        metrics = [F.count("*").alias("row_count"), F.expr(f"max(case {lacking} end) as lacking")]
+        if table.day:
+            metrics.append(F.collect_set(_day_number(table)).alias("days"))
+        observation = Observation()
+        observed = self._lay_out(table, rows).observe(observation, *metrics, *_greatest_ids(table))
+        observed.write.partitionBy([_PARTITION] if table.day else []).parquet(self._root.child(name))
+
+        written = observation.get
+        if written["lacking"]:
+            raise MissingValueError(f"{table.name}.{written['lacking']} must not be null")
+        if written["row_count"]:
+            self._remember_ids(written)
+            self._add_folders(self._tables.setdefault(table.name, _Contents()), name, written.get("days"))
+        else:
+            self._root.discard(name)
+        return written["row_count"]
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         self.clear(table)
         return self.append(table, rows)
 
+    def remove(self, table: Table, unwanted: Column) -> None:
+        """Take out the rows that meet a condition, rewriting only the batches that hold any."""
+        contents = self._tables.get(table.name, _Contents())
+        parent = F.regexp_extract(F.input_file_name(), f"({table.name}/[0-9a-f]+(?:/{_PARTITION}=-?\\d+)?)/[^/]+$", 1)
+        # At most one value for each folder of the commit.
+        hits = self._own_rows(self.folders(table), table.schema).where(unwanted).select(parent).distinct().collect()
+        folders = [folder for (folder,) in hits]
+        stored, attached = self._own_rows(folders, table.schema), self._attached_rows(table, table.schema)
+        contents.drop(set(folders))
+        if not attached.where(unwanted).isEmpty():
+            self.last_id(table)
+            stored, contents.attached = stored.unionByName(attached), None
+        self.append(table, stored.where(~unwanted.eqNullSafe(True)))
+
     def merge(
         self,
         table: Table,
@@ -125,31 +201,30 @@ class Transaction(Snapshot):
     ) -> int:
         """Bring in rows that are unique by the table's key.
 
-        The stored rows of their partitions, or of their days where these are attached, are rewritten as
-        ``resolve(stored rows, incoming rows)``. Incoming rows that meet none are added as they are, and the rest of
+        The stored folders that span any of their days, or those days' rows where they are attached, are rewritten
+        as ``resolve(stored rows, incoming rows)``. Incoming rows that meet none are added as they are, and the rest of
         the table stays where it is. ``incoming`` is evaluated more than once, so stage it if it is costly, or give
         cheaper rows on the same days as ``days_from``.
         """
         if not self.has(table):
             return self.append(table, incoming)
-        contents, partition = self._tables[table.name], self._partition_of(table)
-        dated = incoming if days_from is None else days_from
-        # At most one value per calendar day.
-        days, partitions = dated.select(F.collect_set(_day_number(table)), F.collect_set(partition)).first()
-        shared = [number for number in partitions if contents.attached or str(number) in contents.folders]
+        contents = self._tables[table.name]
+        days = day_numbers(incoming if days_from is None else days_from, table)
+        shared = [day for day in days if contents.attached or self.folders(table, [day])]
         if not shared:
             return self.append(table, incoming)
 
-        folders = [name for number in shared for name in contents.folders.pop(str(number), [])]
+        folders = self.folders(table, shared)
         stored = self._own_rows(folders, table.schema)
+        contents.drop(set(folders))
         if contents.attached:
             stored = stored.unionByName(self._attached_rows(table, table.schema).where(_on_days(table, days)))
             contents.superseded = sorted({*contents.superseded, *days})
-        if shared == partitions:
+        if shared == days:
             return self.append(table, resolve(stored, incoming))
-        meets_stored = partition.isin(shared)
-        merged = resolve(stored, incoming.where(meets_stored))
-        return self.append(table, merged.unionByName(incoming.where(~meets_stored), allowMissingColumns=True))
+        # New days get folders of their own, or a folder that is revised daily would grow with each one.
+        added = self.append(table, incoming.where(f"not {_on_days(table, shared)}"))
+        return added + self.append(table, resolve(stored, incoming.where(_on_days(table, shared))))
 
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has used, or that another table refers to; 0 at first.
@@ -164,25 +239,13 @@ class Transaction(Snapshot):
                 contents.attached_ids_known = True
         return self._last_ids.get(table.id, 0)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[dict[str, str], int]:
-        """Write a batch to a new folder; return its folders by partition, and its number of rows."""
-        name = f"{table.name}/{uuid.uuid4().hex}"
-        self._written.append(name)
-        partitioning = [_PARTITION] if table.day else []
-        metrics = [F.count("*").alias("row_count"), *_greatest_ids(table)]
-        metrics += [F.collect_set(column).alias(column) for column in partitioning]
-        observation = Observation()
-        observed = self._lay_out(table, rows).observe(observation, *metrics)
-        observed.write.partitionBy(partitioning).parquet(self._root.child(name))
-
-        written = observation.get
-        if not written["row_count"]:
-            self._root.discard(name)
-            return {}, 0
-        self._remember_ids(written)
-        if not table.day:
-            return {_UNPARTITIONED: name}, written["row_count"]
-        return {str(p): f"{name}/{_PARTITION}={p}" for p in sorted(written[_PARTITION])}, written["row_count"]
+    def _add_folders(self, contents: _Contents, name: str, days: list[int] | None) -> None:
+        if days is None:
+            contents.folders.setdefault(_UNPARTITIONED, []).append(name)
+        for partition, (first, *later) in groupby(sorted(days or []), lambda day: day // self._partition_days):
+            folder = f"{name}/{_PARTITION}={partition}"
+            contents.folders.setdefault(str(partition), []).append(folder)
+            contents.spans[folder] = [self.version + 1, first, max(later, default=first)]
 
     def _lay_out(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give rows the declared columns and types, group them by partition, and fill in missing ids."""
@@ -230,7 +293,7 @@ class Store:
     """The tables under one root folder.
 
     ``partition_days`` is the number of days in a partition of the conformed table and of the facts, which is the
-    unit that a merge rewrites. Choose 1 when a day holds gigabytes. The first commit fixes it.
+    most that a late row makes a merge rewrite. Choose 1 when a day holds gigabytes. The first commit fixes it.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_days: int = DEFAULT_PARTITION_DAYS):
@@ -261,10 +324,17 @@ class Store:
         if transaction.version > 0 and transaction._visible_state() == before:
             return
         try:
-            self._commits.publish(f"{transaction.version + 1:012d}.json", transaction._commit_text().encode())
+            self._commits.publish(_commit_name(transaction.version + 1), transaction._commit_text().encode())
         except FileExistsError as error:
             transaction._roll_back()
             raise ConcurrentWriteError(f"another job has changed {self.root.path}") from error
+        if SCHEMAS_PUBLISHED in transaction.marks:
+            self.define_schemas()
+
+    def define_schemas(self) -> None:
+        """Point the catalog's schemas bronze, silver and gold at the tables as they are now."""
+        snapshot = self.snapshot()
+        schemas.define_schemas(self.spark, {table: snapshot._as_sql(table) for table in LAYER_TABLES})
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest commit does not use. They may be removed while no job is running."""
@@ -276,10 +346,24 @@ class Store:
         return sorted(map(self.root.child, unused))
 
     def _latest_commit(self) -> tuple[int, dict]:
-        name = self._commits.last_match("*.json")
-        if name is None:
+        """Commits are numbered without gaps, so a few look-ups find the last one without listing them all."""
+        version, step = 0, 1
+        while self._commits.holds(_commit_name(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._commits.holds(_commit_name(version + step))
+        if not version:
             return 0, {"partition_days": self._partition_days}
-        return int(name.removesuffix(".json")), json.loads(self._commits.read_text(name))
+        return version, json.loads(self._commits.read_text(_commit_name(version)))
+
+
+def day_numbers(rows: DataFrame, table: Table) -> list[int]:
+    """The days on which there are ``rows`` of a partitioned table: at most one value per calendar day."""
+    return sorted(rows.select(F.collect_set(_day_number(table))).first()[0])
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
 
 
 def _typed(expression: str, column: StructField) -> str:
@@ -290,10 +374,14 @@ def _day_number(table: Table) -> Column:
     return F.unix_date(table.day) if table.schema[table.day].dataType == DATE else F.col(table.day)
 
 
-def _on_days(table: Table, numbers: list[int]) -> Column:
+def _on_days(table: Table, numbers: Sequence[int]) -> str:
     """A test of the day column itself against literals, by which Parquet can skip row groups."""
-    literal = "date_from_unix_date({})" if table.schema[table.day].dataType == DATE else "{}L"
-    return F.expr(f"{table.day} in ({', '.join(map(literal.format, numbers))})")
+    if not numbers:
+        return "false"
+    literal = ("date_from_unix_date({})" if table.schema[table.day].dataType == DATE else "{}L").format
+    if isinstance(numbers, range):
+        return f"({table.day} between {literal(numbers[0])} and {literal(numbers[-1])})"
+    return f"({table.day} in ({', '.join(map(literal, numbers))}))"
 
 
 def _greatest_ids(table: Table) -> list[Column]:

@@ -7,22 +7,32 @@ from pyspark.sql.streaming import StreamingQuery
 from epistrata.functions.dates import file_date, utc_date
 from epistrata.operators import summaries
 from epistrata.operators.conform import unified
-from epistrata.operators.shaping import total
-from epistrata.sources.store import Store, Transaction
+from epistrata.operators.shaping import stack, total
+from epistrata.sources.scratch import materialize, scratch_scope
+from epistrata.sources.store import Store, Transaction, day_numbers
 from epistrata.streaming import runner
-from epistrata.tables import COUNTRY_TOTALS, CURRENT_REPORTS, LOAD_MONITOR
+from epistrata.tables import COUNTRY_TOTALS, CURRENT_REPORTS, LOAD_MONITOR, LOCATION
 
 # A file is normally loaded on the day after its date.
 USUAL_DELAY_DAYS = 1
+LOCATION_BUCKETS = 1024
 
 
 def country_totals(store: Store, cases: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep each location's current report, and each country's totals over them, from a stream of conformed rows."""
+    """Keep each location's current report, and each country's totals over them, from a stream of conformed rows.
 
+    Locations are stored in hash buckets. A micro-batch reads and rewrites only those that it touches, and moves the
+    totals by the difference that it makes.
+    """
+
+    @scratch_scope()
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        candidates = transaction.read(CURRENT_REPORTS).unionByName(batch.select(*CURRENT_REPORTS.columns))
-        transaction.replace(CURRENT_REPORTS, summaries.current_reports(candidates))
-        transaction.replace(COUNTRY_TOTALS, summaries.country_totals(transaction.read(CURRENT_REPORTS)))
+        batch = batch.withColumn("bucket", F.pmod(F.xxhash64(*LOCATION), F.lit(LOCATION_BUCKETS)))
+        incoming = materialize(summaries.current_reports(batch.select(*CURRENT_REPORTS.columns)), "batch")
+        current = transaction.read(CURRENT_REPORTS, days=day_numbers(incoming, CURRENT_REPORTS))
+        newer = materialize(summaries.newer_reports(incoming, current), "newer")
+        transaction.merge(CURRENT_REPORTS, newer.drop("old"), lambda *sides: summaries.current_reports(stack(sides)))
+        transaction.replace(COUNTRY_TOTALS, summaries.country_totals(transaction.read(COUNTRY_TOTALS), newer))
 
     return runner.start(store, "country_totals", cases, update, interval)
 

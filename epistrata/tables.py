@@ -51,9 +51,10 @@ REPORT_COLUMNS = tuple(dict.fromkeys(HEADER_COLUMNS.values()))
 class Table:
     """A stored table.
 
-    ``key`` is its natural key and ``id`` its surrogate key. Parquet enforces neither, nor the schema's
-    not-null marks; ``operators.quality`` checks them. ``day`` is the column that holds a row's date or the
-    id of its date; a table that has one is partitioned into stretches of days.
+    ``key`` is its natural key and ``id`` its surrogate key. The jobs keep them unique and ``operators.quality``
+    checks them; the store enforces the schema's not-null marks. ``day`` is the column that holds a row's date, or
+    a small number that stands for one; a table that has it is partitioned into stretches of days. ``lineage`` is
+    the column that names a row's file.
     """
 
     name: str
@@ -61,11 +62,17 @@ class Table:
     key: tuple[str, ...] = ()
     id: str | None = None
     day: str | None = None
+    lineage: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def required(self, with_lineage: bool = False) -> list[str]:
+        """The columns that must not be null."""
+        declared = [field.name for field in self.schema if not field.nullable]
+        return [*declared, self.lineage] if with_lineage and self.lineage else declared
+
 
 def _required(data_type: T.DataType, *names: str) -> list[T.StructField]:
     return [T.StructField(name, data_type, nullable=False) for name in names]
@@ -90,6 +97,7 @@ RAW = Table(
         _optional(TEXT, *REPORT_COLUMNS),
     ),
     id="row_id",
+    lineage="_source_file",
 )
 
 INGEST_LOG = Table(
@@ -100,7 +108,7 @@ INGEST_LOG = Table(
         _optional(BIGINT, "first_row_id"),
         _required(TIMESTAMP, "logged_at"),
     ),
-    key=("file_name", "status"),
+    key=("file_name", "status", "first_row_id"),
 )
 
 FILE_MANIFEST = Table(
@@ -131,6 +139,7 @@ CONFORMED = Table(
     key=REPORT_KEY,
     id="id",
     day="report_date",
+    lineage="source_file",
 )
 
 PROCESSED_FILES = Table(
@@ -145,6 +154,18 @@ QUARANTINE = Table(
     key=("row_id",),
 )
 
+RELOAD_CHANGES = Table(
+    "reload_changes",
+    _schema(CONFORMED.schema.fields[1:], _required(TEXT, "action")),
+    key=REPORT_KEY,
+)
+
+REFUSED_ROWS = Table(
+    "refused_rows",
+    _schema(_required(TEXT, "table_name"), _optional(BIGINT, "refused_id"), _required(TEXT, "violation", "row_values")),
+    key=("table_name", "refused_id"),
+)
+
 # Gold: the star.
 
 DIM_DATE = Table(
@@ -186,12 +207,16 @@ FACTS = Table(
     day="date_id",
 )
 
+# The conformed rows that end each location's series before the horizon; see ``jobs.history``.
+SERIES_TAILS = Table("series_tails", CONFORMED.schema, key=REPORT_KEY)
+
 # Boards kept by the streaming jobs.
 
 CURRENT_REPORTS = Table(
     "current_reports",
-    T.StructType([CONFORMED.schema[column] for column in ("id", *REPORT_KEY, *COUNTS)]),
+    _schema([CONFORMED.schema[column] for column in ("id", *REPORT_KEY, *COUNTS)], _required(BIGINT, "bucket")),
     key=LOCATION,
+    day="bucket",
 )
 
 COUNTRY_TOTALS = Table(
@@ -215,6 +240,6 @@ LOAD_MONITOR = Table(
 
 STAR_TABLES = (DIM_DATE, DIM_LOCATION, FACTS)
 LAYER_TABLES = (RAW, CONFORMED, *STAR_TABLES)
-LEDGERS = (INGEST_LOG, FILE_MANIFEST, PROCESSED_FILES, QUARANTINE)
+LEDGERS = (INGEST_LOG, FILE_MANIFEST, PROCESSED_FILES, QUARANTINE, RELOAD_CHANGES, REFUSED_ROWS)
 BOARDS = (CURRENT_REPORTS, COUNTRY_TOTALS, LOAD_MONITOR)
-ALL_TABLES = (*LAYER_TABLES, *LEDGERS, *BOARDS)
+ALL_TABLES = (*LAYER_TABLES, SERIES_TAILS, *LEDGERS, *BOARDS)

@@ -4,11 +4,12 @@ from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from epistrata.sources.scratch import scratch_folder, staged
-from epistrata.sources.store import ConcurrentWriteError, Store
-from epistrata.tables import CONFORMED, DIM_DATE, DIM_LOCATION, FACTS
-from tests.support import arrow_table, case_row, day, fill, frame, rows_of
+from epistrata.sources.scratch import materialize, materialized, scratch_folder, scratch_scope, staged
+from epistrata.sources.store import ConcurrentWriteError, MissingValueError, Store
+from epistrata.tables import CONFORMED, DIM_DATE, DIM_LOCATION, FACTS, RAW
+from tests.support import arrow_table, case_row, day, fill, frame, raw_row, rows_of
 
 
 def incoming_wins(stored, incoming):
@@ -65,6 +66,38 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store):
     assert len(store.unused_folders()) == 1
 
 
+def test_a_new_day_in_a_stored_partition_rewrites_nothing(spark, store):
+    fill(store, CONFORMED, [case_row(1, 0, 5)])
+    with store.transaction() as transaction:
+        assert transaction.merge(CONFORMED, frame(spark, CONFORMED, [case_row(2, 1, 8)]), incoming_wins) == 1
+    assert len({folder.rpartition("=")[2] for folder in store.snapshot().folders(CONFORMED)}) == 1
+    assert store.unused_folders() == []
+
+
+def test_removing_rows_rewrites_only_the_batches_that_hold_them(store):
+    for rows in ([raw_row(1), raw_row(2)], [raw_row(3)], [raw_row(4)]):
+        fill(store, RAW, rows)
+    last_batch = store.snapshot().folders(RAW)[-1]
+    with store.transaction() as transaction:
+        transaction.remove(RAW, F.col("row_id").isin(2, 3))
+    assert rows_of(store.read(RAW), "row_id") == [(1,), (4,)] and last_batch in store.snapshot().folders(RAW)
+
+
+def test_a_null_or_absent_required_column_stops_the_load(spark, store):
+    rows = frame(spark, CONFORMED, [case_row(1, 0, 5), case_row(2, 1, None)])
+    for broken, column in ((rows, "confirmed"), (rows.limit(1).drop("report_date"), "report_date")):
+        with pytest.raises(MissingValueError, match=column), store.transaction() as transaction:
+            transaction.append(CONFORMED, broken)
+    assert store.snapshot().version == 0
+
+
+def test_the_latest_of_any_number_of_commits_is_found(store):
+    for number in range(1, 20):
+        with store.transaction() as transaction:
+            transaction.marks["number"] = number
+        assert (store.snapshot().version, store.snapshot().marks) == (number, {"number": number})
+
+
 def test_attached_files_are_merged_over_but_never_changed(spark, store, tmp_path):
     export = tmp_path / "export.parquet"
     pq.write_table(arrow_table(CONFORMED, [case_row(1, 0, 5), case_row(2, 50, 6), case_row(3, 51, 7)]), export)
@@ -79,7 +112,7 @@ def test_attached_files_are_merged_over_but_never_changed(spark, store, tmp_path
 
 
 def test_new_ids_lie_above_those_that_orphaned_facts_refer_to(store):
-    fill(store, FACTS, [{"date_id": 1, "location_id": 70}])
+    fill(store, FACTS, [case_row(0, 0, 5) | {"date_id": 1, "location_id": 70}])
     fill(store, DIM_LOCATION, [{"country_region": name} for name in "ABC"])
     ids = {location_id for (location_id,) in rows_of(store.read(DIM_LOCATION), "location_id")}
     assert len(ids) == 3 and min(ids) > 70
@@ -99,6 +132,19 @@ def test_staged_rows_lie_in_the_checkpoint_folder_until_the_block_ends(spark):
     assert not path.exists()
 
 
+def test_only_the_result_of_a_function_outlives_it_and_nothing_outlives_a_scope(spark):
+    @materialized
+    def twice_stored(rows):
+        return materialize(rows, "twice_stored_step")
+
+    def labels():
+        return [path.name.split("-")[0] for path in Path(spark.conf.get("spark.checkpoint.dir")).glob("twice_stored*")]
+
+    with scratch_scope():
+        assert twice_stored(spark.range(3)).count() == 3 and labels() == ["twice_stored"]
+    assert labels() == []
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
