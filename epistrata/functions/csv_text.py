@@ -25,33 +25,36 @@ def field_count(record: Column) -> Column:
     return F.array_size(F.split(F.regexp_replace(record, _QUOTED_PART, ""), ","))
 
 
-def field_values(record: Column) -> Column:
-    """The fields of a record, untrimmed, with null for the empty and the marked ones."""
-    written_marks = [*MISSING_VALUE_MARKS, *(f'"{mark}"' for mark in MISSING_VALUE_MARKS)]
-    return F.transform(_written_fields(record), lambda field: F.when(~field.isin(written_marks), _unquote(field)))
+def written_fields(record: Column) -> Column:
+    """The fields of a record as they are written, quotes and all."""
+    by_grammar = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), by_grammar).otherwise(F.split(record, ","))
+
+
+def field_value(written: Column) -> Column:
+    """What one of the ``written_fields`` says, untrimmed; null if it is empty or marked as missing."""
+    # No mark holds a comma. One literal is far quicker to hand to Spark than dozens for each column.
+    marks = F.split(F.lit(",".join(f'{mark},"{mark}"' for mark in MISSING_VALUE_MARKS)), ",")
+    return F.when(~F.array_contains(marks, written), _unquote(written))
 
 
 def header_names(header_line: Column) -> Column:
     """The names in a header line, in their order."""
-    return F.transform(_written_fields(without_byte_order_mark(header_line)), _unquote)
+    return F.transform(written_fields(without_byte_order_mark(header_line)), _unquote)
 
 
 def without_byte_order_mark(header_line: Column) -> Column:
     return F.regexp_replace(header_line, r"\A\x{FEFF}", "")
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether a line of text can open or close a field that runs over several lines."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-
-
 def opens_quote(line: Column) -> Column:
     """Whether a line that starts a record ends inside a quoted field."""
-    return has_unpaired_quote(line) & line.rlike(_ENDS_INSIDE_QUOTES)
+    return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
 
 
-def _written_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+def keeps_quote_open(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field also ends inside one."""
+    return ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES)
 
 
 def _unquote(field: Column) -> Column:

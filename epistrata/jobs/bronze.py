@@ -1,11 +1,11 @@
 """Landing folder to raw table: each file once, and whole or not at all."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +14,15 @@ from epistrata.operators.keys import keep_listed
 from epistrata.schedule import FULL_SCHEDULE, Schedule
 from epistrata.sources import landing
 from epistrata.sources.archive import Archive
-from epistrata.sources.store import Store, Transaction
+from epistrata.sources.scratch import scratch_scope
+from epistrata.sources.store import MissingValueError, Snapshot, Store, Transaction
 from epistrata.tables import FILE_MANIFEST, INGEST_LOG, RAW
 
 log = logging.getLogger(__name__)
 
+# If so many files fail one after the other, the fault is not theirs, and a job that goes on past failures stops.
+MAX_FAILURES_IN_A_ROW = 5
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -44,30 +48,90 @@ def ingest_days(store: Store, source: landing.Source, schedule: Schedule) -> Ing
         return ingest_files(transaction, source, schedule.file_names())
 
 
-def backfill(store: Store, source: landing.Source, schedule: Schedule = FULL_SCHEDULE) -> IngestReport:
+def backfill(
+    store: Store, source: landing.Source, schedule: Schedule = FULL_SCHEDULE, files_per_commit: int | None = None
+) -> IngestReport:
     """Load history from the day after the latest stored file; earlier holes stay.
 
-    A file that cannot even be read is logged as ``failed``, and the others still load.
+    A file that cannot be read or appended is logged as ``failed``, and the others still load. With
+    ``files_per_commit``, a backfill that is stopped keeps all but its last so many files.
     """
     snapshot = store.snapshot()
     first = schedule.first
     if snapshot.has(RAW):
         first = backlog.resume_cursor(snapshot.read(RAW), schedule).select("resume_date").first().resume_date
-    report = _ingest_around_failures(store, source, Schedule(first, schedule.last).file_names())
+    names = Schedule(first, schedule.last).file_names()
+    report = around_failures(store, names, lambda change, some: ingest_files(change, source, some), files_per_commit)
     log.info("Backfill from %s to %s loaded %d rows", first, schedule.last, report.rows_loaded)
     return report
 
 
 def ingest_files(transaction: Transaction, source: landing.Source, names: Sequence[str]) -> IngestReport:
     """Append those of the named files that the raw table lacks, and log what became of each."""
-    pending = _not_yet_loaded(transaction, names)
-    outcomes = _load(transaction, source, pending) if pending else []
-    loaded = [outcome["record_count"] for outcome in outcomes if outcome["status"] == "ok"]
-    not_loaded = {outcome["file_name"]: outcome["status"] for outcome in outcomes if outcome["status"] != "ok"}
+    stored = stored_files(transaction, names)
+    pending = [name for name in names if name not in stored]
+    return IngestReport(files_skipped=len(names) - len(pending)) + append_files(transaction, source, pending)
+
+
+@scratch_scope()
+def append_files(transaction: Transaction, source: landing.Source, names: list[str]) -> IngestReport:
+    """Append the named files that are fit to load, whether or not the raw table has them.
+
+    One pass judges the files and a second writes them. If one no longer fits its verdict by then, the load fails.
+    """
+    if not names:
+        return IngestReport()
+    spark = transaction.spark
+    files = landing.DeliveredFiles(spark, source(names) if callable(source) else source, names)
+    assessed = ingest.assess_files(landing.name_list(spark, names), files.figures())
+    # One row for each of the names, which the caller holds in memory already.
+    outcomes = ingest.reserve_row_ids(assessed, transaction.last_id(RAW)).toArrow()
+    verdicts = spark.createDataFrame(outcomes)
+    loaded = {file["file_name"]: file["record_count"] for file in outcomes.to_pylist() if file["status"] == "ok"}
+    not_loaded = {file["file_name"]: file["status"] for file in outcomes.to_pylist() if file["status"] != "ok"}
+    if loaded:
+        rows = ingest.raw_rows(files.records(list(loaded)), verdicts).withColumn("_ingested_at", F.current_timestamp())
+        if transaction.append(RAW, rows) != sum(loaded.values()):
+            raise OSError("A delivered file changed while it was being loaded")
+    _log_outcomes(transaction, verdicts.drop("header_line"))
     for name, status in not_loaded.items():
         log.warning("%s was not loaded: %s", name, status)
-    log.info("Loaded %d rows from %d files", sum(loaded), len(loaded))
-    return IngestReport(len(loaded), sum(loaded), len(names) - len(pending), not_loaded)
+    log.info("Loaded %d rows from %d files", sum(loaded.values()), len(loaded))
+    return IngestReport(len(loaded), sum(loaded.values()), not_loaded=not_loaded)
+
+
+def stored_files(snapshot: Snapshot, names: Sequence[str]) -> set[str]:
+    """Those of the named files that have rows in the raw table."""
+    if not snapshot.has(RAW):
+        return set()
+    stored = snapshot.read(RAW).select("_source_file").distinct()
+    return {name for (name,) in keep_listed(stored, "_source_file", landing.name_list(snapshot.spark, names)).collect()}
+
+
+def around_failures(
+    store: Store,
+    names: list[str],
+    load: Callable[[Transaction, list[str]], IngestReport],
+    files_per_commit: int | None = None,
+) -> IngestReport:
+    """Load many files in one transaction; where that fails, halve the list until the files at fault stand alone."""
+    size = files_per_commit or len(names) or 1
+    waiting = [names[start : start + size] for start in range(0, len(names), size)]
+    report, failures = IngestReport(), 0
+    while waiting:
+        batch = waiting.pop(0)
+        try:
+            with store.transaction() as transaction:
+                outcome = load(transaction, batch)
+            report, failures = report + outcome, 0
+        except (Py4JJavaError, PySparkException, OSError, MissingValueError) as error:
+            if isinstance(error, FileNotFoundError | AnalysisException) or failures >= MAX_FAILURES_IN_A_ROW:
+                raise
+            if len(batch) > 1:
+                waiting[:0] = batch[: len(batch) // 2], batch[len(batch) // 2 :]
+            else:
+                report, failures = report + _log_failure(store, batch[0], error), failures + 1
+    return report
 
 
 def write_manifest(store: Store, archive: Archive, schedule: Schedule = FULL_SCHEDULE) -> None:
@@ -77,51 +141,15 @@ def write_manifest(store: Store, archive: Archive, schedule: Schedule = FULL_SCH
         transaction.replace(FILE_MANIFEST, ingest.file_manifest(wanted, archive, transaction.read(RAW)))
 
 
-def _not_yet_loaded(transaction: Transaction, names: Sequence[str]) -> list[str]:
-    if not transaction.has(RAW):
-        return list(names)
-    stored = transaction.read(RAW).select("_source_file").distinct()
-    among_names = keep_listed(stored, "_source_file", landing.name_list(transaction.spark, names))
-    loaded = {name for (name,) in among_names.collect()}
-    return [name for name in names if name not in loaded]
-
-
-def _load(transaction: Transaction, source: landing.Source, names: list[str]) -> list[dict]:
-    """Write the files that are fit to load; return the ``status`` and ``record_count`` of each name."""
-    spark = transaction.spark
-    folder = source(names) if callable(source) else source
-    with landing.read_folder(spark, folder, names) as delivery:
-        assessed = ingest.assess_files(landing.name_list(spark, names), delivery)
-        # One row for each of the names, which the caller holds in memory already.
-        outcomes = ingest.reserve_row_ids(assessed, transaction.last_id(RAW)).toArrow()
-        verdicts = spark.createDataFrame(outcomes)
-        rows = ingest.raw_rows(delivery.records, verdicts)
-        transaction.append(RAW, rows.withColumn("_ingested_at", F.current_timestamp()))
-    _log_outcomes(transaction, verdicts.drop("header_line"))
-    return outcomes.to_pylist()
-
-
 def _log_outcomes(transaction: Transaction, outcomes: DataFrame) -> None:
-    news = outcomes.join(transaction.read(INGEST_LOG), list(INGEST_LOG.key), "left_anti").coalesce(1)
+    """Log each load, and each reason for not loading a file the first time that it is met."""
+    known = transaction.read(INGEST_LOG).where("status != 'ok'")
+    news = outcomes.join(known, ["file_name", "status"], "left_anti").coalesce(1)
     transaction.append(INGEST_LOG, news.withColumn("logged_at", F.current_timestamp()))
 
 
-def _ingest_around_failures(store: Store, source: landing.Source, names: list[str]) -> IngestReport:
-    """Ingest all files in one job; if that fails, halve the list until the files at fault stand alone."""
-    try:
-        with store.transaction() as transaction:
-            return ingest_files(transaction, source, names)
-    except (Py4JJavaError, PySparkException) as error:
-        if not landing.is_read_failure(error, names):
-            raise
-    if len(names) == 1:
-        return _log_failure(store, names[0])
-    halves = names[: len(names) // 2], names[len(names) // 2 :]
-    return sum((_ingest_around_failures(store, source, half) for half in halves), IngestReport())
-
-
-def _log_failure(store: Store, name: str) -> IngestReport:
-    log.error("%s could not be read", name)
+def _log_failure(store: Store, name: str, error: Exception) -> IngestReport:
+    log.error("%s could not be loaded: %s", name, error)
     failure = landing.name_list(store.spark, [name]).withColumns({"status": F.lit("failed"), "record_count": F.lit(0)})
     with store.transaction() as transaction:
         _log_outcomes(transaction, failure)

@@ -77,6 +77,7 @@ tagged (file_name, tag) AS (
 )
 SELECT file_name, count(*) FILTER (tag = 'loaded') AS loaded_records,
     count(*) FILTER (tag = 'delivered') AS delivered_records, count(*) FILTER (tag = 'added') AS added,
-    count(*) FILTER (tag = 'withdrawn') AS withdrawn
-FROM tagged GROUP BY file_name HAVING loaded_records > 0 AND delivered_records > 0 AND added + withdrawn > 0
+    count(*) FILTER (tag = 'withdrawn') AS withdrawn, status
+FROM tagged JOIN verdicts USING (file_name) WHERE status != 'missing'
+GROUP BY file_name, status HAVING loaded_records > 0 AND added + withdrawn > 0
 """

@@ -65,23 +65,33 @@ class Archive:
         text = F.coalesce(F.concat("line_text", F.lit("\n")), F.lit(""))
         # The header has no line_id, so it sorts first.
         ordered = lines.repartitionByRange(name, F.when(in_parts, F.col("line_id")))
-        ordered = ordered.sortWithinPartitions("file_name", "line_id").select(path.alias("path"), text.alias("text"))
-        _write_files(ordered, target)
+        ordered = ordered.sortWithinPartitions("file_name", "line_id")
+        _write_files(ordered.select(path.alias("path"), text.alias("text"), "line_id"), target)
 
 
 def _write_files(ordered: DataFrame, target: Folder) -> None:
-    """Stream (path, text) rows into files. The rows of a path must lie together in one partition."""
+    """Stream (path, text, line_id) rows into files. The rows of a path must lie together in one partition.
+
+    A part that does not start with the header starts with an empty line. Readers drop a U+FEFF at the very start of
+    any file, and a record must keep it.
+    """
     write = target.writer_for_tasks()
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.StringScalar]]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        last_path = None
         for batch in batches:
             runs = run_end_encode(batch["path"])
-            texts = binary_join(pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"]), "")
-            yield from zip(runs.values.to_pylist(), texts, strict=True)
+            starts = [0, *runs.run_ends.to_pylist()]
+            texts = binary_join(pa.ListArray.from_arrays(starts, batch["text"]), "")
+            for path, start, text in zip(runs.values.to_pylist(), starts, texts):
+                if path != last_path and batch["line_id"][start].is_valid:
+                    yield path, b"\n"
+                yield path, text.as_buffer()
+                last_path = path
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, texts in groupby(chunks(batches), key=itemgetter(0)):
-            write(path, (text.as_buffer() for _, text in texts))
+            write(path, (text for _, text in texts))
             yield pa.record_batch({"path": [path]})
 
     ordered.mapInArrow(task, "path string").write.format("noop").mode("append").save()

@@ -1,7 +1,9 @@
 """Fetching daily files from the publisher's address."""
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from http import HTTPStatus
 from http.client import HTTPResponse, IncompleteRead
 from urllib.error import HTTPError
 from urllib.parse import quote
@@ -15,16 +17,22 @@ from epistrata.sources.scratch import scratch_folder
 
 CHUNK_BYTES = 2**20
 TIMEOUT_SECONDS = 60
+RETRY_PAUSES = (2, 10, 60)
 
 
 def download(
-    spark: SparkSession, base_url: str, names: Sequence[str], connections: int = 8, opener: Callable = urlopen
+    spark: SparkSession,
+    base_url: str,
+    names: Sequence[str],
+    connections: int = 8,
+    opener: Callable = urlopen,
+    pauses: Sequence[float] = RETRY_PAUSES,
 ) -> str:
     """Download the named files from the executors into a new landing folder, and return its path.
 
-    A file that the publisher answers with an error status is left out, so the ingest logs it as missing. A
-    connection that breaks fails its task, which Spark retries. ``opener`` stands in for ``urlopen``, for instance to
-    add credentials.
+    If the publisher is busy or failing (408, 429, 5xx), it is asked again after each of the ``pauses``, in seconds.
+    If that does not help, or a connection breaks, the task fails. A file answered with another error status is left
+    out, so the ingest logs it as missing. ``opener`` stands in for ``urlopen``, for instance to add credentials.
     """
     folder = scratch_folder(spark, "landing")
     write = folder.writer_for_tasks()
@@ -35,15 +43,23 @@ def download(
         if outstanding := getattr(response, "length", None):
             raise IncompleteRead(b"", outstanding)
 
+    def request(name: str) -> HTTPResponse | None:
+        for pause in (*pauses, None):
+            try:
+                return opener(f"{base_url.rstrip('/')}/{quote(name)}", timeout=TIMEOUT_SECONDS)
+            except HTTPError as error:
+                if error.code < 500 and error.code not in (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS):
+                    return None
+                if pause is None:
+                    raise
+                time.sleep(pause)
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["file_name"].to_pylist():
-                try:
-                    response = opener(f"{base_url.rstrip('/')}/{quote(name)}", timeout=TIMEOUT_SECONDS)
-                except HTTPError:
-                    continue
-                with response:
-                    write(name, body(response))
+                if (response := request(name)) is not None:
+                    with response:
+                        write(name, body(response))
             yield batch
 
     requests = name_list(spark, names).repartition(connections, "file_name")

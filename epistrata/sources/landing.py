@@ -2,30 +2,24 @@
 
 Each entry of the folder is one delivered file: either a plain file, or a folder of parts that give the file's
 text when read in name order. An entry must appear whole, so move it in once it is complete.
-
-Quoted fields may hold line breaks, and Spark's CSV reader then gives a whole file to one task. Here the files are
-read as plain text instead, which Spark splits into pieces of bounded size. A summary of each piece tells the next
-whether it starts inside quotes and how many records came before it, so no task needs more than one piece.
 """
 
-import re
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistrata.functions.csv_text import field_count, has_unpaired_quote, opens_quote
-from epistrata.sources.files import Folder
-from epistrata.sources.scratch import staged
+from epistrata.sources.csv_pieces import Cuts, numbered_records
+from epistrata.sources.files import Folder, literal_pattern
 
 # Where files come from: a landing folder, or a function that fetches the named files into one and returns its path.
 Source = str | Callable[[Sequence[str]], str]
 
-_PIECE = ["file_name", "part", "offset"]
+# So many files are looked up one by one. For more, listing the whole folder is cheaper.
+_FEW_FILES = 32
 
 
 @dataclass(frozen=True)
@@ -40,47 +34,58 @@ class Delivery:
     headers: DataFrame
     records: DataFrame
 
+    def figures(self) -> DataFrame:
+        """Rows that between them give each file_name's header_line, record_count, most_fields and cut_off.
+
+        ``delivered`` is true in some row of each file that came.
+        """
+        sizes = self.records.groupBy("file_name").agg(*_sizes(F.lit(True)))
+        return sizes.unionByName(self.headers.withColumn("delivered", F.lit(True)), allowMissingColumns=True)
+
 
 def name_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """File names as a DataFrame with the one column ``file_name``."""
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
-@contextmanager
-def read_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[Delivery]:
-    """Those of the named files that the folder holds; others are not opened. ``line_no`` counts records from 1.
+class DeliveredFiles:
+    """Those of the named files that a landing folder holds. Others are not opened."""
+
+    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str]):
+        root = Folder(spark, folder)
+        paths = [root.child(name) for name in names if root.holds(name)] if len(names) <= _FEW_FILES else [root.path]
+        if not paths and not root.holds("."):
+            raise FileNotFoundError(root.path)
+        text = spark.read.text(list(map(literal_pattern, paths)), lineSep="\n", recursiveFileLookup=True)
+        prefix = _path_prefix(root)
+        self._present = {unquote(path.rpartition(prefix)[2].partition("/")[0]) for path in text.inputFiles()}
+        self._names = sorted(self._present.intersection(names))
+
+        part = F.substring_index("_metadata.file_path", prefix, -1)
+        self._lines = text.select(
+            _delivered_name(part).alias("file_name"),
+            F.concat_ws(" ", part, F.lpad("_metadata.file_block_start", 15, "0")).alias("piece"),
+            (part.contains("/") | F.expr("_metadata.file_block_length < _metadata.file_size")).alias("is_split"),
+            F.col("value").alias("line"),
+        )
+        self._cuts = Cuts.of(self._lines_of(self._names))
 
-    The lines are staged for the length of the block, so a file is checked and loaded from the same text even if the
-    publisher replaces it meanwhile.
-    """
-    root = Folder(spark, folder)
-    text = spark.read.text(root.path, lineSep="\n", recursiveFileLookup=True)
-    prefix = _path_prefix(root)
-    present = {unquote(path.rpartition(prefix)[2].partition("/")[0]) for path in text.inputFiles()}
-    wanted = sorted(present.intersection(names))
-
-    part = F.substring_index("_metadata.file_path", prefix, -1)
-    lines = text.select(
-        _delivered_name(part).alias("file_name"),
-        part.alias("part"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        (part.contains("/") | F.expr("_metadata.file_block_length < _metadata.file_size")).alias("is_split"),
-        F.col("value").alias("line"),
-    )
-    if len(wanted) < len(present):
-        lines = lines.where(F.col("file_name").isin(wanted))
-
-    with staged(_number_lines(lines), "lines") as numbered:
-        records = _records(numbered)
-        headers = records.where("line_no = 0").select("file_name", F.col("line_text").alias("header_line"))
-        listed = name_list(spark, wanted)
-        yield Delivery(headers.unionByName(listed, allowMissingColumns=True), records.where("line_no > 0"))
-
-
-def is_read_failure(error: Exception, names: Sequence[str]) -> bool:
-    """Whether Spark gave up because one of the named files could not be read, rather than for another reason."""
-    failure = re.search(r"\[FAILED_READ_FILE.*? reading file (\S+)", str(error))
-    return failure is not None and any(f"/{name}" in unquote(failure[1]) for name in names)
+    def figures(self) -> DataFrame:
+        """Like ``Delivery.figures``, from one pass over the files."""
+        records = numbered_records(self._lines_of(self._names), self._cuts, text_of=F.col("line_no") == 0)
+        header = F.max("line_text").alias("header_line")
+        figures = records.groupBy("file_name").agg(header, *_sizes(F.expr("line_no > 0")))
+        listed = name_list(records.sparkSession, self._names).withColumn("delivered", F.lit(True))
+        return figures.unionByName(listed, allowMissingColumns=True)
+
+    def records(self, names: Sequence[str]) -> DataFrame:
+        """Like ``Delivery.records``, for some of the files. ``line_no`` counts each file's records from 1."""
+        return numbered_records(self._lines_of(names), self._cuts, text_of=F.lit(True)).where("line_no > 0")
+
+    def _lines_of(self, names: Sequence[str]) -> DataFrame:
+        others = sorted(self._present.difference(names))
+        wanted = F.col("file_name").isin(list(names)) if len(names) < len(others) else ~F.col("file_name").isin(others)
+        return self._lines.where(wanted)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -94,6 +99,14 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.load(root.path).select(_delivered_name(part).alias("file_name"))
 
 
+def _sizes(is_record: Column) -> list[Column]:
+    return [
+        F.count_if(is_record).alias("record_count"),
+        F.max("field_count").alias("most_fields"),
+        F.bool_or(F.isnull("field_count")).alias("cut_off"),
+    ]
+
+
 def _path_prefix(root: Folder) -> str:
     """What stands before a delivered file's name in its percent-encoded URI, less the scheme."""
     uri = urlsplit(root.uri())
@@ -103,100 +116,3 @@ def _path_prefix(root: Folder) -> str:
 def _delivered_name(part: Column) -> Column:
     name = F.substring_index(part, "/", 1)
     return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line the ``line_no`` of its record, 0 for the header, and say if it is only a ``fragment`` of it."""
-    line = F.col("line")
-    # Only differences of positions within a piece are used, and every scan of the piece gives the same.
-    lines = lines.withColumns(
-        {
-            "position": F.monotonically_increasing_id(),
-            "opens": opens_quote(line),
-            "stays_open": ~has_unpaired_quote(line),
-            "has_text": ~line.isin("", "\r"),
-        }
-    )
-    in_piece = Window.partitionBy(*_PIECE).orderBy("position")
-    line_no = F.col("records_before") + F.count_if(F.expr("has_text and not open")).over(_earlier(in_piece))
-    fragment = F.col("open") | F.coalesce(F.lag("open").over(in_piece), "starts_open")
-    return (
-        lines.join(_piece_starts(lines.where("is_split")), _PIECE, "left")
-        .fillna({"starts_open": False, "records_before": 0})
-        .withColumn("open", _open_after(in_piece, F.col("starts_open")))
-        .withColumns({"line_no": line_no, "fragment": fragment})
-        .where("has_text or fragment")
-        .withColumn("field_count", field_count(line))
-        .select(*_PIECE, "position", "line_no", "fragment", "open", "records_in_file", "line", "field_count")
-    )
-
-
-def _records(numbered: DataFrame) -> DataFrame:
-    """One row per record: lines that are whole records as they are, and the fragments of the others joined."""
-    # A quote that is never closed would make one record of the rest of a large file; its lines are not gathered.
-    closes = F.expr("records_in_file is null or line_no < records_in_file")
-    fragments = F.sort_array(F.collect_list(F.when(closes, F.struct("part", "offset", "position", "line"))))
-    joined = (
-        numbered.where("fragment")
-        .groupBy("file_name", "line_no")
-        .agg(F.when(~F.bool_and("open"), F.array_join(fragments["line"], "\n")).alias("line"))
-        .withColumn("field_count", field_count(F.col("line")))
-    )
-    records = numbered.where("not fragment").select(*joined.columns).union(joined)
-    line_text = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return records.select("file_name", "line_no", line_text.alias("line_text"), "field_count")
-
-
-def _piece_starts(lines: DataFrame) -> DataFrame:
-    """For each piece: whether it starts inside quotes, and the number of whole records before it and in its file."""
-    in_piece = Window.partitionBy(*_PIECE).orderBy("position")
-    text_lines = F.col("has_text").cast("int") + F.zeroifnull(F.lead("position").over(in_piece) - F.col("position") - 1)
-    states = {"if_closed": _open_after(in_piece, F.lit(False)), "if_open": _open_after(in_piece, F.lit(True))}
-    pieces = (
-        _landmarks(lines)
-        .withColumns(states | {"text_lines": text_lines})
-        .groupBy(*_PIECE)
-        .agg(
-            F.max_by("if_closed", "position").alias("opens"),
-            F.max_by("if_open", "position").alias("stays_open"),
-            F.sum(F.expr("if(if_closed, 0, text_lines)")).alias("records_if_closed"),
-            F.sum(F.expr("if(if_open, 0, text_lines)")).alias("records_if_open"),
-        )
-    )
-    in_file = Window.partitionBy("file_name").orderBy("part", "offset")
-    records = F.when(F.col("starts_open"), F.col("records_if_open")).otherwise(F.col("records_if_closed"))
-    return (
-        pieces.withColumn("open", _open_after(in_file, F.lit(False)))
-        .withColumn("starts_open", F.lag("open", 1, False).over(in_file))
-        .select(
-            *_PIECE,
-            "starts_open",
-            F.zeroifnull(F.sum(records).over(_earlier(in_file))).alias("records_before"),
-            F.sum(records).over(Window.partitionBy("file_name")).alias("records_in_file"),
-        )
-    )
-
-
-def _landmarks(lines: DataFrame) -> DataFrame:
-    """The few lines that a piece's summary needs. Those between two of them have text and change no quote state."""
-    plain = F.col("has_text") & F.col("stays_open")
-    groups = lines.groupBy(*_PIECE, "opens", "stays_open", "has_text", F.when(~plain, F.col("position")).alias("own"))
-    ends = groups.agg(F.array_distinct(F.array(F.min("position"), F.max("position"))).alias("ends"))
-    return ends.withColumn("position", F.explode("ends"))
-
-
-def _open_after(sequence: WindowSpec, open_at_start: Column) -> Column:
-    """Whether a quote is open after each step of a sequence of lines or pieces.
-
-    A step says what it leaves if no quote was open (``opens``) and if one was (``stays_open``). Where the two
-    agree, it settles the state whatever came before; from there on, only the steps that flip it matter.
-    """
-    so_far = sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    flips = F.count_if(opens & ~stays_open).over(so_far)
-    settled = F.last(F.when(opens == stays_open, opens.cast("int") + flips), ignorenulls=True).over(so_far)
-    return (F.coalesce(settled, open_at_start.cast("int")) + flips) % 2 == 1
-
-
-def _earlier(sequence: WindowSpec) -> WindowSpec:
-    return sequence.rowsBetween(Window.unboundedPreceding, -1)

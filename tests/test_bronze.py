@@ -12,6 +12,7 @@ from epistrata.jobs import bronze
 from epistrata.schedule import Schedule
 from epistrata.sources.download import download
 from epistrata.sources.files import Folder
+from epistrata.sources.store import Transaction
 from epistrata.tables import INGEST_LOG, RAW
 from tests.support import day, file_of, fill, raw_row, rows_of
 
@@ -75,13 +76,36 @@ def test_an_unreadable_file_fails_the_daily_ingest_but_not_a_backfill(spark, sto
     assert rows_of(store.read(INGEST_LOG), "status") == [("failed",), ("ok",)]
 
 
-def publisher(files, outstanding=0):
-    """A made-up publisher in place of ``urlopen``. It serves the given files, less ``outstanding`` promised bytes."""
+def test_a_backfill_goes_on_after_a_failed_append_but_not_when_every_one_fails(store, landing, monkeypatch):
+    for offset in range(5):
+        (landing / file_of(offset)).write_text(GOOD_FILE)
+    append, unwritable = Transaction.append, [file_of(0), file_of(3), file_of(4)]
+
+    def failing(transaction, table, rows):
+        if table is RAW and not rows.where(rows["_source_file"].isin(unwritable)).isEmpty():
+            raise OSError("disk full")
+        return append(transaction, table, rows)
+
+    monkeypatch.setattr(Transaction, "append", failing)
+    report = bronze.backfill(store, landing, Schedule(day(0), day(2)), files_per_commit=2)
+    assert report == bronze.IngestReport(2, 2, not_loaded={file_of(0): "failed"})
+    monkeypatch.setattr(bronze, "MAX_FAILURES_IN_A_ROW", 1)
+    with pytest.raises(OSError, match="disk full"):
+        bronze.backfill(store, landing, Schedule(day(0), day(4)))
+    assert rows_of(store.read(RAW), "_source_file") == [(file_of(1),), (file_of(2),)]
+
+
+def publisher(files, outstanding=0, errors=()):
+    """A made-up publisher in place of ``urlopen``.
+
+    It answers with the statuses in ``errors`` first, then serves the given files, less ``outstanding`` promised bytes.
+    """
+    errors = list(errors)
 
     def opener(url, timeout):
         name = url.removeprefix("https://publisher.invalid/daily/")
-        if name not in files:
-            raise HTTPError(url, 404, "Not Found", None, None)
+        if errors or name not in files:
+            raise HTTPError(url, errors.pop() if errors else 404, "Refused", None, None)
         response = io.BytesIO(files[name].encode())
         response.length = outstanding
         return response
@@ -105,3 +129,13 @@ def test_only_the_files_that_are_due_are_downloaded(spark, store):
 def test_a_download_that_breaks_off_is_not_taken_for_a_whole_file(spark):
     with pytest.raises(PythonException, match="IncompleteRead"):
         download(spark, "https://publisher.invalid/daily", ["a.csv"], opener=publisher({"a.csv": GOOD_FILE}, 10))
+
+
+def test_a_busy_publisher_is_asked_again_and_never_taken_to_lack_the_file(spark):
+    def fetch(*errors):
+        opener = publisher({"a.csv": GOOD_FILE}, errors=errors)
+        return download(spark, "https://publisher.invalid/daily", ["a.csv"], opener=opener, pauses=(0, 0))
+
+    assert Folder(spark, fetch(429, 503)).read_text("a.csv") == GOOD_FILE
+    with pytest.raises(PythonException, match="503"):
+        fetch(503, 503, 503)

@@ -73,8 +73,12 @@ def test_strip_takes_unicode_white_space_from_the_ends_only(spark):
     check(spark, text.strip, {"\t\u00a0A  b\u3000\n": "A  b", "\u2003": "", "\u200bA": "\u200bA", None: None})
 
 
+def field_values(record):
+    return F.transform(csv_text.written_fields(record), csv_text.field_value)
+
+
 def test_missing_value_marks_must_match_exactly(spark):
-    check(spark, csv_text.field_values, {'NA,"NA",na, NA,"",,#N/A N/A': [None, None, "na", " NA", None, None, None]})
+    check(spark, field_values, {'NA,"NA",na, NA,"",,#N/A N/A': [None, None, "na", " NA", None, None, None]})
 
 
 def test_fields_agree_with_pythons_csv_module(spark):
@@ -87,8 +91,8 @@ def test_fields_agree_with_pythons_csv_module(spark):
         records[line.getvalue().removesuffix("\r\n")] = fields
     records |= {line: next(csv.reader([line])) for line in ['5" pipe,3,6" pipe', '"a"b,c', 'a, "b,c"']}
     check(spark, csv_text.field_count, {line: len(fields) for line, fields in records.items()})
-    check(spark, csv_text.field_values, {line: [field or None for field in fields] for line, fields in records.items()})
+    check(spark, field_values, {line: [field or None for field in fields] for line, fields in records.items()})
 
 
 def test_a_huge_quoted_field_is_read_whole(spark):
-    check(spark, csv_text.field_values, {'"' + 'a"",' * 200_000 + '",b': ['a",' * 200_000, "b"]})
+    check(spark, field_values, {'"' + 'a"",' * 200_000 + '",b': ['a",' * 200_000, "b"]})

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from epistrata.sources.archive import Archive
-from epistrata.sources.landing import read_folder
+from epistrata.sources.landing import DeliveredFiles
 from tests.support import rows_of, settings
 
 
@@ -18,8 +18,7 @@ def tiny_pieces(spark, size):
 
 
 def records_in(spark, folder, *names):
-    with read_folder(spark, folder, names) as delivery:
-        return rows_of(delivery.records, "file_name", "line_no", "line_text")
+    return rows_of(DeliveredFiles(spark, folder, names).records(names), "file_name", "line_no", "line_text")
 
 
 def random_records(seed, count):
@@ -41,6 +40,22 @@ def test_records_are_the_same_wherever_spark_splits_a_file(spark, landing, piece
     assert found == [(name, number, text) for name in sorted(line_ends) for number, text in enumerate(records, 1)]
 
 
+@pytest.mark.parametrize(("piece_bytes", "batch_lines"), [(9, 100), (150, 3), (2**27, 2)])
+def test_bare_quotes_beside_line_breaks_are_read_as_by_pythons_csv_module(spark, landing, piece_bytes, batch_lines):
+    noise = "".join(random.Random(6).choices('ab,,""\n', k=1500))
+    text = f'a,b,c\n5" Town,"North\nSide",7\n"North\nSide",5" Town,7\n{noise}end"\n'
+    (landing / "day.csv").write_text(text)
+    expected = [fields for fields in csv.reader(io.StringIO(text)) if fields][1:]
+    tiny_batches = settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines})
+    with tiny_pieces(spark, piece_bytes), tiny_batches:
+        files = DeliveredFiles(spark, landing, ["day.csv"])
+        records = rows_of(files.records(["day.csv"]), "line_no", "line_text", "field_count")
+        figures = rows_of(files.figures().where("delivered is null").drop("delivered"))
+    found = [(number, *csv.reader(io.StringIO(record)), count) for number, record, count in records]
+    assert found == [(number, fields, len(fields)) for number, fields in enumerate(expected, 1)]
+    assert figures == [("day.csv", "a,b,c", len(expected), max(map(len, expected)), False)]
+
+
 @pytest.mark.parametrize("piece_bytes", [17, 2**27])
 def test_a_quote_that_is_never_closed_gives_a_record_without_text(spark, landing, piece_bytes):
     (landing / "cut.csv").write_text('a,b\n1,2\n3,"open\n' + "5,6\n" * 50)
@@ -76,6 +91,14 @@ def test_restoring_and_reading_gives_the_archive_back_and_spreads_a_large_file(s
     assert records_in(spark, folder, *files) == expected
 
 
+@pytest.mark.parametrize("single_file_lines", [10, 100])
+def test_a_record_keeps_a_leading_byte_order_mark_in_one_file_and_in_parts(spark, tmp_path, single_file_lines):
+    texts = [f"\ufeff{number},b,c" for number in range(40)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        archive_of(spark, {"day.csv": texts}).restore(tmp_path / "restored", single_file_lines)
+    assert [text for _, _, text in records_in(spark, tmp_path / "restored", "day.csv")] == texts
+
+
 def test_restoring_writes_neither_into_an_existing_folder_nor_outside_its_own(spark, landing):
     with pytest.raises(FileExistsError):
         archive_of(spark, {"a.csv": ["1"]}).restore(landing)
