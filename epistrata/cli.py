@@ -13,15 +13,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from epistrata.countries import CountryRules, default_rules
-from epistrata.jobs import bronze, catalog, daily, gold, maintenance, silver
+from epistrata.jobs import bronze, catalog, daily, gold, maintenance, migration, revisions, silver
 from epistrata.operators import marts, quality
 from epistrata.operators.conform import Precedence
 from epistrata.plans import analysis, auditing, cleaning, ingestion, modelling, reporting, streams
 from epistrata.schedule import FULL_SCHEDULE, Schedule
 from epistrata.session import build_session
-from epistrata.sources.data_folder import DataFolder
+from epistrata.sources.data_folder import EXPORT_NAMES, DataFolder
 from epistrata.sources.download import download
 from epistrata.sources.landing import Source
+from epistrata.sources.schemas import names_a_layer
 from epistrata.sources.store import DEFAULT_PARTITION_DAYS, Store
 from epistrata.streaming import boards, layers
 from epistrata.streaming.runner import table_stream
@@ -33,7 +34,7 @@ PLANS = {
     for name, plan in inspect.getmembers(module, inspect.isfunction)
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
-CREATING_COMMANDS = ("init", "run", "ingest", "backfill", "stream")
+CREATING_COMMANDS = ("init", "migrate", "run", "ingest", "backfill", "stream")
 GOLD_LOADS = {
     "catch-up": gold.catch_up,
     "new-dates": gold.load_new_dates,
@@ -74,6 +75,11 @@ class Commands:
         data = self.options.copy and DataFolder(self.spark, self.options.copy)
         catalog.create_store(self.store, data and {table: data.read(table) for table in LAYER_TABLES})
 
+    def migrate(self) -> None:
+        """Move exported tables into an empty store, setting aside the rows that break its constraints."""
+        data = DataFolder(self.spark, self.options.data_dir)
+        _print(migration.migrate(self.store, {table: (name, data.read(table)) for table, name in EXPORT_NAMES.items()}))
+
     def run(self) -> None:
         """Run the daily chain: landing folder, raw table, conformed table, star."""
         options = self.options
@@ -85,7 +91,15 @@ class Commands:
 
     def backfill(self) -> None:
         """Load the files after the latest stored one, going on past files that fail."""
-        _print(asdict(bronze.backfill(self.store, self.source, self.options.days)))
+        _print(asdict(bronze.backfill(self.store, self.source, self.options.days, self.options.files_per_commit)))
+
+    def reload(self) -> None:
+        """Replace the stored files of the given days by the publisher's present version, up to the conformed table."""
+        _print(asdict(revisions.reload_files(self.store, self.source, self.rules, self.options.days)))
+
+    def release(self) -> None:
+        """Carry the held-back files through to the star, with their blank-country rows sent to quarantine."""
+        _print([asdict(report) for report in daily.release_held_back(self.store, self.rules)])
 
     def silver(self) -> None:
         """Conform the unprocessed raw files. Fails if validation refuses the batch."""
@@ -99,6 +113,11 @@ class Commands:
     def gold(self) -> None:
         """Load the star from the conformed table."""
         _print(asdict(GOLD_LOADS[self.options.mode](self.store)))
+        maintenance.tidy(self.store)
+
+    def publish(self) -> None:
+        """Keep the schemas bronze, silver and gold in Spark's catalog pointing at this store."""
+        catalog.publish_schemas(self.store)
 
     def repair(self) -> None:
         """Repair what earlier loads left behind."""
@@ -132,7 +151,9 @@ class Commands:
         self.failed = not all(test["passed"] for test in tests)
 
     def sql(self) -> None:
-        """Run Spark SQL over the store's tables and views."""
+        """Run Spark SQL over the store's tables and views, by their own names or as in gold.v_global_daily_cases."""
+        if names_a_layer(self.options.text):
+            self.store.define_schemas()
         tables = catalog.all_tables(self.store.snapshot())
         self._deliver(catalog.run_sql(self.spark, tables, self.options.text, self.options.parameters))
 
@@ -185,10 +206,11 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command(Commands.run, "store", "landing")
     _add_choice(run, "--precedence", Precedence.FILE_DATE)
-    for sub in (run, command(Commands.ingest, "store", "landing")):
+    for sub in (run, command(Commands.ingest, "store", "landing"), command(Commands.reload, "store", "landing")):
         sub.add_argument("days", type=_days, help="a day such as 2021-03-01, or a range FIRST..LAST")
 
     backfill = command(Commands.backfill, "store", "landing")
+    backfill.add_argument("--files-per-commit", type=int, default=100, help="the most that a stop can undo")
 
     conform = command(Commands.silver, "store")
     conform.add_argument("--full", action="store_true", help="rebuild the table from all raw rows")
@@ -197,7 +219,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(Commands.gold, "store").add_argument("--mode", choices=GOLD_LOADS, default="catch-up")
     command(Commands.repair, "store").add_argument("what", choices=["reloads", "aliases", "locations", "measures"])
-    command(Commands.unused, "store")
+    command(Commands.migrate, "store", "data_dir")
+    for method in (Commands.release, Commands.publish, Commands.unused):
+        command(method, "store")
 
     stream = command(Commands.stream, "store")
     stream.add_argument("what", choices=["all", "bronze", "silver", "gold", "country-totals", "load-monitor"])

@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 
 from epistrata.countries import CountryRules
 from epistrata.operators import marts, quality
-from epistrata.operators.shaping import stack
+from epistrata.operators.shaping import stack, total
 from epistrata.operators.star import Star
 from epistrata.schedule import Schedule
-from epistrata.sources.store import Snapshot, Store
+from epistrata.sources.schemas import LAYERS, REPORTING_VIEWS
+from epistrata.sources.store import SCHEMAS_PUBLISHED, Snapshot, Store
 from epistrata.tables import ALL_TABLES, CONFORMED, DIM_DATE, FACTS, LAYER_TABLES, RAW, Table
 
+# The column that counts cases, in the tables and views that have one.
+_CASE_COLUMNS = {
+    CONFORMED.name: "confirmed",
+    FACTS.name: "confirmed",
+    marts.DAILY_CASES_VIEW: "new_cases",
+    marts.CUMULATIVE_VIEW: "cumulative_cases",
+    marts.MOVING_AVERAGE_VIEW: "new_confirmed",
+}
+
 
 def create_store(store: Store, contents: Mapping[Table, DataFrame] | None = None) -> None:
     """Start the store afresh, with a copy of the given rows in its tables, and define the reporting views.
@@ -23,7 +33,7 @@ def create_store(store: Store, contents: Mapping[Table, DataFrame] | None = None
     with store.transaction() as transaction:
         for table in ALL_TABLES:
             transaction.clear(table)
-        transaction.marks.clear()
+        transaction.marks = {mark: 1 for mark in transaction.marks if mark == SCHEMAS_PUBLISHED}
         for table, rows in (contents or {}).items():
             transaction.append(table, rows)
     define_views(store.snapshot())
@@ -34,6 +44,32 @@ def define_views(snapshot: Snapshot) -> dict[str, DataFrame]:
     return marts.define_views(snapshot.read(FACTS), snapshot.read(DIM_DATE))
 
 
+def publish_schemas(store: Store) -> None:
+    """Make names such as ``gold.v_global_daily_cases`` resolve in Spark's catalog, now and after every later commit.
+
+    A catalog shows one store at a time. With a shared metastore, other applications see the names too.
+    """
+    if SCHEMAS_PUBLISHED in store.snapshot().marks:
+        store.define_schemas()
+    with store.transaction() as transaction:
+        transaction.marks[SCHEMAS_PUBLISHED] = 1
+
+
+def describe_schemas(spark: SparkSession) -> DataFrame:
+    """The rows and the cases that each published name returns."""
+    names = [(layer, table.name) for table, layer in LAYERS.items()]
+    names += [(LAYERS[FACTS], view) for view in REPORTING_VIEWS]
+    return stack(
+        spark.table(f"{layer}.{name}").agg(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("object_name"),
+            F.count("*").alias("row_count"),
+            (total(_CASE_COLUMNS[name]) if name in _CASE_COLUMNS else F.lit(None).cast("bigint")).alias("case_total"),
+        )
+        for layer, name in names
+    )
+
+
 def all_tables(snapshot: Snapshot) -> dict[Table, DataFrame]:
     """The five layer tables, and those of the ledgers and boards that exist."""
     return {table: snapshot.read(table) for table in ALL_TABLES if table in LAYER_TABLES or snapshot.has(table)}

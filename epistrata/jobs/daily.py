@@ -28,7 +28,7 @@ def run(
 
     Each stage commits on its own and finds its pending work in the store. So after a stop at any point, the same
     call carries on from there, and once all is done it changes nothing. A file with a blank country is held back
-    without stopping the others.
+    without stopping the others. By the default ``precedence`` the latest file wins, in whatever order files came.
     """
     report = DailyReport(bronze.ingest_days(store, source, schedule), *promote(store, rules, precedence))
     catalog.define_views(store.snapshot())
@@ -36,9 +36,18 @@ def run(
 
 
 def promote(
-    store: Store, rules: CountryRules, precedence: Precedence = Precedence.FILE_DATE
+    store: Store,
+    rules: CountryRules,
+    precedence: Precedence = Precedence.FILE_DATE,
+    gate: silver.Gate = silver.Gate.FILE,
 ) -> tuple[silver.SilverReport, gold.GoldReport]:
     """The stages after the ingest: carry whatever is new in the raw table through to the star."""
-    reports = silver.load_pending(store, rules, silver.Gate.FILE, precedence), gold.catch_up(store)
-    maintenance.gather_small_files(store)
-    return reports
+    conformed = silver.load_pending(store, rules, gate, precedence, by_file_date=precedence is Precedence.FILE_DATE)
+    modelled = gold.catch_up(store)
+    maintenance.tidy(store)
+    return conformed, modelled
+
+
+def release_held_back(store: Store, rules: CountryRules) -> tuple[silver.SilverReport, gold.GoldReport]:
+    """Carry the files that were held back through to the star, with their blank-country rows sent to quarantine."""
+    return promote(store, rules, gate=silver.Gate.ROW)

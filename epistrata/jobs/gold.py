@@ -1,16 +1,19 @@
 """Conformed table to star. Every job publishes the two dimensions and the facts together or not at all."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from epistrata.jobs.silver import MODELLED_UP_TO
+from epistrata.jobs import history
+from epistrata.jobs.silver import CONFORMED_REPLACED, MODELLED_UP_TO
 from epistrata.operators import series, star
 from epistrata.operators.backlog import flag_new_dates
-from epistrata.sources.scratch import staged
+from epistrata.sources.scratch import scratch_scope, staged
 from epistrata.sources.store import Store, Transaction
 from epistrata.tables import (
     CONFORMED,
@@ -45,15 +48,14 @@ def load_all(store: Store) -> GoldReport:
         for table in STAR_TABLES:
             transaction.clear(table)
         report = _build(transaction)
-        transaction.marks.pop(MODELLED_UP_TO, None)
     return _announce(report)
 
 
 def load_new_dates(store: Store) -> GoldReport:
-    """Add the conformed dates that the star lacks. Facts on stored dates stay as they are."""
+    """Add the conformed dates that the star lacks. Facts on stored dates stay, unless conformed rows were removed."""
     with store.transaction() as transaction:
-        cases = flag_new_dates(transaction.read(CONFORMED), transaction.read(DIM_DATE), "changed")
-        report = revise(transaction, cases, followers=False)
+        flag = partial(flag_new_dates, dim_date=transaction.read(DIM_DATE), flag="changed")
+        report = revise(transaction, flag, followers=False)
     return _announce(report)
 
 
@@ -63,19 +65,21 @@ def catch_up(store: Store) -> GoldReport:
     This is the daily load. The facts it leaves don't depend on how the days were batched.
     """
     with store.transaction() as transaction:
-        cases = flag_new_dates(transaction.read(CONFORMED), transaction.read(DIM_DATE), "changed")
-        if (modelled := transaction.marks.pop(MODELLED_UP_TO, None)) is not None:
-            cases = cases.withColumn("changed", F.col("changed") | (F.col("id") > modelled))
-        report = revise(transaction, cases)
+        dates, modelled = transaction.read(DIM_DATE), transaction.marks.get(MODELLED_UP_TO)
+        changed = F.col("changed") if modelled is None else F.col("changed") | (F.col("id") > modelled)
+        report = revise(transaction, lambda rows: flag_new_dates(rows, dates, "changed").withColumn("changed", changed))
     return _announce(report)
 
 
 def refresh_affected(store: Store) -> GoldReport:
     """Compare the whole star with the conformed table, and rewrite the facts that depend on any difference."""
     with store.transaction() as transaction:
-        compared = star.flag_changed(series.counted(transaction.read(CONFORMED)), star.Star.of(transaction))
-        report = _publish(transaction, series.with_reach(compared))
-        transaction.marks.pop(MODELLED_UP_TO, None)
+        if CONFORMED_REPLACED in transaction.marks:
+            report = _synchronise(transaction)
+        else:
+            compared = star.flag_changed(series.counted(transaction.read(CONFORMED)), star.Star.of(transaction))
+            report = _publish(transaction, series.with_reach(compared))
+            _mark_all_modelled(transaction)
     return _announce(report)
 
 
@@ -107,17 +111,47 @@ def load_locations(store: Store) -> int:
         return _add_locations(transaction, series.counted(batch))
 
 
-def revise(transaction: Transaction, cases: DataFrame, followers: bool = True) -> GoldReport:
-    """Write the facts of the conformed rows flagged ``changed`` and, if asked, of the rows that follow from them."""
+@scratch_scope()
+def revise(
+    transaction: Transaction,
+    flag: Callable[[DataFrame], DataFrame],
+    notes: Sequence[StructField] = (),
+    followers: bool = True,
+) -> GoldReport:
+    """Write the facts of the conformed rows that ``flag`` marks as ``changed`` and, if asked, of those that follow.
+
+    If rows were removed from the conformed table, as by a full load or new aliases, all facts are brought in line.
+    """
     if not any(map(transaction.has, STAR_TABLES)):
         return _build(transaction)
-    since = series.start_of_changes(cases)
-    if since is None:
+    if CONFORMED_REPLACED in transaction.marks:
+        return _synchronise(transaction)
+    reports = history.around_changes(transaction, flag, notes)
+    if followers:
+        history.mark_caught_up(transaction)
+    if reports is None:
         return GoldReport()
-    affected = series.with_reach(series.needed_history(cases, since))
+    affected = series.with_reach(reports)
     return _publish(transaction, affected if followers else affected.where("reason = 'changed'"))
 
 
+def _synchronise(transaction: Transaction) -> GoldReport:
+    """Leave exactly one fact per conformed row. Dimension rows and surviving facts keep their ids."""
+    measured = series.with_measures(series.counted(transaction.read(CONFORMED)))
+    with staged(measured.select(*REPORT_KEY, *COUNTS, *COORDINATES, *MEASURES), "facts") as facts:
+        dates, locations = _add_dates(transaction, facts), _add_locations(transaction, facts)
+        upserted = star.upsert_facts(transaction.read(FACTS), _keyed(transaction, facts))
+        report = GoldReport(dates, locations, transaction.replace(FACTS, upserted.where("action != 'kept'")))
+    _mark_all_modelled(transaction)
+    return report
+
+
+def _mark_all_modelled(transaction: Transaction) -> None:
+    transaction.marks.pop(CONFORMED_REPLACED, None)
+    history.forget_tails(transaction)
+    history.mark_caught_up(transaction)
+
+
 def _build(transaction: Transaction) -> GoldReport:
     """Fill an empty star. With nothing to merge, the facts go straight from the window to their files."""
     cases = transaction.read(CONFORMED)
@@ -127,6 +161,7 @@ def _build(transaction: Transaction) -> GoldReport:
     facts = transaction.append(FACTS, keyed.select(*FACTS.key, *COUNTS, *MEASURES, "location"))
     noted = transaction.read(FACTS, [keyed.schema["location"]]).where("location is not null")
     locations = transaction.append(DIM_LOCATION, noted.select("location_id", "location.*").hint("rebalance"))
+    _mark_all_modelled(transaction)
     return GoldReport(dates, locations, facts)
 
 

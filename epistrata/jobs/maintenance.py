@@ -1,11 +1,12 @@
 """Jobs that repair stored tables. Each leaves the old tables or the new ones, never a mixture."""
 
 from epistrata.countries import CountryRules
-from epistrata.jobs.silver import processed_files
+from epistrata.jobs import history
+from epistrata.jobs.silver import mark_unmodelled, processed_files
 from epistrata.operators import repair, star
 from epistrata.sources.scratch import staged
 from epistrata.sources.store import Store
-from epistrata.tables import CONFORMED, DIM_DATE, DIM_LOCATION, FACTS, INGEST_LOG, PROCESSED_FILES, RAW
+from epistrata.tables import CONFORMED, DIM_DATE, DIM_LOCATION, FACTS, INGEST_LOG, PROCESSED_FILES, RAW, SERIES_TAILS
 
 
 def drop_earlier_loads(store: Store) -> int:
@@ -22,12 +23,13 @@ def drop_earlier_loads(store: Store) -> int:
 def reapply_country_rules(store: Store, rules: CountryRules) -> int:
     """Bring the conformed table in line with changed alias and exclusion lists; return the rows it then has.
 
-    Locations change their names, so rebuild the star afterwards.
+    Locations change their names, so the next star load brings all facts in line.
     """
     with store.transaction() as transaction:
         if not transaction.has(PROCESSED_FILES):
             # A file that loses its last row here must still count as processed.
             transaction.replace(PROCESSED_FILES, processed_files(transaction))
+        mark_unmodelled(transaction, rows_removed=True)
         return transaction.replace(CONFORMED, repair.with_current_names(transaction.read(CONFORMED), rules))
 
 
@@ -49,9 +51,10 @@ def derive_measures(store: Store) -> int:
         return transaction.replace(FACTS, repair.with_own_measures(star.Star.of(transaction)))
 
 
-def gather_small_files(store: Store, max_folders: int = 24) -> None:
-    """Rewrite the dimensions and the ingest log once daily runs have left them in too many tiny folders."""
+def tidy(store: Store, max_folders: int = 24) -> None:
+    """Keep daily runs cheap: move the horizon along, and rewrite small tables that lie in too many tiny folders."""
     with store.transaction() as transaction:
-        for table in (DIM_DATE, DIM_LOCATION, INGEST_LOG):
+        history.advance_horizon(transaction)
+        for table in (DIM_DATE, DIM_LOCATION, SERIES_TAILS, INGEST_LOG):
             if len(transaction.folders(table)) > max_folders:
                 transaction.replace(table, transaction.read(table).hint("rebalance"))

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 MERGE_NOTES = (StructField("action", TEXT), StructField("stored_id", BIGINT))
 # While this mark is set, conformed rows with a greater id have not reached the star.
 MODELLED_UP_TO = "modelled_up_to"
+# While this mark is set, the star may hold facts whose conformed rows are gone.
+CONFORMED_REPLACED = "conformed_replaced"
 # The ledger covers all raw rows up to this row_id, so the search for new files skips their row groups.
 _PROCESSED_UP_TO = "processed_up_to"
 
@@ -56,25 +58,35 @@ class SilverReport:
         return bool(self.failed_checks) and not self.loaded
 
 
-def load_all(store: Store, rules: CountryRules) -> SilverReport:
-    """Rebuild the conformed table from all raw rows. Blank countries are set aside; failed checks are reported."""
-    with store.transaction() as transaction:
+def load_all(store: Store, rules: CountryRules, by_file_date: bool = False) -> SilverReport:
+    """Rebuild the conformed table from all raw rows. Blank countries are set aside; failed checks are reported.
+
+    One pass reads the columns that are conformed. A narrow one finds the few files to read in full for their blanks.
+    """
+    with store.transaction() as transaction, staged(_screened(transaction.read(RAW), rules), "files") as files:
         raw = transaction.read(RAW)
-        _mark_unmodelled(transaction)
-        transaction.replace(CONFORMED, conform.winners(conform.sound(conform.label(raw, rules))))
-        report = _inspect(transaction.read(CONFORMED, [StructField("rivals", BIGINT)]), rules, raw.count())
-        set_aside = transaction.replace(QUARANTINE, conform.blank_country_rows(raw, rules))
-        transaction.replace(PROCESSED_FILES, _ledger_entries(backlog.raw_files(raw)))
+        mark_unmodelled(transaction, rows_removed=True)
+        transaction.replace(CONFORMED, conform.winners(conform.sound(conform.label(raw, rules)), by_file_date))
+        rows_read = files.agg(total("raw_rows")).first()[0]
+        report = _inspect(transaction.read(CONFORMED, [StructField("rivals", BIGINT)]), rules, rows_read)
+        with_blanks = keep_listed(raw, "_source_file", files.where("has_blank").select("source_file"))
+        set_aside = transaction.replace(QUARANTINE, conform.blank_country_rows(with_blanks, rules))
+        transaction.replace(PROCESSED_FILES, _ledger_entries(files.where("source_file is not null")))
     return _announce(replace(report, loaded=True, rows_set_aside=set_aside))
 
 
 def load_pending(
-    store: Store, rules: CountryRules, gate: Gate = Gate.BATCH, precedence: Precedence = Precedence.LOAD_ORDER
+    store: Store,
+    rules: CountryRules,
+    gate: Gate = Gate.BATCH,
+    precedence: Precedence = Precedence.LOAD_ORDER,
+    by_file_date: bool = False,
 ) -> SilverReport:
     """Conform the raw files that have not been processed, and merge them into the conformed table.
 
     Processed files are kept in a ledger, so a file that leaves no row, or whose rows are all replaced later, is
-    not taken up again. The ledger also shows which files were held back.
+    not taken up again. The ledger also shows which files were held back. Within the batch the last loaded row
+    wins, or ``by_file_date`` that of the latest file; ``precedence`` then decides against the stored rows.
     """
     with store.transaction() as transaction, staged(_pending_files(transaction, gate), "files") as files:
         file_count, rows_read, held_back = files.agg(F.count("*"), total("raw_rows"), F.count_if("held_back")).first()
@@ -85,12 +97,12 @@ def load_pending(
         raw = keep_listed(transaction.read(RAW), "_source_file", files.where("not held_back").select("source_file"))
         labelled = conform.label(raw, rules)
         kept = labelled.where(conform.reaches_gate()) if gate is Gate.BATCH else conform.sound(labelled)
-        with staged(conform.winners(kept), "batch") as batch:
+        with staged(conform.winners(kept, by_file_date), "batch") as batch:
             report = replace(_inspect(batch, rules, rows_read), files_held_back=held_back)
             if gate is Gate.BATCH and report.failed_checks:
                 return _announce(report)
             _record_as_processed(transaction, files)
-            _mark_unmodelled(transaction)
+            mark_unmodelled(transaction)
             incoming = batch.drop("row_id", "rivals").withColumn("action", F.lit("inserted"))
             transaction.merge(CONFORMED, incoming, partial(conform.merge_reports, precedence=precedence))
         set_aside = transaction.append(QUARANTINE, conform.blank_country_rows(raw, rules)) if gate is Gate.ROW else 0
@@ -110,6 +122,13 @@ def processed_files(transaction: Transaction) -> DataFrame:
     return _ledger_entries(transaction.read(CONFORMED).select("source_file").dropna().distinct())
 
 
+def mark_unmodelled(transaction: Transaction, rows_removed: bool = False) -> None:
+    """Before a change of the conformed table, tell the next star load what to look for."""
+    transaction.marks.setdefault(MODELLED_UP_TO, transaction.last_id(CONFORMED))
+    if rows_removed:
+        transaction.marks[CONFORMED_REPLACED] = 1
+
+
 def _ledger_entries(files: DataFrame) -> DataFrame:
     return files.select("source_file", F.lit(False).alias("held_back"))
 
@@ -136,17 +155,20 @@ def _record_as_processed(transaction: Transaction, files: DataFrame) -> None:
     transaction.marks[_PROCESSED_UP_TO] = transaction.last_id(RAW)
 
 
-def _mark_unmodelled(transaction: Transaction) -> None:
-    transaction.marks.setdefault(MODELLED_UP_TO, transaction.last_id(CONFORMED))
+def _screened(raw: DataFrame, rules: CountryRules) -> DataFrame:
+    named = conform.with_clean_country(raw, conform.unified("country_region"), rules)
+    return named.groupBy(F.col("_source_file").alias("source_file")).agg(
+        F.count("*").alias("raw_rows"), F.bool_or(F.col("country_region") == "").alias("has_blank")
+    )
 
 
 def _inspect(batch: DataFrame, rules: CountryRules, rows_read: int) -> SilverReport:
-    rows_kept, rows_conformed = batch.agg(total("rivals"), F.count("*")).first()
-    failed = quality.validation_report(batch, rules.aliases).where("not passed").collect()
+    checks = quality.validation_report(batch, rules.aliases, kept=F.col("rivals"), conformed=F.lit(1)).collect()
+    failed = [check for check in checks if not check.passed]
     for check in failed:
         log.warning("%d rows fail the check %s: %s %s", check.row_count, check.column_name, check.rule, check.names)
     failed_checks = {f"{check.column_name}: {check.rule}": check.row_count for check in failed}
-    return SilverReport(rows_read, rows_kept, rows_conformed, failed_checks)
+    return SilverReport(rows_read, checks[0].kept, checks[0].conformed, failed_checks)
 
 
 def _announce(report: SilverReport) -> SilverReport:

@@ -78,8 +78,9 @@ def connected_areas(points: DataFrame, distance_km: float = 25.0) -> DataFrame:
         F.sum("confirmed").alias("cluster_confirmed"),
     )
     # A crowded cube hands its totals to its points through several salts.
-    shares = placed.select("cube", "salt").distinct().join(labelled.select("cube", "component"), "cube")
-    return placed.join(shares.join(totals, "component"), ["cube", "salt"]).select(*LOCATION, *totals.columns[1:])
+    of_cube = labelled.select("cube", "component").join(totals, "component")
+    shares = placed.select("cube", "salt").distinct().join(of_cube, "cube")
+    return placed.join(shares, ["cube", "salt"]).select(*LOCATION, *totals.columns[1:])
 
 
 def _links(placed: DataFrame, cubes: DataFrame, grid: _Grid) -> DataFrame:

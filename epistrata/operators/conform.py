@@ -1,5 +1,6 @@
 """From raw text to conformed rows: one typed row per date and location."""
 
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from epistrata.countries import CountryRules
 from epistrata.functions.dates import file_date, update_date
 from epistrata.functions.numerals import case_count, coordinate
 from epistrata.functions.text import is_blank, strip
-from epistrata.operators.keys import broadcast_if_small, latest_whole
+from epistrata.operators.keys import broadcast_if_small, join_null_safe, latest_whole
 from epistrata.operators.shaping import stack
 from epistrata.tables import COORDINATES, COUNTS, REPORT_KEY
 
@@ -103,8 +104,8 @@ def reaches_gate() -> Column:
     return F.expr("nvl(fault, 'blank_country') = 'blank_country' and not excluded")
 
 
-def winners(labelled: DataFrame) -> DataFrame:
-    """Type the rows and keep the last loaded of each date and location.
+def winners(labelled: DataFrame, by_file_date: bool = False) -> DataFrame:
+    """Type the rows and keep the last loaded of each date and location; ``by_file_date``, the last of the latest file.
 
     Counties of one province displace each other like any repeats; ``raw_audit.province_totals`` sums them instead.
     The result also has the winner's ``row_id``, and ``rivals``: the number of rows that shared its key.
@@ -116,7 +117,8 @@ def winners(labelled: DataFrame) -> DataFrame:
         F.col("_source_file").alias("source_file"),
         "row_id",
     )
-    return latest_whole(typed, REPORT_KEY, "row_id", F.count("*").alias("rivals"))
+    order = F.struct(file_date(F.col("source_file")), "row_id") if by_file_date else "row_id"
+    return latest_whole(typed, REPORT_KEY, order, F.count("*").alias("rivals"))
 
 
 def blank_country_rows(raw: DataFrame, rules: CountryRules) -> DataFrame:
@@ -159,3 +161,37 @@ def merge_reports(stored: DataFrame, incoming: DataFrame, precedence: Precedence
         .withColumn("chosen", F.when(stays, F.col("old")).otherwise(F.col("new")))
         .select(F.when(stays, F.col("stored_id")).alias("id"), *REPORT_KEY, "chosen.*", "action", "stored_id")
     )
+
+
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The reports that were ``inserted``, ``updated`` or ``deleted``, by ``action``; the last with their old values."""
+    values = F.struct(*VALUES)
+    sides = stack([before.select(*REPORT_KEY, values.alias("old")), after.select(*REPORT_KEY, values.alias("new"))])
+    pairs = sides.groupBy(*REPORT_KEY).agg(*(F.first(side, True).alias(side) for side in ("old", "new")))
+    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+    changed = pairs.where("not old <=> new").withColumn("shown", F.coalesce("new", "old"))
+    return changed.select(*REPORT_KEY, "shown.*", action.alias("action"))
+
+
+def apply_differences(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows after the given ``differences``. Changed rows have a null ``id``, as in ``merge_reports``."""
+    untouched = join_null_safe(stored, changes.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+    return stack([untouched, changes.where("action != 'deleted'")])
+
+
+def record_outcomes(labelled: DataFrame, written: DataFrame, shown: Sequence[str]) -> DataFrame:
+    """What became of each labelled record (_source_file, line_no) of a batch that was ranked by file date.
+
+    ``written`` holds the conformed rows that the batch inserted or updated. Their records show their ``action``, their
+    key and the ``shown`` columns; the others are ``quarantined``, ``dropped`` or ``superseded``.
+    """
+    best = winners(sound(labelled), by_file_date=True).select(*REPORT_KEY, "row_id")
+    records = labelled.select("row_id", "_source_file", "line_no", "fault")
+    outcome = F.when(F.col("fault") == "blank_country", "quarantined").when(F.isnotnull("fault"), "dropped")
+    return records.join(join_null_safe(written, best, REPORT_KEY), "row_id", "left").select(
+        F.col("_source_file").alias("source_file"),
+        "line_no",
+        F.coalesce(outcome, "action", F.lit("superseded")).alias("outcome"),
+        *REPORT_KEY,
+        *shown,
+    )

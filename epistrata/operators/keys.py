@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 SALTS = 64
 MAX_LITERALS = 500
 MAX_BROADCAST_BYTES = 8 * 2**20
-FILTER_WORDS = 2**20
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: str | Column, *aggregates: Column) -> DataFrame:
@@ -56,16 +55,9 @@ def keep_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(listed.toDF(column)), column, "left_semi").select(*rows.columns)
 
 
-def keep_candidates(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is in ``wanted``, and those of some other keys; ``rows`` are never shuffled.
-
-    Each wanted key sets one bit, by its hash, in at most ``FILTER_WORDS`` bigints, and only these are broadcast. The
-    more keys are wanted, the more others slip through.
-    """
-    hashed = F.xxhash64(*key)
-    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), single_bit(F.pmod(hashed, F.lit(64)))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+def keep_matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``. Stage that first: while it is small, ``rows`` are not shuffled."""
+    return join_null_safe(rows, broadcast_if_small(wanted.select(*key)), key, "left_semi")
 
 
 def single_bit(place: Column) -> Column:

@@ -1,6 +1,6 @@
 """Checks of the stored layers: the load gate, the acceptance tests, constraints and reconciliation."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from epistrata.functions.text import is_blank
 from epistrata.operators.backlog import flag_new_dates
 from epistrata.operators.conform import with_alias
+from epistrata.operators.keys import broadcast_if_small
 from epistrata.operators.series import AVERAGE_ROWS
 from epistrata.operators.shaping import as_rows, stack, total
 from epistrata.operators.star import Star, with_full_date
@@ -20,31 +21,34 @@ MIN_RAW_ROWS = 1_000_000
 _GATED_COUNTS = ("confirmed", "deaths", "recovered")
 
 
-def validation_report(cases: DataFrame, aliases: DataFrame) -> DataFrame:
+def validation_report(cases: DataFrame, aliases: DataFrame, **tallies: Column) -> DataFrame:
     """The load gate: per column and rule, the conformed rows that break it, from one pass over the table.
 
     Null provinces are counted but always pass, since a whole country has none. The alias rule also lists the
-    offending ``names``, of which there are no more than aliases.
+    offending ``names``, of which there are no more than aliases. The sums of any ``tallies`` come along on each row.
     """
     row_rules = {(column, "null"): F.isnull(column) for column in (*REPORT_KEY, *_GATED_COUNTS, "source_file")}
     row_rules |= {(column, "negative"): F.col(column) < 0 for column in _GATED_COUNTS}
     by_country = cases.groupBy("country_region").agg(
-        F.count("*").alias("rows"), *(F.count_if(broken).alias("_".join(rule)) for rule, broken in row_rules.items())
+        F.count("*").alias("rows"),
+        *(F.count_if(broken).alias("_".join(rule)) for rule, broken in row_rules.items()),
+        *(F.sum(value).alias(name) for name, value in tallies.items()),
     )
     totals = with_alias(by_country, aliases).agg(
-        *(total("_".join(rule)).alias("_".join(rule)) for rule in row_rules),
+        *(total(name).alias(name) for name in (*map("_".join, row_rules), *tallies)),
         total("rows", is_blank(F.col("country_region"))).alias("country_region_blank"),
         total("rows", F.isnotnull("raw_name")).alias("country_region_alias"),
         F.sort_array(F.collect_set("raw_name")).alias("alias_names"),
     )
     rules = [*row_rules, ("country_region", "blank"), ("country_region", "alias")]
     counts = as_rows({"column_name": name, "rule": rule, "row_count": F.col(f"{name}_{rule}")} for name, rule in rules)
-    return totals.select(counts, "alias_names").selectExpr(
+    return totals.select(counts, "alias_names", *tallies).selectExpr(
         "column_name",
         "rule",
         "row_count",
         "row_count = 0 or column_name = 'province_state' as passed",
         "if(rule = 'alias', alias_names, array()) as names",
+        *tallies,
     )
 
 
@@ -126,6 +130,25 @@ def constraint_report(tables: Mapping[str, tuple[Table, DataFrame]]) -> DataFram
     return figures.groupBy("table_name").agg(*(F.sum(column).alias(column) for column in columns))
 
 
+def with_violations(
+    rows: DataFrame, table: Table, parents: Sequence[DataFrame] = (), smallest_id_wins: bool = False
+) -> DataFrame:
+    """Add the first ``violation`` of each row, or null.
+
+    That is ``not_null`` (a required column or the source file), ``foreign_key`` (an id that one of the one-column
+    ``parents`` lacks) or ``unique`` (another row without these faults has the same key and a winning id).
+    """
+    judged = rows.withColumn("violation", F.when(_any_null(table.required(with_lineage=True)), "not_null"))
+    for ids in parents:
+        judged = _unless_among(judged, broadcast_if_small(ids), "foreign_key")
+    if not table.key:
+        return judged
+    # Rows meet the winners by id, not by key, so a key that holds most of the table is no burden.
+    winner = (F.min if smallest_id_wins else F.max)(table.id).alias(table.id)
+    winners = judged.where("violation is null").groupBy(*table.key).agg(winner)
+    return _unless_among(judged, winners.select(table.id), "unique")
+
+
 def reconcile(cases: DataFrame, star: Star) -> DataFrame:
     """Where the facts of the stored dates are missing, surplus, repeated or different from the conformed table.
 
@@ -151,6 +174,11 @@ def reconcile(cases: DataFrame, star: Star) -> DataFrame:
     return compared.where("problem is not null")
 
 
+def _unless_among(judged: DataFrame, ids: DataFrame, violation: str) -> DataFrame:
+    matched = judged.join(ids.withColumn("found", F.lit(True)), ids.columns, "left")
+    return matched.withColumn("violation", F.coalesce("violation", F.when(F.isnull("found"), violation))).drop("found")
+
+
 def _as_tests(*figures: DataFrame) -> DataFrame:
     """One test per column of the given one-row frames; it passes if the figure is 0."""
     tests = stack(frame.unpivot([], frame.columns, "test_name", "observed") for frame in figures)
@@ -158,7 +186,7 @@ def _as_tests(*figures: DataFrame) -> DataFrame:
 
 
 def _constraint_figures(table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    required = [column.name for column in table.schema if not column.nullable]
+    required = table.required()
     repeated = F.col("count") > 1
     keys = rows.groupBy(*table.key).agg(F.count("*").alias("count"), F.count_if(_any_null(required)).alias("nulls"))
     by_key = keys.agg(

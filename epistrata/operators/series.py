@@ -6,6 +6,7 @@ table is.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from epistrata.operators.backlog import flag_new_dates
-from epistrata.operators.keys import keep_candidates, latest, single_bit
+from epistrata.operators.keys import keep_matching, latest, single_bit
+from epistrata.sources.scratch import materialize
 from epistrata.tables import AVERAGE, COUNTS, LOCATION, REPORT_KEY
 
 AVERAGE_ROWS = 7
@@ -72,28 +74,36 @@ def with_reach(reports: DataFrame) -> DataFrame:
     return with_measures(reports).withColumn("reason", reason).where("reason is not null").drop("changed")
 
 
-def start_of_changes(cases: DataFrame) -> date | None:
-    """Where the rows flagged ``changed`` begin, stragglers aside; None if there are no such rows.
+@dataclass(frozen=True)
+class Changes:
+    """The ``days`` that have rows flagged ``changed``, and the day ``since`` which they begin, stragglers aside."""
 
-    That is the first date on which they are common, or else the last date that has any.
-    """
-    shares = cases.groupBy("report_date").agg(F.avg(F.col("changed").cast("int")).alias("share")).where("share > 0")
-    first_common = F.min(F.when(F.col("share") >= COMMON_SHARE, F.col("report_date")))
-    return shares.select(F.coalesce(first_common, F.max("report_date"))).first()[0]
+    days: list[date]
+    since: date
+
+    @classmethod
+    def of(cls, cases: DataFrame) -> "Changes":
+        """They begin on the first day on which they are common, or else on the last that has any."""
+        by_day = cases.groupBy("report_date").agg(F.avg(F.col("changed").cast("int")).alias("share"))
+        # At most one row per calendar day.
+        shares = dict(by_day.where("share > 0").collect())
+        common = [day for day, share in shares.items() if share >= COMMON_SHARE]
+        return cls(sorted(shares), min(common, default=max(shares, default=date.max)))
 
 
-def needed_history(cases: DataFrame, since: date) -> DataFrame:
+def needed_history(cases: DataFrame, changes: Changes) -> DataFrame:
     """Enough counted rows to give exact facts for the rows flagged ``changed`` and for those that follow them.
 
-    That is the weeks before ``since`` and all later rows, and older rows only for locations that changed earlier or
-    reported too seldom in those weeks. So a daily load shuffles weeks of the table rather than years. Any ``since``
-    gives the same facts; ``start_of_changes`` makes the work small.
+    That is the weeks before ``changes.since`` and all later rows, and older rows only for locations that changed
+    earlier or reported too seldom in those weeks. Any ``since`` gives the same facts. Each scan is bounded by literal
+    dates, so that Parquet can skip the rest.
     """
-    recent = _from_days_before(since, RECENT_DAYS)
+    since, recent = changes.since, _from_days_before(changes.since, RECENT_DAYS)
+    stragglers = F.col("report_date").isin([day for day in changes.days if (since - day).days > RECENT_DAYS])
     days_before = F.datediff(F.lit(since), "report_date")
     recent_days = F.bit_or(F.when(recent & (days_before > 0), single_bit(days_before - 1)))
     locations = (
-        cases.where(recent | F.col("changed"))
+        cases.where(recent | stragglers)
         .groupBy(*LOCATION)
         .agg(
             F.min(F.when(F.col("changed"), F.col("report_date"))).alias("first_change"),
@@ -102,22 +112,23 @@ def needed_history(cases: DataFrame, since: date) -> DataFrame:
         .where("first_change is not null")
     )
     look_further = locations.where((F.col("first_change") < since) | (F.col("reports_before") < AVERAGE_ROWS))
-    return counted(cases.where(recent).unionByName(keep_candidates(cases.where(~recent), look_further, LOCATION)))
+    older = keep_matching(cases.where(~recent), materialize(look_further.select(*LOCATION), "locations"), LOCATION)
+    return counted(cases.where(recent).unionByName(older))
+
+
+def tails(reports: DataFrame) -> DataFrame:
+    """Each location's last reports: as many as the facts of later ones depend on."""
+    return _with_rows_back(reports).drop("rows_back")
 
 
 def lookback_rows(cases: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The earlier rows that each location's first new date needs, and whether a seven-day lookback finds them."""
-    since = _first_new_date(cases, dim_date)
-    history = needed_history(flag_new_dates(cases, dim_date, "changed"), since)
+    flagged = flag_new_dates(cases, dim_date, "changed")
+    changes = Changes.of(flagged)
     first_new = F.min(F.when(F.col("changed"), F.col("report_date"))).over(Window.partitionBy(*LOCATION))
-    newest_first = Window.partitionBy(*LOCATION).orderBy(F.desc("report_date"))
-    return (
-        history.withColumn("first_new", first_new)
-        .where("report_date < first_new")
-        .select(*LOCATION, "report_date", "confirmed", "deaths", F.row_number().over(newest_first).alias("rows_back"))
-        .where(F.col("rows_back") <= AVERAGE_ROWS)
-        .withColumn("within_lookback", _from_days_before(since, LOOKBACK_DAYS))
-    )
+    earlier = needed_history(flagged, changes).withColumn("first_new", first_new).where("report_date < first_new")
+    within = _from_days_before(min(changes.days, default=date.max), LOOKBACK_DAYS).alias("within_lookback")
+    return _with_rows_back(earlier).select(*LOCATION, "report_date", "confirmed", "deaths", "rows_back", within)
 
 
 def batch_window_facts(cases: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -138,6 +149,11 @@ def batch_window_facts(cases: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+def _with_rows_back(reports: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy(*LOCATION).orderBy(F.desc("report_date"))
+    return reports.withColumn("rows_back", F.row_number().over(newest_first)).where(F.col("rows_back") <= AVERAGE_ROWS)
+
+
 def _first_new_date(cases: DataFrame, dim_date: DataFrame) -> date:
     """As a literal, this lets scans skip older files. Without a new date it lies beyond all rows."""
     return flag_new_dates(cases, dim_date).where("is_new").select(F.min("report_date")).first()[0] or date.max

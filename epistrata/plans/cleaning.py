@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from epistrata.jobs import maintenance, silver
+from epistrata.jobs import maintenance, revisions, silver
 from epistrata.operators import backlog, raw_audit, series
 from epistrata.operators.conform import VALUES, Precedence
 from epistrata.sources.data_folder import DataFolder
-from epistrata.tables import BOOLEAN, CONFORMED, QUARANTINE, RAW, REPORT_KEY
+from epistrata.tables import BOOLEAN, CONFORMED, QUARANTINE, RAW, RELOAD_CHANGES, REPORT_KEY
 
 
 def silver_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,15 @@ def reapply_country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(CONFORMED, [StructField("renamed", BOOLEAN)])
 
 
+def reload_revised_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the loaded files by their present version; return the conformed rows inserted, updated and deleted."""
+    data = DataFolder(spark, data_dir)
+    store = data.scratch_store(RAW)
+    silver.load_all(store, data.rules(), by_file_date=True)
+    revisions.reload_files(store, data.scratch_landing, data.rules())
+    return store.read(RELOAD_CHANGES)
+
+
 def quarantine_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw row that does not reach the conformed table; return why, and which row displaced it."""
     data = DataFolder(spark, data_dir)
@@ -110,3 +119,9 @@ def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports whose confirmed count was restated after their first load."""
     data = DataFolder(spark, data_dir)
     return raw_audit.revisions(data.read(RAW), data.rules())
+
+
+def totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's worldwide totals as they stood after every day of loading, to audit what late reports changed."""
+    data = DataFolder(spark, data_dir)
+    return raw_audit.totals_as_known(data.read(RAW), data.rules())

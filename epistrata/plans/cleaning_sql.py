@@ -6,6 +6,8 @@ from epistrata.plans.common_sql import (
     COUNTED,
     FOUR_COUNTS,
     KEY,
+    LANDED,
+    cleaned,
     conformed,
     count,
     file_date,
@@ -112,10 +114,10 @@ WITH figures AS (
     FROM raw_reports
 )
 SELECT row_id, 'active' AS figure, active AS published, confirmed - deaths - recovered AS expected
-FROM figures WHERE abs(published - expected) > 0.5
+FROM figures WHERE round(abs(published - expected), 12) > 0.5
 UNION ALL
 SELECT row_id, 'case_fatality_ratio', case_fatality_ratio, 100 * deaths / nullif(confirmed, 0) AS expected
-FROM figures WHERE confirmed > 0 AND abs(case_fatality_ratio - expected) > 0.01
+FROM figures WHERE confirmed > 0 AND round(abs(case_fatality_ratio - expected), 12) > 0.01
 """
 
 STAGE_COUNTS = f"""
@@ -161,3 +163,38 @@ FROM cleaned WHERE fault IS NULL
 GROUP BY {KEY}, admin2
 HAVING first_confirmed != final_confirmed
 """
+
+RELOAD_CHANGES = f"""
+WITH {LANDED}, {CLEANED},
+reloaded AS (
+    SELECT * FROM raw_reports ANTI JOIN scheduled USING (_source_file)
+    UNION ALL BY NAME SELECT * FROM scheduled SEMI JOIN raw_reports USING (_source_file)
+),
+recleaned AS ({cleaned("reloaded")}),
+earlier AS ({conformed("cleaned WHERE fault IS NULL", "filed DESC NULLS LAST, row_id DESC")}),
+later AS ({conformed("recleaned WHERE fault IS NULL", "filed DESC NULLS LAST, row_id DESC, line_no DESC")})
+SELECT *, if(
+    EXISTS (SELECT 1 FROM earlier e WHERE e.report_date = l.report_date AND {same_place("e", "l")}),
+    'updated', 'inserted'
+) AS action
+FROM (FROM later EXCEPT FROM earlier) l
+UNION ALL
+SELECT e.*, 'deleted' FROM earlier e ANTI JOIN later l ON e.report_date = l.report_date AND {same_place("e", "l")}
+"""
+
+TOTALS_AS_KNOWN = f"""
+WITH {CLEANED},
+loads AS (SELECT *, {utc("_ingested_at")}::DATE AS loaded FROM cleaned WHERE fault IS NULL),
+known AS (
+    SELECT * FROM (SELECT DISTINCT report_date, loaded AS load_date FROM loads) JOIN loads USING (report_date)
+    WHERE loaded <= load_date QUALIFY row_id = max(row_id) OVER (PARTITION BY load_date, {KEY})
+),
+totals AS (
+    SELECT report_date, load_date, sum({count("confirmed")})::BIGINT AS cumulative_cases,
+        sum({count("deaths")})::BIGINT AS cumulative_deaths, sum({count("recovered")})::BIGINT AS cumulative_recoveries,
+        count(*) AS location_count
+    FROM known GROUP BY ALL
+)
+SELECT *, cumulative_cases - lag(cumulative_cases) OVER (PARTITION BY report_date ORDER BY load_date) AS cases_change
+FROM totals
+"""

@@ -1,14 +1,18 @@
 """Building and maintaining the star, alone or at the end of the daily chain."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from epistrata.jobs import daily, gold, maintenance
-from epistrata.operators import backlog, series
+from epistrata.functions.dates import file_date
+from epistrata.jobs import daily, gold, maintenance, silver
+from epistrata.operators import backlog, conform, ingest, series
 from epistrata.operators.conform import Precedence
+from epistrata.operators.keys import join_null_safe, keep_listed
 from epistrata.operators.star import FACT_COLUMNS, Star, first_locations
-from epistrata.schedule import FULL_SCHEDULE
+from epistrata.schedule import FULL_SCHEDULE, Schedule
 from epistrata.sources.data_folder import DataFolder
 from epistrata.sources.store import Store
 from epistrata.tables import (
@@ -19,8 +23,12 @@ from epistrata.tables import (
     DIM_DATE,
     DIM_LOCATION,
     FACTS,
+    INGEST_LOG,
     LAYER_TABLES,
     MEASURES,
+    PROCESSED_FILES,
+    RAW,
+    REPORT_KEY,
     STAR_TABLES,
     Table,
 )
@@ -42,6 +50,37 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _revised_facts(store).where(_is_new(data, DIM_DATE)).select(*FACT_COLUMNS)
 
 
+def daily_run_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one more day on a store that has caught up with the conformed table; return all facts and what changed."""
+    data = DataFolder(spark, data_dir)
+    store = _caught_up_store(data)
+    files = data.read(CONFORMED).select("source_file").distinct()
+    latest = files.agg(F.max(file_date(F.col("source_file")))).first()[0]
+    today = latest + timedelta(days=1) if latest else FULL_SCHEDULE.first
+    values = F.struct(*COUNTS, *MEASURES)
+    before = store.read(FACTS).select("cases_id", values.alias("before"))
+    daily.run(store, data.scratch_landing, data.rules(), Schedule(today, today), Precedence.LOAD_ORDER)
+    action = F.when(F.isnull("before"), "added").when(values == F.col("before"), "kept").otherwise("revised")
+    compared = Star.of(store.snapshot()).joined().join(before, "cases_id", "left")
+    return compared.select(*FACT_COLUMNS, action.alias("action"))
+
+
+def release_held_back_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily chain, then release the files that it held back; return what became of each of their records."""
+    data = DataFolder(spark, data_dir)
+    store, rules = data.scratch_store(), data.rules()
+    daily.run(store, data.scratch_landing, rules, FULL_SCHEDULE)
+    before = store.snapshot()
+    daily.release_held_back(store, rules)
+
+    held_back = before.read(PROCESSED_FILES).where("held_back").select("source_file")
+    raw = ingest.with_line_numbers(keep_listed(before.read(RAW), "_source_file", held_back), before.read(INGEST_LOG))
+    merged = store.snapshot().read(CONFORMED, silver.MERGE_NOTES, after=before.version)
+    facts = _revised_facts(store).withColumnRenamed("full_date", "report_date").select(*REPORT_KEY, *MEASURES)
+    written = join_null_safe(merged.where("action in ('inserted', 'updated')"), facts, REPORT_KEY)
+    return conform.record_outcomes(conform.label(raw, rules), written, [*COUNTS, *COORDINATES, *MEASURES])
+
+
 def gold_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star from the whole conformed table; return its facts with their dimensions' values."""
     store = DataFolder(spark, data_dir).scratch_store(CONFORMED)
@@ -57,6 +96,27 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _revised_facts(store).select(*FACT_COLUMNS, _is_new(data, DIM_LOCATION).alias("new_location"), *FACTS.key)
 
 
+def gold_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the unprocessed raw files, then bring the stored star up to date; return the facts written, and why."""
+    data = DataFolder(spark, data_dir)
+    store = data.scratch_store(*LAYER_TABLES)
+    silver.load_pending(store, data.rules(), precedence=Precedence.FILE_DATE)
+    gold.catch_up(store)
+    cause = F.when(_is_new(data, DIM_DATE), "new_date").when(F.col("reason") == "changed", "merged")
+    return _revised_facts(store).select(*FACT_COLUMNS, cause.otherwise("follows").alias("reason"), *FACTS.key)
+
+
+def propagate_country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the current aliases and exclusions through to the star, so nothing counts twice; return its facts."""
+    data = DataFolder(spark, data_dir)
+    store = data.scratch_store(CONFORMED, *STAR_TABLES)
+    maintenance.reapply_country_rules(store, data.rules())
+    gold.catch_up(store)
+    snapshot = store.snapshot()
+    star = Star(snapshot.read(DIM_DATE), snapshot.read(DIM_LOCATION), snapshot.read(FACTS, [gold.ACTION_NOTE]))
+    return star.joined().select(*FACT_COLUMNS, F.expr("action = 'inserted' as new_fact"), "cases_id", *FACTS.key)
+
+
 def gold_refresh_affected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry late and corrected conformed rows into the stored star; return the facts rewritten, and why."""
     store = DataFolder(spark, data_dir).scratch_store(CONFORMED, *STAR_TABLES)
@@ -122,6 +182,17 @@ def history_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.lookback_rows(data.read(CONFORMED), data.read(DIM_DATE))
 
 
+def _caught_up_store(data: DataFolder) -> Store:
+    """A store as daily runs would have left it: the conformed table, the raw files behind it, and its star."""
+    store = data.scratch_store(CONFORMED)
+    with store.transaction() as transaction:
+        conformed_files = data.read(CONFORMED).select("source_file").distinct()
+        transaction.append(RAW, keep_listed(data.read(RAW), "_source_file", conformed_files))
+    gold.load_all(store)
+    maintenance.tidy(store)
+    return store
+
+
 def _revised_facts(store: Store) -> DataFrame:
     snapshot = store.snapshot()
     revised = snapshot.read(FACTS, [gold.REASON_NOTE]).where("reason is not null")

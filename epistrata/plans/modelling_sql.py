@@ -1,5 +1,6 @@
 """The results of ``modelling``, stated in DuckDB SQL. An id that a load gives out is left out, or null."""
 
+from epistrata.plans.cleaning_sql import MERGED_TABLE, RENAMED_TABLE
 from epistrata.plans.common_sql import (
     CONFORMED_ROW,
     COUNTED,
@@ -12,6 +13,7 @@ from epistrata.plans.common_sql import (
     average_of_seven,
     cleaned,
     conformed,
+    file_date,
     increases,
     mean_coordinate,
     measures,
@@ -22,8 +24,7 @@ _IS_NEW = "report_date NOT IN (SELECT full_date FROM loaded_dates)"
 _LOOKBACK_START = f"(SELECT min(report_date) - 7 FROM counted WHERE {_IS_NEW})"
 _MEANS = f"{mean_coordinate('lat')} AS mean_lat, {mean_coordinate('long_')} AS mean_long"
 
-_KEYED = f"""
-{COUNTED},
+_WITH_IDS = f"""
 keyed AS (
     SELECT f.*,
         (SELECT min(date_id) FROM loaded_dates WHERE full_date = report_date) AS date_id,
@@ -31,6 +32,8 @@ keyed AS (
     FROM facts f
 )"""
 
+_KEYED = f"{COUNTED}, {_WITH_IDS}"
+
 _PASSED = """
 passed AS (
     SELECT * FROM cleaned ANTI JOIN (SELECT _source_file FROM cleaned WHERE stripped = '') USING (_source_file)
@@ -61,6 +64,65 @@ reports AS (
 SELECT {FACT_ROW} FROM ({measures("reports")}) WHERE {_IS_NEW}
 """
 
+FACTS_AFTER_NEXT_DAY = f"""
+WITH {LANDED}, {COUNTED},
+due AS (
+    SELECT * FROM landed WHERE {file_date("_source_file")}
+        = (SELECT coalesce(max({file_date("source_file")}) + 1, DATE '2020-01-22') FROM case_reports)
+),
+cleaned AS ({cleaned("due")}),
+{_PASSED},
+reports AS (
+    SELECT {CONFORMED_ROW} FROM (FROM case_reports UNION ALL BY NAME ({conformed("passed", "line_no DESC")}))
+    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY id DESC NULLS FIRST) = 1
+),
+later AS (SELECT {FACT_ROW} FROM ({measures("reports")})),
+earlier AS (SELECT {FACT_ROW} FROM facts)
+SELECT l.*,
+    CASE WHEN e.full_date IS NULL THEN 'added' WHEN l IS DISTINCT FROM e THEN 'revised' ELSE 'kept' END AS action
+FROM later l LEFT JOIN earlier e ON l.full_date = e.full_date AND {same_place("l", "e")}
+"""
+
+_RELEASED_VALUES = f"{KEY}, {FOUR_COUNTS}, lat, long_, new_confirmed, new_deaths, moving_avg_7d"
+
+RELEASED_RECORDS = f"""
+WITH {LANDED},
+cleaned AS ({cleaned("scheduled")}),
+flagged AS (SELECT *, count_if(stripped = '') OVER (PARTITION BY _source_file) > 0 AS held FROM cleaned),
+outcomes AS (
+    SELECT *,
+        CASE
+            WHEN stripped = '' THEN 'quarantined'
+            WHEN fault IS NOT NULL THEN 'dropped'
+            WHEN row_number() OVER (rivals ORDER BY filed DESC, line_no DESC) > 1 THEN 'superseded'
+            WHEN bool_and(held) OVER rivals THEN 'inserted'
+            ELSE 'updated'
+        END AS outcome
+    FROM flagged WINDOW rivals AS (PARTITION BY fault, {KEY}) QUALIFY held
+),
+reports AS ({conformed("cleaned WHERE fault IS NULL", "filed DESC, line_no DESC")})
+SELECT _source_file AS source_file, line_no, outcome, f.*
+FROM outcomes o LEFT JOIN (SELECT {_RELEASED_VALUES} FROM ({measures("reports")})) f
+    ON if(outcome IN ('inserted', 'updated'), o.report_date, NULL) = f.report_date AND {same_place("o", "f")}
+"""
+
+CAUGHT_UP_FACTS = f"""
+WITH facts AS ({measures(f"({MERGED_TABLE})")}), {_WITH_IDS},
+caused AS (
+    SELECT *,
+        CASE WHEN date_id IS NULL THEN 'new_date' WHEN action IN ('inserted', 'updated') THEN 'merged' END AS cause
+    FROM keyed
+)
+SELECT {FACT_ROW}, coalesce(cause, 'follows') AS reason, date_id, location_id FROM caused
+QUALIFY count(cause) OVER ({SERIES} ROWS 7 PRECEDING) > 0
+"""
+
+FACTS_UNDER_CURRENT_NAMES = f"""
+WITH facts AS ({measures(f"({RENAMED_TABLE})")}), {_WITH_IDS}
+SELECT {FACT_ROW}, cases_id IS NULL AS new_fact, cases_id, date_id, location_id
+FROM keyed LEFT JOIN (SELECT cases_id, date_id, location_id FROM loaded_facts) USING (date_id, location_id)
+"""
+
 WHOLE_STAR = f"""
 WITH {COUNTED}, places AS (SELECT {PLACE}, {_MEANS} FROM counted GROUP BY {PLACE})
 SELECT {FACT_ROW}, mean_lat AS lat, mean_long AS long_

@@ -1,6 +1,6 @@
 """The results of ``reporting``, stated in DuckDB SQL."""
 
-from epistrata.plans.common_sql import COUNTED, average_of_seven, utc
+from epistrata.plans.common_sql import COUNTED, KEY, PLACE, average_of_seven, utc
 from epistrata.tables import COUNTS, REPORT_COLUMNS
 
 _COUNTS = dict.fromkeys(COUNTS, "int")
@@ -91,3 +91,45 @@ points (chart, series, full_date, value) AS (
 )
 SELECT * REPLACE (value::DECIMAL(22, 2) AS value) FROM points
 """
+
+
+def _judged(export: str, id_column: str, key: str, best: str, fault: str = "NULL") -> str:
+    return f"""
+    SELECT '{export}' AS table_name, {id_column} AS refused_id,
+        coalesce(fault, if({id_column} = {best}({id_column}) OVER (PARTITION BY fault, {key}), NULL, 'unique'))
+        AS violation
+    FROM (SELECT *, ({fault})::VARCHAR AS fault FROM {export})"""
+
+
+_ORPHANED = """
+    if(date_id IN (SELECT refused_id FROM dates WHERE violation IS NULL)
+        AND location_id IN (SELECT refused_id FROM locations WHERE violation IS NULL), NULL, 'foreign_key')"""
+
+REFUSED_ROWS = f"""
+WITH dates AS ({_judged("loaded_dates", "date_id", "full_date", "min")}),
+locations AS ({_judged("loaded_locations", "location_id", PLACE, "min")}),
+judged AS (
+    FROM dates UNION ALL FROM locations
+    UNION ALL {_judged("raw_reports", "row_id", "row_id", "max", "if(_source_file IS NULL, 'not_null', NULL)")}
+    UNION ALL {_judged("case_reports", "id", KEY, "max", "if(source_file IS NULL, 'not_null', NULL)")}
+    UNION ALL {_judged("loaded_facts", "cases_id", "date_id, location_id", "max", _ORPHANED)}
+)
+FROM judged WHERE violation IS NOT NULL
+"""
+
+PUBLISHED_NAMES = f"""
+WITH {COUNTED},
+names (layer, object_name, row_count, case_total) AS (
+    SELECT 'bronze', 'raw_daily_reports', count(*), NULL FROM raw_reports
+    UNION ALL SELECT 'silver', 'conformed_cases', count(*), coalesce(sum(confirmed), 0) FROM case_reports
+    UNION ALL SELECT 'gold', 'dim_date', count(DISTINCT report_date), NULL FROM facts
+    UNION ALL SELECT 'gold', 'dim_location', count(DISTINCT ({PLACE})), NULL FROM facts
+    UNION ALL SELECT 'gold', 'fact_cases', count(*), coalesce(sum(confirmed), 0) FROM facts
+    UNION ALL SELECT 'gold', 'v_moving_avg_7d', count(*), coalesce(sum(new_confirmed), 0) FROM facts
+    UNION ALL SELECT 'gold', 'v_global_daily_cases', count(DISTINCT report_date), coalesce(sum(new_confirmed), 0)
+        FROM facts
+    UNION ALL SELECT 'gold', 'v_global_cumulative_metrics', count(DISTINCT report_date), coalesce(sum(confirmed), 0)
+        FROM facts
+)
+SELECT * REPLACE (case_total::BIGINT AS case_total) FROM names
+"""

@@ -1,6 +1,6 @@
 import pytest
 
-from epistrata.jobs import daily, gold, silver
+from epistrata.jobs import bronze, daily, gold, silver
 from epistrata.schedule import Schedule
 from epistrata.streaming import layers
 from epistrata.tables import RAW
@@ -39,6 +39,12 @@ def test_days_run_singly_and_out_of_order_give_the_facts_of_one_run(store, files
     assert star_facts(store) == FINAL_FACTS
 
 
+def test_the_later_file_wins_even_if_it_was_ingested_first_and_the_run_then_stopped(store, files, rules):
+    bronze.ingest_days(store, files, Schedule(day(3), day(3)))
+    daily.run(store, files, rules, ALL_DAYS)
+    assert star_facts(store) == FINAL_FACTS
+
+
 def test_a_run_stopped_after_any_stage_carries_on_and_then_changes_nothing(spark, store, files, rules, monkeypatch):
     def stop(*arguments):
         raise OSError("stopped")
@@ -53,7 +59,8 @@ def test_a_run_stopped_after_any_stage_carries_on_and_then_changes_nothing(spark
     assert rows_of(spark.table("v_global_daily_cases"))[-3:] == [(day(1), 20), (day(3), 0), (day(4), 6)]
 
     daily.run(store, files, rules, ALL_DAYS)
-    assert store.snapshot().version == 3
+    # One commit for each of the three stages, and one for setting the horizon.
+    assert store.snapshot().version == 4
 
 
 def test_arriving_files_can_set_off_the_whole_chain(store, files, rules):

@@ -7,7 +7,7 @@ from epistrata.jobs import gold, maintenance
 from epistrata.jobs.gold import GoldReport
 from epistrata.operators import star
 from epistrata.plans import modelling, modelling_sql
-from epistrata.sources.data_folder import DataFolder
+from epistrata.sources.data_folder import EXPORT_NAMES, DataFolder
 from epistrata.tables import CONFORMED, DIM_DATE, DIM_LOCATION, FACTS, LAYER_TABLES, LOCATION, STAR_TABLES
 from tests.support import assert_matches_sql, case_row, facts_by_hand, fill, frame, rows_of, run_sql, star_facts
 
@@ -44,6 +44,25 @@ def test_incremental_load(spark, data_dir):
     assert_one_id_each(result.where("new_location"), "location_id", *LOCATION, above=last_location)
 
 
+def with_stored_ids_only(result, data_dir):
+    """Check that each new date and location has one id of its own above the stored ones, and blank those ids."""
+    for table in (DIM_DATE, DIM_LOCATION):
+        assert_one_id_each(result, table.id, *table.key)
+        result = null_where(result, f"{table.id} > {greatest(table.id, EXPORT_NAMES[table], data_dir)}", table.id)
+    return result
+
+
+def test_catch_up_after_a_merge(spark, data_dir):
+    result = with_stored_ids_only(modelling.gold_catch_up(spark, data_dir), data_dir)
+    assert_matches_sql(result, modelling_sql.CAUGHT_UP_FACTS, data_dir)
+
+
+def test_aliases_reach_the_star(spark, data_dir):
+    result = with_stored_ids_only(modelling.propagate_country_aliases(spark, data_dir), data_dir)
+    assert_matches_sql(null_where(result, "new_fact", "cases_id"), modelling_sql.FACTS_UNDER_CURRENT_NAMES, data_dir)
+    assert_one_id_each(result, "cases_id", "full_date", *LOCATION)
+
+
 def test_fact_upsert(spark, data_dir):
     result = modelling.fact_upsert(spark, data_dir)
     assert_matches_sql(null_where(result, "action = 'inserted'", "cases_id"), modelling_sql.UPSERTED_FACTS, data_dir)
@@ -98,10 +117,10 @@ def test_dimensions_are_not_published_without_their_facts(store, monkeypatch):
     gold.load_all(store)
     fill(store, CONFORMED, [case_row(2, 1, 5, "Borvia")])
 
-    def stop(stored, incoming):
+    def stop(*arguments):
         raise OSError("stopped")
 
-    monkeypatch.setattr(star, "upsert_facts", stop)
+    monkeypatch.setattr(star, "with_dimension_ids", stop)
     with pytest.raises(OSError, match="stopped"):
         gold.load_new_dates(store)
     assert [store.read(table).count() for table in (DIM_DATE, DIM_LOCATION, FACTS)] == [1, 1, 1]

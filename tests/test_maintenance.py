@@ -59,8 +59,8 @@ def test_small_files_are_gathered_and_their_old_folders_listed_as_unused(store):
     for offset in range(3):
         fill(store, DIM_DATE, [{"full_date": day(offset)}])
     rows, folders = rows_of(store.read(DIM_DATE)), store.snapshot().folders(DIM_DATE)
-    maintenance.gather_small_files(store, max_folders=3)
+    maintenance.tidy(store, max_folders=3)
     assert store.unused_folders() == []
-    maintenance.gather_small_files(store, max_folders=2)
+    maintenance.tidy(store, max_folders=2)
     assert rows_of(store.read(DIM_DATE)) == rows and len(store.read(DIM_DATE).inputFiles()) == 1
     assert store.unused_folders() == sorted(map(store.root.child, folders))

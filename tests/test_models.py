@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from epistrata.plans import analysis, analysis_sql, auditing, auditing_sql
 from epistrata.plans.common_sql import COUNTED, PLACE, SERIES, same_place
 from epistrata.sources.data_folder import DataFolder
 from epistrata.tables import CONFORMED, LOCATION
-from tests.support import assert_matches_sql, case_row, day, frame, rows_of, run_sql
+from tests.support import arrow_table, assert_matches_sql, case_row, day, frame, rows_of, run_sql
 
 
 def isotonic_by_formula(values):
@@ -84,6 +85,16 @@ def test_a_steady_series_is_forecast_to_stay_steady_however_little_there_is_to_l
     assert (country, target_date, predicted) == ("Aland", day(days + 6), pytest.approx(10))
 
 
+def test_next_weeks_forecast_carries_on_growth_and_decline(spark, tmp_path):
+    rates = {"Falling": 0.96, "Level": 1.0, "Rising": 1.03, "Soaring": 1.06}
+    totals = {name: np.cumsum(5000 * rate ** np.arange(60)) for name, rate in rates.items()}
+    rows = [case_row(n, n, int(total), name) for name in rates for n, total in enumerate(totals[name])]
+    pq.write_table(arrow_table(CONFORMED, rows), tmp_path / "case_reports.parquet")
+    forecasts = rows_of(analysis.forecast_next_week(spark, tmp_path), "country_region", "current_avg", "predicted_avg")
+    changes = {name: predicted / float(current) for name, current, predicted in forecasts}
+    assert changes == pytest.approx({name: rate**7 for name, rate in rates.items()}, rel=0.01)
+
+
 def cost(profiles, labels):
     return sum(np.var(profiles[labels == label], axis=0).sum() * np.sum(labels == label) for label in set(labels))
 

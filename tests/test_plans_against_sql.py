@@ -47,8 +47,12 @@ STATED_RESULTS = {
     cleaning.silver_gate_by_file: cleaning_sql.GATE_BY_FILE,
     cleaning.rollup_subregions: cleaning_sql.PROVINCE_TOTALS,
     cleaning.report_revisions: cleaning_sql.REVISIONS,
+    cleaning.reload_revised_files: cleaning_sql.RELOAD_CHANGES,
+    cleaning.totals_as_known: cleaning_sql.TOTALS_AS_KNOWN,
     modelling.daily_run_end_to_end: modelling_sql.FACTS_FROM_FILES,
     modelling.daily_run_restart: modelling_sql.FACTS_AFTER_RESTART,
+    modelling.daily_run_next_day: modelling_sql.FACTS_AFTER_NEXT_DAY,
+    modelling.release_held_back_files: modelling_sql.RELEASED_RECORDS,
     modelling.gold_refresh_affected: modelling_sql.AFFECTED_FACTS,
     modelling.merge_duplicate_locations: modelling_sql.FACTS_OF_MERGED_LOCATIONS,
     modelling.derive_stored_measures: modelling_sql.FACTS_WITH_OWN_MEASURES,
@@ -56,6 +60,8 @@ STATED_RESULTS = {
     modelling.fact_load_batch_window: modelling_sql.BATCH_WINDOW_FACTS,
     modelling.history_lookback: modelling_sql.LOOKBACK_ROWS,
     reporting.create_layer_store: reporting_sql.CATALOG,
+    reporting.migrate_with_constraints: reporting_sql.REFUSED_ROWS,
+    reporting.publish_layer_schemas: reporting_sql.PUBLISHED_NAMES,
     reporting.sql_over_layers: reporting_sql.LAYER_OVERVIEW,
     reporting.view_global_daily_cases: reporting_sql.DAILY_CASES,
     reporting.view_global_cumulative: reporting_sql.CUMULATIVE_TOTALS,

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on large and skewed tables."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from epistrata.operators import keys, raw_audit, series
 from epistrata.plans import analysis, auditing, cleaning, ingestion, modelling, reporting
 from epistrata.sources.data_folder import DataFolder
+from epistrata.sources.landing import DeliveredFiles
 from epistrata.tables import CONFORMED, RAW
 from tests.support import case_row, day, frame, raw_row, rows_of, settings
 
@@ -32,6 +34,7 @@ def physical_plan(result):
         (analysis.location_summary, 2),
         (analysis.outbreak_waves, 2),
         (analysis.smoothed_case_trend, 2),
+        (reporting.view_moving_avg, 2),
     ],
 )
 def test_number_of_shuffles(spark, sample_dir, plan, shuffles):
@@ -83,24 +86,35 @@ def test_a_short_list_reaches_the_scan_and_a_long_one_is_joined(spark, sample_di
         assert kept.count() == length
 
 
+def test_the_lines_of_a_split_file_cross_no_exchange_and_other_files_are_not_listed(spark, landing):
+    for name in ("wanted.csv", "other.csv"):
+        (landing / name).write_text("a,b\n" + '1,"x, y"\n\n' * 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        records = DeliveredFiles(spark, landing, ["wanted.csv"]).records(["wanted.csv"])
+        assert records.rdd.getNumPartitions() > 3 and "Exchange" not in physical_plan(records)
+        assert [path.rpartition("/")[2] for path in records.inputFiles()] == ["wanted.csv"]
+
+
 def test_old_history_is_taken_only_for_locations_that_were_silent_or_changed_long_ago(spark):
     names = ("Late", "A", "B", "C", "D")
     daily = [case_row(1000 * number + n, n, n, name) for number, name in enumerate(names) for n in range(301)]
     silent = [case_row(9000 + offset, offset, offset, "Silent") for offset in (0, 1, 299, 300)]
     cases = frame(spark, CONFORMED, [*daily, *silent, case_row(9999, 0, 0, "Gone")])
     cases = cases.withColumn("changed", (F.col("report_date") == day(300)) | (F.col("id") == 20))
-    assert series.start_of_changes(cases) == day(300)
-    sizes = dict(rows_of(series.needed_history(cases, day(300)).groupBy("country_region").count()))
+    changes = series.Changes.of(cases)
+    assert changes == series.Changes([day(20), day(300)], since=day(300))
+    sizes = dict(rows_of(series.needed_history(cases, changes).groupBy("country_region").count()))
     assert sizes == dict.fromkeys("ABCD", series.RECENT_DAYS + 1) | {"Late": 301, "Silent": 4}
 
 
-@pytest.mark.parametrize(("since", "filter_words"), [(-500, 2**20), (20, 2**20), (140, 1), (145, 2**20), (900, 2**20)])
-def test_the_facts_are_the_same_wherever_history_is_cut(spark, awkward_dir, monkeypatch, since, filter_words):
-    monkeypatch.setattr(keys, "FILTER_WORDS", filter_words)
+@pytest.mark.parametrize(("since", "broadcast"), [(-500, 2**20), (20, 2**20), (140, 0), (145, 2**20), (900, 2**20)])
+def test_the_facts_are_the_same_wherever_history_is_cut(spark, awkward_dir, monkeypatch, since, broadcast):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", broadcast)
     changed = (F.col("report_date") > day(147)) | (F.col("id") % 199 == 0)
     cases = DataFolder(spark, awkward_dir).read(CONFORMED).withColumn("changed", changed)
     expected = rows_of(series.with_reach(series.counted(cases)))
-    assert rows_of(series.with_reach(series.needed_history(cases, day(since)))) == expected
+    changes = replace(series.Changes.of(cases), since=day(since))
+    assert rows_of(series.with_reach(series.needed_history(cases, changes))) == expected
 
 
 def test_every_copy_of_a_hot_key_finds_its_winner_across_the_salts(spark, rules):
