@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epistrata.llm import arrays
-from epistrata.llm.frames import with_fields
+from epistrata.llm.frames import join_summary, with_fields
 from epistrata.llm.linking import BLOCK_ROWS, block_share, components, gather, gathered, in_tiles, local_roots
 from epistrata.sources.code import ship_package
 from epistrata.sources.scratch import materialize, materialized
@@ -126,7 +126,7 @@ def _linked_vectors(vectors: DataFrame, lattice: Lattice, block_rows: int) -> Da
     nodes = nodes.join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
     links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
-    named = nodes.join(partners, "node", "left").join(names, "root")
+    named = join_summary(nodes.join(partners, "node", "left"), names, "root")
     return named.select("label", "embedding", links.alias("links"), "component_id")
 
 

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epistrata.sources.scratch import materialize
+
 ROW = "_row"
 ROW_TYPE = "struct<doc_id: bigint, content: bigint>"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,7 +25,21 @@ def annotate(docs: DataFrame, findings: DataFrame, *key_columns: str) -> DataFra
     """
     key = _unused_name(docs)
     keyed = docs.withColumn(key, row_key(*key_columns)).drop(*(name for name in findings.columns if name != ROW))
-    return keyed.join(findings.withColumnRenamed(ROW, key), key, "left").drop(key)
+    return keyed.join(per_document(findings.withColumnRenamed(ROW, key)), key, "left").drop(key)
+
+
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark narrow rows for a join with the texts: they grow with the corpus, so shuffle them, but sort no text."""
+    return findings.hint("shuffle_hash")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str]) -> DataFrame:
+    """Join rows whose key may be hot with one row per key, which is stored first.
+
+    Joined straight to its aggregate, a hot key would stay in one task: adaptive execution splits a skewed partition
+    only if both sides are shuffled for the join alone.
+    """
+    return rows.join(materialize(summary, "summary"), key)
 
 
 def with_fields(rows: DataFrame, value: Column, fields: Callable[[Column], dict[str, Column]]) -> DataFrame:

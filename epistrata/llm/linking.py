@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epistrata.llm.frames import join_summary
 from epistrata.sources.scratch import materialize, materialized
 
 BLOCK_ROWS = 512
@@ -39,7 +40,7 @@ def in_tiles(members: DataFrame) -> DataFrame:
     )
     actives, passives, block, other = map(F.col, ("actives", "passives", "block", "other"))
     dealt = F.xxhash64("node")
-    placed = members.join(layouts.where("members > 1 AND actives > 0"), "group").withColumn(
+    placed = join_summary(members, layouts.where("members > 1 AND actives > 0"), "group").withColumn(
         "block", F.when(active, F.pmod(dealt, actives)).otherwise(actives + F.pmod(dealt, passives))
     )
     partners = F.sequence(F.lit(0), F.when(active, actives + passives).otherwise(actives) - 1)
@@ -127,7 +128,7 @@ def components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
     links = materialize(links.where(node != root).distinct(), "links")
     while not _only_stars(links):
-        lowest = links.groupBy("node").agg(F.min("root").alias("least"))
+        lowest = materialize(links.groupBy("node").agg(F.min("root").alias("least")), "least-neighbours")
         hooked = links.join(lowest, "node").select(F.when(root == least, node).otherwise(root).alias("node"), least)
         jumped = hooked.join(lowest.toDF("least", "root"), "least", "left")
         links = materialize(jumped.select(node, F.coalesce(root, least).alias("root")).distinct(), "links")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistrata.llm import arrays
-from epistrata.llm.frames import ROW, annotate, keeping_columns, row_key
+from epistrata.llm.frames import ROW, annotate, join_summary, keeping_columns, per_document, row_key
 from epistrata.llm.linking import BLOCK_ROWS, Neighbours, components, spanning_links
 from epistrata.sources.code import ship_package
 from epistrata.sources.scratch import materialize, materialized
@@ -155,13 +155,14 @@ def _classes(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
     banded = _buckets(nodes, similarity).join(nodes.select("node", F.col("signature").alias("payload")), "node")
     chained = components(spanning_links(banded, partial(_agreeing, similarity), block_rows, _all_candidates))
     wanted = materialize(_groups(chained).join(nodes, "node").select("group", "node", f"first.{ROW}"), "candidates")
-    texts = docs.select(row_key(), F.col("text").alias("payload")).join(wanted, ROW).dropDuplicates([ROW]).drop(ROW)
+    texts = docs.select(row_key(), F.col("text").alias("payload")).join(per_document(wanted), ROW)
+    texts = texts.dropDuplicates([ROW]).drop(ROW)
     verify = partial(spanning_links, matcher=partial(_similar, similarity), block_rows=block_rows)
     linked = components(verify(texts, untangle=lambda many: verify(_regrouped(many, similarity))))
 
     nodes = nodes.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = nodes.groupBy("root").agg(F.min("first")[ROW].alias("head"), F.sum("rows").alias("class_size"))
-    placed = signed.distinct().join(nodes.join(classes, "root"), ["digest", "signature"])
+    placed = signed.distinct().join(join_summary(nodes, classes, "root"), ["digest", "signature"])
     kept = F.col(ROW) == F.col("head")
     return placed.select(ROW, F.col("head.doc_id").alias("class_id"), "class_size", kept.alias("kept"))
 
@@ -183,7 +184,7 @@ def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     keys = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands)]
     bands = nodes.select("node", F.explode(F.array(*keys)).alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("group"))
-    return bands.join(shared.where("members > 1"), "band").select("group", "node").distinct()
+    return join_summary(bands, shared.where("members > 1"), "band").select("group", "node").distinct()
 
 
 def _groups(stars: DataFrame) -> DataFrame:
@@ -211,10 +212,10 @@ def _regrouped(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = texts.select("node", "payload").mapInArrow(explode, "node bigint, shingle bigint, mass double")
     shingles = materialize(shingles, "shingles")
     passed = F.sum("mass").over(Window.partitionBy("node").orderBy("count", "shingle")) - F.col("mass")
-    ranked = shingles.join(shingles.groupBy("shingle").count(), "shingle").withColumn("passed", passed)
+    ranked = join_summary(shingles, shingles.groupBy("shingle").count(), "shingle").withColumn("passed", passed)
     rarest = ranked.where((F.col("count") > 1) & (F.col("passed") <= 1 - similarity.threshold + 1e-9))
     rarest = materialize(rarest.select("node", "shingle"), "rarest-shingles")
-    links = rarest.join(rarest.groupBy("shingle").agg(F.min("node").alias("root")), "shingle")
+    links = join_summary(rarest, rarest.groupBy("shingle").agg(F.min("node").alias("root")), "shingle")
     return texts.select("node", "payload").join(_groups(components(links)), "node")
 
 

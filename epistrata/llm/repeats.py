@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from epistrata.llm import arrays
-from epistrata.llm.frames import ROW, ROW_TYPE, annotate, row_key, with_fields
+from epistrata.llm.frames import ROW, ROW_TYPE, annotate, join_summary, per_document, row_key, with_fields
 from epistrata.llm.linking import gather, gathered
 from epistrata.llm.suffix_array import repeated_starts
 from epistrata.sources.code import ship_package
@@ -101,9 +101,9 @@ def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     recurs = F.bool_or("recurs").alias("recurs")
     kinds = segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min("id").alias("first"), recurs)
     anchors = kinds.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"), recurs)
-    shared = kinds.join(anchors.where("variants > 1 OR fewest > 1 OR recurs"), "anchor").drop("recurs")
+    shared = join_summary(kinds, anchors.where("variants > 1 OR fewest > 1 OR recurs"), "anchor").drop("recurs")
     return (
-        segments.join(materialize(shared, "shared-segments"), ["anchor", "digest"])
+        join_summary(segments, shared, ["anchor", "digest"])
         .withColumns({"copied": F.expr("copies > 1"), "compared": F.expr("id = first AND fewest = 1")})
         .select(ROW, "start", "end", "anchor", "variants", "copied", "compared")
     )
@@ -156,14 +156,14 @@ def _anchor_runs(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray,
 
 
 def _with_bytes(segments: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = materialize(gather(segments, [ROW], "start", "end", "anchor", "variants"), "wanted-segments")
-    texts = docs.select(row_key(), F.col("text").cast("binary").alias("bytes")).join(wanted, ROW).dropDuplicates([ROW])
+    wanted = gather(segments, [ROW], "start", "end", "anchor", "variants")
+    texts = docs.select(row_key(), F.col("text").cast("binary").alias("bytes")).join(per_document(wanted), ROW)
 
     def fetch(segment):
         start, size = segment["start"] + 1, segment["end"] - segment["start"]
         return segment.withField("bytes", F.substring("bytes", start.cast("int"), size.cast("int")))
 
-    return texts.select(ROW, F.inline(F.transform("members", fetch)))
+    return texts.dropDuplicates([ROW]).select(ROW, F.inline(F.transform("members", fetch)))
 
 
 def _search(segments: DataFrame, length: int) -> DataFrame:
