@@ -1,10 +1,11 @@
 """Finding licences by the Dice coefficient of word bigrams, in Spark expressions only.
 
-A licence is usually a small part of its document, so templates are compared with passages: any sentences or lines in
-a row that read like licence wording. A passage of a bigrams can reach a coefficient t with a template of b only if
+A licence is usually a small part of its document, so templates are compared with passages: sentences or lines in a
+row that read like licence wording. A passage of a bigrams can reach a coefficient t with a template of b only if
 t / (2 - t) <= a / b <= (2 - t) / t, so it meets just the templates of a fitting size.
 """
 
+import json
 import math
 import re
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from epistrata.llm.license_texts import TEMPLATES
 from epistrata.sources.scratch import materialized
 
 SENTENCE_END = r"[.!?;]\s+|\n\s*"
+OPENING_WORDS = 4
 
 
 def scan_licenses(
@@ -42,8 +44,12 @@ def scan_licenses(
 @materialized
 def _findings(docs: DataFrame, wordings: list[tuple[str, list[str]]], threshold: float) -> DataFrame:
     stretch = (2 - threshold) / threshold
-    longest = math.ceil(stretch * max(len(words) for _, words in wordings))
-    passages = _passages(_legal_sentences(docs, wordings), longest)
+    spans = {
+        " ".join(opening): math.ceil(stretch * len(words))
+        for words in sorted((words for _, words in wordings), key=len)
+        for opening in pairwise(words[:OPENING_WORDS])
+    }
+    passages = _passages(_legal_sentences(docs, wordings), spans)
     pairs = passages.join(F.broadcast(_templates_by_size(docs.sparkSession, wordings, stretch)), "size")
     shared, total = F.col("shared"), F.col("size") + F.size("template")
     scored = pairs.withColumn("shared", F.size(F.array_intersect("bigrams", "template"))).select(
@@ -79,23 +85,34 @@ def _legal_sentences(docs: DataFrame, wordings: list[tuple[str, list[str]]]) ->
         CASE WHEN size(words) > 1 THEN 2 * size(filter(words, {familiar})) >= size(words) - 1
         ELSE get(words, 0) IN ({known_words}) END
     """
+    keyed = docs.select(row_key(), "text").select(ROW, sentences)
     # A generator, unlike a plain column, keeps the filter from splitting the sentence again for each use of its words.
-    split = docs.select(row_key(), sentences).select(ROW, "number", F.explode(F.array(words)).alias("words"))
-    return split.where(legal).distinct()
+    return keyed.select(ROW, "number", F.explode(F.array(words)).alias("words")).where(legal).distinct()
 
 
-def _passages(sentences: DataFrame, longest: int) -> DataFrame:
-    """Every run of consecutive sentences that has about ``longest`` words at most and a bigram in its first."""
+def _passages(sentences: DataFrame, spans: dict[str, int]) -> DataFrame:
+    """Each sentence by itself and, if it starts a run or holds a template's opening, with more and more that follow.
+
+    ``spans`` says, for each opening bigram, over how many words a template that opens with it can stretch.
+    """
     in_order = Window.partitionBy(ROW).orderBy("number")
     sentences = sentences.withColumns(
         {"run": F.col("number") - F.row_number().over(in_order), "reach": F.sum(F.size("words")).over(in_order)}
     )
+    longest, span_of = max(spans.values()), F.from_json(F.lit(json.dumps(spans)), "map<string, int>")
+    opened = F.array_max(F.transform(_distinct_bigrams(F.col("words")), lambda pair: F.try_element_at(span_of, pair)))
+    span = F.when(F.lag("run").over(in_order) == F.col("run"), F.zeroifnull(opened)).otherwise(longest)
     ahead = Window.partitionBy(ROW, "run").orderBy("reach").rangeBetween(0, longest)
-    starts = sentences.withColumn("following", F.collect_list("words").over(ahead)).where(F.size("words") > 1)
+    starts = (
+        sentences.withColumn("limit", F.col("reach") + span)
+        .withColumn("following", F.collect_list(F.struct("reach", "words")).over(ahead))
+        .where(F.size("words") > 1)
+        .withColumn("following", F.filter("following", lambda later: later["reach"] <= F.col("limit"))["words"])
+    )
     runs = starts.withColumn("count", F.explode(F.sequence(F.lit(1), F.size("following"))))
     bigrams = F.explode(F.array(bind(F.flatten(F.slice("following", 1, F.col("count"))), _distinct_bigrams)))
-    span = F.col("number").alias("first"), (F.col("number") + F.col("count") - 1).alias("last")
-    return runs.select(ROW, *span, bigrams.alias("bigrams")).withColumn("size", F.size("bigrams"))
+    ends = F.col("number").alias("first"), (F.col("number") + F.col("count") - 1).alias("last")
+    return runs.select(ROW, *ends, bigrams.alias("bigrams")).withColumn("size", F.size("bigrams"))
 
 
 def _distinct_bigrams(words: Column) -> Column:
