@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epistrata.llm import arrays
@@ -79,11 +79,11 @@ def embedding_duplicates(vectors: DataFrame, lattice: Lattice = Lattice(), block
     component and is kept only in a component without other ids. An empty table gives an empty result.
     """
     ship_package(vectors.sparkSession)
-    found = _linked_vectors(vectors, lattice, block_rows)
-    found = found.select(F.struct("*").alias("n_links"))
+    # Packed under the name of a result column, what was found cannot clash with any column that stays.
+    found = _linked_vectors(vectors, lattice, block_rows).select(F.struct("*").alias("n_links"))
     same = (F.col("label") == F.col("n_links.label")) & (F.col("embedding") == F.col("n_links.embedding"))
 
-    def findings(links):
+    def findings(links: Column) -> dict[str, Column]:
         component = F.coalesce(links["component_id"], F.col("vec_id").cast("bigint"))
         count = F.coalesce(links["links"], F.lit(0))
         return {"n_links": count, "component_id": component, "kept": F.col("vec_id").eqNullSafe(component)}

@@ -14,12 +14,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from epistrata.llm import arrays
-from epistrata.llm.frames import ROW, ROW_TYPE, annotate, join_summary, per_document, row_key, with_fields
+from epistrata.llm.frames import ROW, ROW_TYPE, annotate, bind, join_summary, per_document, row_key, with_fields
 from epistrata.llm.linking import gather, gathered
 from epistrata.llm.suffix_array import repeated_starts
 from epistrata.sources.code import ship_package
@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_segments: int = 819
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([_cut(text, found) if found.is_valid else None for text, found in zip(texts, spans)], _CUT)
 
-    def outcome(result):
+    def outcome(result: Column) -> dict[str, Column]:
         whole = F.coalesce("text", F.lit("")).cast("binary")
         kept = F.coalesce(result["kept"], whole)
         return {
@@ -159,11 +159,13 @@ def _with_bytes(segments: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = gather(segments, [ROW], "start", "end", "anchor", "variants")
     texts = docs.select(row_key(), F.col("text").cast("binary").alias("bytes")).join(per_document(wanted), ROW)
 
-    def fetch(segment):
+    def fetch(text: Column, segment: Column) -> Column:
         start, size = segment["start"] + 1, segment["end"] - segment["start"]
-        return segment.withField("bytes", F.substring("bytes", start.cast("int"), size.cast("int")))
+        return segment.withField("bytes", F.substring(text, start.cast("int"), size.cast("int")))
 
-    return texts.dropDuplicates([ROW]).select(ROW, F.inline(F.transform("members", fetch)))
+    # Each reading of a binary column copies all of it, so a text is read once for all its segments.
+    fetched = bind(F.col("bytes"), lambda text: F.transform("members", lambda segment: fetch(text, segment)))
+    return texts.dropDuplicates([ROW]).select(ROW, F.inline(fetched))
 
 
 def _search(segments: DataFrame, length: int) -> DataFrame:

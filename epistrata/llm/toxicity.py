@@ -1,7 +1,7 @@
 """Toxicity scores from a recurrent network that reads every text in overlapping windows of words.
 
 A text is as toxic as its worst window, so an insult at the end of a long text weighs as much as one in a short text.
-Labels belong to whole texts; training therefore turns, round by round, to each text's worst window.
+Labels belong to whole texts; training therefore turns, pass by pass, to each text's worst window.
 """
 
 import math
@@ -44,7 +44,7 @@ class Training:
     hidden: int = 8
     common_features: int = 200
     cue_features: int = 400
-    rounds: int = 2
+    passes: int = 2
     steps: int = 60
     batch: int = 64
     rate: float = 0.02
@@ -130,12 +130,12 @@ def train(texts: pa.Array, toxic: np.ndarray, prior: float, training: Training)
     weights = recurrent.initial_weights(np.append(0, cues), training.width, training.hidden, random)
     features, (windows, owners) = words.numbered_features(vocabulary), words.windows(training.window, training.stride)
     optimizer, worst = recurrent.Adam(weights, training.decay), np.zeros(len(toxic), np.int64)
-    for done in range(training.rounds):
+    for done in range(training.passes):
         ascending = np.argsort(recurrent.window_logits(weights, features, windows))
         worst[owners[ascending]] = ascending
         for step in range(training.steps):
             batch = np.concatenate([random.choice(members, training.batch // 2) for members in classes])
-            left = 1 - (done + step / training.steps) / training.rounds
+            left = 1 - (done + step / training.steps) / training.passes
             gradient = recurrent.gradients(weights, features, windows[:, worst[batch]], toxic[batch])
             optimizer.step(gradient, training.rate * left)
     weights["bias"] += prior
