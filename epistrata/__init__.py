@@ -1,3 +1,3 @@
 """Daily reports of cumulative case counts, taken from CSV files to a star schema on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
