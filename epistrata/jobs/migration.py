@@ -1,6 +1,7 @@
 """Moving tables into a store under its constraints."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ def migrate(store: Store, sources: Mapping[Table, tuple[str, DataFrame]]) -> dic
         for table in LAYER_TABLES:
             name, rows = sources[table]
             parents = [transaction.read(parent).select(parent.id) for parent in _DIMENSIONS if table is FACTS]
-            with staged(quality.with_violations(rows, table, parents, table in _DIMENSIONS), "judged") as judged:
+            rows = quality.with_violations(rows, table, parents, table in _DIMENSIONS)
+            # Without a key, judging takes no shuffle and is cheaper done twice than stored.
+            with staged(rows, "judged") if table.key else nullcontext(rows) as judged:
                 transaction.append(table, judged.where("violation is null").drop("violation"))
                 values = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
                 refused = judged.where("violation is not null").select(F.lit(name), table.id, "violation", values)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from epistrata.operators.components import connected_components
 from epistrata.operators.keys import broadcast_if_small, latest, salt
 from epistrata.operators.shaping import stack
-from epistrata.sources.scratch import materialize
+from epistrata.sources.scratch import materialize, materialized
 from epistrata.tables import COORDINATES, LOCATION
 
 EARTH_RADIUS_KM = 6371.0
@@ -60,6 +60,7 @@ def latest_points(reports: DataFrame) -> DataFrame:
     return latest(plausible, LOCATION, "report_date").select(*LOCATION, "id", "confirmed", *COORDINATES)
 
 
+@materialized
 def connected_areas(points: DataFrame, distance_km: float = 25.0) -> DataFrame:
     """For each of the ``latest_points``, the area that chains of neighbours join it to, and that area's totals."""
     if not 0.001 <= distance_km <= math.pi * EARTH_RADIUS_KM:

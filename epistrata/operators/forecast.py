@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epistrata.operators.keys import latest
 from epistrata.operators.series import AVERAGE_ROWS, by_date, with_measures
-from epistrata.sources.scratch import materialize
+from epistrata.sources.scratch import materialize, materialized
 from epistrata.tables import LOCATION
 
 HORIZON_DAYS = 7
@@ -54,6 +54,7 @@ def predict(training: DataFrame, wanted: DataFrame) -> DataFrame:
     return model.transform(assembler.transform(wanted)).select(*wanted.columns, predicted.alias("predicted_avg"))
 
 
+@materialized
 def backtest(reports: DataFrame, cutoff: date) -> DataFrame:
     """Train on what was known before ``cutoff``, and forecast each later report whose outcome is known."""
     known = materialize(examples(reports).where("actual_avg is not null"), "examples")
@@ -61,6 +62,7 @@ def backtest(reports: DataFrame, cutoff: date) -> DataFrame:
     return forecasts.select(*LOCATION, "target_date", "current_avg", "actual_avg", "predicted_avg")
 
 
+@materialized
 def next_week(reports: DataFrame) -> DataFrame:
     """Train on all that is known, and forecast from the last report of each location with enough history."""
     described = materialize(examples(reports), "examples")
