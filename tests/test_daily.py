@@ -46,7 +46,7 @@ def test_the_later_file_wins_even_if_it_was_ingested_first_and_the_run_then_stop
 
 
 def test_a_run_stopped_after_any_stage_carries_on_and_then_changes_nothing(spark, store, files, rules, monkeypatch):
-    def stop(*arguments):
+    def stop(*arguments, **options):
         raise OSError("stopped")
 
     for module, stage in ((silver, "load_pending"), (gold, "catch_up")):
