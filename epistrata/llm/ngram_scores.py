@@ -9,13 +9,15 @@ one partition travel as a pair of packed columns: as single rows they would fill
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ from epistrata.llm import arrays
 from epistrata.sources.code import ship_package
 from epistrata.sources.scratch import materialize, materialized
 
-# Rows of megabytes: have Parquet look at the size of its row group after each one.
-_WIDE_ROWS = {"compression": "zstd", "parquet.block.size": str(2**23), "parquet.page.size.row.check.min": "1"}
+# Packed rows of megabytes: have Parquet look at the size of its row group after each one.
+_WIDE_ROWS = {"compression": "none", "parquet.block.size": str(2**23), "parquet.page.size.row.check.min": "1"}
 _CHUNKS = "doc_ids array<bigint>, sizes array<bigint>, counted array<boolean>, vocabulary binary, words binary"
 
 
@@ -67,10 +69,10 @@ class _Words:
 
     @classmethod
     def of(cls, chunks: pa.RecordBatch | pa.Table, row: int) -> "_Words":
-        vocabulary = np.frombuffer(chunks["vocabulary"][row].as_py(), np.uint64)
+        vocabulary = _unpack(chunks["vocabulary"][row : row + 1], np.uint64)[0]
         owners, places = arrays.expand(chunks["sizes"][row].values.to_numpy())
         counted = chunks["counted"][row].values.to_numpy(zero_copy_only=False)[owners]
-        return cls(vocabulary[np.frombuffer(chunks["words"][row].as_py(), np.int32)], owners, places, counted)
+        return cls(vocabulary[_unpack(chunks["words"][row : row + 1], np.int32)[0]], owners, places, counted)
 
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The words that end an n-gram, and its hash."""
@@ -105,7 +107,9 @@ def _scores(texts: DataFrame, order: int, penalty: float, chunk_bytes: int, part
     def score(chunk: pa.Table, totals: pa.Table) -> pa.Table:
         return _summed(chunk, totals.sort_by("partition"), order, penalty, counted_words or 0)
 
-    both = chunks.groupBy("chunk").cogroup(reduce(DataFrame.union, counts).groupBy("chunk"))
+    sides = (chunks, reduce(DataFrame.union, counts))
+    own_words, own_counts = (side.repartition(partitions, "chunk").groupBy("chunk") for side in sides)
+    both = own_words.cogroup(own_counts)
     return both.applyInArrow(score, "doc_id bigint, n_words bigint, n_backoffs bigint, log10_score double")
 
 
@@ -116,7 +120,7 @@ def _chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
     packed = {"vocabulary": coded.dictionary, "words": coded.indices}
     return pa.record_batch(
         {name: pa.ListArray.from_arrays([0, len(docs)], values) for name, values in lists.items()}
-        | {name: pa.array([values.to_numpy().tobytes()]) for name, values in packed.items()}
+        | {name: _pack(values.to_numpy(), [0, len(values)]) for name, values in packed.items()}
     )
 
 
@@ -130,7 +134,7 @@ def _joined_counts(chunks: DataFrame, size: int, partitions: int) -> DataFrame:
                 ends, grams = words.grams(size)
                 distinct, counts = np.unique(grams, return_counts=True)
                 np.subtract.at(counts, np.searchsorted(distinct, np.sort(grams[~words.counted[ends]])), 1)
-                homes = ((distinct >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).view(np.int64)
+                homes = ((distinct >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int32)
                 edges = np.flatnonzero(np.diff(homes, prepend=-1, append=partitions))
                 keys = {"partition": homes[edges[:-1]], "chunk": np.full(len(edges) - 1, chunk)}
                 packed = {"grams": _pack(distinct, edges), "counts": _pack(counts.astype(np.int32), edges)}
@@ -142,8 +146,9 @@ def _joined_counts(chunks: DataFrame, size: int, partitions: int) -> DataFrame:
         count_table = np.bincount(table_rows, _unpack(blocks["counts"], np.int32)[0]).astype(np.int64)
         return blocks.select(["partition", "chunk"]).append_column("totals", _pack(count_table[table_rows], edges))
 
-    exploded = chunks.drop("doc_ids").mapInArrow(explode, "partition bigint, chunk bigint, grams binary, counts binary")
-    joined = exploded.groupBy("partition").applyInArrow(count_and_join, "partition bigint, chunk bigint, totals binary")
+    exploded = chunks.drop("doc_ids").mapInArrow(explode, "partition int, chunk bigint, grams binary, counts binary")
+    partitioned = exploded.repartitionById(partitions, "partition").groupBy("partition")
+    joined = partitioned.applyInArrow(count_and_join, "partition int, chunk bigint, totals binary")
     return joined.withColumn("size", F.lit(size))
 
 
@@ -168,10 +173,14 @@ def _summed(chunk: pa.Table, totals: pa.Table, order: int, penalty: float, corpu
     )
 
 
-def _pack(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    return arrays.cut_bytes(values.view(np.uint8), edges * values.itemsize, pa.large_binary()).cast(pa.binary())
+def _pack(values: np.ndarray, edges: Sequence[int]) -> pa.Array:
+    """Compress blocks of integers byte plane by byte plane, so that the high bytes of small or sorted ones vanish."""
+    planes, compressor = values.view(np.uint8).reshape(-1, values.itemsize).T, zstandard.ZstdCompressor(level=1)
+    return pa.array([compressor.compress(planes[:, low:high].tobytes()) for low, high in pairwise(edges)], pa.binary())
 
 
-def _unpack(blocks: pa.ChunkedArray, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = arrays.flat_bytes(blocks.combine_chunks())
-    return data.view(kind), offsets // np.dtype(kind).itemsize
+def _unpack(blocks: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    width, decompressor = np.dtype(kind).itemsize, zstandard.ZstdDecompressor()
+    parts = [np.frombuffer(decompressor.decompress(block), np.uint8) for block in blocks.to_pylist()]
+    planes = np.hstack([np.zeros((width, 0), np.uint8), *(part.reshape(width, -1) for part in parts)])
+    return np.column_stack(planes).view(kind).ravel(), arrays.offsets_of([len(part) // width for part in parts])
