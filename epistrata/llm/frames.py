@@ -15,7 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 def row_key(*columns: str) -> Column:
     """What tells documents apart even if ids are null or repeated: the id, and a hash of the text and ``columns``."""
     content = F.xxhash64("text", F.isnull("text"), *columns)
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), content.alias("content")).alias(ROW)
+    return F.struct("doc_id", content).cast(ROW_TYPE).alias(ROW)
 
 
 def annotate(docs: DataFrame, findings: DataFrame, *key_columns: str) -> DataFrame:

@@ -112,7 +112,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     def drop(texts: DataFrame) -> DataFrame:
         repeat = F.row_number().over(Window.partitionBy(ROW).orderBy(ROW))
-        heads = _classes(texts, similarity, BLOCK_ROWS).where("kept")
+        heads = per_document(_classes(texts, similarity, BLOCK_ROWS).where("kept"))
         return texts.select("*", row_key()).join(heads, ROW).withColumn("repeat", repeat).where("repeat = 1")
 
     return keeping_columns(docs, ["doc_id", "text"], drop)
