@@ -2,6 +2,7 @@
 
 import os
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -13,14 +14,15 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from epistrata.llm.arrays import bounded_ranges, cut_bytes, flat_bytes, is_space
+from epistrata.llm import arrays
+from epistrata.llm.arrays import cut_bytes, flat_bytes, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-ENCODED_AT_ONCE = 4 * 2**20
+ENCODED_AT_ONCE = 2**20
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_ATOMS = 400_000
-_CACHED_ATOM_CHARS = 32
+_CACHE_BYTES = 24 * 2**20
+_TOKENIZED_AT_ONCE = 2**17
 
 _ENDS_WORD = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
@@ -59,29 +61,53 @@ class Encoder:
             raise ValueError("The tokenizer must be byte-level BPE without a normaliser or an added leading space.")
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
+        self._cache = _Cache()
+        # The vocabulary spells each byte with one character; added tokens are plain text.
+        sizes = {token_id: len(token) for token, token_id in self._tokenizer.get_vocab().items()}
+        sizes |= {key: len(token.content.encode()) for key, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def atoms(self, texts: pa.Array) -> Atoms:
         data, offsets = flat_bytes(texts)
         cuts = _safe_cuts(data, offsets)
         coded = cut_bytes(data, cuts, pa.large_string()).dictionary_encode()
-        ids = pa.array(self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        ids = self._cache.ids_of(coded.dictionary, self._encode)
         return Atoms(coded.indices.to_numpy(), np.searchsorted(cuts, offsets), coded.dictionary, ids)
 
-    def _ids_of(self, atoms: list[str]) -> list[bytes]:
-        ids = list(map(self._cache.get, atoms))
-        unknown = [place for place, known in enumerate(ids) if known is None]
-        for part in bounded_ranges(np.array([len(atoms[place]) for place in unknown]), 2**16):
-            fresh = [atoms[place] for place in unknown[part]]
-            encoding = self._tokenizer.encode(fresh, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, ID_TYPE).tobytes()
-            edges = (np.searchsorted(encoding.word_ids, np.arange(len(fresh) + 1)) * ID_TYPE.itemsize).tolist()
-            for place, atom, start, end in zip(unknown[part], fresh, edges, edges[1:]):
-                ids[place] = data[start:end]
-                # Frequent atoms come early, so a full cache is simply left as it is.
-                if len(self._cache) < _CACHED_ATOMS and len(atom) <= _CACHED_ATOM_CHARS:
-                    self._cache[atom] = ids[place]
-        return ids
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        """The tokenizer is quicker on running text, so atoms are joined wherever it would part them again."""
+        atoms, runs = texts.to_numpy(zero_copy_only=False).tolist(), [[]]
+        for before, atom in zip([" ", *atoms], atoms):
+            if atom[0] not in " \n" or before[-1].isspace():
+                runs.append([])
+            runs[-1].append(atom)
+        (encoding,) = self._tokenizer.encode_batch_fast([list(map("".join, runs))], True, add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        edges = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(texts)[1]) * ID_TYPE.itemsize
+        return cut_bytes(ids.view(np.uint8), edges, pa.large_binary())
+
+
+class _Cache:
+    """Atoms and their ids in flat arrays, found by hash. Frequent atoms come early, so a full cache stays as it is."""
+
+    def __init__(self):
+        self._atoms, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, atoms: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        data, offsets = flat_bytes(atoms)
+        hashes = arrays.hash_runs(data, offsets[:-1], np.diff(offsets))
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        found = np.asarray(pc.equal(self._atoms.take(self._places[slots]), atoms.take(order)))
+        fresh = atoms.take(order[~found]).cast(pa.string())
+        encoded = [encode(fresh[part]).cast(pa.binary()) for part in arrays.text_ranges(fresh, _TOKENIZED_AT_ONCE)]
+        ids = pa.concat_arrays([self._ids.take(self._places[slots[found]]), *encoded])
+        if sum(part.nbytes for part in (self._atoms, self._ids, fresh, *encoded)) <= _CACHE_BYTES:
+            self._hashes = np.insert(self._hashes, slots[~found], hashes[order[~found]])
+            self._places = np.insert(self._places, slots[~found], len(self._atoms) + np.arange(len(fresh)))
+            self._atoms, self._ids = pa.concat_arrays([self._atoms, fresh]), pa.concat_arrays([self._ids, *encoded])
+        return ids.take(np.argsort(np.concatenate((order[found], order[~found]))))
 
 
 def share_vocabulary(spark: SparkSession, path: str | None) -> Broadcast:
@@ -93,6 +119,8 @@ def share_vocabulary(spark: SparkSession, path: str | None) -> Broadcast:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The encoder of this Python worker, whose cache serves task after task."""
+    # Spark already gives each core a task.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
@@ -101,7 +129,7 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     Whether a place is cut depends only on the character before it and the one after it.
     """
-    space = is_space(data)
+    space = arrays.is_space(data)
     spaces = np.flatnonzero(space[1:] & (data[:-1] > 0x20)) + 1
     wide = spaces[data[spaces - 1] >= 0x80]
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
