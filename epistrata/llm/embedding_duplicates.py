@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epistrata.llm import arrays
-from epistrata.llm.frames import join_summary, with_fields
+from epistrata.llm.frames import join_summary, prepare_workers, with_fields
 from epistrata.llm.linking import BLOCK_ROWS, block_share, components, gather, gathered, in_tiles, local_roots
-from epistrata.sources.code import ship_package
 from epistrata.sources.scratch import materialize, materialized
 
 # The 240 shortest vectors of E8. They lead from a lattice point to the points whose cells share a wall with its own.
@@ -78,7 +77,7 @@ def embedding_duplicates(vectors: DataFrame, lattice: Lattice = Lattice(), block
     component. Vectors of different lengths never link. Repeated rows link with each other. A null id names no
     component and is kept only in a component without other ids. An empty table gives an empty result.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     # Packed under the name of a result column, what was found cannot clash with any column that stays.
     found = _linked_vectors(vectors, lattice, block_rows).select(F.struct("*").alias("n_links"))
     same = (F.col("label") == F.col("n_links.label")) & (F.col("embedding") == F.col("n_links.embedding"))

@@ -2,15 +2,25 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epistrata.sources.code import ship_package
 from epistrata.sources.scratch import materialize
 
 ROW = "_row"
 ROW_TYPE = "struct<doc_id: bigint, content: bigint>"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the executors and, unless the session has its own limit, keep their batches small."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def row_key(*columns: str) -> Column:
     """What tells documents apart even if ids are null or repeated: the id, and a hash of the text and ``columns``."""

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistrata.llm import arrays
-from epistrata.llm.frames import ROW, annotate, join_summary, keeping_columns, per_document, row_key
+from epistrata.llm.frames import ROW, annotate, join_summary, keeping_columns, per_document, prepare_workers, row_key
 from epistrata.llm.linking import BLOCK_ROWS, Neighbours, components, spanning_links
-from epistrata.sources.code import ship_package
 from epistrata.sources.scratch import materialize, materialized
 
 _REGISTER = np.dtype("<u2")
@@ -146,7 +145,7 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
 
 @materialized
 def _classes(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     signed = materialize(_signed(docs, similarity), "signatures")
     rank = F.struct(F.isnull(f"{ROW}.doc_id").alias("unnamed"), ROW)
     nodes = signed.groupBy("digest", "signature").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))

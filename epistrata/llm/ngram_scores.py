@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epistrata.llm import arrays
-from epistrata.sources.code import ship_package
+from epistrata.llm.frames import prepare_workers
 from epistrata.sources.scratch import materialize, materialized
 
 # Packed rows of megabytes: have Parquet look at the size of its row group after each one.
@@ -51,7 +51,7 @@ def backoff_scores(
     columns are ignored. Null and empty texts score 0 and have no perplexity; long ones count in full. Ids may be null
     or repeated, and repeated rows count as each other's other documents. An empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", counted.alias("counted"))
     scores = _scores(texts, order, penalty, chunk_bytes, partition_words)

@@ -12,8 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from epistrata.llm.arrays import cut_bytes, expand, offsets_of, text_ranges
 from epistrata.llm.byte_pairs import ENCODED_AT_ONCE, ID_TYPE, Encoder, encoder_for, share_vocabulary
-from epistrata.llm.frames import ROW, row_key
-from epistrata.sources.code import ship_package
+from epistrata.llm.frames import ROW, prepare_workers, row_key
 
 _NUMBERS = ("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema({name: pa.int64() for name in _NUMBERS} | {"ids": pa.binary()})
@@ -40,7 +39,7 @@ def pack_documents(
     all packed, and ``copy`` numbers them from 0. Pieces of equal length go in order of copy and id. An empty table
     gives an empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
     size = docs.agg(F.count("*") + F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = max(math.ceil(size / shard_bytes), 1)

@@ -19,10 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from epistrata.llm import arrays
-from epistrata.llm.frames import ROW, ROW_TYPE, annotate, bind, join_summary, per_document, row_key, with_fields
+from epistrata.llm.frames import (
+    ROW,
+    ROW_TYPE,
+    annotate,
+    bind,
+    join_summary,
+    per_document,
+    prepare_workers,
+    row_key,
+    with_fields,
+)
 from epistrata.llm.linking import gather, gathered
 from epistrata.llm.suffix_array import repeated_starts
-from epistrata.sources.code import ship_package
 from epistrata.sources.scratch import materialize, materialized
 
 SHORTEST_REPEAT = 32
@@ -48,7 +57,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_segments: int = 819
     """
     if length < SHORTEST_REPEAT:
         raise ValueError(f"A repeat must have at least {SHORTEST_REPEAT} bytes.")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

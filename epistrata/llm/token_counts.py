@@ -15,8 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from epistrata.llm.arrays import expand, offsets_of, text_ranges
 from epistrata.llm.byte_pairs import ENCODED_AT_ONCE, Encoder, encoder_for, share_vocabulary
-from epistrata.llm.frames import with_fields
-from epistrata.sources.code import ship_package
+from epistrata.llm.frames import prepare_workers, with_fields
 
 EDITS_TYPE = "array<struct<start: bigint, end: bigint, replacement: string>>"
 
@@ -46,7 +45,7 @@ def count_tokens(
     without an end inserts, and one without a replacement deletes. Rows are independent, so ids and repeats don't
     matter, texts may have any length, and an empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 
     @F.arrow_udf(from_arrow_type(_RESULT))

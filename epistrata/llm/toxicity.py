@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistrata.llm import arrays, recurrent
-from epistrata.sources.code import ship_package
+from epistrata.llm.frames import prepare_workers
 
 # The character n-grams of a word are its first and its last so many bytes, which find a stem under any ending.
 PREFIXES, SUFFIXES = (3, 4, 5, 6, 7, 8), (3, 4, 5)
@@ -24,7 +24,7 @@ _FOLD_CASE_AND_PUNCTUATION = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
-_SCORED_AT_ONCE = 2 * 2**20
+_SCORED_AT_ONCE = 2**20
 _CERTAIN = 30.0
 
 
@@ -65,9 +65,9 @@ class ToxicityModel:
         """For each text the probability that it is toxic; 0 if it has no words."""
         scores = np.zeros(len(texts))
         for part in arrays.text_ranges(texts, _SCORED_AT_ONCE):
-            words = _Words.of(texts[part])
+            words = _Words.of(texts[part]).within(self.vocabulary)
             windows, owners = words.windows(self.window, self.stride)
-            logits = recurrent.window_logits(self.weights, words.numbered_features(self.vocabulary), windows)
+            logits = recurrent.window_logits(self.weights, words.features, windows)
             np.maximum.at(scores[part], owners, recurrent.sigmoid(logits.astype(float)))
         return scores
 
@@ -108,7 +108,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column | str) -> Column:
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
@@ -128,7 +128,8 @@ def train(texts: pa.Array, toxic: np.ndarray, prior: float, training: Training)
 
     vocabulary, cues = _vocabulary(words, toxic, training)
     weights = recurrent.initial_weights(np.append(0, cues), training.width, training.hidden, random)
-    features, (windows, owners) = words.numbered_features(vocabulary), words.windows(training.window, training.stride)
+    words = words.within(vocabulary)
+    features, (windows, owners) = words.features, words.windows(training.window, training.stride)
     optimizer, worst = recurrent.Adam(weights, training.decay), np.zeros(len(toxic), np.int64)
     for done in range(training.passes):
         ascending = np.argsort(recurrent.window_logits(weights, features, windows))
@@ -166,18 +167,26 @@ class _Words:
         grams = arrays.scramble(grams + np.arange(len(places), dtype=np.uint64) * ~arrays.GOLDEN)
         return cls(numbers, counts, np.column_stack((coded.dictionary.to_numpy(), grams)))
 
-    def numbered_features(self, vocabulary: np.ndarray) -> np.ndarray:
-        """Features as places in the vocabulary from 1, or 0 if unknown; the first row is that of padding."""
+    def within(self, vocabulary: np.ndarray) -> "_Words":
+        """The same with features as places in the vocabulary, and one number for words that it cannot tell apart.
+
+        Both count from 1: feature 0 is unknown, and word 0 is padding.
+        """
         places = pc.index_in(self.features.ravel(), value_set=pa.array(vocabulary)).fill_null(-1).to_numpy() + 1
-        return np.pad(places.reshape(self.features.shape), ((1, 0), (0, 0)))
+        places = places.reshape(self.features.shape)
+        alike = pa.array(self.features.sum(axis=1, where=places > 0)).dictionary_encode()
+        numbers = alike.indices.to_numpy() + 1
+        features = np.zeros((len(alike.dictionary) + 1, places.shape[1]), places.dtype)
+        features[numbers] = places
+        return _Words(numbers[self.numbers], self.counts, features)
 
     def windows(self, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers from 1 as (step, window), and each window's text. A text's last window ends with it."""
+        """Word numbers as (step, window), and each window's text. A text's last window ends with it."""
         spare = np.maximum(self.counts - size, 0)
         owners, places = arrays.expand(np.sign(self.counts) - spare // -stride)
         firsts = arrays.offsets_of(self.counts)[owners] + np.minimum(places * stride, spare[owners])
         steps = np.arange(size)[:, None]
-        numbers = np.append(self.numbers, 0).take(firsts + steps, mode="clip") + 1
+        numbers = np.append(self.numbers, 0).take(firsts + steps, mode="clip")
         return numbers * (steps < self.counts[owners]), owners
 
 
@@ -193,9 +202,10 @@ def _vocabulary(words: _Words, toxic: np.ndarray, training: Training) -> tuple[n
         for side in (~toxic[texts], toxic[texts])
     )
     suspects = np.flatnonzero((in_toxic >= 3) & (in_toxic > 2 * in_clean))
-    texts, held = texts[toxic[texts]], features[kinds[toxic[texts]]]
-    entries, slots = np.nonzero(np.isin(held, suspects))
-    held = np.searchsorted(suspects, held[entries, slots])
+    in_toxic_texts, suspected = toxic[texts], np.isin(np.arange(len(hashes)), suspects)[features]
+    texts, kinds = texts[in_toxic_texts], kinds[in_toxic_texts]
+    entries, slots = np.nonzero(suspected[kinds])
+    held = np.searchsorted(suspects, features[kinds[entries], slots])
     share, chance = in_toxic.sum() / (in_toxic + in_clean).sum(), math.log(len(hashes)) * 0.75
     cues = suspects[_pick_cues(texts[entries], held, in_clean[suspects], share, chance, training.cue_features)]
     chosen = np.union1d(cues, np.argsort(-in_clean - in_toxic, kind="stable")[: training.common_features])
