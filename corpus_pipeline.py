@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, data_dir)``, where ``data_dir`` holds the tables ``documents`` and ``labels``. All but
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents`` and ``labels``. All but
 the last return the columns that they were given, whatever these are called, with ``n_chars`` kept up to date. Every
 stage accepts nulls in any column, repeated rows and texts of any length, and turns an empty table into an empty one.
 """
@@ -18,17 +18,17 @@ from epistrata.llm.toxicity import drop_toxic
 from epistrata.sources.scratch import scratch_folder, scratch_scope
 
 
-def filter_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the labelled ones finds toxic. Null and empty texts stay."""
-    return drop_toxic(docs, toxicity_model(spark, read_table(spark, data_dir, "documents"), data_dir))
+    return drop_toxic(docs, toxicity_model(spark, read_table(spark, sf_dir, "documents"), sf_dir))
 
 
-def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of copies. All texts without words are one group."""
     return drop_near_duplicates(docs)
 
 
-def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 400 bytes that occurs twice, and drop the documents that this leaves blank."""
 
     def cut(texts: DataFrame) -> DataFrame:
@@ -38,13 +38,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return left.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else left
 
 
-def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents so that the sources weigh 5, 2, 1 in turn. Texts without words are dropped."""
     weights = cyclic_weights(docs, SOURCE_WEIGHTS)
     return keeping_columns(docs, ["doc_id", "text", "source"], lambda rows: mixed_documents(mix_sources(rows, weights)))
 
 
-def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and return the pieces of sequences of 2,048 tokens with their ids."""
     return pack_documents(docs)
 
@@ -58,13 +58,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and stays until the next is."""
-    docs, previous = read_table(spark, data_dir, "documents"), None
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
         with scratch_scope():
-            stage(spark, docs, data_dir).write.parquet(folder.child("rows"))
+            stage(spark, docs, sf_dir).write.parquet(folder.child("rows"))
         if previous:
             previous.remove()
         docs, previous = spark.read.parquet(folder.child("rows")), folder
