@@ -80,15 +80,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_segments: int = 819
 
 @materialized
 def _repeated_spans(docs: DataFrame, length: int, group_segments: int) -> DataFrame:
-    texts = docs.select(row_key(), F.lit(0).cast("bigint").alias("start"), F.col("text").cast("binary").alias("bytes"))
+    """The ``texts`` that are cut are whole documents at first, and then crowded segments that start at a ``base``."""
+    texts = docs.select(row_key(), F.lit(0).cast("bigint").alias("base"), F.col("text").cast("binary").alias("bytes"))
     spans, gram = [], length // 4
     while True:
         shared = _shared_segments(texts, length, gram)
         spans.append(shared.where("copied").select(ROW, "start", "end"))
         crowded = (F.col("variants") > group_segments) & F.lit(gram < length)
-        fetched = materialize(_with_bytes(shared.where("compared"), docs), "segment-bytes")
+        fetched = materialize(_with_bytes(shared.where("compared"), texts), "segment-bytes")
         spans.append(_search(fetched.where(~crowded), length))
-        texts = fetched.where(crowded).select(ROW, "start", "bytes")
+        texts = fetched.where(crowded).select(ROW, F.col("start").alias("base"), "bytes")
         if texts.isEmpty():
             break
         gram = length - (length - gram) // 8
@@ -105,7 +106,7 @@ def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
             for part in arrays.text_ranges(batch["bytes"], 2**15 * (length - gram + 1)):
                 yield _segments(batch[part], length, gram)
 
-    schema = f"{ROW} {ROW_TYPE}, start bigint, end bigint, anchor bigint, digest bigint, recurs boolean"
+    schema = f"{ROW} {ROW_TYPE}, base bigint, start bigint, end bigint, anchor bigint, digest bigint, recurs boolean"
     segments = materialize(texts.mapInArrow(cut, schema).withColumn("id", F.monotonically_increasing_id()), "segments")
     recurs = F.bool_or("recurs").alias("recurs")
     kinds = segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min("id").alias("first"), recurs)
@@ -114,7 +115,7 @@ def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     return (
         join_summary(segments, shared, ["anchor", "digest"])
         .withColumns({"copied": F.expr("copies > 1"), "compared": F.expr("id = first AND fewest = 1")})
-        .select(ROW, "start", "end", "anchor", "variants", "copied", "compared")
+        .select(ROW, "base", "start", "end", "anchor", "variants", "copied", "compared")
     )
 
 
@@ -129,11 +130,12 @@ def _segments(texts: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
     starts, owners = cuts[runs] + places * _SEGMENT_WINDOWS, owners[runs]
     ends = np.minimum(starts + _SEGMENT_WINDOWS, cuts[runs + 1]) + length - 1
 
-    raw, shifts = data.tobytes(), texts["start"].to_numpy()[owners] - offsets[owners]
+    raw, shifts = data.tobytes(), texts["base"].to_numpy()[owners] - offsets[owners]
     digests = [xxhash.xxh3_64_intdigest(raw[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
     return pa.record_batch(
         {
             ROW: texts[ROW].take(owners),
+            "base": texts["base"].take(owners),
             "start": starts + shifts,
             "end": ends + shifts,
             "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
@@ -164,17 +166,17 @@ def _anchor_runs(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray,
     return np.concatenate(changes), np.concatenate(anchors), np.concatenate(returns)
 
 
-def _with_bytes(segments: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = gather(segments, [ROW], "start", "end", "anchor", "variants")
-    texts = docs.select(row_key(), F.col("text").cast("binary").alias("bytes")).join(per_document(wanted), ROW)
+def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    key = [ROW, "base"]
+    wanted = per_document(gather(segments, key, "start", "end", "anchor", "variants"))
 
     def fetch(text: Column, segment: Column) -> Column:
-        start, size = segment["start"] + 1, segment["end"] - segment["start"]
+        start, size = segment["start"] - F.col("base") + 1, segment["end"] - segment["start"]
         return segment.withField("bytes", F.substring(text, start.cast("int"), size.cast("int")))
 
     # Each reading of a binary column copies all of it, so a text is read once for all its segments.
     fetched = bind(F.col("bytes"), lambda text: F.transform("members", lambda segment: fetch(text, segment)))
-    return texts.dropDuplicates([ROW]).select(ROW, F.inline(fetched))
+    return texts.join(wanted, key).dropDuplicates(key).select(ROW, F.inline(fetched))
 
 
 def _search(segments: DataFrame, length: int) -> DataFrame:
