@@ -82,17 +82,17 @@ def append_files(transaction: Transaction, source: landing.Source, names: list[s
     if not names:
         return IngestReport()
     spark = transaction.spark
-    files = landing.DeliveredFiles(spark, source(names) if callable(source) else source, names)
-    assessed = ingest.assess_files(landing.name_list(spark, names), files.figures())
-    # One row for each of the names, which the caller holds in memory already.
-    outcomes = ingest.reserve_row_ids(assessed, transaction.last_id(RAW)).toArrow()
-    verdicts = spark.createDataFrame(outcomes)
-    loaded = {file["file_name"]: file["record_count"] for file in outcomes.to_pylist() if file["status"] == "ok"}
+    with landing.open_folder(spark, source(names) if callable(source) else source, names) as files:
+        assessed = ingest.assess_files(landing.name_list(spark, names), files.figures())
+        # One row for each of the names, which the caller holds in memory already.
+        outcomes = ingest.reserve_row_ids(assessed, transaction.last_id(RAW)).toArrow()
+        verdicts = spark.createDataFrame(outcomes)
+        loaded = {file["file_name"]: file["record_count"] for file in outcomes.to_pylist() if file["status"] == "ok"}
+        if loaded:
+            rows = ingest.raw_rows(files.records(list(loaded)), verdicts)
+            if transaction.append(RAW, rows.withColumn("_ingested_at", F.current_timestamp())) != sum(loaded.values()):
+                raise OSError("A delivered file changed while it was being loaded")
     not_loaded = {file["file_name"]: file["status"] for file in outcomes.to_pylist() if file["status"] != "ok"}
-    if loaded:
-        rows = ingest.raw_rows(files.records(list(loaded)), verdicts).withColumn("_ingested_at", F.current_timestamp())
-        if transaction.append(RAW, rows) != sum(loaded.values()):
-            raise OSError("A delivered file changed while it was being loaded")
     _log_outcomes(transaction, verdicts.drop("header_line"))
     for name, status in not_loaded.items():
         log.warning("%s was not loaded: %s", name, status)

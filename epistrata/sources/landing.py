@@ -4,7 +4,8 @@ Each entry of the folder is one delivered file: either a plain file, or a folder
 text when read in name order. An entry must appear whole, so move it in once it is complete.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epistrata.session import setting
 from epistrata.sources.csv_pieces import Cuts, numbered_records
 from epistrata.sources.files import Folder, literal_pattern
 
@@ -20,6 +22,7 @@ Source = str | Callable[[Sequence[str]], str]
 
 # So many files are looked up one by one. For more, listing the whole folder is cheaper.
 _FEW_FILES = 32
+_LEAST_PIECES_SETTING = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,10 @@ def name_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 
 
 class DeliveredFiles:
-    """Those of the named files that a landing folder holds. Others are not opened."""
+    """Those of the named files that a landing folder holds. Others are not opened.
+
+    Where Spark cuts a file depends on the size of all that it scans, so every pass scans the same files.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, names: Sequence[str]):
         root = Folder(spark, folder)
@@ -58,8 +64,8 @@ class DeliveredFiles:
             raise FileNotFoundError(root.path)
         text = spark.read.text(list(map(literal_pattern, paths)), lineSep="\n", recursiveFileLookup=True)
         prefix = _path_prefix(root)
-        self._present = {unquote(path.rpartition(prefix)[2].partition("/")[0]) for path in text.inputFiles()}
-        self._names = sorted(self._present.intersection(names))
+        present = {unquote(path.rpartition(prefix)[2].partition("/")[0]) for path in text.inputFiles()}
+        self._names = sorted(present.intersection(names))
 
         part = F.substring_index("_metadata.file_path", prefix, -1)
         self._lines = text.select(
@@ -67,12 +73,12 @@ class DeliveredFiles:
             F.concat_ws(" ", part, F.lpad("_metadata.file_block_start", 15, "0")).alias("piece"),
             (part.contains("/") | F.expr("_metadata.file_block_length < _metadata.file_size")).alias("is_split"),
             F.col("value").alias("line"),
-        )
-        self._cuts = Cuts.of(self._lines_of(self._names))
+        ).where(_is_among(self._names, present))
+        self._cuts = Cuts.of(self._lines)
 
     def figures(self) -> DataFrame:
         """Like ``Delivery.figures``, from one pass over the files."""
-        records = numbered_records(self._lines_of(self._names), self._cuts, text_of=F.col("line_no") == 0)
+        records = numbered_records(self._lines, self._cuts, text_of=F.col("line_no") == 0)
         header = F.max("line_text").alias("header_line")
         figures = records.groupBy("file_name").agg(header, *_sizes(F.expr("line_no > 0")))
         listed = name_list(records.sparkSession, self._names).withColumn("delivered", F.lit(True))
@@ -80,12 +86,16 @@ class DeliveredFiles:
 
     def records(self, names: Sequence[str]) -> DataFrame:
         """Like ``Delivery.records``, for some of the files. ``line_no`` counts each file's records from 1."""
-        return numbered_records(self._lines_of(names), self._cuts, text_of=F.lit(True)).where("line_no > 0")
+        wanted = _is_among(names, set(self._names))
+        return numbered_records(self._lines, self._cuts, text_of=wanted).where(wanted).where("line_no > 0")
+
 
-    def _lines_of(self, names: Sequence[str]) -> DataFrame:
-        others = sorted(self._present.difference(names))
-        wanted = F.col("file_name").isin(list(names)) if len(names) < len(others) else ~F.col("file_name").isin(others)
-        return self._lines.where(wanted)
+@contextmanager
+def open_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[DeliveredFiles]:
+    """The ``DeliveredFiles``, cut at the same places throughout a block even if executors come or go."""
+    pieces = spark.conf.get(_LEAST_PIECES_SETTING, None) or spark.sparkContext.defaultParallelism
+    with setting(spark, _LEAST_PIECES_SETTING, pieces):
+        yield DeliveredFiles(spark, folder, names)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -99,6 +109,11 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.load(root.path).select(_delivered_name(part).alias("file_name"))
 
 
+def _is_among(names: Sequence[str], present: set[str]) -> Column:
+    others = sorted(present.difference(names))
+    return F.col("file_name").isin(list(names)) if len(names) < len(others) else ~F.col("file_name").isin(others)
+
+
 def _sizes(is_record: Column) -> list[Column]:
     return [
         F.count_if(is_record).alias("record_count"),

@@ -9,6 +9,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epistrata.session import setting
 from epistrata.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -74,14 +75,9 @@ def materialized(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, folder: Folder, **options: str) -> DataFrame:
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
     # Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.options(**options).parquet(folder.child("rows"))
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.child("rows"))
 
 

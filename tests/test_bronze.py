@@ -14,7 +14,7 @@ from epistrata.sources.download import download
 from epistrata.sources.files import Folder
 from epistrata.sources.store import Transaction
 from epistrata.tables import INGEST_LOG, RAW
-from tests.support import day, file_of, fill, raw_row, rows_of
+from tests.support import day, file_of, fill, raw_row, rows_of, settings
 
 GOOD_FILE = "Country_Region,Confirmed\nAland,1\n"
 
@@ -40,6 +40,14 @@ def test_each_file_loads_whole_or_is_reported_with_its_reason(store, landing):
     assert datetime.now(UTC) - raw[0][-1].replace(tzinfo=UTC) < timedelta(minutes=10)
 
 
+def test_a_split_file_loads_beside_a_rejected_one_that_bears_on_where_it_is_cut(spark, store, landing):
+    (landing / file_of(0)).write_text("Confirmed\n" + "".join(f"{number}\n" for number in range(1, 301)))
+    (landing / file_of(1)).write_text("Confirmed\n" + "1,2\n" * 99)
+    with settings(spark, {"spark.sql.files.openCostInBytes": 1, "spark.sql.files.minPartitionNum": 5}):
+        bronze.ingest_days(store, landing, Schedule(day(0), day(1)))
+    assert rows_of(store.read(RAW), "row_id", "confirmed") == [(number, str(number)) for number in range(1, 301)]
+
+
 def test_a_second_run_commits_nothing_and_a_later_one_takes_only_what_is_new(store, landing):
     days = Schedule(day(0), day(1))
     (landing / file_of(1)).write_text(GOOD_FILE)
