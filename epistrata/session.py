@@ -5,11 +5,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The JVM never compiles a longer method than this to machine code, and wide rows give such methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load runs dozens of short stages. Let them share generated code, and load its classes without a round trip.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind each column expression takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session in UTC. Without ``master``, the one given to ``spark-submit`` applies."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("epistrata").config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName("epistrata").config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
