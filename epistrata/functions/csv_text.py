@@ -34,8 +34,8 @@ def written_fields(record: Column) -> Column:
 def field_value(written: Column) -> Column:
     """What one of the ``written_fields`` says, untrimmed; null if it is empty or marked as missing."""
     # No mark holds a comma. One literal is far quicker to hand to Spark than dozens for each column.
-    marks = F.split(F.lit(",".join(f'{mark},"{mark}"' for mark in MISSING_VALUE_MARKS)), ",")
-    return F.when(~F.array_contains(marks, written), _unquote(written))
+    marks = F.lit(",".join(f'{mark},"{mark}"' for mark in MISSING_VALUE_MARKS))
+    return F.when(F.find_in_set(written, marks) == 0, _unquote(written))
 
 
 def header_names(header_line: Column) -> Column:

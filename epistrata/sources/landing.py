@@ -74,7 +74,9 @@ class DeliveredFiles:
             (part.contains("/") | F.expr("_metadata.file_block_length < _metadata.file_size")).alias("is_split"),
             F.col("value").alias("line"),
         ).where(_is_among(self._names, present))
-        self._cuts = Cuts.of(self._lines)
+        # Spark applies this test to its listing, so no small file is opened for it.
+        splittable = text.where(part.contains("/") | (F.col("_metadata.file_size") > _least_piece_bytes(spark)))
+        self._cuts = Cuts() if splittable.isEmpty() else Cuts.of(self._lines)
 
     def figures(self) -> DataFrame:
         """Like ``Delivery.figures``, from one pass over the files."""
@@ -114,6 +116,12 @@ def _is_among(names: Sequence[str], present: set[str]) -> Column:
     return F.col("file_name").isin(list(names)) if len(names) < len(others) else ~F.col("file_name").isin(others)
 
 
+def _least_piece_bytes(spark: SparkSession) -> int:
+    """Spark cuts no file of up to this size, whatever else it scans."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+
+
 def _sizes(is_record: Column) -> list[Column]:
     return [
         F.count_if(is_record).alias("record_count"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from epistrata.sources.archive import Archive
+from epistrata.sources.csv_pieces import Cuts
 from epistrata.sources.landing import DeliveredFiles
 from tests.support import rows_of, settings
 
@@ -63,6 +64,12 @@ def test_a_quote_that_is_never_closed_gives_a_record_without_text(spark, landing
         assert records_in(spark, landing, "cut.csv") == [("cut.csv", 1, "1,2"), ("cut.csv", 2, None)]
 
 
+def test_files_too_small_to_be_cut_are_not_searched_for_cuts(spark, landing, monkeypatch):
+    (landing / "day.csv").write_text('a\n"two\nlines"\n')
+    monkeypatch.setattr(Cuts, "of", lambda lines: pytest.fail("The file was searched for cuts."))
+    assert records_in(spark, landing, "day.csv") == [("day.csv", 1, '"two\nlines"')]
+
+
 def test_a_folder_of_parts_is_one_file_and_other_entries_are_left_alone(spark, tmp_path):
     folder = tmp_path / "in box é+1"
     for path, text in {"day.csv/1": 'a\n1\n"two\n', "day.csv/2": 'lines"\n3\n', "old/day.csv": "a\n9\n"}.items():
