@@ -66,13 +66,16 @@ def raw_tests(raw: DataFrame, min_rows: int = MIN_RAW_ROWS) -> DataFrame:
 def conformed_tests(cases: DataFrame, aliases: DataFrame, schedule: Schedule = FULL_SCHEDULE) -> DataFrame:
     """Acceptance tests of the conformed table: signs, dates, names, the span of dates and unique keys."""
     spans_schedule = (F.min("report_date") == schedule.first) & (F.max("report_date") == schedule.last)
-    figures = with_alias(cases, aliases).agg(
-        F.count_if((F.col("confirmed") < 0) | (F.col("deaths") < 0)).alias("negative_counts"),
-        F.count_if(F.isnull("report_date")).alias("null_dates"),
-        F.count("raw_name").alias("alias_names"),
+    negative = F.count_if((F.col("confirmed") < 0) | (F.col("deaths") < 0))
+    by_key = cases.groupBy(*REPORT_KEY).agg(F.count("*").alias("rows"), negative.alias("negative"))
+    figures = with_alias(by_key, aliases).agg(
+        total("negative").alias("negative_counts"),
+        total("rows", F.isnull("report_date")).alias("null_dates"),
+        total("rows", F.isnotnull("raw_name")).alias("alias_names"),
         F.when(spans_schedule, 0).otherwise(1).alias("date_range"),
+        F.count_if(F.col("rows") > 1).alias("duplicate_keys"),
     )
-    return _as_tests(figures, duplicate_keys(cases).agg(F.count("*").alias("duplicate_keys")))
+    return _as_tests(figures)
 
 
 def star_tests(star: Star, averages: DataFrame, schedule: Schedule = FULL_SCHEDULE) -> DataFrame:
