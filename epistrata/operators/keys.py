@@ -40,8 +40,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     The check runs no job. Spark's estimate for something computed from a large table is large, so stage it first.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if int(str(size)) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects ``rows`` to have, judging by the files they come from."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def keep_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
