@@ -11,7 +11,6 @@ import re
 from collections.abc import Sequence
 from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +49,9 @@ def _findings(docs: DataFrame, wordings: list[tuple[str, list[str]]], threshold:
         for opening in pairwise(words[:OPENING_WORDS])
     }
     passages = _passages(_legal_sentences(docs, wordings), spans)
-    pairs = passages.join(F.broadcast(_templates_by_size(docs.sparkSession, wordings, stretch)), "size")
+    templates = _templates(docs.sparkSession, wordings)
+    fitting = passages.join(F.broadcast(_fitting_sizes(templates, stretch)), "size")
+    pairs = fitting.join(F.broadcast(templates), "template_id")
     shared, total = F.col("shared"), F.col("size") + F.size("template")
     scored = pairs.withColumn("shared", F.size(F.array_intersect("bigrams", "template"))).select(
         ROW, (3 * shared - total).alias("explained"), (2 * shared / total).alias("dice"), "license", "first", "last"
@@ -120,13 +121,18 @@ def _distinct_bigrams(words: Column) -> Column:
     return F.array_distinct(F.transform(seconds, lambda word, at: F.concat_ws(" ", F.get(words, at), word)))
 
 
-def _templates_by_size(spark: SparkSession, wordings: list[tuple[str, list[str]]], stretch: float) -> DataFrame:
-    """Each template under every size that a passage may have to match it."""
-    table = pa.table(list(map(list, zip(*wordings))), names=["license", "words"])
-    templates = spark.createDataFrame(table).where(F.size("words") > 1)
-    templates = templates.select("license", _distinct_bigrams(F.col("words")).alias("template"))
+def _templates(spark: SparkSession, wordings: list[tuple[str, list[str]]]) -> DataFrame:
+    """One row per wording: its template_id, its license, and its bigrams as ``template``."""
+    listed = F.lit(json.dumps([{"license": name, "words": words} for name, words in wordings if len(words) > 1]))
+    entries = F.from_json(listed, "array<struct<license: string, words: array<string>>>")
+    numbered = spark.sql("SELECT 1").select(F.posexplode(entries).alias("template_id", "entry"))
+    return numbered.select("template_id", "entry.license", _distinct_bigrams(F.col("entry.words")).alias("template"))
+
+
+def _fitting_sizes(templates: DataFrame, stretch: float) -> DataFrame:
+    """Each template_id under every size that a passage may have to match it: about one row per word of a template."""
     sizes = F.sequence(F.floor(F.size("template") / stretch), F.ceil(F.size("template") * stretch))
-    return templates.withColumn("size", F.explode(sizes.cast("array<int>")))
+    return templates.select("template_id", F.explode(sizes.cast("array<int>")).alias("size"))
 
 
 def _sql_list(values: set[str]) -> str:

@@ -42,6 +42,15 @@ def test_altered_wordings_score_as_they_would_against_every_template(spark):
     assert found[6] == (6, 1, ["BSD-2-Clause", "LicenseRef-all-rights-reserved", "MIT"])
 
 
+def test_a_template_of_thousands_of_words_is_matched(spark):
+    # A made-up wording, as long as the full text of a copyleft licence.
+    clauses = [f"{prose(100 + number, 200)}." for number in range(30)]
+    wording, abridged = " ".join(clauses), " ".join(clauses[:-3])
+    found = scan_licenses(documents(spark, [embedded(abridged), embedded(clauses[0])]), [("Long", wording)])
+    expected = [(0, "Long", pytest.approx(dice(abridged, wording))), (1, None, None)]
+    assert values(found, "doc_id", "license", "dice") == expected
+
+
 def test_odd_rows(spark):
     rows = [(doc_id, text and f"{text}\nReleased under the ISC License", source) for doc_id, text, source in odd_rows()]
     found = scan_licenses(documents(spark, rows + odd_rows(), **clashing("license", "licenses", "words")))
