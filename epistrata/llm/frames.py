@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epistrata.operators.keys import estimated_bytes
 from epistrata.sources.code import ship_package
 from epistrata.sources.scratch import materialize
 
@@ -22,6 +23,17 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table over all cores if its few small files would leave half of them idle; leave any other as it is.
+
+    A Parquet row group is read by one task, and a file of up to one input split often has no more than one.
+    """
+    spark, files = rows.sparkSession, len(rows.inputFiles())
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.repartition(cores) if 2 * files <= cores and estimated_bytes(rows) <= files * split_bytes else rows
+
+
 def row_key(*columns: str) -> Column:
     """What tells documents apart even if ids are null or repeated: the id, and a hash of the text and ``columns``."""
     content = F.xxhash64("text", F.isnull("text"), *columns)

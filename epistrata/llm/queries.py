@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from epistrata.llm import quality
 from epistrata.llm.embedding_duplicates import embedding_duplicates
+from epistrata.llm.frames import spread
 from epistrata.llm.licenses import scan_licenses
 from epistrata.llm.mixing import cyclic_weights, mix_sources
 from epistrata.llm.near_duplicates import near_duplicate_classes
@@ -43,7 +44,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out quarter."""
     docs = read_table(spark, data_dir, "documents")
-    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    scored = score_toxicity(spread(docs), toxicity_model(spark, docs, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -55,7 +56,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
-    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    found = scan_licenses(spread(read_table(spark, data_dir, "documents")))
     return found.select("doc_id", "license", "dice", F.array_join("licenses", " ").alias("licenses"))
 
 
@@ -74,7 +75,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, whether it fails the base rules, and whether it passes all rules."""
-    judged = quality.quality_cascade(read_table(spark, data_dir, "documents"), keep_statistics=True)
+    judged = quality.quality_cascade(spread(read_table(spark, data_dir, "documents")), keep_statistics=True)
     short, repetitive = quality.base_rules({name: F.col(name) for name in quality.STATISTICS})
     return judged.select("doc_id", *quality.STATISTICS, (short.fails | repetitive.fails).alias("base_failed"), "kept")
 
@@ -87,4 +88,4 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score and perplexity under the trigram counts of all the others."""
-    return backoff_scores(read_table(spark, data_dir, "documents"))
+    return backoff_scores(spread(read_table(spark, data_dir, "documents")))

@@ -7,11 +7,13 @@ import pytest
 
 import epistrata
 from epistrata.llm import licenses, quality
+from epistrata.llm.frames import spread
 from epistrata.llm.near_duplicates import drop_near_duplicates
 from epistrata.llm.packing import pack_documents
 from epistrata.llm.token_counts import count_tokens
+from epistrata.session import setting
 from epistrata.sources.scratch import materialize
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, values
 from tests.test_scaling import physical_plan
 
 
@@ -26,6 +28,17 @@ def test_number_of_shuffles(docs, operator, shuffles):
     assert physical_plan(operator(docs)).count("- Exchange ") == shuffles
 
 
+def test_only_a_few_small_files_are_dealt_over_the_cores(spark, docs):
+    cores, one_file = spark.sparkContext.defaultParallelism, materialize(docs.coalesce(1), "one-file")
+    assert ("Exchange RoundRobin" in physical_plan(spread(one_file))) == (cores > 1)
+    assert values(spread(one_file), "*") == values(docs, "*")
+
+    file_per_core = materialize(spark.range(cores, numPartitions=cores), "file-per-core")
+    assert spread(file_per_core) is file_per_core
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 100):
+        assert spread(one_file) is one_file
+
+
 def test_quality_rules_and_licence_scans_stay_in_the_jvm(docs):
     judged = quality.apply_rules(quality.with_statistics(docs), quality.standard_rules())
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(judged))
