@@ -6,6 +6,10 @@ each chunk's n-grams. The counts go back to their chunks, where the words' score
 
 A chunk sends an n-gram once however often it holds it, so frequent words make no hot key. The rows from one chunk to
 one partition travel as a pair of packed columns: as single rows they would fill several times the corpus's size.
+
+If every chunk of a large corpus wrote to every partition, those blocks would shrink to single rows, and the partition
+of the commonest word would hear from all chunks. So teams of chunks first add up their counts over wide ranges of
+hashes, then teams of those over narrower ones, and the totals come back the same way.
 """
 
 import math
@@ -18,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from epistrata.llm import arrays
@@ -28,6 +32,8 @@ from epistrata.sources.scratch import materialize, materialized
 # Packed rows of megabytes: have Parquet look at the size of its row group after each one.
 _WIDE_ROWS = {"compression": "none", "parquet.block.size": str(2**23), "parquet.page.size.row.check.min": "1"}
 _CHUNKS = "doc_ids array<bigint>, sizes array<bigint>, counted array<boolean>, vocabulary binary, words binary"
+_BLOCKS = "partition int, sender bigint, grams binary, counts binary"
+_TOTALS = "partition int, sender bigint, totals binary"
 
 
 def backoff_scores(
@@ -37,6 +43,7 @@ def backoff_scores(
     counted: Column | None = None,
     chunk_bytes: int = 4 * 2**20,
     partition_words: int = 2**20,
+    fan_out: int = 1024,
 ) -> DataFrame:
     """How likely each text of ``docs`` (doc_id, text) is under the n-gram counts of all the other documents.
 
@@ -47,14 +54,18 @@ def backoff_scores(
     occurs elsewhere, times ``penalty`` for each word of context that had to be dropped. A word that occurs nowhere
     else backs off once more, to a count of 1. Words are taken as written, and compared by 64-bit hashes.
 
+    A task exchanges counts with about ``fan_out`` others at most. The result does not depend on that or on the sizes.
+
     Returns one row per row: doc_id, n_words, n_backoffs, log10_score (the sum over its words) and perplexity. Other
     columns are ignored. Null and empty texts score 0 and have no perplexity; long ones count in full. Ids may be null
     or repeated, and repeated rows count as each other's other documents. An empty table gives an empty result.
     """
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     prepare_workers(docs.sparkSession)
     counted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", counted.alias("counted"))
-    scores = _scores(texts, order, penalty, chunk_bytes, partition_words)
+    scores = _scores(texts, order, penalty, chunk_bytes, partition_words, fan_out)
     return scores.withColumn("perplexity", F.pow(F.lit(10), -F.try_divide("log10_score", "n_words")))
 
 
@@ -92,8 +103,64 @@ class _Words:
         return counts
 
 
+@dataclass(frozen=True)
+class _Level:
+    """One step of adding up counts. Each partition holds one of the hash ``ranges`` for one of the ``teams``."""
+
+    ranges: int
+    teams: int
+    ways: int
+    count_type: type
+
+    @classmethod
+    def first(cls, partitions: int, fan_out: int) -> "_Level":
+        levels = max(math.ceil(math.log(partitions, fan_out)), 1)
+        ways = math.ceil(partitions ** (1 / levels))
+        return cls(ways, ways ** (levels - 1), ways, np.int32)
+
+    @property
+    def partitions(self) -> int:
+        return self.ranges * self.teams
+
+    def above(self) -> "_Level":
+        return _Level(self.ranges * self.ways, self.teams // self.ways, self.ways, np.int64)
+
+    def blocks(self, sender: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Cut a sender's sorted distinct n-grams, with their counts, into one block for each of their partitions."""
+        team = int(arrays.scramble(np.array([sender], np.uint64))[0]) % self.teams
+        homes = ((grams >> np.uint64(32)) * np.uint64(self.ranges) >> np.uint64(32)).astype(np.int32)
+        edges = np.flatnonzero(np.diff(homes, prepend=-1, append=self.ranges))
+        keys = {"partition": homes[edges[:-1]] * self.teams + team, "sender": np.full(len(edges) - 1, sender)}
+        packed = {"grams": _pack(grams, edges), "counts": _pack(counts.astype(self.count_type), edges)}
+        return pa.record_batch(keys | packed)
+
+
+@dataclass(frozen=True)
+class _Partition:
+    """The blocks that reach one partition, their sorted distinct ``grams``, and each entry's row among those."""
+
+    blocks: pa.Table
+    edges: np.ndarray
+    grams: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, blocks: pa.Table) -> "_Partition":
+        entries, edges = _unpack(blocks["grams"], np.uint64)
+        return cls(blocks, edges, *np.unique(entries, return_inverse=True))
+
+    def count_table(self, level: _Level) -> np.ndarray:
+        return np.bincount(self.rows, _unpack(self.blocks["counts"], level.count_type)[0]).astype(np.int64)
+
+    def joined_to(self, count_table: np.ndarray) -> pa.Table:
+        totals = _pack(count_table[self.rows], self.edges)
+        return self.blocks.select(["partition", "sender"]).append_column("totals", totals)
+
+
 @materialized
-def _scores(texts: DataFrame, order: int, penalty: float, chunk_bytes: int, partition_words: int) -> DataFrame:
+def _scores(
+    texts: DataFrame, order: int, penalty: float, chunk_bytes: int, partition_words: int, fan_out: int
+) -> DataFrame:
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_chunk(batch[part]) for batch in batches for part in arrays.text_ranges(batch["text"], chunk_bytes))
 
@@ -102,7 +169,8 @@ def _scores(texts: DataFrame, order: int, penalty: float, chunk_bytes: int, part
     sizes = chunks.select(F.inline(F.arrays_zip("sizes", "counted")))
     words, counted_words = sizes.agg(F.sum("sizes"), F.sum(F.when(F.col("counted"), F.col("sizes")))).first()
     partitions = math.ceil((words or 1) / partition_words)
-    counts = [materialize(_joined_counts(chunks, n + 1, partitions), "counts", **_WIDE_ROWS) for n in range(order)]
+    level = _Level.first(partitions, fan_out)
+    counts = [materialize(_joined_counts(chunks, n + 1, level), "counts", **_WIDE_ROWS) for n in range(order)]
 
     def score(chunk: pa.Table, totals: pa.Table) -> pa.Table:
         return _summed(chunk, totals.sort_by("partition"), order, penalty, counted_words or 0)
@@ -124,7 +192,7 @@ def _chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _joined_counts(chunks: DataFrame, size: int, partitions: int) -> DataFrame:
+def _joined_counts(chunks: DataFrame, size: int, level: _Level) -> DataFrame:
     """For each chunk and partition, the corpus's ``totals`` of the chunk's n-grams there, in order of hash."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,22 +202,39 @@ def _joined_counts(chunks: DataFrame, size: int, partitions: int) -> DataFrame:
                 ends, grams = words.grams(size)
                 distinct, counts = np.unique(grams, return_counts=True)
                 np.subtract.at(counts, np.searchsorted(distinct, np.sort(grams[~words.counted[ends]])), 1)
-                homes = ((distinct >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int32)
-                edges = np.flatnonzero(np.diff(homes, prepend=-1, append=partitions))
-                keys = {"partition": homes[edges[:-1]], "chunk": np.full(len(edges) - 1, chunk)}
-                packed = {"grams": _pack(distinct, edges), "counts": _pack(counts.astype(np.int32), edges)}
-                yield pa.record_batch(keys | packed)
-
-    def count_and_join(blocks: pa.Table) -> pa.Table:
-        grams, edges = _unpack(blocks["grams"], np.uint64)
-        table_rows = np.unique(grams, return_inverse=True)[1]
-        count_table = np.bincount(table_rows, _unpack(blocks["counts"], np.int32)[0]).astype(np.int64)
-        return blocks.select(["partition", "chunk"]).append_column("totals", _pack(count_table[table_rows], edges))
-
-    exploded = chunks.drop("doc_ids").mapInArrow(explode, "partition int, chunk bigint, grams binary, counts binary")
-    partitioned = exploded.repartitionById(partitions, "partition").groupBy("partition")
-    joined = partitioned.applyInArrow(count_and_join, "partition int, chunk bigint, totals binary")
-    return joined.withColumn("size", F.lit(size))
+                yield level.blocks(chunk, distinct, counts)
+
+    joined = _totals(chunks.drop("doc_ids").mapInArrow(explode, _BLOCKS), level)
+    return joined.withColumnRenamed("sender", "chunk").withColumn("size", F.lit(size))
+
+
+def _totals(blocks: DataFrame, level: _Level) -> DataFrame:
+    """Join each block to the corpus's counts. A partition that sees only its own team asks the level above for them."""
+
+    def partitioned(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(level.partitions, "partition").groupBy("partition")
+
+    def count_and_join(arrived: pa.Table) -> pa.Table:
+        partition = _Partition.of(arrived)
+        return partition.joined_to(partition.count_table(level))
+
+    def count_and_ask(arrived: pa.Table) -> pa.Table:
+        partition, number = _Partition.of(arrived), arrived["partition"][0].as_py()
+        return pa.table(level.above().blocks(number, partition.grams, partition.count_table(level)))
+
+    def join_answers(arrived: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Partition.of(arrived).joined_to(_unpack(answers.sort_by("partition")["totals"])[0])
+
+    if level.teams == 1:
+        return partitioned(blocks).applyInArrow(count_and_join, _TOTALS)
+    blocks = materialize(blocks, "blocks", **_WIDE_ROWS)
+    totals = _totals(partitioned(blocks).applyInArrow(count_and_ask, _BLOCKS), level.above())
+    sides = {"partition": blocks, "sender": materialize(totals, "totals", **_WIDE_ROWS)}
+    asking, answering = (
+        rows.withColumn("asker", F.col(key).cast("bigint")).repartition(level.partitions, "asker").groupBy("asker")
+        for key, rows in sides.items()
+    )
+    return asking.cogroup(answering).applyInArrow(join_answers, _TOTALS)
 
 
 def _summed(chunk: pa.Table, totals: pa.Table, order: int, penalty: float, corpus_words: int) -> pa.Table:

@@ -1,10 +1,12 @@
 import math
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from epistrata.llm import queries
-from epistrata.llm.ngram_scores import backoff_scores
+from epistrata.llm.ngram_scores import _Level, backoff_scores
 from epistrata.llm.queries_sql import TRIGRAM_SCORES
 from tests.llm.corpus import by_sql, clashing, documents, odd_rows, prose, values
 
@@ -23,15 +25,26 @@ def test_scores_against_a_trusted_part_by_hand(spark):
     assert values(scores, "doc_id", "perplexity") == close_to([(2, seen ** (-1 / 3)), (3, unseen ** (-1 / 4))])
 
 
-def test_odd_rows_in_many_chunks_and_partitions(spark):
+@pytest.mark.parametrize("fan_out", [2, 1024])
+def test_odd_rows_in_many_chunks_and_partitions(spark, fan_out):
     rows = odd_rows() + [(n, prose(n % 50, n % 70), "a") for n in range(20, 120)]
     docs = documents(spark, rows, **clashing("counted", "chunk", "n_words"))
     expected = by_sql(TRIGRAM_SCORES, documents=documents(spark, [text for _, text, _ in rows]))
-    scores = backoff_scores(docs, chunk_bytes=150, partition_words=5000)
+    scores = backoff_scores(docs, chunk_bytes=150, partition_words=5000, fan_out=fan_out)
     assert values(scores, *RESULT) == close_to((rows[place][0], *rest) for place, *rest in expected)
     assert values(scores.where("perplexity is null and doc_id < 20"), "doc_id") == [(1,), (2,), (3,)]
 
 
+def test_a_huge_corpus_keeps_blocks_large_and_its_commonest_word_out_of_one_task():
+    level = _Level.first(partitions=20_000_000, fan_out=1024)
+    grams = np.unique(np.random.default_rng(0).integers(2**64, size=500_000, dtype=np.uint64))
+    assert len(level.blocks(0, grams, np.ones(len(grams)))) <= 1024
+    assert level.above().above().teams == 1 and level.partitions >= 20_000_000
+
+    heard = Counter(level.blocks(chunk << 33, grams[:1], np.ones(1))["partition"][0].as_py() for chunk in range(2000))
+    assert max(heard.values()) < 5
+
+
 def test_the_sample_tables_match_their_sql(spark, sample_dir):
     expected = by_sql(TRIGRAM_SCORES, documents=queries.read_table(spark, sample_dir, "documents"))
     assert values(queries.language_model_scores(spark, sample_dir), *RESULT) == close_to(expected)
