@@ -1,17 +1,16 @@
 """Finding licences by the Dice coefficient of word bigrams, in Spark expressions only.
 
-A licence is usually a small part of its document, so templates are compared with passages: sentences or lines in a
-row that read like licence wording. A passage of a bigrams can reach a coefficient t with a template of b only if
-t / (2 - t) <= a / b <= (2 - t) / t, so it meets just the templates of a fitting size.
+A licence is usually a small part of its document, so templates are compared with passages: any sentences or lines in
+a row. Two bounds save work and lose no match. To reach a coefficient t with a template of b distinct bigrams, a passage
+must share at least b * t / (2 - t) of them, and can have at most b * (2 - t) / t of its own.
 """
 
 import json
-import math
 import re
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epistrata.llm.frames import ROW, annotate, bind, row_key
@@ -19,7 +18,9 @@ from epistrata.llm.license_texts import TEMPLATES
 from epistrata.sources.scratch import materialized
 
 SENTENCE_END = r"[.!?;]\s+|\n\s*"
-OPENING_WORDS = 4
+
+_MATCH = "struct<explained: int, dice: double, license: string, first: int, last: int>"
+_RECENT = "array<struct<bigram: string, first: int, shared: boolean>>"
 
 
 def scan_licenses(
@@ -29,7 +30,7 @@ def scan_licenses(
 
     Texts are normalised to lower-case runs of letters and digits. Where matches overlap, the one that explains more
     of the text counts. Adds or replaces licenses (all that were found, sorted), license (the one that explains most)
-    and dice (its coefficient). The templates are broadcast, and only sentences that read like them are shuffled.
+    and dice (its coefficient). Each text is searched in the task that reads it, and only its matches leave the search.
 
     Without a match, as for null and empty texts, licenses is empty and the others are null. Long texts are read in
     full. Ties go to the greater identifier. Ids may be null or repeated, and repeated rows get the same result. An
@@ -42,22 +43,8 @@ def scan_licenses(
 
 @materialized
 def _findings(docs: DataFrame, wordings: list[tuple[str, list[str]]], threshold: float) -> DataFrame:
-    stretch = (2 - threshold) / threshold
-    spans = {
-        " ".join(opening): math.ceil(stretch * len(words))
-        for words in sorted((words for _, words in wordings), key=len)
-        for opening in pairwise(words[:OPENING_WORDS])
-    }
-    passages = _passages(_legal_sentences(docs, wordings), spans)
-    templates = _templates(docs.sparkSession, wordings)
-    fitting = passages.join(F.broadcast(_fitting_sizes(templates, stretch)), "size")
-    pairs = fitting.join(F.broadcast(templates), "template_id")
-    shared, total = F.col("shared"), F.col("size") + F.size("template")
-    scored = pairs.withColumn("shared", F.size(F.array_intersect("bigrams", "template"))).select(
-        ROW, (3 * shared - total).alias("explained"), (2 * shared / total).alias("dice"), "license", "first", "last"
-    )
-    match = F.struct("explained", "dice", "license", "first", "last")
-    best = scored.where(F.col("dice") >= threshold).groupBy(ROW, "license").agg(F.max(match).alias("match"))
+    scored = _candidates(docs, wordings, threshold).select(ROW, "license", _once(_best_match(threshold), "match"))
+    best = scored.where(F.isnotnull("match")).groupBy(ROW, "license").agg(F.max("match").alias("match"))
     matches = F.col("matches")
 
     def unbeaten(one: Column) -> Column:
@@ -75,45 +62,99 @@ def _findings(docs: DataFrame, wordings: list[tuple[str, list[str]]], threshold:
     )
 
 
-def _legal_sentences(docs: DataFrame, wordings: list[tuple[str, list[str]]]) -> DataFrame:
-    """The sentences that have half their bigrams in the templates, or consist of one word that is."""
+def _candidates(docs: DataFrame, wordings: list[tuple[str, list[str]]], threshold: float) -> DataFrame:
+    """A text's ``sentences`` with each license and ``template`` of whose bigrams the whole text holds enough."""
+    templates = [
+        {"license": name, "template": sorted(set(map(" ".join, pairwise(words))))}
+        for name, words in wordings
+        if len(words) > 1
+    ]
+    listed = F.from_json(F.lit(json.dumps(templates)), "array<struct<license: string, template: array<string>>>")
     known_words = _sql_list({word for _, words in wordings for word in words})
-    known_bigrams = _sql_list({" ".join(pair) for _, words in wordings for pair in pairwise(words)})
-    sentences = F.posexplode(F.split(F.lower("text"), SENTENCE_END)).alias("number", "sentence")
-    words = F.regexp_extract_all("sentence", F.lit(r"[\p{L}\p{N}]+"), 0)
-    familiar = f"(word, at) -> word IN ({known_words}) AND concat(word, ' ', get(words, at + 1)) IN ({known_bigrams})"
-    legal = f"""
-        CASE WHEN size(words) > 1 THEN 2 * size(filter(words, {familiar})) >= size(words) - 1
-        ELSE get(words, 0) IN ({known_words}) END
-    """
-    keyed = docs.select(row_key(), "text").select(ROW, sentences)
-    # A generator, unlike a plain column, keeps the filter from splitting the sentence again for each use of its words.
-    return keyed.select(ROW, "number", F.explode(F.array(words)).alias("words")).where(legal).distinct()
+    known_bigrams = _sql_list({bigram for entry in templates for bigram in entry["template"]})
+    bigram = f"(word, at) -> CASE WHEN word IN ({known_words}) THEN concat(word, ' ', get(words, at + 1)) END"
+    known = F.expr(f"array_distinct(filter(transform(words, {bigram}), bigram -> bigram IN ({known_bigrams})))")
+
+    def within_reach(entry: Column) -> Column:
+        template = entry["template"]
+        shared = F.size(F.array_intersect(template, "known"))
+        # The first test follows from the second, and spares most texts the intersection.
+        return _enough(F.size("known"), template, threshold) & _enough(shared, template, threshold)
+
+    return (
+        docs.select("doc_id", "text", _once(_words(F.lower("text")), "words"))
+        .select("doc_id", "text", _once(known, "known"))
+        .select("doc_id", "text", _once(F.filter(listed, within_reach), "templates"))
+        .where(F.size("templates") > 0)
+        .select(row_key(), "templates", _once(_sentences(F.lower("text")), "sentences"))
+        .select(ROW, "sentences", F.inline("templates"))
+    )
 
 
-def _passages(sentences: DataFrame, spans: dict[str, int]) -> DataFrame:
-    """Each sentence by itself and, if it starts a run or holds a template's opening, with more and more that follow.
+def _sentences(text: Column) -> Column:
+    """The sentences that have words: the number of each, its ``own`` bigrams, and the ``bridge`` from the last one."""
+    worded = F.filter(F.transform(F.split(text, SENTENCE_END), _words), lambda words: F.size(words) > 0)
 
-    ``spans`` says, for each opening bigram, over how many words a template that opens with it can stretch.
+    def describe(sentences: Column, words: Column, number: Column) -> Column:
+        bridge = F.concat(F.element_at(F.get(sentences, number - 1), -1), F.lit(" "), words[0])
+        return F.struct(number.alias("number"), _distinct_bigrams(words).alias("own"), bridge.alias("bridge"))
+
+    return bind(worded, lambda sentences: F.transform(sentences, lambda words, at: describe(sentences, words, at)))
+
+
+def _best_match(threshold: float) -> Column:
+    """The best match of ``template`` among all passages of ``sentences``, or null, from one pass over them.
+
+    The pass keeps the most recent distinct bigrams, newest first, each with the sentence in which it last began. Every
+    passage that ends at the current sentence is a prefix of that list, however often its lines repeat. The list is
+    cut one bigram beyond the size bound, so a passage that it holds only in part cannot match.
     """
-    in_order = Window.partitionBy(ROW).orderBy("number")
-    sentences = sentences.withColumns(
-        {"run": F.col("number") - F.row_number().over(in_order), "reach": F.sum(F.size("words")).over(in_order)}
-    )
-    longest, span_of = max(spans.values()), F.from_json(F.lit(json.dumps(spans)), "map<string, int>")
-    opened = F.array_max(F.transform(_distinct_bigrams(F.col("words")), lambda pair: F.try_element_at(span_of, pair)))
-    span = F.when(F.lag("run").over(in_order) == F.col("run"), F.zeroifnull(opened)).otherwise(longest)
-    ahead = Window.partitionBy(ROW, "run").orderBy("reach").rangeBetween(0, longest)
-    starts = (
-        sentences.withColumn("limit", F.col("reach") + span)
-        .withColumn("following", F.collect_list(F.struct("reach", "words")).over(ahead))
-        .where(F.size("words") > 1)
-        .withColumn("following", F.filter("following", lambda later: later["reach"] <= F.col("limit"))["words"])
-    )
-    runs = starts.withColumn("count", F.explode(F.sequence(F.lit(1), F.size("following"))))
-    bigrams = F.explode(F.array(bind(F.flatten(F.slice("following", 1, F.col("count"))), _distinct_bigrams)))
-    ends = F.col("number").alias("first"), (F.col("number") + F.col("count") - 1).alias("last")
-    return runs.select(ROW, *ends, bigrams.alias("bigrams")).withColumn("size", F.size("bigrams"))
+    template = F.col("template")
+    room = (F.ceil(F.size(template) * ((2 - threshold) / threshold)) + 1).cast("int")
+
+    def entries(bigrams: Column, first: Column) -> Column:
+        return F.transform(bigrams, lambda it: _record(bigram=it, first=first, shared=F.array_contains(template, it)))
+
+    def step(state: Column, sentence: Column) -> Column:
+        number, own, bridge = sentence["number"], sentence["own"], sentence["bridge"]
+        bridges = F.filter(F.array(bridge), lambda it: it.isNotNull() & ~F.array_contains(own, it))
+        older = F.filter(
+            state["recent"], lambda it: ~(F.array_contains(own, it["bigram"]) | bridge.eqNullSafe(it["bigram"]))
+        )
+
+        def scored(recent: Column) -> Column:
+            hopeful = _enough(F.size(F.filter(recent, lambda it: it["shared"])), template, threshold)
+            found = F.when(hopeful, _best_prefix(recent, number, threshold))
+            return _record(recent=recent, best=F.greatest(state["best"], found))
+
+        return bind(F.slice(F.concat(entries(own, number), entries(bridges, number - 1), older), 1, room), scored)
+
+    start = _record(recent=F.array().cast(_RECENT), best=F.lit(None).cast(_MATCH))
+    return F.aggregate("sentences", start, step, lambda state: state["best"])
+
+
+def _best_prefix(recent: Column, last: Column, threshold: float) -> Column:
+    """The best match among the passages that end with the sentence ``last``, or null."""
+
+    def step(state: Column, entry: Column) -> Column:
+        size, shared, first = state["size"] + 1, state["shared"] + entry["shared"].cast("int"), entry["first"]
+        total = size + F.size("template")
+        dice, starts_sentence = 2 * shared / total, ~F.get(recent, size)["first"].eqNullSafe(first)
+        match = _record(explained=3 * shared - total, dice=dice, license=F.col("license"), first=first, last=last)
+        found = F.when(starts_sentence & (dice >= threshold), match)
+        return _record(size=size, shared=shared, best=F.greatest(state["best"], found))
+
+    start = _record(size=F.lit(0), shared=F.lit(0), best=F.lit(None).cast(_MATCH))
+    return F.aggregate(recent, start, step, lambda state: state["best"])
+
+
+def _enough(shared: Column, template: Column, threshold: float) -> Column:
+    """Whether a passage of so many of a template's bigrams, and of no others, would match it."""
+    return 2 * shared / (shared + F.size(template)) >= threshold
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _distinct_bigrams(words: Column) -> Column:
@@ -121,18 +162,13 @@ def _distinct_bigrams(words: Column) -> Column:
     return F.array_distinct(F.transform(seconds, lambda word, at: F.concat_ws(" ", F.get(words, at), word)))
 
 
-def _templates(spark: SparkSession, wordings: list[tuple[str, list[str]]]) -> DataFrame:
-    """One row per wording: its template_id, its license, and its bigrams as ``template``."""
-    listed = F.lit(json.dumps([{"license": name, "words": words} for name, words in wordings if len(words) > 1]))
-    entries = F.from_json(listed, "array<struct<license: string, words: array<string>>>")
-    numbered = spark.sql("SELECT 1").select(F.posexplode(entries).alias("template_id", "entry"))
-    return numbered.select("template_id", "entry.license", _distinct_bigrams(F.col("entry.words")).alias("template"))
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _fitting_sizes(templates: DataFrame, stretch: float) -> DataFrame:
-    """Each template_id under every size that a passage may have to match it: about one row per word of a template."""
-    sizes = F.sequence(F.floor(F.size("template") / stretch), F.ceil(F.size("template") * stretch))
-    return templates.select("template_id", F.explode(sizes.cast("array<int>")).alias("size"))
+def _once(value: Column, name: str) -> Column:
+    """A generator, unlike a plain column, keeps later filters and lambdas from computing the value again."""
+    return F.explode(F.array(value)).alias(name)
 
 
 def _sql_list(values: set[str]) -> str:

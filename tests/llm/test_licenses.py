@@ -1,3 +1,4 @@
+import random
 import re
 import textwrap
 from itertools import pairwise
@@ -6,7 +7,7 @@ import pytest
 
 from epistrata.llm import queries
 from epistrata.llm.license_texts import TEMPLATES, TEXTS
-from epistrata.llm.licenses import scan_licenses
+from epistrata.llm.licenses import SENTENCE_END, scan_licenses
 from tests.llm.corpus import clashing, documents, odd_rows, prose, values
 
 
@@ -19,6 +20,36 @@ def embedded(wording):
     return f"{prose(1, 200)}.\n{wording}\n{prose(2, 200)}"
 
 
+def commented(wording, mark):
+    paragraphs = [textwrap.fill(paragraph, 70) for paragraph in re.split(r"(?<=[.:])\n", wording.strip())]
+    return textwrap.indent("\n\n".join(paragraphs), f"{mark} ", lambda line: True)
+
+
+def by_brute_force(text, templates, threshold):
+    """The license, dice and licenses of a text, from comparing every passage with every template."""
+    words_of = re.compile(r"[^\W_]+").findall
+    sentences = list(filter(None, map(words_of, re.split(SENTENCE_END, text.lower()))))
+    wordings, best = [(name, set(pairwise(words_of(wording.lower())))) for name, wording in templates], {}
+    for last in range(len(sentences)):
+        for first in range(last + 1):
+            passage = set(pairwise(word for words in sentences[first : last + 1] for word in words))
+            for name, template in wordings:
+                shared, total = len(passage & template), len(passage) + len(template)
+                if 2 * shared / total >= threshold:
+                    best[name] = max(best.get(name, ()), (3 * shared - total, 2 * shared / total, name, first, last))
+    matches = best.values()
+    names = [one[2] for one in matches if not any(it > one and it[3] <= one[4] and it[4] >= one[3] for it in matches)]
+    _, score, name, *_ = max(matches, default=(None, None, None))
+    return name, score, sorted(names)
+
+
+def checked_scan(spark, texts, templates=TEMPLATES, threshold=0.8):
+    rows = scan_licenses(documents(spark, texts), templates, threshold).orderBy("doc_id").collect()
+    found = [(row.license, row.dice, row.licenses) for row in rows]
+    assert found == [by_brute_force(text, templates, threshold) for text in texts]
+    return found
+
+
 def test_every_template_is_told_from_its_relatives_inside_a_longer_text(spark):
     found = scan_licenses(documents(spark, [embedded(wording) for _, wording in TEMPLATES]))
     expected = [(place, name, 1.0, [name]) for place, (name, _) in enumerate(TEMPLATES)]
@@ -42,6 +73,33 @@ def test_altered_wordings_score_as_they_would_against_every_template(spark):
     assert found[6] == (6, 1, ["BSD-2-Clause", "LicenseRef-all-rights-reserved", "MIT"])
 
 
+def test_a_header_is_matched_across_the_bare_comment_lines_between_its_paragraphs(spark):
+    headers = [(name, mark) for name in ("MIT", "GPL-3.0") for mark in ("#", " *", "//")]
+    found = checked_scan(spark, [embedded(commented(TEXTS[name], mark)) for name, mark in headers])
+    assert found == [(name, 1.0, [name]) for name, _ in headers]
+
+
+def test_a_licence_is_matched_across_unfamiliar_lines(spark):
+    # Made up for the test: licences broken up by one line, by many copies of it, and by a prefix on every line.
+    head, warranty = TEXTS["MIT"].split("THE SOFTWARE IS")
+    texts = [head + f"{prose(3, 8)}\n" * copies + f"THE SOFTWARE IS{warranty}" for copies in (1, 60)]
+    texts.append(textwrap.indent(TEXTS["MIT"], f"{prose(4, 25)} "))
+    assert [name for name, _, _ in checked_scan(spark, list(map(embedded, texts)))] == ["MIT"] * 3
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_no_passage_that_matches_is_passed_over(spark, threshold):
+    # Made-up templates, and texts that hold them among noise, repeats and random breaks.
+    draw = random.Random(7)
+    templates = [(f"L{size % 4}", " ".join(draw.choices("abcdefg", k=size))) for size in (2, 3, 5, 8, 13, 20)]
+    parts = [wording for _, wording in templates] + list("abcxyz") + ["x y x y x y x y"]
+    texts = [
+        "".join(word + draw.choice([" ", " ", " ", ". ", "\n", "\n#\n"]) for word in words if draw.random() < 0.9)
+        for words in (" ".join(draw.choices(parts, k=draw.randint(1, 8))).split() for _ in range(200))
+    ]
+    assert {bool(name) for name, _, _ in checked_scan(spark, texts, templates, threshold)} == {True, False}
+
+
 def test_a_template_of_thousands_of_words_is_matched(spark):
     # A made-up wording, as long as the full text of a copyleft licence.
     clauses = [f"{prose(100 + number, 200)}." for number in range(30)]
