@@ -87,6 +87,17 @@ def test_a_licence_is_matched_across_unfamiliar_lines(spark):
     assert [name for name, _, _ in checked_scan(spark, list(map(embedded, texts)))] == ["MIT"] * 3
 
 
+def test_a_licence_is_matched_without_its_opening(spark):
+    # Made up for the test: one licence with its opening cut off, and one with it reworded after a licence-like line.
+    clauses = TEXTS["BSD-2-Clause"][TEXTS["BSD-2-Clause"].index("1. Redistributions") :]
+    reworded = TEXTS["MIT"].replace("Permission is hereby granted", "Leave be now given")
+    found = checked_scan(spark, [embedded(clauses), embedded(f"All rights reserved.{reworded}")])
+    assert found == [
+        ("BSD-2-Clause", dice(clauses, TEXTS["BSD-2-Clause"]), ["BSD-2-Clause"]),
+        ("MIT", dice(reworded, TEXTS["MIT"]), ["LicenseRef-all-rights-reserved", "MIT"]),
+    ]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_no_passage_that_matches_is_passed_over(spark, threshold):
     # Made-up templates, and texts that hold them among noise, repeats and random breaks.
