@@ -29,10 +29,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and drop the documents that this leaves blank."""
+    """Cut out every passage of 400 bytes or over 50 words that occurs twice, and drop the documents left blank."""
 
     def cut(texts: DataFrame) -> DataFrame:
-        return remove_repeats(texts).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+        return remove_repeats(texts, words=51).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
 
     left = keeping_columns(docs, ["doc_id", "text"], cut)
     return left.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else left

@@ -39,16 +39,23 @@ SHORTEST_REPEAT = 32
 _SEGMENT_WINDOWS = 1024
 _HASHED_AT_ONCE = 2**15
 _SORTED_AT_ONCE = 2**20
+_SPLIT_AT_ONCE = 2**18
+_WORD_BYTES = 8
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct({"spans": _SPANS, "kept": pa.binary(), "text": pa.string()})
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, group_segments: int = 8192) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, group_segments: int = 8192, words: int | None = None
+) -> DataFrame:
     """Remove from ``docs`` (doc_id, text) each byte covered by ``length`` UTF-8 bytes that also start anywhere else.
 
     Every occurrence goes, the first too. It may overlap another or lie in the same document, but never spans two.
     No suffix array is built over a group of more than ``group_segments`` segments; the result does not depend on it.
 
+    If ``words`` is given, so many words in a row that also stand anywhere else go too, however few bytes they have
+    and whatever white space parts them. That takes a second search, over the 64-bit hashes of the words.
+
     Adds or replaces n_bytes (of the input), n_removed, spans (the maximal removed runs, as start and end), kept_bytes
     (exactly what is left) and text (the same without the characters that were cut in two).
 
@@ -57,6 +64,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_segments: int = 819
     """
     if length < SHORTEST_REPEAT:
         raise ValueError(f"A repeat must have at least {SHORTEST_REPEAT} bytes.")
+    if words is not None and words * _WORD_BYTES < SHORTEST_REPEAT:
+        raise ValueError(f"A repeat must have at least {SHORTEST_REPEAT // _WORD_BYTES} words.")
     prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_CUT))
@@ -74,14 +83,22 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_segments: int = 819
             "text": F.coalesce(result["text"], "text"),
         }
 
-    found = annotate(docs, _repeated_spans(docs, length, group_segments))
+    repeats = _repeated_spans(docs, length, group_segments)
+    if words is not None:
+        repeats = repeats.union(_repeated_spans(docs, words * _WORD_BYTES, group_segments, hashed=True))
+        repeats = repeats.groupBy(ROW).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    found = annotate(docs, repeats)
     return with_fields(found, cut(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"), outcome)
 
 
 @materialized
-def _repeated_spans(docs: DataFrame, length: int, group_segments: int) -> DataFrame:
-    """The ``texts`` that are cut are whole documents at first, and then crowded segments that start at a ``base``."""
-    texts = docs.select(row_key(), F.lit(0).cast("bigint").alias("base"), F.col("text").cast("binary").alias("bytes"))
+def _repeated_spans(docs: DataFrame, length: int, group_segments: int, hashed: bool = False) -> DataFrame:
+    """The repeats in each document's own bytes or, if ``hashed``, in the hashes of its words laid end to end.
+
+    The ``texts`` that are cut are whole documents at first, and then crowded segments that start at a ``base``.
+    """
+    content = F.arrow_udf(_hashed_words, "binary")("text") if hashed else F.col("text").cast("binary")
+    texts = docs.select(row_key(), F.lit(0).cast("bigint").alias("base"), content.alias("bytes"))
     spans, gram = [], length // 4
     while True:
         shared = _shared_segments(texts, length, gram)
@@ -93,7 +110,17 @@ def _repeated_spans(docs: DataFrame, length: int, group_segments: int) -> DataFr
         if texts.isEmpty():
             break
         gram = length - (length - gram) // 8
-    return reduce(DataFrame.union, spans).groupBy(ROW).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    span = F.struct("start", "end", F.lit(hashed).alias("hashed"))
+    return reduce(DataFrame.union, spans).groupBy(ROW).agg(F.collect_set(span).alias("spans"))
+
+
+def _hashed_words(texts: pa.Array) -> pa.Array:
+    parts = []
+    for part in arrays.text_ranges(texts, _SPLIT_AT_ONCE):
+        hashes, counts = arrays.word_hashes(texts[part])
+        offsets = arrays.offsets_of(counts) * _WORD_BYTES
+        parts.append(arrays.cut_bytes(hashes.view(np.uint8), offsets, pa.large_binary()))
+    return pa.chunked_array(parts, pa.large_binary()).combine_chunks().cast(pa.binary())
 
 
 @materialized
@@ -198,10 +225,20 @@ def _search(segments: DataFrame, length: int) -> DataFrame:
 
 
 def _cut(text: pa.Scalar, spans: pa.ListScalar) -> dict:
-    starts, ends = (np.sort(spans.values.field(name).to_numpy()) for name in ("start", "end"))
+    starts, ends = map(np.sort, _byte_spans(text, spans.values))
     gaps = starts[1:] > ends[:-1]
     starts, ends = starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()
     data = text.as_buffer().to_pybytes()
     parts = [data[low:high] for low, high in zip([0, *ends], [*starts, len(data)])]
     readable = "".join(part.decode(errors="ignore") for part in parts)
     return {"spans": list(zip(starts, ends)), "kept": b"".join(parts), "text": readable}
+
+
+def _byte_spans(text: pa.Scalar, spans: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the spans start and end in the text. A hashed one stands for the words whose hashes it holds whole."""
+    starts, ends, hashed = (np.array(spans.field(name)) for name in ("start", "end", "hashed"))
+    if hashed.any():
+        word_starts, lengths = arrays.true_runs(~arrays.is_space(np.frombuffer(text.as_buffer(), np.uint8)))
+        starts[hashed] = word_starts[-(-starts[hashed] // _WORD_BYTES)]
+        ends[hashed] = (word_starts + lengths)[ends[hashed] // _WORD_BYTES - 1]
+    return starts, ends

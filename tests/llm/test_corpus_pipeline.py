@@ -40,6 +40,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
     assert Counter(values(pieces.where("start = 0"), "doc_id", "doc_tokens")) == tokens
 
 
+def test_repeats_of_over_fifty_words_are_cut_however_few_bytes_they_have(spark):
+    passages = [" ".join(f"{stem}{n}" for n in range(count)) for stem, count in (("word", 51), ("", 51), ("w", 50))]
+    assert all(len(passage) < 400 for passage in passages)
+    texts = [f"before{n} {passage} after{n}" for n, passage in enumerate(passages * 2)]
+    left = corpus_pipeline.cut_repeats(spark, documents(spark, texts), "")
+    expected = [(n, text if n % 3 == 2 else f"before{n}  after{n}") for n, text in enumerate(texts)]
+    assert values(left, "doc_id", "text") == expected
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")

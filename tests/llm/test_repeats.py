@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -69,5 +70,27 @@ def test_odd_rows_and_characters_cut_in_two(spark):
     assert [texts[doc_id] for doc_id in (1, 2, 6, 10, 20, 21)] == [None, "", "", "one", "<>", "[]"]
 
 
+@pytest.mark.parametrize("group_segments", [2, 8192])
+def test_repeats_of_so_many_words_go_along_with_those_of_so_many_bytes(spark, group_segments):
+    draw = random.Random(3)
+    passage, unbroken = draw.choices(["a", "é", "to", "the"], k=70), "".join(draw.choices("abcdef", k=400))
+    spaced = [draw.choice([" ", "\n", " \t"]).join(passage[n:]) for n in range(12, 24)]
+    extra = [f"{prose(n, n)} {part} {prose(50 + n, n % 2)}" for n, part in enumerate(spaced)]
+    extra += ["x " * 51, "y " * 52, f"1{unbroken} {spaced[0]}", f"2{unbroken}3"]
+    rows = odd_rows() + [(100 + n, text, "a") for n, text in enumerate(extra)]
+
+    texts, expected = [(text or "").encode() for _, text, _ in rows], []
+    by_bytes, by_words = starts_of_repeats(texts, 400), starts_of_repeats([tuple(text.split()) for text in texts], 51)
+    for (doc_id, _, _), text, byte_starts, word_starts in zip(rows, texts, by_bytes, by_words):
+        kept, words = np.ones(len(text), bool), list(re.finditer(rb"\S+", text))
+        for start in np.flatnonzero(byte_starts):
+            kept[start : start + 400] = False
+        for start in np.flatnonzero(word_starts):
+            kept[words[start].start() : words[start + 50].end()] = False
+        expected.append((doc_id, np.frombuffer(text, np.uint8)[kept].tobytes()))
+    cut = remove_repeats(documents(spark, rows), group_segments=group_segments, words=51)
+    assert values(cut, "doc_id", "kept_bytes") == sorted(expected, key=repr)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
