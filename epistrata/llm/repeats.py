@@ -88,7 +88,9 @@ def remove_repeats(
         repeats = repeats.union(_repeated_spans(docs, words * _WORD_BYTES, group_segments, hashed=True))
         repeats = repeats.groupBy(ROW).agg(F.flatten(F.collect_list("spans")).alias("spans"))
     found = annotate(docs, repeats)
-    return with_fields(found, cut(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"), outcome)
+    # Otherwise a filter on the result gets its own copy of the function, and each task a second Python worker.
+    cut_once = cut.asNondeterministic()
+    return with_fields(found, cut_once(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"), outcome)
 
 
 @materialized
@@ -97,11 +99,12 @@ def _repeated_spans(docs: DataFrame, length: int, group_segments: int, hashed: b
 
     The ``texts`` that are cut are whole documents at first, and then crowded segments that start at a ``base``.
     """
-    content = F.arrow_udf(_hashed_words, "binary")("text") if hashed else F.col("text").cast("binary")
-    texts = docs.select(row_key(), F.lit(0).cast("bigint").alias("base"), content.alias("bytes"))
+    texts = docs.select(row_key(), F.lit(0).cast("bigint").alias("base"), F.col("text").cast("binary").alias("bytes"))
     spans, gram = [], length // 4
+    shared = _shared_segments(texts, length, gram, hash_words=hashed)
+    if hashed:
+        texts = texts.withColumn("bytes", F.arrow_udf(_hashed_words, "binary")("bytes"))
     while True:
-        shared = _shared_segments(texts, length, gram)
         spans.append(shared.where("copied").select(ROW, "start", "end"))
         crowded = (F.col("variants") > group_segments) & F.lit(gram < length)
         fetched = materialize(_with_bytes(shared.where("compared"), texts), "segment-bytes")
@@ -110,12 +113,13 @@ def _repeated_spans(docs: DataFrame, length: int, group_segments: int, hashed: b
         if texts.isEmpty():
             break
         gram = length - (length - gram) // 8
+        shared = _shared_segments(texts, length, gram)
     span = F.struct("start", "end", F.lit(hashed).alias("hashed"))
     return reduce(DataFrame.union, spans).groupBy(ROW).agg(F.collect_set(span).alias("spans"))
 
 
 def _hashed_words(texts: pa.Array) -> pa.Array:
-    parts = []
+    parts, texts = [], texts.cast(pa.binary()).view(pa.string())
     for part in arrays.text_ranges(texts, _SPLIT_AT_ONCE):
         hashes, counts = arrays.word_hashes(texts[part])
         offsets = arrays.offsets_of(counts) * _WORD_BYTES
@@ -124,11 +128,16 @@ def _hashed_words(texts: pa.Array) -> pa.Array:
 
 
 @materialized
-def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """The segments that are ``copied`` whole, or must be ``compared`` with the other ``variants`` of their anchor."""
+def _shared_segments(texts: DataFrame, length: int, gram: int, hash_words: bool = False) -> DataFrame:
+    """The segments that are ``copied`` whole, or must be ``compared`` with the other ``variants`` of their anchor.
+
+    If asked to ``hash_words``, it does so in the worker that cuts them, so that a task needs only one Python process.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if hash_words:
+                batch = batch.drop_columns("bytes").append_column("bytes", _hashed_words(batch["bytes"]))
             # Longer grams give shorter segments, so fewer bytes are taken at once.
             for part in arrays.text_ranges(batch["bytes"], 2**15 * (length - gram + 1)):
                 yield _segments(batch[part], length, gram)

@@ -1,11 +1,14 @@
+import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from epistrata.sources import scratch
 from epistrata.sources.scratch import materialize
 from tests.llm.corpus import clashing, documents, odd_rows, prose, token_ids, values
 from tests.llm.test_toxicity import LABELS, insulting
+from tests.test_scaling import physical_plan
 
 PASSAGE = prose(1, 90)
 
@@ -49,6 +52,30 @@ def test_repeats_of_over_fifty_words_are_cut_however_few_bytes_they_have(spark):
     assert values(left, "doc_id", "text") == expected
 
 
+def python_steps_in_a_row(rows):
+    """The most Python operators that one task of the plan runs; each holds a worker process of its own."""
+    most, above = 0, []
+    for indent, name in re.findall(r"^([ :+-]*)(?:\*\(\d+\) )?(\w+)", physical_plan(rows), re.MULTILINE):
+        above = [(depth, steps) for depth, steps in above if depth < len(indent)]
+        steps = 0 if "Exchange" in name or not above else above[-1][1]
+        above.append((len(indent), steps + bool(re.search("Python|Arrow", name))))
+        most = max(most, above[-1][1])
+    return most
+
+
+def test_cutting_repeats_takes_one_python_worker_per_task(spark, monkeypatch):
+    docs = materialize(documents(spark, [f"{n} {PASSAGE}" for n in range(2)]), "documents")
+    steps, write = [], scratch._write_and_read
+
+    def count_and_write(rows, folder):
+        steps.append(python_steps_in_a_row(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_and_read", count_and_write)
+    left = corpus_pipeline.cut_repeats(spark, docs, "")
+    assert (max(steps), python_steps_in_a_row(left)) == (1, 1)
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
