@@ -14,7 +14,7 @@ from epistrata.jobs.silver import CONFORMED_REPLACED, MODELLED_UP_TO
 from epistrata.operators import series, star
 from epistrata.operators.backlog import flag_new_dates
 from epistrata.sources.scratch import scratch_scope, staged
-from epistrata.sources.store import Store, Transaction
+from epistrata.sources.store import Snapshot, Store, Transaction, day_numbers
 from epistrata.tables import (
     CONFORMED,
     COORDINATES,
@@ -111,6 +111,20 @@ def load_locations(store: Store) -> int:
         return _add_locations(transaction, series.counted(batch))
 
 
+def compare_facts(before: Snapshot, after: Snapshot) -> DataFrame:
+    """All facts of the later snapshot, with ``action``: whether they were ``added``, ``revised`` or ``kept`` since.
+
+    Only the days on which facts were computed in between can differ, so no others are joined.
+    """
+    computed = after.read(FACTS, [ACTION_NOTE], after=before.version).where("action is distinct from 'kept'")
+    days, values = day_numbers(computed, FACTS), F.struct(*COUNTS, *MEASURES)
+    earlier = before.read(FACTS, days=days).select("cases_id", values.alias("earlier"))
+    action = F.when(F.isnull("earlier"), "added").when(values == F.col("earlier"), "kept").otherwise("revised")
+    compared = after.read(FACTS, days=days).join(earlier, "cases_id", "left").withColumn("action", action)
+    others = after.read(FACTS).where(~F.col(FACTS.day).isin(days)).withColumn("action", F.lit("kept"))
+    return others.unionByName(compared.drop("earlier"))
+
+
 @scratch_scope()
 def revise(
     transaction: Transaction,
@@ -156,7 +170,7 @@ def _build(transaction: Transaction) -> GoldReport:
     """Fill an empty star. With nothing to merge, the facts go straight from the window to their files."""
     cases = transaction.read(CONFORMED)
     dates = _add_dates(transaction, cases)
-    measured = series.with_measures(star.with_own_locations(series.counted(cases)))
+    measured = series.with_measures(star.with_own_locations(series.counted_by_location(cases)))
     keyed = star.with_date_id(measured, transaction.read(DIM_DATE))
     facts = transaction.append(FACTS, keyed.select(*FACTS.key, *COUNTS, *MEASURES, "location"))
     noted = transaction.read(FACTS, [keyed.schema["location"]]).where("location is not null")

@@ -57,12 +57,11 @@ def daily_run_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     files = data.read(CONFORMED).select("source_file").distinct()
     latest = files.agg(F.max(file_date(F.col("source_file")))).first()[0]
     today = latest + timedelta(days=1) if latest else FULL_SCHEDULE.first
-    values = F.struct(*COUNTS, *MEASURES)
-    before = store.read(FACTS).select("cases_id", values.alias("before"))
+    before = store.snapshot()
     daily.run(store, data.scratch_landing, data.rules(), Schedule(today, today), Precedence.LOAD_ORDER)
-    action = F.when(F.isnull("before"), "added").when(values == F.col("before"), "kept").otherwise("revised")
-    compared = Star.of(store.snapshot()).joined().join(before, "cases_id", "left")
-    return compared.select(*FACT_COLUMNS, action.alias("action"))
+    after = store.snapshot()
+    compared = Star(after.read(DIM_DATE), after.read(DIM_LOCATION), gold.compare_facts(before, after))
+    return compared.joined().select(*FACT_COLUMNS, "action")
 
 
 def release_held_back_files(spark: SparkSession, data_dir: str) -> DataFrame:
