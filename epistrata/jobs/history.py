@@ -80,4 +80,4 @@ def advance_horizon(transaction: Transaction) -> None:
     if present - horizon >= 2 * HORIZON_DAYS:
         marks[_HORIZON] = present - HORIZON_DAYS
         passed = transaction.read(CONFORMED, days=range(horizon, marks[_HORIZON]))
-        transaction.replace(SERIES_TAILS, series.tails(series.counted(stack([passed, transaction.read(SERIES_TAILS)]))))
+        transaction.replace(SERIES_TAILS, series.tails(stack([passed, transaction.read(SERIES_TAILS)])))
