@@ -4,17 +4,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from epistrata.countries import CountryRules
 from epistrata.jobs import bronze, silver
-from epistrata.operators import conform, series
+from epistrata.operators import conform
 from epistrata.operators.keys import broadcast_if_small
 from epistrata.operators.shaping import stack
 from epistrata.schedule import FULL_SCHEDULE, Schedule
 from epistrata.sources.landing import Source
-from epistrata.sources.scratch import materialize, scratch_scope
+from epistrata.sources.scratch import scratch_scope
 from epistrata.sources.store import Store, Transaction, day_numbers
-from epistrata.tables import CONFORMED, PROCESSED_FILES, QUARANTINE, RAW, RELOAD_CHANGES
+from epistrata.tables import BIGINT, CONFORMED, PROCESSED_FILES, QUARANTINE, RAW, RELOAD_CHANGES
+
+# A run may take several transactions. Each notes on its changes the commit that it started from.
+_BASE_NOTE = StructField("base_commit", BIGINT)
 
 
 def reload_files(
@@ -57,9 +61,9 @@ def _reload(source: Source, rules: CountryRules, transaction: Transaction, names
 def _conform_again(transaction: Transaction, labelled: DataFrame, days: list[int]) -> None:
     """Only the days on which the replaced files had or have rows can change."""
     winners = conform.winners(labelled.where(F.unix_date("report_date").isin(days)), by_file_date=True)
-    stored = series.counted(transaction.read(CONFORMED, days=days))
-    changes = materialize(conform.differences(stored, winners), "changes")
-    if not transaction.append(RELOAD_CHANGES, changes):
+    found, base = conform.differences(transaction.read(CONFORMED, days=days), winners), F.lit(transaction.version)
+    if not transaction.append(RELOAD_CHANGES, found.withColumn(_BASE_NOTE.name, base.cast(BIGINT))):
         return
+    changes = transaction.read(RELOAD_CHANGES, [_BASE_NOTE]).where(F.col(_BASE_NOTE.name) == base).drop(_BASE_NOTE.name)
     silver.mark_unmodelled(transaction, rows_removed=not changes.where("action = 'deleted'").isEmpty())
     transaction.merge(CONFORMED, changes, conform.apply_differences)
