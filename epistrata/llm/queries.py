@@ -67,10 +67,22 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, with a hash of what is left."""
-    cut = remove_repeats(read_table(spark, data_dir, "documents"))
-    spans, digest = F.size("spans").cast("bigint"), F.sha2("kept_bytes", 256)
-    return cut.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), digest.alias("kept_sha256"))
+    """How much of each document lies in repeats of 400 bytes or more, with a hash of what is left.
+
+    Repeated passages of over 50 words are often shorter than that. Whether they are removed or not, n_passage_bytes
+    counts their bytes and n_passages their maximal runs.
+    """
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), words=51, cut_words=False)
+    passage_bytes = F.aggregate("word_spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        passage_bytes.alias("n_passage_bytes"),
+        F.size("word_spans").cast("bigint").alias("n_passages"),
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,11 +42,11 @@ _SORTED_AT_ONCE = 2**20
 _SPLIT_AT_ONCE = 2**18
 _WORD_BYTES = 8
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_CUT = pa.struct({"spans": _SPANS, "kept": pa.binary(), "text": pa.string()})
+_CUT = pa.struct({"spans": _SPANS, "word_spans": _SPANS, "kept": pa.binary(), "text": pa.string()})
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 400, group_segments: int = 8192, words: int | None = None
+    docs: DataFrame, length: int = 400, group_segments: int = 8192, words: int | None = None, cut_words: bool = True
 ) -> DataFrame:
     """Remove from ``docs`` (doc_id, text) each byte covered by ``length`` UTF-8 bytes that also start anywhere else.
 
@@ -54,7 +54,8 @@ def remove_repeats(
     No suffix array is built over a group of more than ``group_segments`` segments; the result does not depend on it.
 
     If ``words`` is given, so many words in a row that also stand anywhere else go too, however few bytes they have
-    and whatever white space parts them. That takes a second search, over the 64-bit hashes of the words.
+    and whatever white space parts them. That takes a second search, over the 64-bit hashes of the words. It adds or
+    replaces word_spans, the maximal runs of bytes in such words. Without ``cut_words`` they are only reported there.
 
     Adds or replaces n_bytes (of the input), n_removed, spans (the maximal removed runs, as start and end), kept_bytes
     (exactly what is left) and text (the same without the characters that were cut in two).
@@ -70,7 +71,8 @@ def remove_repeats(
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([_cut(text, found) if found.is_valid else None for text, found in zip(texts, spans)], _CUT)
+        cuts = [_cut(text, found, cut_words) if found.is_valid else None for text, found in zip(texts, spans)]
+        return pa.array(cuts, _CUT)
 
     def outcome(result: Column) -> dict[str, Column]:
         whole = F.coalesce("text", F.lit("")).cast("binary")
@@ -81,7 +83,7 @@ def remove_repeats(
             "spans": F.coalesce(result["spans"], F.array()),
             "kept_bytes": kept,
             "text": F.coalesce(result["text"], "text"),
-        }
+        } | ({} if words is None else {"word_spans": F.coalesce(result["word_spans"], F.array())})
 
     repeats = _repeated_spans(docs, length, group_segments)
     if words is not None:
@@ -159,7 +161,7 @@ def _segments(texts: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
     data, offsets = arrays.flat_bytes(texts["bytes"])
     changes, anchors, returns = _anchor_runs(data, length, gram)
     limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
-    cuts = np.sort(np.concatenate((changes, offsets, limits)))
+    cuts = np.unique(np.concatenate((changes, offsets, limits)))
     owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
     windows = np.where(cuts[:-1] < limits[owners], np.diff(cuts), 0)
     runs, places = arrays.expand(-(-windows // _SEGMENT_WINDOWS))
@@ -233,21 +235,30 @@ def _search(segments: DataFrame, length: int) -> DataFrame:
     return groups.mapInArrow(search, f"{ROW} {ROW_TYPE}, start bigint, end bigint")
 
 
-def _cut(text: pa.Scalar, spans: pa.ListScalar) -> dict:
-    starts, ends = map(np.sort, _byte_spans(text, spans.values))
-    gaps = starts[1:] > ends[:-1]
-    starts, ends = starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()
+def _cut(text: pa.Scalar, spans: pa.ListScalar, cut_words: bool) -> dict:
+    starts, ends, hashed = _byte_spans(text, spans.values)
+    word_spans = list(zip(*_maximal_runs(starts[hashed], ends[hashed])))
+    removed = ~hashed | cut_words
+    starts, ends = _maximal_runs(starts[removed], ends[removed])
     data = text.as_buffer().to_pybytes()
     parts = [data[low:high] for low, high in zip([0, *ends], [*starts, len(data)])]
     readable = "".join(part.decode(errors="ignore") for part in parts)
-    return {"spans": list(zip(starts, ends)), "kept": b"".join(parts), "text": readable}
+    return {"spans": list(zip(starts, ends)), "word_spans": word_spans, "kept": b"".join(parts), "text": readable}
+
+
+def _maximal_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
+    if not len(starts):
+        return [], []
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = starts[1:] > ends[:-1]
+    return starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()
 
 
-def _byte_spans(text: pa.Scalar, spans: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the spans start and end in the text. A hashed one stands for the words whose hashes it holds whole."""
+def _byte_spans(text: pa.Scalar, spans: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the spans start and end in the text, and which are hashed: those stand for the words they hold whole."""
     starts, ends, hashed = (np.array(spans.field(name)) for name in ("start", "end", "hashed"))
     if hashed.any():
         word_starts, lengths = arrays.true_runs(~arrays.is_space(np.frombuffer(text.as_buffer(), np.uint8)))
         starts[hashed] = word_starts[-(-starts[hashed] // _WORD_BYTES)]
         ends[hashed] = (word_starts + lengths)[ends[hashed] // _WORD_BYTES - 1]
-    return starts, ends
+    return starts, ends, hashed

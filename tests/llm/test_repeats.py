@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from epistrata.llm.arrays import flat_bytes
+from epistrata.llm.queries import repeated_passages
 from epistrata.llm.repeats import remove_repeats
 from epistrata.llm.suffix_array import repeated_starts, suffix_array
 from tests.llm.corpus import clashing, documents, odd_rows, prose, values
@@ -92,5 +94,40 @@ def test_repeats_of_so_many_words_go_along_with_those_of_so_many_bytes(spark, gr
     assert values(cut, "doc_id", "kept_bytes") == sorted(expected, key=repr)
 
 
+def test_the_report_shows_repeats_of_over_fifty_words_and_removes_only_those_of_400_bytes(spark, tmp_path):
+    short, fifty = (" ".join(f"{stem}{n}" for n in range(count)) for stem, count in (("é", 51), ("w", 50)))
+    long, unbroken = prose(1, 90), "".join(random.Random(1).choices("abcdef", k=400))
+    respaced = short.replace(" ", " \n")
+    assert len(respaced.encode()) < 400 < len(long.encode())
+    passages_by_text = {
+        f"a {short} b": [short],
+        f"c {respaced} d": [respaced],
+        f"e {long} f {short} g": [long, short],
+        f"h {long} i": [long],
+        f"1{unbroken} {short}": [short],
+        f"2{unbroken}3": [],
+        f"j {fifty} k": [],
+        f"l {fifty} m": [],
+        prose(2, 200): [],
+        "": [],
+        None: [],
+    }
+    rows = [(place, text, "a") for place, text in enumerate(passages_by_text)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = [(len("".join(passages).encode()), len(passages)) for passages in passages_by_text.values()]
+    expected = [(n, *sizes, sha256(kept).hexdigest(), *found[n]) for n, *sizes, kept in expected_cuts(rows, 400)]
+    report = repeated_passages(spark, str(tmp_path))
+    assert values(report, "*") == expected
+    assert report.columns == "doc_id n_bytes n_removed n_spans kept_sha256 n_passage_bytes n_passages".split()
+
+
+@pytest.mark.parametrize("texts", [[prose(1, 90), prose(1, 90), " \n", "", None], [None]], ids=["last", "alone"])
+def test_a_batch_may_end_in_texts_without_bytes_or_words(spark, texts):
+    rows = [(place, text, "a") for place, text in enumerate(texts)]
+    one_batch = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
+    assert cuts(remove_repeats(one_batch, words=51)) == expected_cuts(rows, 400)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
