@@ -31,14 +31,16 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> np.nd
     common = _common_prefixes(data, starts, text_ends[order] - starts, length)
 
     repeated = np.zeros(len(data), bool)
-    ranks = np.flatnonzero(np.maximum(common, np.append(common[1:], 0)) + leads >= length)
-    same_lead = np.zeros(len(ranks), np.int64)
-    for back in range(1, leads[ranks].max(initial=0) + 1):
-        reaching = leads[ranks] >= back
-        ranks = ranks[reaching]
-        positions = starts[ranks] - back
-        same_lead = np.unique(same_lead[reaching] << 8 | data[positions], return_inverse=True)[1]
-        runs = np.cumsum(common < length - back)[ranks]
+    leads[np.maximum(common, np.append(common[1:], 0)) + leads < length] = 0
+    same_lead = np.zeros(len(leads), np.int64)
+    for back in range(1, leads.max(initial=0) + 1):
+        ranks = np.flatnonzero(leads >= back)
+        # Two suffixes that become neighbours share the least of the common prefixes between them.
+        common = np.minimum.reduceat(common[: ranks[-1] + 1], np.append(0, ranks[:-1] + 1))
+        starts, leads = starts[ranks], leads[ranks]
+        positions = starts - back
+        same_lead = np.unique(same_lead[ranks] << 8 | data[positions], return_inverse=True)[1]
+        runs = np.cumsum(common < length - back)
         _, strings, counts = np.unique(runs * len(ranks) + same_lead, return_inverse=True, return_counts=True)
         repeated[positions[counts[strings] > 1]] = True
     return repeated

@@ -53,6 +53,14 @@ def test_the_sparse_array_finds_exactly_the_repeated_strings(seed):
     assert found.tolist() == [start for text in starts_of_repeats(texts, length) for start in text]
 
 
+def test_passages_whose_copies_start_late_are_not_taken_for_one_another():
+    draw = random.Random(0)
+    passages = [bytes(draw.choices(b"ab", k=60)) for _ in range(100)]
+    texts = passages + [passage[10:] for passage in passages]
+    found = repeated_starts(*flat_bytes(pa.array(texts)), 32)
+    assert found.tolist() == [start for text in starts_of_repeats(texts, 32) for start in text]
+
+
 @pytest.mark.parametrize("group_segments", [2, 8192])
 def test_removal_is_exact_whether_or_not_crowded_groups_are_cut_again(spark, group_segments):
     passage, exact, short = prose(1, 150), "".join(random.Random(1).choices("abcdef", k=400)), prose(2, 99)[:300]
